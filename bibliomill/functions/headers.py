@@ -7,6 +7,7 @@ fitting value once white space is skipped. A field that isn't found is ``''``; a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bibliomill.functions.binding import bind
 from bibliomill.functions.text import ascii_lower, ascii_upper, or_empty
 
 # Each header label, and the pattern of the value that follows it.
@@ -77,5 +78,4 @@ def year_of(date: Column | str) -> Column:
 
 def release_year(text: Column | str) -> Column:
     """The year in which a book was released."""
-    # The one-element array binds the date, so the book is searched once and not once per date part.
-    return F.transform(F.array(release_date(text)), year_of)[0]
+    return bind(release_date(text), year_of)

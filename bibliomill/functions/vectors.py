@@ -9,6 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bibliomill.functions.binding import bind
+
 SCORE_DECIMALS = 6
 
 
@@ -32,6 +34,24 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def to_unit_length(weights: Column | str) -> Column:
+    """The weights divided by their Euclidean length; a zero vector stays zero."""
+    return bind(norm(weights), lambda length: F.transform(weights, lambda weight: ratio_or_zero(weight, length)))
+
+
+def heaviest(k: int) -> Column:
+    """A vector's ``k`` heaviest entries above 0, and all that tie with the last once rounded.
+
+    The result is an array of ``struct<term_ids, weights>``.
+    """
+
+    def from_cut(cut: Column) -> Column:
+        pairs = F.arrays_zip("term_ids", "weights").cast("array<struct<term_ids: int, weights: double>>")
+        return F.filter(pairs, lambda pair: (pair["weights"] > 0) & (score_key(pair["weights"]) >= cut))
+
+    return bind(score_key(F.array_min(F.slice(F.sort_array("weights", asc=False), 1, k))), from_cut)
+
+
 def dot(dense: Iterable[float], term_ids: Column | str = "term_ids", weights: Column | str = "weights") -> Column:
     """The dot product of each row's sparse vector with one dense vector indexed by term id."""
     other = double_array(dense)

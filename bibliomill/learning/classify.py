@@ -11,9 +11,10 @@ prediction is thus a fair test, and copies of it, which land in the same fold, c
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bibliomill.functions.vectors import entries, heaviest, to_unit_length
 from bibliomill.operators.joins import broadcast_if_small
-from bibliomill.operators.matching import best_matches, summed_entries, unit_vectors
-from bibliomill.operators.ranking import commonest, top_per_group
+from bibliomill.operators.matching import best_matches
+from bibliomill.operators.ranking import commonest
 from bibliomill.session import materialize
 
 FOLDS = 5
@@ -50,26 +51,16 @@ def predict_labels(
     if labelled.count() < max(1, min_labelled):
         return books.select("file_path", "label", F.lit(None).cast("string").alias("predicted"))
 
-    each_model = F.explode(F.sequence(F.lit(0), F.lit(folds)))
-    is_training = F.col("model") != F.col("fold")
-    summed = (
-        summed_entries(labelled, "label", "fold")
-        .withColumn("model", each_model)
-        .where(is_training)
-        .groupBy("model", "label", "term_id")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    heaviest = top_per_group(summed, ["model", "label"], [F.desc("weight"), "term_id"], terms_per_label)
-    descriptions = materialize(unit_vectors(heaviest, "model", "label"))
+    descriptions = materialize(_describe_labels(labelled, folds, terms_per_label))
     closest = best_matches(
         books.withColumns({"name": F.col("file_path"), "keys": F.array("fold")}),
         descriptions.withColumns({"name": F.col("label"), "keys": F.array("model")}),
         k=1,
     )
     fallbacks = (
-        labelled.withColumn("model", each_model)
+        labelled.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(folds))))
         .groupBy("model", "label")
-        .agg(F.count_if(is_training).alias("books"))
+        .agg(F.count_if(F.col("model") != F.col("fold")).alias("books"))
         .groupBy(F.col("model").alias("fold"))
         .agg(commonest("label", "books")["value"].alias("fallback"))
     )
@@ -80,6 +71,24 @@ def predict_labels(
     )
 
 
+def _describe_labels(labelled: DataFrame, folds: int, terms_per_label: int) -> DataFrame:
+    """``(label, model, term_ids, weights)``, where model ``m`` has seen all folds but ``m``."""
+    sums = [F.sum(F.when(F.col("fold") != model, F.col("weight")).otherwise(0.0)) for model in range(folds + 1)]
+    # A label has one entry per vocabulary term at most, however many books it has.
+    per_label = (
+        labelled.select("label", "fold", entries())
+        .groupBy("label", "term_id")
+        .agg(F.array(*sums).alias("sums"))
+        .groupBy("label")
+        .agg(F.collect_list(F.struct("term_id", "sums")).alias("entries"))
+        .withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(folds))))
+        .withColumn("weights", F.transform("entries", lambda entry: entry["sums"][F.col("model")]))
+        .withColumn("term_ids", F.col("entries.term_id"))
+    )
+    shortened = per_label.select("label", "model", heaviest(terms_per_label).alias("kept"))
+    return shortened.select("label", "model", "kept.term_ids", to_unit_length("kept.weights").alias("weights"))
+
+
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the labelled books, the share predicted right, and that of always naming the commonest."""
     per_label = (

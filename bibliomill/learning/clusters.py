@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from bibliomill.errors import require_positive
 from bibliomill.functions.vectors import entries
 from bibliomill.operators.tfidf import as_arrays, fitted
-from bibliomill.session import materialize, run_together
+from bibliomill.session import materialize, run_together, small_frame
 
 CLUSTERS = 12
 
@@ -23,7 +23,7 @@ def cluster_books(books: DataFrame, k: int = CLUSTERS, attempts: int = 3, max_it
     with fitted(books) as (model, documents):
         features = materialize(model.features(documents)).where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
     if features.isEmpty():
-        return spark.createDataFrame([], "file_path string, cluster_id int, distance double")
+        return small_frame(spark, [], "file_path string, cluster_id int, distance double")
 
     starts = [KMeans(k=k, initMode="random", maxIter=max_iterations, tol=0.003, seed=seed + n) for n in range(attempts)]
     best = min(run_together(spark, lambda start: start.fit(features), starts), key=lambda fit: fit.summary.trainingCost)

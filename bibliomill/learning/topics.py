@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.operators.tfidf import fitted
-from bibliomill.session import materialize
+from bibliomill.session import materialize, small_frame
 
 TOPICS = 12
 
@@ -35,7 +35,7 @@ def learn_topics(books: DataFrame, k: int = TOPICS, leading_terms: int = 10, ste
     counted = counted.where(F.size(F.unwrap_udt("counts")["indices"]) > 0)
     total = counted.count()
     if total == 0:
-        return Topics(spark.createDataFrame([], _TOPIC_SCHEMA), spark.createDataFrame([], _MIX_SCHEMA))
+        return Topics(small_frame(spark, [], _TOPIC_SCHEMA), small_frame(spark, [], _MIX_SCHEMA))
 
     lda = LDA(
         featuresCol="counts",
@@ -49,4 +49,4 @@ def learn_topics(books: DataFrame, k: int = TOPICS, leading_terms: int = 10, ste
     described = lda.describeTopics(leading_terms).collect()
     topics = [(topic.topic, [model.terms[index] for index in topic.termIndices]) for topic in described]
     mixes = lda.transform(counted).select("file_path", F.posexplode(vector_to_array(F.col("mix"))).alias("topic_id", "share"))
-    return Topics(spark.createDataFrame(topics, _TOPIC_SCHEMA), mixes)
+    return Topics(small_frame(spark, topics, _TOPIC_SCHEMA), mixes)

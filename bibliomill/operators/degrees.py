@@ -95,19 +95,15 @@ def _year_bitmaps(careers: DataFrame, window: int | Column, by: Sequence[str]) -
         .withColumn("slot", F.monotonically_increasing_id())
     )
     lanes = (
-        F.expr(f"bit_or(if({test} AND lane = {lane}, bit, 0)) AS {side}{lane}")
+        F.expr(f"bit_or(if({test} AND lane = {lane}, bits, 0)) AS {side}{lane}")
         for side, test in (("out", "active > year"), ("in", "active < year"))
         for lane in range(_LANES)
     )
     return (
-        slots.selectExpr(
-            *by,
-            "weight",
-            f"slot div {64 * _LANES} AS block",
-            f"slot div 64 % {_LANES} AS lane",
-            "shiftleft(1L, int(slot % 64)) AS bit",
-            "explode(career) AS active",
-        )
+        slots.withColumn("active", F.explode("career"))
+        .groupBy(*by, "active", "weight", F.expr("slot div 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
+        .selectExpr("*", f"word div {_LANES} AS block", f"word % {_LANES} AS lane")
         .withColumn("year", _linked_years(F.col("active"), window))
         .groupBy(*by, "year", "weight", "block")
         .agg(*lanes)
@@ -123,6 +119,7 @@ def estimate_degrees(activity: DataFrame, window: int = WINDOW_YEARS, precision:
         activity.groupBy(year.alias("active"))
         .agg(F.hll_sketch_agg("author", precision).alias("sketch"))
         .withColumn("year", _linked_years(active, window))
+        .repartition(parallelism(activity.sparkSession), "year")
         .groupBy("year")
         .agg(
             F.hll_union_agg(F.when(active > year, F.col("sketch")), True).alias("followers"),

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliomill.session import materialize
+from bibliomill.session import materialize, small_frame
 
 LOCAL_EDGES = 500_000
 
@@ -27,8 +27,8 @@ def distances(edges: DataFrame, start: int, local_edges: int = LOCAL_EDGES) -> D
     """``(node, hops)``: the fewest edges from ``start`` to each node that it reaches."""
     spark, edges, schema = edges.sparkSession, materialize(edges), "node bigint, hops int"
     if edges.count() <= local_edges:
-        return spark.createDataFrame(list(_walk(_adjacency(_collect(edges)), start, {}).items()), schema)
-    origin = spark.createDataFrame([(start, 0)], "node bigint, value int")
+        return small_frame(spark, _walk(_adjacency(_collect(edges)), start, {}).items(), schema)
+    origin = small_frame(spark, [(start, 0)], "node bigint, value int")
     return _spread_minimum(edges, origin, cost=1).toDF("node", "hops")
 
 
@@ -36,7 +36,7 @@ def strong_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataF
     """``(node, label)`` of every node on an edge. Nodes that reach each other have the same label."""
     spark, edges, schema = edges.sparkSession, materialize(edges), "node bigint, label bigint"
     if edges.count() <= local_edges:
-        return spark.createDataFrame(list(_label_in_memory(_collect(edges)).items()), schema)
+        return small_frame(spark, _label_in_memory(_collect(edges)).items(), schema)
 
     # Nodes of one component agree on the lowest node that reaches them and the lowest they reach.
     # Edges between nodes that disagree are cut until none is left to cut.

@@ -90,12 +90,10 @@ def closest_influencers(book_vectors: DataFrame, window: int = WINDOW_YEARS, k:
     ``book_vectors`` has ``author`` and ``release_year`` beside each vector.
     """
     styles = unit_vectors(summed_entries(book_vectors.where(F.col("author") != ""), "author"), "author")
-    authors = materialize(
-        styles.hint("merge").join(active_years(author_activity(book_vectors)), "author").withColumnRenamed("author", "name")
-    )
+    authors = materialize(styles.hint("merge").join(active_years(author_activity(book_vectors)), "author"))
+    authors = authors.withColumns({"name": F.col("author"), "family": F.col("author")})
     looking_back = F.array_distinct(F.flatten(F.transform("years", lambda year: years_before(year, window))))
-    followers, influencers = authors.withColumn("keys", looking_back), authors.withColumn("keys", F.col("years"))
-    matches = best_matches(followers, influencers, k, skip_own_name=True)
+    matches = best_matches(authors.withColumn("keys", looking_back), authors.withColumn("keys", F.col("years")), k)
     return matches.toDF("follower", "position", "influencer", "similarity")
 
 

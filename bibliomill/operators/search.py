@@ -1,79 +1,59 @@
-"""Exact top-k answers for whole tables of requests, through a join on terms.
+"""Exact top-k answers for whole tables of requests.
 
 Equal requests are answered once and the answer is copied back, so popular ones cost nothing extra.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibliomill.functions import text
 from bibliomill.functions.paths import file_name
 from bibliomill.functions.vectors import SCORE_DECIMALS, array_sum, entries
 from bibliomill.operators.joins import fan_out_join
+from bibliomill.operators.matching import best_matches
 from bibliomill.operators.ranking import top_per_group
 from bibliomill.operators.similarity import TOP_BOOKS, best_first
 from bibliomill.operators.tfidf import BookVectors, has_weight
-from bibliomill.session import materialize, parallelism
+from bibliomill.session import materialize
 
 SEARCH_RESULTS = 10
 
-_WEIGHT_BANDS = 32
-_FILLER_TERM = -1
+_WEIGHT_BANDS = 8
 
 
 def answer_requests(requests: DataFrame, vectors: BookVectors, k: int = TOP_BOOKS) -> DataFrame:
     """The ``k`` books most like each request's ``target_name``, or one ``not_found`` row."""
     requests = requests.select("request_id", "target_name").distinct()
-    books = vectors.rows.withColumn("file_name", file_name("file_path"))
-    names = requests.select(F.col("target_name").alias("file_name")).distinct()
-    target_paths = books.join(names, "file_name").groupBy("file_name").agg(F.min("file_path").alias("file_path"))
-    targets = materialize(
-        books.join(target_paths, "file_path", "left_semi").select(
-            F.monotonically_increasing_id().alias("target_id"),
-            F.col("file_name").alias("target_name"),
-            "term_ids",
-            "weights",
-        )
+    books = vectors.rows.withColumns({"name": F.col("file_path"), "family": file_name("file_path")})
+    wanted = requests.select(F.col("target_name").alias("family")).distinct()
+    target_paths = books.groupBy("family").agg(F.min("name").alias("name")).join(wanted, "family")
+    targets = materialize(books.join(target_paths, "name", "left_semi"))
+
+    matches = best_matches(targets, books, k).drop("position").unionByName(_zero_scores(targets, books, k))
+    scores = matches.groupBy(file_name("query").alias("target_name"), F.col("item").alias("file_path")).agg(
+        F.max("similarity").alias("similarity")
     )
-    answers = targets.select("target_id", "target_name").join(_closest_books(targets, books, k), "target_id", "left")
-    found = F.col("target_id").isNotNull()
-    return (
-        requests.join(answers, "target_name", "left")
-        .where(~found | F.col("position").isNotNull())
-        .select(
-            "request_id",
-            F.coalesce("position", F.lit(0)).alias("position"),
-            F.when(found, "ok").otherwise("not_found").alias("status"),
-            "file_path",
-            "similarity",
-        )
+    found = top_per_group(scores, ["target_name"], best_first(), k).withColumn("status", F.lit("ok"))
+    unknown = wanted.join(targets, "family", "left_anti").select(
+        F.col("family").alias("target_name"), F.lit(0).alias("position"), F.lit("not_found").alias("status")
     )
+    # As a struct, a null name is a join key like any other.
+    key = {"target_name": F.struct("target_name")}
+    answers = materialize(found.unionByName(unknown, allowMissingColumns=True).withColumns(key))
+    answered = fan_out_join(requests.withColumns(key), answers, ["target_name"])
+    return answered.select("request_id", "position", "status", "file_path", "similarity")
 
 
-def _closest_books(targets: DataFrame, books: DataFrame, k: int) -> DataFrame:
-    # Books that share nothing with a target still fill its list, in path order. Whatever name is
-    # left out, these 2k paths hold the first k others; a weightless term joins them to every target.
-    fillers = top_per_group(books.select("file_path", "file_name"), ["file_name"], ["file_path"], k)
-    filler_paths = [row.file_path for row in fillers.orderBy("file_path").limit(2 * k).collect()]
-
-    def postings(rows: DataFrame, fills: Column, *columns: str) -> DataFrame:
-        padded = rows.withColumns(
-            {"term_ids": F.array_append("term_ids", _FILLER_TERM), "weights": F.array_append("weights", 0.0)}
-        )
-        useful = (F.col("weight") > 0) | ((F.col("term_id") == _FILLER_TERM) & fills)
-        return padded.select(*columns, entries()).where(useful)
+def _zero_scores(targets: DataFrame, books: DataFrame, k: int) -> DataFrame:
+    """Books that share nothing with a target still fill its list, in path order.
 
-    asked = postings(targets, F.lit(True), "target_id", "target_name").withColumnRenamed("weight", "target_weight")
-    # With the books partitioned by path, each score is summed where its matches arise.
-    by_book = books.repartition(parallelism(books.sparkSession), "file_path")
-    held = postings(by_book, F.col("file_path").isin(filler_paths), "file_path", "file_name")
-    scores = (
-        fan_out_join(held, asked, ["term_id"])
-        .where(F.col("file_name") != F.col("target_name"))
-        .groupBy("file_path", "target_id")
-        .agg(F.sum(F.col("weight") * F.col("target_weight")).alias("similarity"))
-    )
-    return top_per_group(scores, ["target_id"], best_first(), k)
+    Whichever file name is ruled out, the first ``k`` other paths are among these ``2 * k``.
+    """
+    per_name = top_per_group(books.select("name", "family"), ["family"], ["name"], k)
+    first_paths = [row.name for row in per_name.orderBy("name").limit(2 * k).collect()]
+    offered = targets.withColumn("item", F.explode(F.lit(first_paths).cast("array<string>")))
+    others = offered.where(file_name("item") != F.col("family"))
+    return others.select(F.col("name").alias("query"), "item", F.lit(0.0).alias("similarity"))
 
 
 def keyword_search(searches: DataFrame, vectors: BookVectors, k: int = SEARCH_RESULTS) -> DataFrame:
@@ -97,34 +77,42 @@ def keyword_search(searches: DataFrame, vectors: BookVectors, k: int = SEARCH_RE
         .join(vectors.rows.hint("merge"), "file_path")
         .select("query_id", "file_path", similarity.alias("similarity"))
     )
-    answers = top_per_group(scores, ["query_id"], best_first(), k)
-    return asked.join(queries, "query").join(answers, "query_id").select("search_id", "position", "file_path", "similarity")
+    answers = materialize(top_per_group(scores, ["query_id"], best_first(), k).join(queries, "query_id"))
+    return fan_out_join(asked, answers, ["query"]).select("search_id", "position", "file_path", "similarity")
 
 
 def _contenders(queries: DataFrame, books: DataFrame, k: int) -> DataFrame:
     """``(query_id, file_path)`` of all books that could be among a query's best ``k``.
 
-    The ``k`` heaviest postings of any one query term set a bar that the best ``k`` books reach. A
-    score is at most the sum of the query's weights times the book's largest weight on those terms,
-    so a contender has a posting of at least bar / sum. Postings are keyed by weight band, and the
-    bands below that, which hold nearly all of a common term's books, are never joined.
+    The ``k`` heaviest postings of any one query term set a ``bar`` that the best ``k`` books reach.
+    Postings below a ``floor`` can together make up only half of it, so a contender gets the other
+    half from how far its postings exceed the floor. Postings are keyed by weight band, and the bands
+    below the floor, which hold most of a common term's books, are never joined.
     """
-    asked = queries.select("query_id", "query.*").select("query_id", entries()).where(F.col("weight") > 0)
-    held = books.select("file_path", entries()).where(F.col("weight") > 0).withColumnRenamed("weight", "book_weight")
-    kth_weights = top_per_group(held.drop("file_path"), ["term_id"], [F.desc("book_weight")], k).where(F.col("position") == k)
-
-    bar = F.coalesce(F.max(F.col("weight") * F.col("book_weight")), F.lit(0.0)) - 2 * 10**-SCORE_DECIMALS
-    floors = (
-        asked.join(kth_weights, "term_id", "left")
-        .groupBy("query_id")
-        .agg(F.greatest(bar / F.sum("weight"), F.lit(0.0)).alias("floor"), F.collect_list("term_id").alias("term_ids"))
+    weight, book_weight, bar, floor = map(F.col, ("weight", "book_weight", "bar", "floor"))
+    asked = queries.select("query_id", "query.*").select("query_id", entries()).where(weight > 0)
+    held = books.select("file_path", entries()).where(weight > 0).withColumnRenamed("weight", "book_weight")
+    heaviest = top_per_group(held.drop("file_path"), ["term_id"], [book_weight.desc()], k)
+
+    query = Window.partitionBy("query_id")
+    rounding = 2 * 10**-SCORE_DECIMALS
+    probes = (
+        asked.join(heaviest.where(F.col("position") == k), "term_id", "left")
+        .withColumn("bar", F.greatest(F.max(weight * book_weight).over(query) - rounding, F.lit(0.0)))
+        .withColumn("floor", bar / 2 / F.sum(weight).over(query))
+        .withColumn("band", F.explode(F.sequence(_band("floor"), F.lit(_WEIGHT_BANDS))))
+        .drop("book_weight", "position")
     )
-    probes = floors.select("query_id", "floor", F.explode("term_ids").alias("term_id")).withColumn(
-        "band", F.explode(F.sequence(_band("floor"), F.lit(_WEIGHT_BANDS)))
+    return (
+        fan_out_join(held.withColumn("band", _band("book_weight")), materialize(probes), ["term_id", "band"])
+        .where(book_weight >= floor)
+        .groupBy("query_id", "file_path")
+        .agg((F.sum(weight * (book_weight - floor)) >= F.max(bar) / 2).alias("contends"))
+        .where("contends")
+        .drop("contends")
     )
-    matches = fan_out_join(held.withColumn("band", _band("book_weight")), materialize(probes), ["term_id", "band"])
-    return matches.where(F.col("book_weight") >= F.col("floor")).select("query_id", "file_path").distinct()
 
 
 def _band(weight: str) -> Column:
-    return F.floor(F.col(weight) * _WEIGHT_BANDS)
+    """Bands double in width, as most weights are small. The lowest is 0 and the highest holds 1."""
+    return F.floor(F.log2(F.col(weight) * 2**_WEIGHT_BANDS + 1))

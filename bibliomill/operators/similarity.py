@@ -17,7 +17,7 @@ from bibliomill.functions.vectors import dot, double_array, entries, norm, ratio
 from bibliomill.operators.catalog import header_columns
 from bibliomill.operators.ranking import top_per_group, top_rows
 from bibliomill.operators.tfidf import BookVectors
-from bibliomill.session import materialize
+from bibliomill.session import materialize, small_frame
 
 DEFAULT_TARGET = "10.txt"
 TOP_BOOKS = 5
@@ -133,4 +133,4 @@ def grow_collection(vectors: BookVectors, target_path: str, steps: int = 5, k: i
         added += [(step, book.position, book.file_path, book.similarity) for book in winners]
         total = total + sum(map(vectors.model.dense, winners))
         remaining = remaining.where(~F.col("file_path").isin([book.file_path for book in winners]))
-    return remaining.sparkSession.createDataFrame(added, "round_no int, position int, file_path string, similarity double")
+    return small_frame(remaining.sparkSession, added, "round_no int, position int, file_path string, similarity double")

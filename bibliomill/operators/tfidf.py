@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bibliomill.errors import require_positive
 from bibliomill.functions import headers, text
-from bibliomill.functions.vectors import score_key
+from bibliomill.functions.vectors import heaviest, score_key
 from bibliomill.operators.ranking import top_per_group
 from bibliomill.session import cached, materialize
 
@@ -202,13 +202,7 @@ def postings(vectors: BookVectors, key: str = "file_path") -> DataFrame:
 
 def keywords(vectors: BookVectors, k: int = 10) -> DataFrame:
     """Each book's ``k`` heaviest terms. Only those and their ties leave the book's row."""
-    kth_weight = F.coalesce(F.get(F.sort_array("weights", asc=False), k - 1), F.lit(0.0))
-    entry = F.inline(F.arrays_zip("term_ids", "weights")).alias("term_id", "weight")
-    contenders = (
-        vectors.rows.withColumn("cut", score_key(kth_weight))
-        .select("file_path", "cut", entry)
-        .where((F.col("weight") > 0) & (score_key("weight") >= F.col("cut")))
-    )
+    contenders = vectors.rows.select("file_path", F.inline(heaviest(k)).alias("term_id", "weight"))
     ranked = top_per_group(vectors.model.with_terms(contenders), ["file_path"], [score_key("weight").desc(), "term"], k)
     return ranked.select("file_path", "position", "term", "weight")
 

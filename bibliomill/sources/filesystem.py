@@ -23,9 +23,9 @@ class Location:
         return Location(self._spark, f"{self.path}/{name}")
 
     @property
-    def uri(self) -> str:
-        """The path with special characters escaped."""
-        return self._path.toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The path as ``pyarrow.fs`` expects it, for Python code that runs outside the JVM's reach."""
+        return self._path.toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def exists(self) -> bool:
         """Whether anything stands at this path."""

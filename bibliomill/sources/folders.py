@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from bibliomill.errors import require_positive
 from bibliomill.functions.paths import file_name, is_hidden, path_from_uri
 from bibliomill.functions.text import decode_utf8
-from bibliomill.session import scoped_session
+from bibliomill.session import scoped_session, small_frame
 from bibliomill.sources.filesystem import Location
 from bibliomill.sources.tables import SCHEMAS, spread
 
 BOOK_PATTERN = "*.txt"
+FILES_PER_BATCH = 1000
 LINE_SCHEMA = "file_path string, file_name string, line string"
 WHOLE_FILE_SCHEMA = "file_path string, file_name string, text string"
 
@@ -59,10 +60,19 @@ def read_whole_files(
     return _scan_with(spark, settings, WHOLE_FILE_SCHEMA, scan)
 
 
-def watch_whole_files(spark: SparkSession, folder: str, pattern: str = BOOK_PATTERN) -> DataFrame:
-    """Like :func:`read_whole_files`, as a stream. Zero-byte files are unfinished and give no row."""
+def watch_whole_files(
+    spark: SparkSession, folder: str, pattern: str = BOOK_PATTERN, max_files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A stream of the whole files that arrive in or below ``folder``, in :data:`WHOLE_FILE_SCHEMA`.
+
+    Files must appear complete, for example by being renamed. Zero-byte ones give no row.
+
+    Spark lists a whole batch again for each name in it that holds a bracket. The recursive lookup
+    drops those repeats before anything is read, and the batch size bounds the cost of listing them.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _whole_texts(reader.option("pathGlobFilter", pattern).load(folder))
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
+    return _whole_texts(reader.options(**options).load(folder))
 
 
 def read_lines(spark: SparkSession, path: str, max_split_bytes: int | None = None) -> DataFrame:
@@ -95,7 +105,7 @@ def write_files(files: DataFrame, folder: str) -> int:
     """
     target = Location(files.sparkSession, folder)
     target.make_folder()
-    uri = target.uri.replace("s3a://", "s3://", 1)
+    uri = target.arrow_uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = arrow_fs.FileSystem.from_uri(uri)
@@ -104,7 +114,7 @@ def write_files(files: DataFrame, folder: str) -> int:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 if "/" in name or name in ("", ".", ".."):
                     raise ValueError(f"Not a file name: {name!r}")
-                with store.open_output_stream(draft) as stream:
+                with store.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
                 store.move(draft, f"{root}/{name}")
             yield pa.record_batch({"written": pa.array([batch.num_rows], pa.int64())})
@@ -135,7 +145,7 @@ def _scan_with(
     A file scan keeps the settings of the session that made it, and a union belongs to the session
     of its first part, which here is empty.
     """
-    declared = spark.createDataFrame([], schema).limit(0)
+    declared = small_frame(spark, [], schema)
     session = scoped_session(spark, settings) if settings else spark
     return declared.union(scan(session.read).select(*declared.columns))
 
@@ -152,6 +162,9 @@ def _whole_texts(files: DataFrame) -> DataFrame:
 
 def _zero_byte_files(files: DataFrame) -> DataFrame:
     """Spark lists empty files but never opens them, so they are recovered from its listing."""
-    listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    spark = files.sparkSession
+    # Joined in the JVM, the listing takes one call to fetch instead of one per file.
+    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", files._jdf.inputFiles()).split(" ")
+    listed = spark.createDataFrame(pa.table({"uri": uris})).where(F.col("uri") != "")
     candidates = _with_file_names(listed, F.lit("").alias("text"), "uri")
     return candidates.join(_whole_texts(files).select("file_path"), "file_path", "left_anti")

@@ -14,7 +14,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliomill.errors import UnfinishedOutputError
-from bibliomill.session import run_together
+from bibliomill.session import run_together, small_frame
 from bibliomill.sources.filesystem import Location
 
 MAX_PARTS = 32
@@ -138,5 +138,5 @@ class Store:
 
     def _scan(self, table: Table, parts: list[str]) -> DataFrame:
         if not parts:
-            return self._spark.createDataFrame([], table.schema).limit(0)
+            return small_frame(self._spark, [], table.schema)
         return self._spark.read.schema(table.schema).parquet(*(f"{self._root}/{part}" for part in parts))

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bibliomill.session import parallelism, scoped_session
+from bibliomill.session import parallelism, scoped_session, small_frame
 from bibliomill.sources.filesystem import Location
 from bibliomill.sources.store import Store, Table
 from bibliomill.sources.tables import SCHEMAS
@@ -107,7 +107,7 @@ class AppendingJob(StreamJob):
     def result(self) -> DataFrame:
         folder = Location(self.spark, self.folder) / "result"
         if not folder.exists():
-            return self.spark.createDataFrame([], self.schema)
+            return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(folder.path)
 
     @abstractmethod

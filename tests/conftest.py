@@ -5,6 +5,9 @@ import os
 import pytest
 
 from bibliomill.session import SHARED_FOLDER_SETTING, build_session
+from tests.odd_library import odd_tables, write_library
+
+pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +35,18 @@ def library_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A hand-built library full of awkward rows."""
+    return write_library(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def bare_dir(spark, tmp_path_factory):
+    """A library of one unreadable book, with all other tables empty."""
+    return write_library(tmp_path_factory.mktemp("bare"), {"book_files": [("/lib/10.txt", None)]})
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

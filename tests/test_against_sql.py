@@ -12,3 +12,19 @@ WITH_SQL = {name: query for name, query in named_queries().items() if sql_of(que
 def test_sample_library(spark, library_dir, name):
     query = WITH_SQL[name]
     assert_matches_sql(query(spark, library_dir), sql_of(query), library_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_odd_library_far_from_utc(spark, odd_dir, settings, as_on_a_cluster, name):
+    settings({"spark.sql.session.timeZone": "Pacific/Auckland"})
+    query = WITH_SQL[name]
+    assert_matches_sql(query(spark, odd_dir), sql_of(query), odd_dir)
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_bare_library(spark, bare_dir, name):
+    query = named_queries()[name]
+    if sql_of(query):
+        assert_matches_sql(query(spark, bare_dir), sql_of(query), bare_dir)
+    else:
+        assert len(query(spark, bare_dir).collect()) <= 1
