@@ -25,7 +25,7 @@ def cluster_books(books: DataFrame, k: int = CLUSTERS, attempts: int = 3, max_it
     if features.isEmpty():
         return small_frame(spark, [], "file_path string, cluster_id int, distance double")
 
-    starts = [KMeans(k=k, initMode="random", maxIter=max_iterations, tol=0.003, seed=seed + n) for n in range(attempts)]
+    starts = [KMeans(k=k, initMode="random", solver="row", maxIter=max_iterations, tol=0.003, seed=seed + n) for n in range(attempts)]
     best = min(run_together(spark, lambda start: start.fit(features), starts), key=lambda fit: fit.summary.trainingCost)
     return _distances_to_means(as_arrays(best.transform(features)).withColumnRenamed("prediction", "cluster_id"))
 

@@ -77,16 +77,17 @@ def books_by(tallies: DataFrame, field: str) -> DataFrame:
     return tallies.groupBy(field).agg(_books_where(is_present(field)).alias("books")).where(F.col("books") > 0)
 
 
-def books_per_year(tallies: DataFrame) -> DataFrame:
+def books_per_year(catalog: DataFrame) -> DataFrame:
     """The books of each release year, numbered from the earliest year."""
-    years = books_by(tallies, "release_year")
+    years = books_by(tally(catalog, ["release_year"]), "release_year")
     # Years have four digits, so this window holds 10,000 rows at most.
     return years.withColumn("position", F.row_number().over(Window.orderBy("release_year")))
 
 
-def language_distribution(tallies: DataFrame) -> DataFrame:
+def language_distribution(catalog: DataFrame) -> DataFrame:
     """The books of each declared language, numbered from the commonest."""
-    ranked = running_totals(books_by(tallies, "language"), [F.desc("books"), "language"], {"position": F.lit(1)})
+    languages = books_by(tally(catalog, ["language"]), "language")
+    ranked = running_totals(languages, [F.desc("books"), "language"], {"position": F.lit(1)})
     return ranked.select("language", "books", F.col("position").cast("int"))
 
 

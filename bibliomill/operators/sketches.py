@@ -40,15 +40,15 @@ def frequent_words(lines: DataFrame, share: float = 0.001, error: float = 0.0001
         raise ValueError(f"Need 0 < error < share <= 1, got error={error} and share={share}")
     # The sketch never underestimates, and overestimates by under 3.5 / tracked of the total.
     tracked, reportable = F.lit(math.ceil(3.5 / error)), F.lit(math.ceil(1 / (share - error)))
-    group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
-    partial = (
+    accumulate = F.call_function("approx_top_k_accumulate", F.col("word"), tracked)
+    combine = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    # Sketches merge in two levels. The constant key of the second leaves no row if there are no words.
+    merged = (
         lines.select(F.explode(text.words("line")).alias("word"))
-        .groupBy(group.alias("merge_group"))
-        .agg(F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"), F.count("*").alias("words"))
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("words").alias("total_words"),
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
+        .agg(accumulate.alias("sketch"), F.count("*").alias("words"))
+        .groupBy(F.lit("corpus"))
+        .agg(combine.alias("sketch"), F.sum("words").alias("total_words"))
     )
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), reportable)
     return merged.select(F.inline(estimates).alias("word", "estimated_count"), "total_words").where(

@@ -67,7 +67,7 @@ def metadata_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus size, date success, peak year, dominant language and mean title length."""
-    return catalog.corpus_summary(_tallies(spark, data_dir))
+    return catalog.corpus_summary(catalog.tally(inputs.catalog(spark, data_dir)))
 
 
 def total_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def dominant_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def books_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books released in each year."""
-    return catalog.books_per_year(_tallies(spark, data_dir))
+    return catalog.books_per_year(inputs.catalog(spark, data_dir))
 
 
 def earliest_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def earliest_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books of each declared language, ranked."""
-    return catalog.language_distribution(_tallies(spark, data_dir))
+    return catalog.language_distribution(inputs.catalog(spark, data_dir))
 
 
 def top_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,3 @@ def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_book_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of book length in each language."""
     return sketches.length_quantiles(inputs.books(spark, data_dir))
-
-
-def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.tally(inputs.catalog(spark, data_dir))

@@ -35,6 +35,12 @@ def library_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """A library of 4,000 books, on which estimates stop being exact."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     """A hand-built library full of awkward rows."""
@@ -47,6 +53,12 @@ def bare_dir(spark, tmp_path_factory):
     return write_library(tmp_path_factory.mktemp("bare"), {"book_files": [("/lib/10.txt", None)]})
 
 
+@pytest.fixture(params=["odd_dir", "library_dir"])
+def any_dir(request):
+    """The hand-built library and the ordinary one, in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

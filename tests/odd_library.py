@@ -22,13 +22,13 @@ ODD_TEXTS = [
     "the and of 123",
     "Title:\t",
     "Title:\r\n\r\nAuthor: M. (Mira) Holt (ed.)\rRelease Date: Sept 3, 1999\rRelease Date: May 1, 2000",
-    "Subtitle: Small Part\nTitle: Big\nAUTHOR:\x0b(unknown)\nrelease date: feb 29, 1900\nlanguage: en-GB",
-    "﻿Title: \U0001f642 \nAuthor: Ann \nRelease Date: soon\nRelease Date: February 29, 2000\nLanguage: 1",
+    "Subtitle: Small\u2028Part\nTitle: Big\nAUTHOR:\x0b(unknown)\nrelease date: feb 29, 1900\nlanguage: en-GB",
+    "\ufeffTitle: \U0001f642\u00a0\nAuthor: Ann \nRelease Date: soon\nRelease Date: February 29, 2000\nLanguage: 1",
     "Author: ann\nRelease Date: March 0, 2001\nCharacter set encoding: ISO Latin-1\nLanguage: Latin and Greek",
-    "Author: Ａnn\nRelease Date: MARCH, 0000\nİstanbul Kelvin istanbul kelvin don't bax\x0bbex",
-    "Author: \U00010400nn\nRelease Date: Dec 31, 9999\nistanbul kelvin dont ſtop",
+    "Author: \uff21nn\nRelease Date: MARCH, 0000\n\u0130stanbul \u212aelvin istanbul kelvin don't bax\x0bbex",
+    "Author: \U00010400nn\nRelease Date: Dec 31, 9999\nistanbul kelvin dont \u017ftop",
     "Release Date: March 1999\n*** END OF it bax *** START OF it bex *** START OF bix *** END OF box *** END OF",
-    "Releaſe Date: March 3, 1999\n*** start of bax",
+    "Relea\u017fe Date: March 3, 1999\n*** start of bax",
 ]
 
 ODD_LINES = [
@@ -37,10 +37,10 @@ ODD_LINES = [
     " \t ",
     "-- ...",
     "The the THE. null NULL \\N",
-    '"quoted" back\\slash it\'s don’t',
-    "well-known 3.14 café café",
-    "x\x0by \x0b a\x0cb no break",
-    "﻿marked Ａ \U00010400   next\u0085line",
+    '"quoted" back\\slash it\'s don\u2019t',
+    "well-known 3.14 café cafe\u0301",
+    "x\x0by \x0b a\x0cb no\u00a0break",
+    "\ufeffmarked \uff21 \U00010400 \u2028 next\u0085line",
     "inner\r\nbreak " + "long" * 400,
 ]
 
@@ -51,7 +51,7 @@ UPLOADS = {
     "100%20 [2].txt": b"Title: Brackets\nAuthor: Ann\nRelease Date: May 5, 2005\nLanguage: French\ncax",
     "{set}*?.txt": b"Title: Wild\n",
     "k=v 50%.txt": b"\n",
-    "dépôt.txt": "Character set encoding: utf-8\ncafé � bix".encode(),
+    "dépôt.txt": "Character set encoding: utf-8\ncafé \ufffd bix".encode(),
     "bom.txt": b"\xef\xbb\xbfTitle: Marked\r\nCharacter set encoding: UTF-8\r\n",
     "only bom.txt": b"\xef\xbb\xbf",
     "latin.txt": b"Character set encoding: UTF-8\ncaf\xe9 ok \xed\xa0\x80 cut \xe2\x82",
@@ -95,7 +95,7 @@ def odd_tables(seed=1):
         for path in ("/texts/a/1.txt", "/texts/a/2.txt", "/texts/b=1/1.txt", "loose.txt", "/top.txt")
         for line_no in {*rng.sample(range(1, 40_000), 30), 4095, 4096, 2**40}
     ]
-    lines += [*lines[::5], ("/texts/a/blank.txt", 1, None, None), ("/marks/1.txt", 1, "﻿marked ﻿", START)]
+    lines += [*lines[::5], ("/texts/a/blank.txt", 1, None, None), ("/marks/1.txt", 1, "\ufeffmarked \ufeff", START)]
 
     paths = [path for path, _ in books[2:8]] + ["/lib/main/40.txt"] * 6 + ["/lib/new/1.txt", "/lib/new/2.txt", None]
     texts = [None, target, book("Ann", 2000, "bax"), book("New", 2003, "bex")]
@@ -111,7 +111,7 @@ def odd_tables(seed=1):
         for number in range(90)
     ]
 
-    authors = [None, "", "ann", "Ann ", "Ａ", "\U00010400", *(f"Writer {number}" for number in range(25))]
+    authors = [None, "", "ann", "Ann ", "\uff21", "\U00010400", *(f"Writer {number}" for number in range(25))]
     works = [(rng.choice(authors), rng.choice([None, *range(1800, 1990)])) for _ in range(60)]
     works += [("Solo", 1500), ("Solo", 1502), ("Twin A", 1600), ("Twin B", 1600), ("Twin B", 1850), ("Zero", 0)]
     works += [("Last", 2**31 - 1), ("Late", 2**31 - 3), ("First", -(2**31)), ("Early", 2 - 2**31)]

@@ -5,6 +5,7 @@ import math
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from bibliomill.sources.tables import SCHEMAS, table_path
 
@@ -57,6 +58,11 @@ def assert_matches_sql(frame, sql, data_dir):
     assert_same_rows(tuples(actual), tuples(expected))
 
 
+def failing(frame):
+    """A DataFrame that stops whichever job computes it, as a lost cluster would."""
+    return frame.where(F.assert_true(F.rand() > F.rand() + 1, "stopped on purpose").isNull())
+
+
 def physical_plan(frame):
     """The text of a DataFrame's physical plan."""
     return frame._jdf.queryExecution().executedPlan().toString()
