@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bibliomill.errors import OutputExistsError
 from bibliomill.operators import tfidf
@@ -17,14 +16,18 @@ from bibliomill.sources.folders import read_books
 from bibliomill.sources.store import CommitLog, Store, Table
 from bibliomill.sources.tables import spread
 
+_POSTINGS_SCHEMA = "file_path string, term string, tf bigint, tfidf double, weight double"
+_RANKING_SCHEMA = "position int, file_path string, file_name string, similarity double"
+_DEGREES_SCHEMA = "author string, out_degree bigint, in_degree bigint"
+
 # Each output in the order of computing, with its schema and the control figure that sums it up.
 _OUTPUTS = {
     "word_counts": (COUNT_SCHEMA, "sum(count)"),
     "book_metadata": (CATALOG_SCHEMA, "count(release_year)"),
     "vocabulary_idf": (tfidf.VOCABULARY_SCHEMA, "sum(corpus_freq)"),
-    "tfidf_vectors": ("file_path string, term string, tf bigint, tfidf double, weight double", "sum(tf)"),
-    "similar_books_job": ("position int, file_path string, file_name string, similarity double", "count_if(similarity > 0)"),
-    "author_degrees": ("author string, out_degree bigint, in_degree bigint", "sum(out_degree)"),
+    "tfidf_vectors": (_POSTINGS_SCHEMA, "sum(tf)"),
+    "similar_books_job": (_RANKING_SCHEMA, "count_if(similarity > 0)"),
+    "author_degrees": (_DEGREES_SCHEMA, "sum(out_degree)"),
 }
 OUTPUTS = tuple(_OUTPUTS)
 
@@ -36,13 +39,19 @@ class CorpusAnalysis:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, output_folder: str, target: str = DEFAULT_TARGET, window: int = WINDOW_YEARS
+        self,
+        spark: SparkSession,
+        location: str,
+        output_folder: str,
+        target: str = DEFAULT_TARGET,
+        window: int = WINDOW_YEARS,
     ):
         self._books = spread(read_books(spark, location))
         self._target_path = find_target(self._books, target)
         self._window = window
         self._store = Store(spark, output_folder)
-        _require_same_run(CommitLog(spark, f"{output_folder}/_run"), {"input": location, "target": target, "window": window})
+        settings = {"input": location, "target": target, "window": window}
+        _require_same_run(CommitLog(spark, f"{output_folder}/_run"), settings)
 
     def run(self, outputs: Sequence[str] = OUTPUTS) -> None:
         """Compute those of ``outputs`` that aren't finished, and whatever they need."""
@@ -63,9 +72,7 @@ class CorpusAnalysis:
     def control_totals(self) -> DataFrame:
         """``(output, row_count, total)`` for each stored table."""
         totals = (
-            self.table(name).agg(
-                F.lit(name).alias("output"), F.count("*").alias("row_count"), F.coalesce(F.expr(figure), F.lit(0)).alias("total")
-            )
+            self.table(name).selectExpr(f"'{name}' AS output", "count(*) AS row_count", f"nvl({figure}, 0) AS total")
             for name, (_, figure) in _OUTPUTS.items()
         )
         return reduce(DataFrame.union, totals)
@@ -95,6 +102,6 @@ def _require_same_run(log: CommitLog, settings: dict) -> None:
     """Keep a resumed run from mixing its tables with those of other settings."""
     begun_with = log.note()
     if begun_with is None:
-        log.record("settings", settings)
+        log.record("settings", settings, after=0)
     elif begun_with != settings:
         raise OutputExistsError(f"The output folder belongs to a run with other settings: {begun_with}")

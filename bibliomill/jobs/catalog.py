@@ -45,5 +45,6 @@ def validate_books(
 ) -> DataFrame:
     """Store complete books as ``accepted`` and the others as ``quarantined``; return both together."""
     checked = materialize(catalog.check_fields(catalog.parse_catalog(read_books(spark, location)), required))
-    stored = write_tables({"accepted": checked.where("accepted"), "quarantined": checked.where("NOT accepted")}, output_folder)
-    return stored["accepted"].union(stored["quarantined"])
+    tables = {"accepted": checked.where("accepted"), "quarantined": checked.where("NOT accepted")}
+    accepted, quarantined = write_tables(tables, output_folder).values()
+    return accepted.union(quarantined)

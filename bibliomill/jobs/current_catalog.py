@@ -75,8 +75,8 @@ class CatalogHistory:
             return
         states = materialize(parse_states(changes.snapshot_states(snapshot)))
         unknown = F.lit(None).cast("timestamp")
-        first_versions = states.select(
-            "file_path", F.lit(1).alias("version_no"), *HEADER_FIELDS, unknown.alias("valid_from"), unknown.alias("valid_to")
+        first_versions = states.select("file_path", F.lit(1).alias("version_no"), *HEADER_FIELDS).withColumns(
+            {"valid_from": unknown, "valid_to": unknown}
         )
         self._store.commit(SNAPSHOT_BATCH, {_STATES: states, _HISTORY: self._revised(first_versions)})
 

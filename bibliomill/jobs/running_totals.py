@@ -39,10 +39,11 @@ def _books_by(name: str, **fields: str) -> Measure:
     def total(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*fields).agg(F.sum("books").alias("books"))
 
+    def add_up(states: DataFrame) -> DataFrame:
+        return total(states.withColumnRenamed("sign", "books"))
+
     schema = ", ".join(f"{field} {kind}" for field, kind in {**fields, "books": "bigint"}.items())
-    return Measure(
-        Table(name, schema, total), lambda states: total(states.withColumnRenamed("sign", "books")), "books", needs_text=False
-    )
+    return Measure(Table(name, schema, total), add_up, presence="books", needs_text=False)
 
 
 WORD_COUNTS = Measure(

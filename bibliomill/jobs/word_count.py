@@ -47,10 +47,11 @@ class RestartableWordCount:
 
     def run(self, counts: DataFrame, replace: bool = False) -> DataFrame:
         """Write and publish ``counts``. A finished output is refused unless ``replace`` is set."""
-        if self._log.note() is not None and not replace:
+        published = len(self._log)
+        if published and not replace:
             raise OutputExistsError(f"{self._folder} holds a finished word count; ask to replace it.")
         attempt = self.stage(counts)
-        self._log.record(attempt, {"folder": attempt})
+        self._log.record(attempt, {"folder": attempt}, after=published)
         return self.read()
 
     def stage(self, counts: DataFrame) -> str:
@@ -77,7 +78,9 @@ def count_each_folder(lines: DataFrame, output_root: str) -> None:
     write_counts(count_words(labelled, strip_punctuation=False, by=["input"]), output_root, subfolder_by="input")
 
 
-def merge_count_folders(spark: SparkSession, folders: Sequence[str], output_folder: str, rejects_folder: str) -> DataFrame:
+def merge_count_folders(
+    spark: SparkSession, folders: Sequence[str], output_folder: str, rejects_folder: str
+) -> DataFrame:
     """Add up all word count outputs in and below ``folders`` into a new one.
 
     Lines that aren't a word, a tab and a count go to a table in ``rejects_folder``. Returns the

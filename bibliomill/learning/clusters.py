@@ -12,22 +12,30 @@ from bibliomill.session import materialize, run_together, small_frame
 CLUSTERS = 12
 
 
-def cluster_books(books: DataFrame, k: int = CLUSTERS, attempts: int = 3, max_iterations: int = 20, seed: int = 0) -> DataFrame:
+def cluster_books(
+    books: DataFrame, k: int = CLUSTERS, attempts: int = 3, max_iterations: int = 20, seed: int = 0
+) -> DataFrame:
     """``(file_path, cluster_id, distance)`` of each book with a weight above 0, by k-means.
 
-    K-means on sparse text depends much on its start, so the best of several ``attempts`` is kept.
     ``distance`` is the squared distance to the mean of the books in the same cluster.
+
+    On sparse text, Spark's default start leaves most clusters with a book or two. Random books
+    make far better first centres, and the best of several ``attempts`` is kept. Copies are trained
+    on as one weighted vector, so that they can't take up several centres.
     """
     require_positive(attempts=attempts)
     spark = books.sparkSession
     with fitted(books) as (model, documents):
         features = materialize(model.features(documents)).where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
-    if features.isEmpty():
+    distinct = materialize(features.groupBy("features").count())
+    if distinct.isEmpty():
         return small_frame(spark, [], "file_path string, cluster_id int, distance double")
 
-    starts = [KMeans(k=k, initMode="random", solver="row", maxIter=max_iterations, tol=0.003, seed=seed + n) for n in range(attempts)]
-    best = min(run_together(spark, lambda start: start.fit(features), starts), key=lambda fit: fit.summary.trainingCost)
-    return _distances_to_means(as_arrays(best.transform(features)).withColumnRenamed("prediction", "cluster_id"))
+    options = {"initMode": "random", "solver": "row", "weightCol": "count", "maxIter": max_iterations, "tol": 0.005}
+    starts = [KMeans(k=k, seed=seed + attempt, **options) for attempt in range(attempts)]
+    best = min(run_together(spark, lambda start: start.fit(distinct), starts), key=lambda fit: fit.summary.trainingCost)
+    assigned = as_arrays(best.transform(features)).withColumnRenamed("prediction", "cluster_id")
+    return _distances_to_means(materialize(assigned.drop("counts")))
 
 
 def _distances_to_means(assigned: DataFrame) -> DataFrame:

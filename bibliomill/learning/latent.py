@@ -52,7 +52,8 @@ def project(vectors: DataFrame, key: str, directions: np.ndarray) -> DataFrame:
         for batch in batches:
             coordinates = SparseRows.from_arrow(batch).times(shared.value)
             offsets = np.arange(len(coordinates) + 1, dtype=np.int32) * coordinates.shape[1]
-            yield pa.record_batch({key: batch[key], "coordinates": pa.ListArray.from_arrays(offsets, coordinates.ravel())})
+            lists = pa.ListArray.from_arrays(offsets, coordinates.ravel())
+            yield pa.record_batch({key: batch[key], "coordinates": lists})
 
     schema = StructType([vectors.schema[key]]).add("coordinates", ArrayType(DoubleType()))
     return vectors.select(key, "term_ids", "weights").mapInArrow(run, schema)

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.errors import require_positive
@@ -37,17 +37,12 @@ def learn_term_vectors(books: DataFrame, dimensions: int = 32, reach: int = 2, p
 def count_neighbours(documents: DataFrame, model: TfidfModel, reach: int) -> DataFrame:
     """``(centre_id, term_id, count)`` of vocabulary terms at most ``reach`` apart, in both directions."""
     require_positive(reach=reach)
-    placed = (
-        documents.select(F.xxhash64("file_path").alias("book"), "terms")
-        .repartition(parallelism(documents.sparkSession), "book")
-        .select("book", F.posexplode("terms").alias("place", "term"))
-    )
-    in_order = Window.partitionBy("book").orderBy("place")
-    following = F.array(*(F.lead("term_id", step).over(in_order) for step in range(1, reach + 1)))
+    shifted = [F.slice("terms", step + 1, F.size("terms")) for step in range(reach + 1)]
+    others = [f"after_{step}" for step in range(1, reach + 1)]
+    placed = model.with_term_ids(documents.select(F.inline(F.arrays_zip(*shifted)).alias("term", *others)))
+    paired = placed.select(F.col("term_id").alias("other_id"), F.explode(F.array(*others)).alias("term"))
     one_way = (
-        model.with_term_ids(placed)
-        .select("term_id", following.alias("following"))
-        .select("term_id", F.explode("following").alias("other_id"))
+        model.with_term_ids(paired)
         .where(F.col("term_id") != F.col("other_id"))
         .groupBy(F.least("term_id", "other_id").alias("low"), F.greatest("term_id", "other_id").alias("high"))
         .count()
@@ -60,7 +55,8 @@ def _context_profiles(counts: DataFrame, terms: int) -> DataFrame:
     margins = counts.groupBy("term_id").agg(F.sum("count").alias("total")).toArrow()
     totals[margins["term_id"].to_numpy()] = margins["total"].to_numpy()
     smoothed = totals**_CONTEXT_SMOOTHING
-    expected = double_array(totals)[F.col("centre_id")] * double_array(smoothed / (smoothed.sum() or 1))[F.col("term_id")]
+    context_share = double_array(smoothed / (smoothed.sum() or 1))[F.col("term_id")]
+    expected = double_array(totals)[F.col("centre_id")] * context_share
     information = counts.withColumn("weight", F.log(F.col("count") / expected)).where(F.col("weight") > 0)
     by_term = information.repartition(parallelism(counts.sparkSession), "centre_id")
     return unit_vectors(by_term, "centre_id").withColumnRenamed("centre_id", "term_id")
@@ -82,9 +78,8 @@ def nearest_terms(term_vectors: DataFrame, k: int = 5) -> DataFrame:
             for rows in batches_by_cost(np.full(len(own), len(everyone))):
                 scores = own[rows] @ everyone.T
                 row, column = best_columns(scores, k + 1, SCORE_DECIMALS)
-                yield pa.record_batch(
-                    {"term": batch["term"].take(rows[row]), "related_term": terms.take(column), "similarity": scores[row, column]}
-                )
+                names = {"term": batch["term"].take(rows[row]), "related_term": terms.take(column)}
+                yield pa.record_batch({**names, "similarity": scores[row, column]})
 
     found = term_vectors.mapInArrow(search, "term string, related_term string, similarity double")
     ranked = top_per_group(found.where(F.col("term") != F.col("related_term")), ["term"], best_first("related_term"), k)

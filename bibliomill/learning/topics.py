@@ -48,5 +48,6 @@ def learn_topics(books: DataFrame, k: int = TOPICS, leading_terms: int = 10, ste
     ).fit(counted)
     described = lda.describeTopics(leading_terms).collect()
     topics = [(topic.topic, [model.terms[index] for index in topic.termIndices]) for topic in described]
-    mixes = lda.transform(counted).select("file_path", F.posexplode(vector_to_array(F.col("mix"))).alias("topic_id", "share"))
+    shares = F.posexplode(vector_to_array(F.col("mix"))).alias("topic_id", "share")
+    mixes = lda.transform(counted).select("file_path", shares)
     return Topics(small_frame(spark, topics, _TOPIC_SCHEMA), mixes)

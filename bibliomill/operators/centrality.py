@@ -43,7 +43,9 @@ class _Network:
         places = F.transform("years", lambda year: (F.array_position(years, year) - 1).cast("int"))
         self.cohorts = materialize(
             self._authors.groupBy("years").agg(
-                F.count("*").alias("authors"), own_year_pairs(F.col("years"), window).alias("own_pairs"), places.alias("places")
+                F.count("*").alias("authors"),
+                own_year_pairs(F.col("years"), window).alias("own_pairs"),
+                places.alias("places"),
             )
         )
 
@@ -64,7 +66,8 @@ class _Network:
 
     def by_author(self, *columns: Column | str) -> DataFrame:
         """Cohort columns, spelled out for each author."""
-        return self._authors.join(broadcast_if_small(materialize(self.cohorts.select("years", *columns))), "years").drop("years")
+        scores = materialize(self.cohorts.select("years", *columns))
+        return self._authors.join(broadcast_if_small(scores), "years").drop("years")
 
     def _sum_linked(self, name: str, value: Column, beside: Column, gaps: range) -> float:
         self._steps += 1
@@ -90,9 +93,9 @@ class _Network:
 
     def _joined(self, totals: DataFrame, gaps: range) -> tuple[DataFrame, float]:
         totals = materialize(totals)
-        shifted = totals.withColumn("gap", F.explode(F.lit(list(gaps))))
-        linked = materialize(shifted.groupBy((F.col("year") - F.col("gap")).alias("year")).agg(F.sum("total").alias("total")))
-        by_year = self.cohorts.select("years", F.explode("years").alias("year")).join(broadcast_if_small(linked), "year")
+        shifted = totals.select("*", F.explode(F.lit(list(gaps))).alias("gap")).withColumn("year", F.expr("year - gap"))
+        linked = broadcast_if_small(materialize(shifted.groupBy("year").agg(F.sum("total").alias("total"))))
+        by_year = self.cohorts.select("years", F.explode("years").alias("year")).join(linked, "year")
         summed = by_year.groupBy("years").agg(F.sum("total").alias("linked"))
         beside = totals.where(F.col("year").isNull()).first()
         return self.cohorts.join(summed, "years", "left"), beside.total if beside else 0.0

@@ -56,7 +56,8 @@ def snapshot_states(books: DataFrame) -> DataFrame:
 def update_states(updates: DataFrame) -> DataFrame:
     """The valid updates as states. A delete stays as a state, so that no older put can undo it."""
     deleted = F.col("change_kind") == "delete"
-    return valid_updates(updates).select("file_path", *AGE, deleted.alias("deleted"), F.when(~deleted, F.col("text")).alias("text"))
+    text = F.when(~deleted, F.col("text"))
+    return valid_updates(updates).select("file_path", *AGE, deleted.alias("deleted"), text.alias("text"))
 
 
 def newest(rows: DataFrame, keys: Sequence[str] = ("file_path",), age: Sequence[str] = AGE) -> DataFrame:

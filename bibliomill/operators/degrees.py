@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.errors import require_positive
-from bibliomill.operators.influence import WINDOW_YEARS, active_years, career, own_year_pairs, years_after, years_before
+from bibliomill.operators.influence import (
+    WINDOW_YEARS,
+    active_years,
+    author_careers,
+    own_year_pairs,
+    years_after,
+    years_before,
+)
 from bibliomill.operators.joins import broadcast_if_small, fan_out_join
 from bibliomill.operators.ranking import top_per_group
 from bibliomill.operators.sketches import HLL_PRECISION
@@ -36,7 +43,7 @@ def author_degrees(
     ``mutual`` counts the authors linked in both directions. Each group of the non-null ``by``
     columns is a network of its own, and ``window`` may be one of those columns.
     """
-    authors = _careers(activity, window, by)
+    authors = author_careers(activity, window, by)
     careers = authors.groupBy(*by, "career").agg(F.count("*").alias("authors"))
     probes = careers.repartition(parallelism(activity.sparkSession), *by, "career").select(
         *by, "career", F.explode("career").alias("year")
@@ -58,16 +65,7 @@ def author_degrees(
         authors_in("out{0} & in{0}").alias("mutual"),
     )
     linked = materialize(degrees.where(F.col("out_degree") + F.col("in_degree") > 0))
-    return authors.join(broadcast_if_small(linked), [*by, "career"]).select(*by, "author", "out_degree", "in_degree", "mutual")
-
-
-def _careers(activity: DataFrame, window: int | Column, by: Sequence[str] = ()) -> DataFrame:
-    years = F.col("years")
-    return materialize(
-        active_years(activity, by).select(
-            *by, "author", F.size(years).cast("bigint").alias("active_years"), career(years, window).alias("career")
-        )
-    )
+    return authors.join(broadcast_if_small(linked), [*by, "career"]).drop("career", "active_years")
 
 
 def _follows_self(window: int | Column) -> Column:
@@ -113,7 +111,7 @@ def _year_bitmaps(careers: DataFrame, window: int | Column, by: Sequence[str]) -
 def estimate_degrees(activity: DataFrame, window: int = WINDOW_YEARS, precision: int = HLL_PRECISION) -> DataFrame:
     """``(author, active_years, out_degree, in_degree)`` of every author, with estimated degrees."""
     activity = materialize(activity)
-    authors = _careers(activity, window)
+    authors = author_careers(activity, window)
     active, year = F.col("active"), F.col("year")
     sketches = materialize(
         activity.groupBy(year.alias("active"))
@@ -139,7 +137,7 @@ def estimate_degrees(activity: DataFrame, window: int = WINDOW_YEARS, precision:
         .groupBy("career")
         .agg(others("followers").alias("out_degree"), others("influencers").alias("in_degree"))
     )
-    return authors.join(broadcast_if_small(degrees), "career").select("author", "active_years", "out_degree", "in_degree")
+    return authors.join(broadcast_if_small(degrees), "career").drop("career")
 
 
 def degree_rankings(degrees: DataFrame, k: int = TOP_AUTHORS, by: Sequence[str] = ()) -> DataFrame:
@@ -176,9 +174,12 @@ def sweep_windows(activity: DataFrame, windows: Sequence[int]) -> DataFrame:
 
     # Edges are all pairs of rows in linked years, less the pairs within one author.
     years = swept.groupBy(window, "year").agg(F.count("*").alias("authors"))
-    reaching = years.select(window, F.col("authors").alias("earlier"), F.explode(years_after(F.col("year"), window)).alias("year"))
-    all_pairs = reaching.join(years, ["window_years", "year"]).select(window, (F.col("earlier") * F.col("authors")).alias("edges"))
-    own_pairs = active_years(swept, ["window_years"]).select(window, (-own_year_pairs(F.col("years"), window)).alias("edges"))
+    reaching = years.select(
+        window, F.col("authors").alias("earlier"), F.explode(years_after(F.col("year"), window)).alias("year")
+    )
+    all_pairs = reaching.join(years, ["window_years", "year"]).select(window, F.expr("earlier * authors AS edges"))
+    within_author = own_year_pairs(F.col("years"), window)
+    own_pairs = active_years(swept, ["window_years"]).select(window, (-within_author).alias("edges"))
     links = author_degrees(swept, window, ["window_years"]).select(
         window,
         F.col("out_degree").alias("linked_pairs"),

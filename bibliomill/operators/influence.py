@@ -55,24 +55,30 @@ def influence_edges(activity: DataFrame, window: int = WINDOW_YEARS, tile_rows:
 
 def active_years(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, author, years)`` with ascending distinct years: a list that more books don't lengthen."""
-    return activity.groupBy(*by, "author").agg(F.sort_array(F.collect_list(F.col("year").cast("bigint"))).alias("years"))
+    years = F.sort_array(F.collect_list(F.col("year").cast("bigint")))
+    return activity.groupBy(*by, "author").agg(years.alias("years"))
 
 
-def career(years: Column, window: int | Column) -> Column:
-    """A shortest stand-in for ascending ``years`` that is linked to exactly the same authors.
+def author_careers(activity: DataFrame, window: int | Column, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, author, active_years, career)``, computed once for repeated use.
 
+    A *career* is a short list of years that is linked to exactly the same authors as the real ones.
     Years at most ``window`` apart form a spell, and only a spell's ends decide whom it reaches. It
     is replaced by every ``window``-th year from its first, and its last. Authors whose spells have
     the same ends thus get the same career and are handled as one.
     """
-    step = F.lit(_checked(window)).cast("bigint")
+    years, step = F.col("years"), F.lit(_checked(window)).cast("bigint")
 
     def apart(earlier: Column, later: Column) -> Column:
         return F.coalesce(later - earlier > step, F.lit(True))
 
     firsts = F.filter(years, lambda year, place: apart(F.get(years, place - 1), year))
     lasts = F.filter(years, lambda year, place: apart(year, F.get(years, place + 1)))
-    return F.flatten(F.zip_with(firsts, lasts, lambda first, last: F.array_union(F.sequence(first, last, step), F.array(last))))
+    spells = F.zip_with(firsts, lasts, lambda first, last: F.array_union(F.sequence(first, last, step), F.array(last)))
+    count = F.size(years).cast("bigint")
+    return materialize(
+        active_years(activity, by).select(*by, "author", count.alias("active_years"), F.flatten(spells).alias("career"))
+    )
 
 
 def own_year_pairs(years: Column, window: int | Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bibliomill.errors import UnknownTargetError
 from bibliomill.operators.graphs import LOCAL_EDGES, distances, reverse, strong_components
-from bibliomill.operators.influence import WINDOW_YEARS, active_years, career, years_after
+from bibliomill.operators.influence import WINDOW_YEARS, active_years, author_careers, years_after
 from bibliomill.operators.joins import broadcast_if_small
 from bibliomill.session import materialize
 
@@ -52,7 +52,7 @@ def components(activity: DataFrame, window: int = WINDOW_YEARS, local_edges: int
 
 def circles(activity: DataFrame, window: int = WINDOW_YEARS, local_edges: int = LOCAL_EDGES) -> DataFrame:
     """Each author's circle of authors who all reach one another: its first author and size."""
-    authors = _careers(activity, window)
+    authors = author_careers(activity, window)
     labels = broadcast_if_small(strong_components(_year_graph(authors, window), local_edges))
 
     # An author is on a cycle if a year they reach leads back to one of their own years.
@@ -76,7 +76,7 @@ def hops_from(
 
     The origin is by default the author with most active years.
     """
-    authors = _careers(activity, window)
+    authors = author_careers(activity, window)
     candidates = authors if origin is None else authors.where(F.col("author") == origin)
     first = candidates.orderBy(F.desc("active_years"), "author").select("author").first()
     if first is None and origin is not None:
@@ -94,13 +94,6 @@ def hops_from(
     )
 
 
-def _careers(activity: DataFrame, window: int) -> DataFrame:
-    years = F.col("years")
-    return materialize(
-        active_years(activity).select("author", F.size(years).alias("active_years"), career(years, window).alias("career"))
-    )
-
-
 def _year_graph(authors: DataFrame, window: int) -> DataFrame:
     """An edge from a year to each year whose authors follow one of its authors."""
     together = (
@@ -118,6 +111,7 @@ def _describe_groups(members: DataFrame, name: str, **figures: Column) -> DataFr
     size = f"{name}_size"
     members = materialize(members.withColumns({name: F.col("author"), size: F.lit(1).cast("bigint")}))
     figures = {name: F.min(name), size: F.sum(size), **figures}
-    groups = members.groupBy("label").agg(F.struct(*(value.alias(key) for key, value in figures.items())).alias("group"))
+    described_as = F.struct(*(value.alias(key) for key, value in figures.items()))
+    groups = members.groupBy("label").agg(described_as.alias("group"))
     described = members.join(broadcast_if_small(materialize(groups)), "label", "left")
     return described.select("author", *(F.coalesce(F.col("group")[key], key).alias(key) for key in figures))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bibliomill.errors import UnknownTargetError, require_positive
 from bibliomill.functions.paths import file_name
 from bibliomill.functions.vectors import dot, double_array, entries, norm, ratio_or_zero, score_key
-from bibliomill.operators.catalog import header_columns
+from bibliomill.operators.catalog import parse_catalog
 from bibliomill.operators.ranking import top_per_group, top_rows
 from bibliomill.operators.tfidf import BookVectors
 from bibliomill.session import materialize, small_frame
@@ -85,7 +85,7 @@ def explain_similar(
     target = target_weights(vectors, target_path)
     listed = materialize(top_rows(score_books(other_books(vectors.rows, target_path), target), best_first(), k))
     listed_paths = [row.file_path for row in listed.select("file_path").collect()]
-    titles = books.where(F.col("file_path").isin(listed_paths)).select("file_path", *header_columns(["title", "author"]))
+    titles = parse_catalog(books.where(F.col("file_path").isin(listed_paths)))
 
     shared = (
         listed.select("position", "file_path", "similarity", entries())
@@ -114,8 +114,10 @@ def sweep_vocabulary(vectors: BookVectors, target_path: str, sizes: Sequence[int
         similarity = ratio_or_zero(dot(target[:size], term_ids, weights), lengths)
         return F.struct(F.lit(size).alias("vocab_size"), similarity.alias("similarity"))
 
-    scores = other_books(vectors.rows, target_path).select("file_path", F.inline(F.array(*map(cosine, sorted(set(sizes))))))
-    return top_per_group(scores, ["vocab_size"], best_first(), k).select("vocab_size", "position", "file_path", "similarity")
+    each_size = F.inline(F.array(*map(cosine, sorted(set(sizes)))))
+    scores = other_books(vectors.rows, target_path).select("file_path", each_size)
+    ranked = top_per_group(scores, ["vocab_size"], best_first(), k)
+    return ranked.select("vocab_size", "position", "file_path", "similarity")
 
 
 def grow_collection(vectors: BookVectors, target_path: str, steps: int = 5, k: int = TOP_BOOKS) -> DataFrame:

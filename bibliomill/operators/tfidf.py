@@ -58,7 +58,7 @@ def term_statistics(documents: DataFrame, by: Sequence[str] = (), weight: Column
 
 def sum_statistics(statistics: DataFrame) -> DataFrame:
     """Add up the :func:`term_statistics` of several groups or batches."""
-    return statistics.groupBy("term").agg(F.sum("corpus_freq").alias("corpus_freq"), F.sum("doc_freq").alias("doc_freq"))
+    return statistics.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("corpus_freq", "doc_freq")))
 
 
 def select_vocabulary(

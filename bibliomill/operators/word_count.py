@@ -26,8 +26,8 @@ def count_words(
     Each occurrence adds its row's ``weight``, by default 1; a weight of -1 takes a text back.
     """
     pieces = text.words(text_col) if strip_punctuation else text.tokens(text_col)
-    occurrences = rows.select(*by, (F.lit(1) if weight is None else weight).alias("count"), F.explode(pieces).alias("word"))
-    counts = sum_counts(occurrences, by)
+    weight = F.lit(1) if weight is None else weight
+    counts = sum_counts(rows.select(*by, weight.alias("count"), F.explode(pieces).alias("word")), by)
     return sum_counts(counts.withColumn("word", text.ascii_lower("word")), by) if lowercase else counts
 
 

@@ -7,7 +7,6 @@ from bibliomill.operators.word_count import count_words
 from bibliomill.plans import inputs
 from bibliomill.sources import folders
 from bibliomill.sources.count_files import read_count_lines, write_counts
-from bibliomill.sources.tables import table_path
 
 SPLIT_BYTES = 32 * 1024 * 1024
 MIN_PARTITIONS = 20
@@ -35,7 +34,7 @@ def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_split_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line corpus, read with a cap on the bytes of each task."""
-    return folders.read_lines(spark, table_path(data_dir, "text_lines"), SPLIT_BYTES)
+    return folders.read_lines(spark, inputs.lines_path(data_dir), SPLIT_BYTES)
 
 
 def sink_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,8 +62,9 @@ def top_influenced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def influence_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rankings within each declared language."""
-    activity = influence.author_activity(inputs.catalog(spark, data_dir), by=["language"]).where(F.col("language") != "")
-    return degrees.degree_rankings(degrees.author_degrees(activity, by=["language"]), by=["language"])
+    by = ["language"]
+    activity = influence.author_activity(inputs.catalog(spark, data_dir), by=by).where(F.col("language") != "")
+    return degrees.degree_rankings(degrees.author_degrees(activity, by=by), by=by)
 
 
 def text_weighted_influence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from bibliomill.plans.inputs_sql import CATALOG, vectors
 
 def activity(catalog: str) -> str:
     """The distinct author and year pairs of a query with header fields."""
-    return f"SELECT DISTINCT author, release_year AS year FROM ({catalog}) WHERE author <> '' AND release_year IS NOT NULL"
+    return f"SELECT DISTINCT author, release_year AS year FROM ({catalog}) WHERE author <> '' AND year IS NOT NULL"
 
 
 def edges(pairs: str, window: int = 5) -> str:
@@ -19,14 +19,16 @@ def edges(pairs: str, window: int = 5) -> str:
 def degrees(pairs: str) -> str:
     """The degrees in the network of a query's author and year pairs."""
     return f"""
-    SELECT author, count(DISTINCT nullif(follower, author)) AS out_degree, count(DISTINCT nullif(influencer, author)) AS in_degree
+    SELECT author, count(DISTINCT nullif(follower, author)) AS out_degree,
+        count(DISTINCT nullif(influencer, author)) AS in_degree
     FROM (SELECT *, unnest([influencer, follower]) AS author FROM ({edges(pairs)})) GROUP BY author
     """
 
 
 def _rankings(links: str, scope: str = "") -> str:
     return f"""
-    SELECT {scope} ranking, row_number() OVER (PARTITION BY {scope} ranking ORDER BY degree DESC, author)::INTEGER AS position,
+    SELECT {scope} ranking,
+        row_number() OVER (PARTITION BY {scope} ranking ORDER BY degree DESC, author)::INTEGER AS position,
         author, degree
     FROM (
         SELECT {scope} 'influential' AS ranking, influencer AS author, count(DISTINCT follower) AS degree
@@ -76,7 +78,8 @@ WITH styles AS (
     SELECT a.author AS influencer, b.author AS follower, sum(a.weight * b.weight) AS similarity
     FROM styles AS a JOIN styles AS b USING (term) GROUP BY ALL
 )
-SELECT follower, row_number() OVER (PARTITION BY follower ORDER BY round(similarity, 6) DESC, influencer)::INTEGER AS position,
+SELECT follower,
+    row_number() OVER (PARTITION BY follower ORDER BY round(similarity, 6) DESC, influencer)::INTEGER AS position,
     influencer, similarity
 FROM scores SEMI JOIN ({INFLUENCE_EDGES}) USING (influencer, follower) QUALIFY position <= 3
 """

@@ -16,6 +16,11 @@ def books_path(data_dir: str) -> str:
     return table_path(data_dir, "book_files")
 
 
+def lines_path(data_dir: str) -> str:
+    """Where the table of lines lies."""
+    return table_path(data_dir, "text_lines")
+
+
 def books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books, for work on their whole texts."""
     return read_text_table(spark, data_dir, "book_files")

@@ -18,7 +18,7 @@ def similar_books_job(spark: SparkSession, data_dir: str, target: str = DEFAULT_
 
 
 def top_similar(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
-    """The names and scores of those five books."""
+    """The names and scores of the five books closest to a target book."""
     return similar_books_job(spark, data_dir, target).drop("file_path")
 
 

@@ -55,7 +55,9 @@ SIMILARITY_VOCABULARY_SWEEP = " UNION ALL ".join(
 
 SIMILAR_BOOKS_EXPLAINED = f"""
 SELECT position, file_path, title, author, similarity,
-    row_number() OVER (PARTITION BY position ORDER BY round(book.weight * target.weight, 9) DESC, term)::INTEGER AS term_position,
+    row_number() OVER (
+        PARTITION BY position ORDER BY round(book.weight * target.weight, 9) DESC, term
+    )::INTEGER AS term_position,
     term, book.weight * target.weight AS contribution
 FROM ({SIMILAR_BOOKS_JOB}) JOIN ({CATALOG}) USING (file_path)
 JOIN ({vectors()}) AS book USING (file_path) JOIN ({TARGET_VECTOR}) AS target USING (term)

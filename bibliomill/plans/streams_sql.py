@@ -13,20 +13,24 @@ def _utc_date(instant: str) -> str:
 STREAM_WORD_COUNT = WORD_COUNT_CLEAN
 
 STREAM_DAILY_TOP_WORDS = f"""
-SELECT day, row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, word)::INTEGER AS position, word, count(*) AS count
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, word)::INTEGER AS position,
+    word, count(*) AS count
 FROM (
     SELECT {_utc_date("written_at")} AS day, unnest({terms("line")}) AS word
     FROM (SELECT DISTINCT * FROM text_lines WHERE written_at IS NOT NULL)
 ) GROUP BY day, word QUALIFY position <= 10
 """
 
-STREAM_CATALOG_COUNTS = f"SELECT release_year, language, count(*) AS books FROM ({with_headers(CURRENT_BOOKS)}) GROUP BY ALL"
+STREAM_CATALOG_COUNTS = f"""
+SELECT release_year, language, count(*) AS books FROM ({with_headers(CURRENT_BOOKS)}) GROUP BY ALL
+"""
 
 STREAM_DATE_SUCCESS = f"""
 SELECT day - days_back::INTEGER AS window_start, count(*) AS puts, count(release_year) AS dated,
     100 * count(release_year) / count(*) AS date_success_pct
 FROM (
-    SELECT {_utc_date("modified_at")} AS day, unnest(range(7)) AS days_back, release_year FROM ({with_headers(VALID_PUTS)})
+    SELECT {_utc_date("modified_at")} AS day, unnest(range(7)) AS days_back, release_year
+    FROM ({with_headers(VALID_PUTS)})
 ) GROUP BY window_start
 """
 

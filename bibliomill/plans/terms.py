@@ -34,8 +34,8 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's body length and the ordered terms that similarity works on."""
     bodies = strip_boilerplate(spark, data_dir).withColumn("terms", text.terms("body"))
-    return bodies.select(
-        "file_path", F.length("body").cast("bigint").alias("body_chars"), F.size("terms").cast("bigint").alias("term_count"), "terms"
+    return bodies.selectExpr(
+        "file_path", "bigint(length(body)) AS body_chars", "bigint(size(terms)) AS term_count", "terms"
     )
 
 
@@ -91,8 +91,9 @@ def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def vectorize_new_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors of the uploaded books under the library's stored model."""
     model = _stored_model(spark, data_dir).load()
-    uploads = inputs.uploaded_books(spark, data_dir).select("file_name", text.decode_utf8(F.col("content")).alias("text"))
-    return tfidf.postings(tfidf.BookVectors(model, model.vectors(tfidf.book_documents(uploads))), "file_name").drop("tfidf")
+    uploads = inputs.uploaded_books(spark, data_dir).withColumn("text", text.decode_utf8(F.col("content")))
+    vectors = tfidf.BookVectors(model, model.vectors(tfidf.book_documents(uploads)))
+    return tfidf.postings(vectors, "file_name").drop("tfidf")
 
 
 def book_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ DOCUMENT_VECTORS = vectors(term_counts(_DOCUMENTS, "doc_id"), "doc_id", vocabula
 
 VOCABULARY_BY_LANGUAGE = f"""
 WITH declared AS (SELECT *, count(*) OVER (PARTITION BY language) AS n FROM ({CATALOG}) WHERE language <> '')
-SELECT language, term, (row_number() OVER (PARTITION BY language ORDER BY sum(tf) DESC, term) - 1)::INTEGER AS term_index,
+SELECT language, term,
+    (row_number() OVER (PARTITION BY language ORDER BY sum(tf) DESC, term) - 1)::INTEGER AS term_index,
     sum(tf)::BIGINT AS corpus_freq, count(*) AS doc_freq, ln((n + 1) / (count(*) + 1)) AS idf
 FROM ({term_counts("SELECT * FROM declared", "file_path, language, n")})
 GROUP BY language, n, term HAVING count(*) >= 2 QUALIFY term_index < 10000
@@ -46,7 +47,8 @@ WITH yearly AS (
     FROM ({term_counts(CATALOG, "file_path, release_year")}) WHERE release_year IS NOT NULL GROUP BY term, release_year
 )
 SELECT now.*,
-    if(now.release_year - 1 IN (SELECT release_year FROM yearly), coalesce(past.per_million, 0), NULL) AS previous_per_million
+    if(now.release_year - 1 IN (SELECT release_year FROM yearly), coalesce(past.per_million, 0), NULL)
+        AS previous_per_million
 FROM yearly AS now LEFT JOIN yearly AS past ON past.term = now.term AND past.release_year = now.release_year - 1
 WHERE now.term IN (SELECT term FROM ({VOCABULARY_IDF}))
 """

@@ -11,7 +11,7 @@ from bibliomill.plans import inputs
 from bibliomill.plans.files import SPLIT_BYTES
 from bibliomill.session import scratch_folder
 from bibliomill.sources.folders import read_line_files
-from bibliomill.sources.tables import read_table, read_text_table, table_path
+from bibliomill.sources.tables import read_table, read_text_table
 
 
 def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +46,12 @@ def word_count_lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every token as written into a sorted output folder."""
-    return run_word_count(spark, table_path(data_dir, "text_lines"), inputs.new_output(spark), strip_punctuation=False)
+    return run_word_count(spark, inputs.lines_path(data_dir), inputs.new_output(spark), strip_punctuation=False)
 
 
 def word_count_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words without punctuation into a sorted output folder, at a chosen split size."""
-    return run_word_count(spark, table_path(data_dir, "text_lines"), inputs.new_output(spark), max_split_bytes=SPLIT_BYTES)
+    return run_word_count(spark, inputs.lines_path(data_dir), inputs.new_output(spark), max_split_bytes=SPLIT_BYTES)
 
 
 def word_count_folder_restart(spark: SparkSession, data_dir: str) -> DataFrame:

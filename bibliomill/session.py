@@ -34,8 +34,10 @@ def scoped_session(spark: SparkSession, settings: Mapping[str, object]) -> Spark
     """A sibling of ``spark`` with ``settings`` changed, so that they don't leak into other work."""
     scoped = spark.newSession()
     defaults = scoped.conf.getAll
-    changed = {key: value for key, value in spark.conf.getAll.items() if defaults.get(key) != value}
-    for key, value in {**changed, **settings}.items():
+    for key, value in spark.conf.getAll.items():
+        if defaults.get(key) != value and (not key.startswith("spark.") or scoped.conf.isModifiable(key)):
+            scoped.conf.set(key, value)
+    for key, value in settings.items():
         scoped.conf.set(key, str(value))
     return scoped
 

@@ -23,7 +23,9 @@ def write_counts(counts: DataFrame, folder: str, subfolder_by: str | None = None
     lines.write.option("maxRecordsPerFile", LINES_PER_FILE).partitionBy(*subfolders).text(folder)
 
 
-def read_count_lines(spark: SparkSession, folders: Sequence[str], whole_read_bytes: int = WHOLE_READ_BYTES) -> DataFrame:
+def read_count_lines(
+    spark: SparkSession, folders: Sequence[str], whole_read_bytes: int = WHOLE_READ_BYTES
+) -> DataFrame:
     """``(folder, line, word, count)`` for each line of every file below ``folders``.
 
     ``word`` and ``count`` are null where a line isn't a word, a tab and a count.

@@ -9,11 +9,10 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibliomill.errors import UnfinishedOutputError
+from bibliomill.errors import OutputExistsError, UnfinishedOutputError
 from bibliomill.session import run_together, small_frame
 from bibliomill.sources.filesystem import Location
 
@@ -21,35 +20,37 @@ MAX_PARTS = 32
 
 
 class CommitLog:
-    """The finished steps under ``root``, each with a note of where its data lies."""
+    """The finished steps under ``root`` as numbered files, each with a note of where its data lies."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._folder = Location(spark, root) / "_commits"
+        self._numbers: dict[str, int] = {}
 
     def __len__(self) -> int:
-        return len(self._names())
+        return len(self._catch_up())
 
     def has(self, step: str) -> bool:
         """Whether ``step`` has finished."""
-        return bool(self._names(step))
+        return step in self._catch_up()
 
     def note(self, step: str | None = None) -> dict | None:
         """The note of ``step``, by default of the latest step; None if there is no such step."""
-        names = self._names(step)
-        return json.loads((self._folder / names[-1]).read_text()) if names else None
+        number = len(self) if step is None else self._catch_up().get(step)
+        return json.loads(self._file(number).read_text())["note"] if number else None
 
-    def record(self, step: str, note: Mapping) -> None:
-        """Mark ``step`` as finished."""
-        name = f"{len(self) + 1:08d}-{self._file_suffix(step)}"
-        (self._folder / name).create_text(json.dumps(note))
+    def record(self, step: str, note: Mapping, after: int) -> None:
+        """Mark a new ``step`` as finished. Fails if the log has grown beyond ``after`` steps meanwhile."""
+        if self.has(step) or len(self) != after:
+            raise OutputExistsError(f"Another run has written to {self._folder.path} meanwhile.")
+        self._file(after + 1).create_text(json.dumps({"step": step, "note": note}))
 
-    def _names(self, step: str | None = None) -> list[str]:
-        names = [name for name in self._folder.names() if name.endswith(".json")]
-        return [name for name in names if step is None or name.partition("-")[2] == self._file_suffix(step)]
+    def _catch_up(self) -> dict[str, int]:
+        while (file := self._file(number := len(self._numbers) + 1)).exists():
+            self._numbers[json.loads(file.read_text())["step"]] = number
+        return self._numbers
 
-    @staticmethod
-    def _file_suffix(step: str) -> str:
-        return f"{quote(step, safe='')}.json"
+    def _file(self, number: int) -> Location:
+        return self._folder / f"{number:08d}.json"
 
 
 def fresh_name(prefix: str) -> str:
@@ -113,6 +114,7 @@ class Store:
         replace: Mapping[Table, DataFrame] | None = None,
     ) -> None:
         """Add to some tables and replace others, all or nothing. A known ``batch`` changes nothing."""
+        batches_before = self.batch_count()
         if self.has(batch):
             return
         parts = self._parts()
@@ -125,7 +127,7 @@ class Store:
             parts[table.name] = [*kept, part]
             writes.append(rows.write.format("parquet").option("path", f"{self._root}/{part}"))
         run_together(self._spark, lambda writer: writer.save(), writes)
-        self._log.record(batch, parts)
+        self._log.record(batch, parts, after=batches_before)
 
     def compact(self, table: Table) -> None:
         """Fold the parts of ``table`` into one, so that reading it is a plain scan."""

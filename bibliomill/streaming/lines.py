@@ -41,7 +41,8 @@ class DailyTopWords(MergingJob):
         return words.groupBy("day", "word").count()
 
     def _summarize(self, batch: DataFrame) -> DataFrame:
-        return top_per_group(batch, ["day"], [F.desc("count"), "word"], self._k).select("day", "position", "word", "count")
+        leaders = top_per_group(batch, ["day"], [F.desc("count"), "word"], self._k)
+        return leaders.select("day", "position", "word", "count")
 
     def _merge(self, leaders: DataFrame) -> DataFrame:
         return self._summarize(leaders.groupBy("day", "word").agg(F.max("count").alias("count")))

@@ -30,7 +30,9 @@ class LibraryTotals(StreamJob):
     updates aside in ``totals.quarantined()``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, snapshot: DataFrame, measure: Measure = BOOKS_BY_YEAR_AND_LANGUAGE):
+    def __init__(
+        self, spark: SparkSession, folder: str, snapshot: DataFrame, measure: Measure = BOOKS_BY_YEAR_AND_LANGUAGE
+    ):
         super().__init__(spark, folder)
         self.totals = RunningTotals(f"{folder}/result", snapshot, measure)
         self.totals.start()
@@ -82,7 +84,8 @@ class SimilarityAlerts(AppendingJob):
         """Fit and store the model and the target. Once that is done, calling again changes nothing."""
         documents = tfidf.book_documents(books)
         target_row = documents.where(F.col("file_path") == find_target(books, target))
-        self._library.commit(SNAPSHOT_BATCH, {self._VOCABULARY: tfidf.fit_vocabulary(documents), self._TARGET: target_row})
+        tables = {self._VOCABULARY: tfidf.fit_vocabulary(documents), self._TARGET: target_row}
+        self._library.commit(SNAPSHOT_BATCH, tables)
 
     @cached_property
     def _scoring(self) -> tuple[tfidf.TfidfModel, np.ndarray]:
@@ -107,7 +110,9 @@ def _first_sightings(pairs: DataFrame) -> DataFrame:
 class NewAuthorYears(MergingJob):
     """Author and year pairs that the library lacks, with the number of its authors who influence each."""
 
-    table = Table("new_pairs", "author string, year int, first_received_at timestamp, influencers bigint", _first_sightings)
+    table = Table(
+        "new_pairs", "author string, year int, first_received_at timestamp, influencers bigint", _first_sightings
+    )
 
     _AUTHORS = Table("authors", "author string, year int, is_active boolean, is_reached boolean")
     _YEARS = Table("years", "year int, authors bigint")
