@@ -7,11 +7,13 @@
 A vertical tab is white space but no separator: it stays inside tokens and words, and splits terms.
 """
 
+from codecs import BOM_UTF8
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bibliomill.functions.binding import bind
 from bibliomill.functions.stop_words import ENGLISH_STOP_WORDS
 
 # The literals that open and close the body of an e-book.
@@ -44,6 +46,22 @@ def decode_utf8(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
+def has_byte_order_mark(content: Column) -> Column:
+    """Whether bytes start with the UTF-8 byte-order mark."""
+    return F.substring(content, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
+
+
+def drop_byte_order_mark(content: Column) -> Column:
+    """Bytes without a leading UTF-8 byte-order mark."""
+    return F.when(has_byte_order_mark(content), F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
+
+
+def split_lines(text: Column | str) -> Column:
+    """The lines of ``text`` without their CRLF, LF or CR. A last line needs no ending unless it is empty."""
+    pieces = F.split(text, r"\r\n?|\n")
+    return bind(pieces, lambda lines: F.slice(lines, 1, F.size(lines) - (F.element_at(lines, -1) == "").cast("int")))
+
+
 def tokens(text: Column | str) -> Column:
     """The runs of ``text`` between spaces, tabs, line breaks and form feeds."""
     return F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+"), 0)
@@ -79,14 +97,10 @@ def tokenize(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"[^{_SEPARATORS}\x0B]+"), 0)
 
 
-def is_stop_word(term: Column) -> Column:
-    """Whether a lowercase word is on the English stop list."""
-    return term.isin(*ENGLISH_STOP_WORDS)
-
-
 def remove_stop_words(pieces: Column | str) -> Column:
-    """Drop stop words from an array, keeping order and repeats."""
-    return F.filter(pieces, lambda piece: ~is_stop_word(piece))
+    """Drop English stop words from an array, keeping order and repeats."""
+    listed = ", ".join(f"'{word}'" for word in ENGLISH_STOP_WORDS)
+    return F.call_function("filter", pieces, F.expr(f"piece -> piece NOT IN ({listed})"))
 
 
 def terms(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bibliomill.operators.concordance import line_postings, merge_postings
 
 _BUCKETS = 16
-_SCHEMA = "word string, file_path string, occurrences bigint, line_nos array<bigint>, bucket int"
+_SCHEMA = "word string, file_path string, occurrences bigint, line_nos array<bigint>, is_part boolean, bucket int"
 
 
 class WordIndex:
@@ -22,7 +22,8 @@ class WordIndex:
     def build(self, lines: DataFrame) -> None:
         """Index ``(file_path, line_no, line)`` rows into the folder, which must be new."""
         postings = line_postings(lines).withColumn("bucket", _bucket(F.col("word")))
-        balanced = postings.hint("rebalance", "bucket").sortWithinPartitions("bucket", "word")
+        # Rebalancing gives a word to one task, unless it is so common that it has to be split.
+        balanced = postings.hint("rebalance", "word").sortWithinPartitions("bucket", "word")
         balanced.write.partitionBy("bucket").parquet(self._folder)
 
     def lookup(self, word: str) -> DataFrame:

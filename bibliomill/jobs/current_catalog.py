@@ -22,7 +22,7 @@ SNAPSHOT_BATCH = "snapshot"
 QUARANTINE = Table("quarantine", f"{SCHEMAS['book_updates']}, reason string", lambda rows: rows.distinct())
 CATALOG = Table("catalog", f"{changes.STATE_SCHEMA}, {HEADER_SCHEMA}", changes.newest)
 
-_STATES = Table("states", CATALOG.schema)
+_STATES = Table("states", CATALOG.schema, lambda rows: rows.distinct())
 _HISTORY = Table(
     "history",
     f"file_path string, version_no int, {HEADER_SCHEMA}, valid_from timestamp, valid_to timestamp, revision int",
@@ -90,12 +90,9 @@ class CatalogHistory:
         if self._store.has(batch):
             return
         arrived = materialize(parse_states(changes.update_states(updates)).distinct())
-        known = key_filter(arrived, "file_path")(self._store.read(_STATES))
-        unseen = materialize(arrived.join(known, "update_id", "left_anti").select(*known.columns))
-        versions = changes.versions(known.union(unseen), HEADER_FIELDS)
-        self._store.commit(
-            batch, {_STATES: unseen, _HISTORY: self._revised(versions), QUARANTINE: changes.rejected_updates(updates)}
-        )
+        known = key_filter(arrived, "file_path")(self._store.read_unmerged(_STATES))
+        versions = self._revised(changes.versions(known.union(arrived), HEADER_FIELDS))
+        self._store.commit(batch, {_STATES: arrived, _HISTORY: versions, QUARANTINE: changes.rejected_updates(updates)})
 
     def versions(self) -> DataFrame:
         """All versions. A null ``valid_from`` is the snapshot's; a null ``valid_to`` still holds."""

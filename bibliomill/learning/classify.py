@@ -79,6 +79,7 @@ def _describe_labels(labelled: DataFrame, folds: int, terms_per_label: int) -> D
         labelled.select("label", "fold", entries())
         .groupBy("label", "term_id")
         .agg(F.array(*sums).alias("sums"))
+        .repartition("label")
         .groupBy("label")
         .agg(F.collect_list(F.struct("term_id", "sums")).alias("entries"))
         .withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(folds))))

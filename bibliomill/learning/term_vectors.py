@@ -20,7 +20,7 @@ from bibliomill.operators.ranking import top_per_group
 from bibliomill.operators.similarity import best_first
 from bibliomill.operators.sparse import batches_by_cost, best_columns, flatten
 from bibliomill.operators.tfidf import TfidfModel, fitted
-from bibliomill.session import materialize, parallelism
+from bibliomill.session import materialize
 
 _CONTEXT_SMOOTHING = 0.75
 
@@ -58,8 +58,7 @@ def _context_profiles(counts: DataFrame, terms: int) -> DataFrame:
     context_share = double_array(smoothed / (smoothed.sum() or 1))[F.col("term_id")]
     expected = double_array(totals)[F.col("centre_id")] * context_share
     information = counts.withColumn("weight", F.log(F.col("count") / expected)).where(F.col("weight") > 0)
-    by_term = information.repartition(parallelism(counts.sparkSession), "centre_id")
-    return unit_vectors(by_term, "centre_id").withColumnRenamed("centre_id", "term_id")
+    return unit_vectors(information, "centre_id").withColumnRenamed("centre_id", "term_id")
 
 
 def nearest_terms(term_vectors: DataFrame, k: int = 5) -> DataFrame:

@@ -30,7 +30,6 @@ _PARSERS = {
     "encoding": headers.encoding,
 }
 _CUBE_FIELDS = ("release_year", "language", "encoding")
-_UTF8_BOM = b"\xef\xbb\xbf"
 
 
 def header_columns(fields: Sequence[str] = HEADER_FIELDS, text_col: str = "text") -> list[Column]:
@@ -151,7 +150,7 @@ def encoding_audit(files: DataFrame) -> DataFrame:
         F.when(size == 0, "empty")
         .when(~F.is_valid_utf8(unchecked), "not_utf8")
         .when(F.length(unchecked) == size, "ascii")
-        .when(F.substring(content, 1, len(_UTF8_BOM)) == F.lit(_UTF8_BOM), "utf8_bom")
+        .when(text.has_byte_order_mark(content), "utf8_bom")
         .otherwise("utf8")
     )
     declared = headers.encoding(text.decode_utf8(content))

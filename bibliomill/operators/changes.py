@@ -70,13 +70,13 @@ def newest(rows: DataFrame, keys: Sequence[str] = ("file_path",), age: Sequence[
 def versions(states: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per run of a path's states with equal ``fields``, with the period in which it held.
 
-    ``states`` must not repeat. A deleted state ends a period and has no row itself. The states of
+    A repeated state counts once. A deleted state ends a period and has no row itself. The states of
     a busy path are spread over as many tasks as they need.
     """
-    timeline = SlicedOrder(["file_path"], AGE)
+    timeline = SlicedOrder(states.distinct(), ["file_path"], AGE)
     present = ~F.col("deleted")
     value = F.struct("deleted", *(F.when(present, F.col(field)).alias(field) for field in fields))
-    compared = timeline.previous(timeline.slice(states), "before", value)
+    compared = timeline.previous(timeline.rows, "before", value)
     turns = materialize(compared.where(~value.eqNullSafe(F.col("before"))).drop("before"))
 
     numbered = timeline.running_sums(turns, {"version_no": present.cast("int")})

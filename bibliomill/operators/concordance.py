@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibliomill.functions import text
+from bibliomill.operators.joins import broadcast_if_small
+from bibliomill.session import materialize
 
 STRETCH_LINES = 4096
 
@@ -40,22 +42,30 @@ def word_pairs(lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFram
 
 
 def line_postings(lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
-    """``(word, file_path, occurrences, line_nos)`` per stretch: no list outgrows ``stretch_lines``."""
-    distinct = _distinct_lines(_lines_with_words(lines, stretch_lines))
+    """``(word, file_path, occurrences, line_nos, is_part)`` per stretch, so no list outgrows one.
+
+    ``is_part`` marks the rows of files that have several stretches.
+    """
+    first, last = (F.floor(end("line_no") / stretch_lines) for end in (F.min, F.max))
+    extents = lines.groupBy("file_path").agg((first != last).alias("is_part"))
+    long_files = broadcast_if_small(materialize(extents.where("is_part")))
     return (
-        distinct.select(*_STRETCH, "line_no", F.explode(text.words("line")).alias("word"))
-        .groupBy("word", *_STRETCH)
-        .agg(F.count("*").alias("occurrences"), F.array_distinct(F.collect_list("line_no")).alias("line_nos"))
-        .drop("stretch")
+        _distinct_lines(_lines_with_words(lines, stretch_lines).join(long_files, "file_path", "left"))
+        .select(*_STRETCH, "is_part", "line_no", F.explode(text.words("line")).alias("word"))
+        .groupBy("word", *_STRETCH, F.isnotnull("is_part").alias("is_part"))
+        .agg(F.count("*").alias("occurrences"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+        .select("word", "file_path", "occurrences", F.array_distinct("line_nos").alias("line_nos"), "is_part")
     )
 
 
 def merge_postings(postings: DataFrame) -> DataFrame:
     """Join the stretches of :func:`line_postings` into one ascending list per word and file."""
-    return postings.groupBy("word", "file_path").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.sort_array(F.flatten(F.collect_list("line_nos"))).alias("line_nos"),
+    joined = (
+        postings.where("is_part")
+        .groupBy("word", "file_path")
+        .agg(F.sum("occurrences"), F.sort_array(F.flatten(F.collect_list("line_nos"))))
     )
+    return postings.where("NOT is_part").select("word", "file_path", "occurrences", "line_nos").union(joined)
 
 
 def _lines_with_words(lines: DataFrame, stretch_lines: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """How many distinct authors each author influences and follows, without listing the edges.
 
 An author's followers are the union of the followers of their years. The exact count keeps those
-sets as bitmaps with one bit per career, so a thousand careers are compared in one row. The
+sets as bitmaps with one bit per career, so hundreds of careers are compared in one row. The
 estimate keeps them as HyperLogLog sketches and is linear in the careers.
 """
 
@@ -28,7 +28,7 @@ TOP_AUTHORS = 5
 BROADCAST_BITMAPS = 200_000
 
 # A bitmap row has this many 64-bit columns for each direction.
-_LANES = 16
+_LANES = 8
 _BROADCAST_SKETCH_BYTES = 64 * 1024 * 1024
 
 
@@ -99,9 +99,10 @@ def _year_bitmaps(careers: DataFrame, window: int | Column, by: Sequence[str]) -
     )
     return (
         slots.withColumn("active", F.explode("career"))
-        .groupBy(*by, "active", "weight", F.expr("slot div 64").alias("word"))
+        .selectExpr("*", f"slot div {64 * _LANES} AS block", f"slot div 64 % {_LANES} AS lane")
+        .repartition(parallelism(careers.sparkSession), *by, "weight", "block")
+        .groupBy(*by, "weight", "block", "lane", "active")
         .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
-        .selectExpr("*", f"word div {_LANES} AS block", f"word % {_LANES} AS lane")
         .withColumn("year", _linked_years(F.col("active"), window))
         .groupBy(*by, "year", "weight", "block")
         .agg(*lanes)

@@ -23,10 +23,11 @@ def key_filter(wanted: DataFrame, key: str, max_pushed: int = PUSHED_KEYS) -> Ca
     Few keys become a list that the scan uses to skip files and row groups; more become a semi-join.
     """
     keys = wanted.select(key)
-    few = [value for (value,) in keys.limit(max_pushed + 1).collect()]
-    if len(few) <= max_pushed:
+    count = keys.count()
+    if count <= max_pushed:
+        few = [value for (value,) in keys.collect()]
         return lambda rows: rows.where(F.col(key).isin(few))
-    many = broadcast_if_small(keys.distinct())
+    many = F.broadcast(keys) if count <= BROADCAST_ROWS else keys.distinct().hint("merge")
     return lambda rows: rows.join(many, key, "left_semi").select(*rows.columns)
 
 

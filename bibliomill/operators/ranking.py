@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibliomill.errors import require_positive
@@ -14,6 +14,7 @@ Order = Sequence[Column | str]
 _MAP_SIDE_LIMIT = 1000
 _SALTS = 64
 _SLICE = "_slice"
+_CARRY = "_carry"
 
 
 def top_rows(rows: DataFrame, order: Order, k: int, position: str = "position") -> DataFrame:
@@ -51,53 +52,50 @@ class SlicedOrder:
 
     The ordered rows are cut into slices of similar size. Each function runs inside the slices, and
     once more over one summary row per slice to carry its result across their borders.
-    ``order`` must tell all rows of a group apart, and ``group`` columns must not be null.
+
+    ``order`` must tell all rows of a group apart, and ``group`` columns must not be null. The
+    methods take :attr:`rows`, or what filters and other methods have made of them.
     """
 
-    def __init__(self, group: Sequence[str], order: Order):
-        self._group = list(group)
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Order):
+        self.rows = materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
+        self._has_borders = self.rows.rdd.getNumPartitions() > 1
         self._order = list(order)
         self._keys = [*group, _SLICE]
+        self._within = Window.partitionBy(*self._keys).orderBy(*order)
+        self._across = Window.partitionBy(*group).orderBy(_SLICE)
 
-    def slice(self, rows: DataFrame) -> DataFrame:
-        """Assign the slices, which the other methods need. Rows may be filtered afterwards."""
-        ranged = rows.repartitionByRange(*self._group, *self._order)
-        return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-
-    def running_sums(self, sliced: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
+    def running_sums(self, rows: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
         """Add each value summed over the group's rows up to and including the current one."""
-        totals = sliced.groupBy(*self._keys).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        earlier = self._across().rowsBetween(Window.unboundedPreceding, -1)
-        carry = F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums))
-        so_far = self._within().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            sliced.join(totals.select(*self._keys, carry.alias("_carry")), self._keys)
-            .withColumns({name: F.col("_carry")[name] + F.sum(value).over(so_far) for name, value in sums.items()})
-            .drop("_carry")
-        )
-
-    def previous(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
+        so_far = self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        summed = rows.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
+        if not self._has_borders:
+            return summed
+        earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)
+        offsets = (F.coalesce(F.sum(F.sum(value)).over(earlier), F.lit(0)).alias(name) for name, value in sums.items())
+        carried = summed.join(self._per_slice(rows, F.struct(*offsets)), self._keys)
+        return carried.withColumns({name: F.col(name) + F.col(_CARRY)[name] for name in sums}).drop(_CARRY)
+
+    def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the non-null ``value`` of the row before, in an ascending order."""
-        return self._neighbour(sliced, name, value, F.max_by(value, F.struct(*self._order)), 1)
+        return self._neighbour(rows, name, value, F.max_by(value, F.struct(*self._order)), lag=1)
 
-    def following(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
+    def following(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the non-null ``value`` of the row after, in an ascending order."""
-        return self._neighbour(sliced, name, value, F.min_by(value, F.struct(*self._order)), -1)
-
-    def _neighbour(self, sliced: DataFrame, name: str, value: Column, at_border: Column, lag: int) -> DataFrame:
-        borders = sliced.groupBy(*self._keys).agg(at_border.alias("_border"))
-        carried = borders.select(*self._keys, F.lag("_border", lag).over(self._across()).alias("_carry"))
-        neighbour = F.coalesce(F.lag(value, lag).over(self._within()), F.col("_carry"))
-        return sliced.join(carried, self._keys).withColumn(name, neighbour).drop("_carry")
+        return self._neighbour(rows, name, value, F.min_by(value, F.struct(*self._order)), lag=-1)
 
-    def _within(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(*self._order)
+    def _neighbour(self, rows: DataFrame, name: str, value: Column, at_border: Column, lag: int) -> DataFrame:
+        shifted = rows.withColumn(name, F.lag(value, lag).over(self._within))
+        if not self._has_borders:
+            return shifted
+        carried = shifted.join(self._per_slice(rows, F.lag(at_border, lag).over(self._across)), self._keys)
+        return carried.withColumn(name, F.coalesce(name, _CARRY)).drop(_CARRY)
 
-    def _across(self) -> WindowSpec:
-        return Window.partitionBy(*self._group).orderBy(_SLICE)
+    def _per_slice(self, rows: DataFrame, carry: Column) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(carry.alias(_CARRY))
 
 
 def running_totals(rows: DataFrame, order: Order, sums: Mapping[str, Column]) -> DataFrame:
     """Add running sums over a whole table. Summing 1 numbers its rows."""
-    ordering = SlicedOrder([], order)
-    return ordering.running_sums(ordering.slice(rows), sums).drop(_SLICE)
+    ordering = SlicedOrder(rows, [], order)
+    return ordering.running_sums(ordering.rows, sums).drop(_SLICE)

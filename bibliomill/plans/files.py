@@ -28,8 +28,8 @@ def read_line_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the upload folder, as the word count reads them."""
-    return folders.read_lines(spark, inputs.upload_folder(spark, data_dir))
+    """The lines of the upload folder, at Spark's own split size."""
+    return folders.read_line_files(spark, inputs.upload_folder(spark, data_dir)).select("line")
 
 
 def scan_split_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,14 @@
 """Models learned from the books. Their results have no SQL; tests measure their quality."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomill.functions import headers
-from bibliomill.learning import classify, clusters, latent, term_vectors, topics
+from bibliomill.jobs import labels
+from bibliomill.learning import clusters, latent, term_vectors, topics
 from bibliomill.operators import tfidf
 from bibliomill.plans import inputs
-from bibliomill.session import materialize
 from bibliomill.sources.tables import read_table
 
-MIN_SHELVED_BOOKS = 10
-MIN_BOOKS_PER_AUTHOR = 5
-
-logger = logging.getLogger(__name__)
-
 
 def book_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The library in twelve clusters of similar books."""
@@ -46,19 +38,10 @@ def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shelf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested shelf for every book, learned from the books that readers have shelved."""
-    shelves = classify.single_labels(read_table(spark, data_dir, "book_shelves"), "shelf")
-    books = tfidf.vectorize(inputs.books(spark, data_dir)).rows.join(shelves, "file_path", "left")
-    return _reported(classify.predict_labels(books, MIN_SHELVED_BOOKS), "shelf")
+    shelves = read_table(spark, data_dir, "book_shelves")
+    return labels.suggest_shelves(inputs.books(spark, data_dir), shelves, inputs.new_output(spark)).predictions
 
 
 def author_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested author for books whose header names none, among the authors of five books or more."""
-    signed = inputs.books(spark, data_dir).withColumn("label", F.nullif(headers.author("text"), F.lit("")))
-    books = classify.with_frequent_labels(tfidf.vectorize(signed).rows, MIN_BOOKS_PER_AUTHOR)
-    return _reported(classify.predict_labels(books), "author")
-
-
-def _reported(predictions: DataFrame, label: str) -> DataFrame:
-    predictions = materialize(predictions)
-    logger.info("Held-out %s predictions: %s", label, classify.held_out_accuracy(predictions).first().asDict())
-    return predictions.toDF("file_path", f"known_{label}", f"predicted_{label}")
+    return labels.suggest_authors(inputs.books(spark, data_dir), inputs.new_output(spark)).predictions

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomill.functions.paths import parent_folder, path_from_uri
-from bibliomill.functions.text import decode_utf8
+from bibliomill.functions.text import decode_utf8, split_lines
 from bibliomill.sources.filesystem import require_new_folder
 
 LINES_PER_FILE = 1_000_000
@@ -40,7 +40,7 @@ def read_count_lines(
 
     small = reader.text(list(folders), wholetext=True).where(size <= whole_read_bytes).select(folder, "value")
     large = reader.text(list(folders), wholetext=False).where(size > whole_read_bytes)
-    each_line = F.regexp_extract_all(decode_utf8(F.col("value")), F.lit(r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"), 1)
+    each_line = split_lines(decode_utf8(F.col("value")))
     lines = small.select("folder", F.explode(each_line).alias("line")).union(
         large.select(folder, decode_utf8(F.col("value")))
     )

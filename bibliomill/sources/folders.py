@@ -9,12 +9,12 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomill.errors import require_positive
 from bibliomill.functions.paths import file_name, is_hidden, path_from_uri
-from bibliomill.functions.text import decode_utf8
+from bibliomill.functions.text import decode_utf8, drop_byte_order_mark, split_lines
 from bibliomill.session import scoped_session, small_frame
 from bibliomill.sources.filesystem import Location
 from bibliomill.sources.tables import SCHEMAS, spread
@@ -25,18 +25,32 @@ LINE_SCHEMA = "file_path string, file_name string, line string"
 WHOLE_FILE_SCHEMA = "file_path string, file_name string, text string"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SMALL_FILES_PER_SPLIT = 32
+_SMALL_FILES_PER_SPLIT = 128
+_SMALL_FILE_BYTES = 1024 * 1024
+_COMPRESSED_NAME = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+# On local disk Hadoop looks for a checksum file beside each input, and fails if the name has a colon.
+_ANY_LOCAL_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
-def read_line_files(spark: SparkSession, path: str, max_split_bytes: int | None = None) -> DataFrame:
+def read_line_files(
+    spark: SparkSession, path: str, max_split_bytes: int | None = None, decompress: bool = False
+) -> DataFrame:
     """One row per line of a file or folder, in :data:`LINE_SCHEMA`.
 
     Lines end at CRLF, LF or CR, and a leading byte-order mark is dropped. ``max_split_bytes`` caps
-    the input of one task, for this read only.
+    the input of one task, for this read only. A suffix such as ``.gz`` only counts with ``decompress``.
+
+    Small files are read whole and cut up afterwards, as Spark's line reader is slow to open a file.
     """
+    is_small = F.col("_metadata.file_size") <= min(_SMALL_FILE_BYTES, max_split_bytes or _SMALL_FILE_BYTES)
+    read_whole = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_NAME), not decompress).otherwise(is_small)
 
-    def scan(reader: DataFrameReader) -> DataFrame:
-        return _with_file_names(reader.text(path), decode_utf8(F.col("value")).alias("line"))
+    def scan(session: SparkSession) -> DataFrame:
+        whole = session.read.options(**_ANY_LOCAL_NAME).format("binaryFile").load(path).where(read_whole)
+        in_splits = session.read.options(**_ANY_LOCAL_NAME).text(path).where(~read_whole)
+        lines = split_lines(decode_utf8(drop_byte_order_mark(F.col("content"))))
+        cut_up = _with_file_names(whole, F.col("content")).withColumn("line", F.explode(lines)).drop("content")
+        return cut_up.union(_with_file_names(in_splits, decode_utf8(F.col("value")).alias("line")))
 
     return _scan_with(spark, _split_settings(max_split_bytes), LINE_SCHEMA, scan)
 
@@ -49,8 +63,8 @@ def read_whole_files(
     Byte-order marks and line endings stay. ``min_partitions`` asks for at least that many tasks.
     """
 
-    def scan(reader: DataFrameReader) -> DataFrame:
-        files = reader.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    def scan(session: SparkSession) -> DataFrame:
+        files = session.read.format("binaryFile").options(pathGlobFilter=pattern, **_ANY_LOCAL_NAME).load(folder)
         return _whole_texts(files).unionByName(_zero_byte_files(files))
 
     settings = {}
@@ -72,19 +86,15 @@ def watch_whole_files(
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
-    return _whole_texts(reader.options(**options).load(folder))
+    return _whole_texts(reader.options(**options, **_ANY_LOCAL_NAME).load(folder))
 
 
 def read_lines(spark: SparkSession, path: str, max_split_bytes: int | None = None) -> DataFrame:
-    """The ``line`` column of a Parquet table, or the lines of a text file or a folder of them."""
-    if _is_parquet(spark, path):
-        schema = "line string"
-        lines = _scan_with(
-            spark, _split_settings(max_split_bytes), schema, lambda reader: reader.schema(schema).parquet(path)
-        )
-    else:
-        lines = read_line_files(spark, path, max_split_bytes).select("line")
-    return spread(lines)
+    """The ``line`` column of a Parquet table, or the lines of plain or compressed text files."""
+    if not _is_parquet(spark, path):
+        return spread(read_line_files(spark, path, max_split_bytes, decompress=True).select("line"))
+    schema, settings = "line string", _split_settings(max_split_bytes)
+    return spread(_scan_with(spark, settings, schema, lambda session: session.read.schema(schema).parquet(path)))
 
 
 def read_books(spark: SparkSession, location: str) -> DataFrame:
@@ -100,8 +110,8 @@ def read_books(spark: SparkSession, location: str) -> DataFrame:
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each ``(file_name, content)`` row as a file in ``folder`` and return their number.
 
-    Executors write under a hidden name and then rename, so a watcher never sees half a file and a
-    repeated task does no harm.
+    Executors write under a hidden name and then rename, so a watcher never sees half a file. A file
+    that is there already must have the same content, as it has when a lost task is run again.
     """
     target = Location(files.sparkSession, folder)
     target.make_folder()
@@ -109,20 +119,29 @@ def write_files(files: DataFrame, folder: str) -> int:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = arrow_fs.FileSystem.from_uri(uri)
-        draft = f"{root}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                if "/" in name or name in ("", ".", ".."):
-                    raise ValueError(f"Not a file name: {name!r}")
-                with store.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                store.move(draft, f"{root}/{name}")
+            for name, content in zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()):
+                _write_file(store, root, name, content)
             yield pa.record_batch({"written": pa.array([batch.num_rows], pa.int64())})
 
     written = files.select("file_name", "content").mapInArrow(write, "written bigint")
     return written.agg(F.sum("written")).first()[0] or 0
 
 
+def _write_file(store: arrow_fs.FileSystem, folder: str, name: str, content: bytes) -> None:
+    if "/" in name or name in ("", ".", ".."):
+        raise ValueError(f"Not a file name: {name!r}")
+    draft, path = f"{folder}/.draft-{uuid.uuid4().hex}", f"{folder}/{name}"
+    if store.get_file_info(path).is_file:
+        with store.open_input_file(path) as existing:
+            if existing.readall() != content:
+                raise FileExistsError(path)
+        return
+    with store.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    store.move(draft, path)
+
+
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     return path.endswith(".parquet") or (Location(spark, path).first_file_name() or "").endswith(".parquet")
 
@@ -138,7 +157,7 @@ def _split_settings(max_split_bytes: int | None) -> dict[str, int]:
 
 
 def _scan_with(
-    spark: SparkSession, settings: Mapping[str, int], schema: str, scan: Callable[[DataFrameReader], DataFrame]
+    spark: SparkSession, settings: Mapping[str, int], schema: str, scan: Callable[[SparkSession], DataFrame]
 ) -> DataFrame:
     """Run ``scan`` under its own file settings and return the rows in the caller's session.
 
@@ -147,7 +166,7 @@ def _scan_with(
     """
     declared = small_frame(spark, [], schema)
     session = scoped_session(spark, settings) if settings else spark
-    return declared.union(scan(session.read).select(*declared.columns))
+    return declared.union(scan(session).select(*declared.columns))
 
 
 def _with_file_names(rows: DataFrame, content: Column, uri: str = "_metadata.file_path") -> DataFrame:

@@ -61,6 +61,8 @@ UPLOADS = {
     "_k=v.txt": b"hidden",
     ".dotted.txt": b"hidden",
     "LOUD.TXT": b"other suffix\n",
+    "at 12:30.txt": b"Title: Colon\n",
+    "not really.gz": b"plain bytes\n",
     "notes": b"no suffix\n",
 }
 

@@ -1,5 +1,6 @@
 """Reading folders of files with awkward names and bytes."""
 
+import gzip
 import re
 from collections import Counter
 
@@ -56,6 +57,12 @@ def test_no_split_size_loses_or_repeats_a_line(spark, tmp_path, split_bytes):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
 
 
+def test_a_word_count_reads_compressed_files(spark, tmp_path):
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
+    (tmp_path / "plain").write_text("three")
+    assert rows_of(folders.read_lines(spark, str(tmp_path))) == [("one",), ("three",), ("two",)]
+
+
 def test_books_come_from_a_pattern_a_folder_or_a_table(spark, tmp_path):
     shelf = tmp_path / "prêt + dépôt"
     shelf.mkdir()
@@ -74,5 +81,8 @@ def test_written_files_keep_their_bytes_and_their_folder(spark, tmp_path):
     schema = "file_name string, content binary"
     assert folders.write_files(spark.createDataFrame([("plain.gz", b"plain")], schema), str(tmp_path)) == 1
     assert (tmp_path / "plain.gz").read_bytes() == b"plain"
+    assert folders.write_files(spark.createDataFrame([("plain.gz", b"plain")], schema), str(tmp_path)) == 1
+    with pytest.raises(PythonException, match="FileExistsError"):
+        folders.write_files(spark.createDataFrame([("plain.gz", b"other")], schema), str(tmp_path))
     with pytest.raises(PythonException, match="Not a file name"):
         folders.write_files(spark.createDataFrame([("../outside", b"")], schema), str(tmp_path))

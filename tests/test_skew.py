@@ -26,8 +26,9 @@ def largest_share(rows):
 
 
 def test_sliced_order_equals_plain_windows(skewed):
-    ordering, window, value = SlicedOrder(["key"], ["id"]), Window.partitionBy("key").orderBy("id"), F.col("value")
-    summed = ordering.running_sums(ordering.slice(skewed), {"sum": value})
+    ordering = SlicedOrder(skewed, ["key"], ["id"])
+    window, value = Window.partitionBy("key").orderBy("id"), F.col("value")
+    summed = ordering.running_sums(ordering.rows, {"sum": value})
     actual = ordering.following(ordering.previous(summed, "before", value), "after", value)
     expected = skewed.select("id", *(function(value).over(window) for function in (F.sum, F.lag, F.lead)))
 
