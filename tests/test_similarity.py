@@ -1,5 +1,7 @@
 """TF-IDF and the searches on it, against hand-worked values, MLlib and dense matrices."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -18,6 +20,7 @@ from bibliomill.operators.pairs import similar_pairs
 from bibliomill.operators.sparse import SparseRows
 from bibliomill.plans import inputs, inputs_sql, terms
 from tests.brute_force import visible_uploads, weight_matrix
+from tests.odd_library import TERMS, write_library
 from tests.support import assert_matches_sql, assert_same_rows, failing, rows_of
 
 FRUIT = {
@@ -33,6 +36,12 @@ def file_name(path):
     return path.rpartition("/")[2]
 
 
+def true_pairs(data_dir, threshold):
+    paths, matrix = weight_matrix(data_dir)
+    cosines = np.triu(matrix @ matrix.T, 1)
+    return [(paths[a], paths[b], cosines[a, b]) for a, b in zip(*np.nonzero(cosines.round(6) >= threshold))]
+
+
 @pytest.fixture
 def fruit_pattern(tmp_path):
     for name, text in FRUIT.items():
@@ -109,11 +118,18 @@ def test_new_books_get_the_stored_model(spark, any_dir):
 @pytest.mark.parametrize("threshold, piece_vectors, shard_entries", [(0.15, 2048, 10**9), (0.3, 3, 10**6), (1, 5, 500)])
 def test_pairs_are_exact_however_they_are_split(spark, any_dir, monkeypatch, threshold, piece_vectors, shard_entries):
     monkeypatch.setattr(buckets, "SHARD_ENTRIES", shard_entries)
-    paths, matrix = weight_matrix(any_dir)
-    cosines = np.triu(matrix @ matrix.T, 1)
-    expected = [(paths[a], paths[b], cosines[a, b]) for a, b in zip(*np.nonzero(cosines.round(6) >= threshold))]
     found = similar_pairs(tfidf.vectorize(inputs.books(spark, any_dir)), threshold, piece_vectors)
-    assert_same_rows(found.collect(), expected)
+    assert_same_rows(found.collect(), true_pairs(any_dir, threshold))
+
+
+@pytest.mark.parametrize("piece_vectors", [2048, 100])
+def test_pairs_within_a_pile_of_editions(spark, tmp_path, piece_vectors):
+    rng = random.Random(4)
+    editions = [" ".join(rng.sample(TERMS[:30], 26) + rng.sample(TERMS[:30], 3)) for _ in range(300)]
+    texts = editions + [" ".join(rng.sample(TERMS[25:], 12)) for _ in range(300)]
+    data_dir = write_library(tmp_path, {"book_files": [(str(number), text) for number, text in enumerate(texts)]})
+    found = similar_pairs(tfidf.vectorize(inputs.books(spark, data_dir)), 0.5, piece_vectors)
+    assert_same_rows(found.collect(), true_pairs(data_dir, 0.5))
 
 
 @pytest.mark.parametrize(
