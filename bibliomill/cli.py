@@ -5,12 +5,14 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from bibliomill.jobs import catalog, word_count
+from bibliomill.jobs import catalog, running_totals, word_count
 from bibliomill.jobs.analysis import CorpusAnalysis
+from bibliomill.jobs.current_catalog import CatalogHistory, CurrentCatalog
 from bibliomill.jobs.influence import author_influence
 from bibliomill.jobs.similarity import similar_books
 from bibliomill.operators.catalog import REQUIRED_FIELDS
@@ -21,12 +23,30 @@ from bibliomill.operators.tfidf import MIN_DOC_FREQ, VOCABULARY_SIZE
 from bibliomill.operators.word_count import count_words
 from bibliomill.plans import named_queries
 from bibliomill.session import SHARED_FOLDER_SETTING, build_session
-from bibliomill.sources.folders import read_lines
-from bibliomill.sources.tables import write_table
+from bibliomill.sources.folders import read_books, read_lines
+from bibliomill.sources.tables import SCHEMAS, write_table
+from bibliomill.streaming.base import StreamJob
+from bibliomill.streaming.lines import DailyTopWords, RunningWordCount
+from bibliomill.streaming.updates import DateSuccess, LibraryTotals, NewAuthorYears, SimilarityAlerts
+from bibliomill.streaming.uploads import UploadCatalog
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _BOOKS_HELP = "a Parquet table of (file_path, text), a folder of books, or a pattern such as 'books/*.txt'"
+_MAINTAINED = {
+    "catalog": CurrentCatalog,
+    "history": CatalogHistory,
+    "word-counts": partial(running_totals.RunningTotals, measure=running_totals.WORD_COUNTS),
+    "term-statistics": partial(running_totals.RunningTotals, measure=running_totals.TERM_STATISTICS),
+    "author-years": partial(running_totals.RunningTotals, measure=running_totals.BOOKS_BY_AUTHOR_AND_YEAR),
+}
+_PLAIN_STREAMS = {
+    "word-count": RunningWordCount,
+    "daily-top-words": DailyTopWords,
+    "upload-catalog": UploadCatalog,
+    "date-success": DateSuccess,
+}
+_LIBRARY_STREAMS = {"catalog-counts": LibraryTotals, "alerts": SimilarityAlerts, "author-years": NewAuthorYears}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -103,6 +123,35 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(analysis.control_totals())
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge one batch of the change feed into a stored table, which is started if it is new."""
+    books = read_books(spark, options.books)
+    updates = spark.read.schema(SCHEMAS["book_updates"]).parquet(options.updates)
+    table = _MAINTAINED[options.table](options.folder, books)
+    table.start()
+    table.apply(options.batch or options.updates, updates)
+    _show(table.current())
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start or resume a streaming job over the files that arrive in a folder."""
+    job = _stream_job(spark, options)
+    stream = job.watch(options.inbox)
+    if options.every:
+        job.start(stream, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(stream)
+    _show(job.result())
+
+
+def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
+    if options.job in _PLAIN_STREAMS:
+        return _PLAIN_STREAMS[options.job](spark, options.folder)
+    if options.books is None:
+        raise ValueError(f"{options.job} compares with the library; name it with --books.")
+    return _LIBRARY_STREAMS[options.job](spark, options.folder, read_books(spark, options.books))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a folder of library tables."""
     result = named_queries()[options.name](spark, options.data_dir)
@@ -167,6 +216,20 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (influence, analyze):
         subparser.add_argument("--window", type=int, default=WINDOW_YEARS, help="the years that influence lasts")
 
+    update = add("update", _update)
+    update.add_argument("table", choices=_MAINTAINED)
+    update.add_argument("folder", help="where the table is kept")
+    update.add_argument("--books", required=True, help=f"the library before any update: {_BOOKS_HELP}")
+    update.add_argument("--updates", required=True, help="a Parquet table of this batch's updates")
+    update.add_argument("--batch", help="the batch's name, by default its path; a known one is skipped")
+
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=[*_PLAIN_STREAMS, *_LIBRARY_STREAMS])
+    stream.add_argument("inbox", help="the folder in which the input arrives")
+    stream.add_argument("folder", help="where the job keeps its checkpoint and result")
+    stream.add_argument("--books", help=f"the library, for the jobs that compare with it: {_BOOKS_HELP}")
+    stream.add_argument("--every", help="keep running at an interval such as '1 minute'; else stop when caught up")
+
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the 'queries' command")
     query.add_argument("data_dir", help="the folder of the tables")

@@ -1,25 +1,18 @@
-"""The catalog and its history, kept current from the change feed.
-
-Updates arrive in named batches, in any order. Applying a batch twice changes nothing, a late older
-update never undoes a newer one, and a stopped batch leaves the last finished state readable.
-"""
+"""The catalog and its history, kept current from the change feed."""
 
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bibliomill.jobs.maintained import MaintainedTable
 from bibliomill.operators import changes
 from bibliomill.operators.catalog import HEADER_FIELDS, HEADER_SCHEMA, header_columns
 from bibliomill.operators.joins import key_filter
 from bibliomill.session import materialize
-from bibliomill.sources.store import Store, Table
-from bibliomill.sources.tables import SCHEMAS
-
-SNAPSHOT_BATCH = "snapshot"
+from bibliomill.sources.store import Table
 
-QUARANTINE = Table("quarantine", f"{SCHEMAS['book_updates']}, reason string", lambda rows: rows.distinct())
 CATALOG = Table("catalog", f"{changes.STATE_SCHEMA}, {HEADER_SCHEMA}", changes.newest)
 
 _STATES = Table("states", CATALOG.schema, lambda rows: rows.distinct())
@@ -35,66 +28,35 @@ def parse_states(states: DataFrame) -> DataFrame:
     return states.select(*changes.STATE_COLUMNS, *header_columns())
 
 
-class CurrentCatalog:
-    """The header fields of every book that is in the library now."""
+class CurrentCatalog(MaintainedTable):
+    """The header fields of every book that is in the library now.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._store = Store(spark, folder)
+    A batch writes one row per changed path and reads nothing that is stored.
+    """
 
-    def start(self, snapshot: DataFrame) -> None:
-        """Store the catalog of the ``(file_path, text)`` rows that the feed builds on."""
-        self._store.commit(SNAPSHOT_BATCH, {CATALOG: parse_states(changes.snapshot_states(snapshot))})
-
-    def apply(self, batch: str, updates: DataFrame) -> None:
-        """Merge in one batch. It writes one row per changed path and reads nothing that is stored."""
-        winners = changes.newest(parse_states(changes.update_states(updates)))
-        self._store.commit(batch, {CATALOG: winners, QUARANTINE: changes.rejected_updates(updates)})
+    def current(self) -> DataFrame:
+        """The current books, with the ``update_id`` that brought each; null if it is untouched."""
+        return self._store.read(CATALOG).where("NOT deleted").select("file_path", *HEADER_FIELDS, "update_id")
 
     def compact(self) -> None:
         """Fold all batches so far into one table, for readers who come often."""
         self._store.compact(CATALOG)
 
-    def books(self) -> DataFrame:
-        """The current books, with the ``update_id`` that brought each; null if it is untouched."""
-        return self._store.read(CATALOG).where("NOT deleted").select("file_path", *HEADER_FIELDS, "update_id")
-
-    def quarantined(self) -> DataFrame:
-        """The updates that couldn't be applied, with the ``reason``."""
-        return self._store.read(QUARANTINE)
+    def _first_rows(self) -> dict[Table, DataFrame]:
+        return {CATALOG: parse_states(self._snapshot)}
 
+    def _further_rows(self, states: DataFrame) -> dict[Table, DataFrame]:
+        return {CATALOG: changes.newest(parse_states(states))}
 
-class CatalogHistory:
-    """Every version of each book's header fields, with the period in which it held."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._store = Store(spark, folder)
+class CatalogHistory(MaintainedTable):
+    """Every version of each book's header fields, with the period in which it held.
 
-    def start(self, snapshot: DataFrame) -> None:
-        """Give each book of the snapshot its first version, which is open at both ends."""
-        if self._store.has(SNAPSHOT_BATCH):
-            return
-        states = materialize(parse_states(changes.snapshot_states(snapshot)))
-        unknown = F.lit(None).cast("timestamp")
-        first_versions = states.select("file_path", F.lit(1).alias("version_no"), *HEADER_FIELDS).withColumns(
-            {"valid_from": unknown, "valid_to": unknown}
-        )
-        self._store.commit(SNAPSHOT_BATCH, {_STATES: states, _HISTORY: self._revised(first_versions)})
-
-    def apply(self, batch: str, updates: DataFrame) -> None:
-        """Merge in one batch, by working out anew the periods of the paths that it touches.
-
-        A further state can split a period but never joins two, so a path never loses a version
-        number and its new rows supersede all its old ones.
-        """
-        self._store.require(SNAPSHOT_BATCH)
-        if self._store.has(batch):
-            return
-        arrived = materialize(parse_states(changes.update_states(updates)).distinct())
-        known = key_filter(arrived, "file_path")(self._store.read_unmerged(_STATES))
-        versions = self._revised(changes.versions(known.union(arrived), HEADER_FIELDS))
-        self._store.commit(batch, {_STATES: arrived, _HISTORY: versions, QUARANTINE: changes.rejected_updates(updates)})
+    A batch works out anew the periods of the paths that it touches. A further state can split a
+    period but never joins two, so a path's new rows supersede all its old ones.
+    """
 
-    def versions(self) -> DataFrame:
+    def current(self) -> DataFrame:
         """All versions. A null ``valid_from`` is the snapshot's; a null ``valid_to`` still holds."""
         return self._store.read(_HISTORY).drop("revision")
 
@@ -102,7 +64,20 @@ class CatalogHistory:
         """The catalog as it stood at ``moment``, from which a past report can be reproduced."""
         begun = F.coalesce(F.col("valid_from") <= moment, F.lit(True))
         ended = F.coalesce(F.col("valid_to") <= moment, F.lit(False))
-        return self.versions().where(begun & ~ended).select("file_path", *HEADER_FIELDS)
+        return self.current().where(begun & ~ended).select("file_path", *HEADER_FIELDS)
+
+    def _first_rows(self) -> dict[Table, DataFrame]:
+        states = materialize(parse_states(self._snapshot))
+        open_end = F.lit(None).cast("timestamp")
+        first_versions = states.select("file_path", F.lit(1).alias("version_no"), *HEADER_FIELDS).withColumns(
+            {"valid_from": open_end, "valid_to": open_end}
+        )
+        return {_STATES: states, _HISTORY: self._revised(first_versions)}
+
+    def _further_rows(self, states: DataFrame) -> dict[Table, DataFrame]:
+        arrived = materialize(parse_states(states).distinct())
+        known = key_filter(arrived, "file_path")(self._store.read_unmerged(_STATES))
+        return {_STATES: arrived, _HISTORY: self._revised(changes.versions(known.union(arrived), HEADER_FIELDS))}
 
     def _revised(self, versions: DataFrame) -> DataFrame:
         return versions.withColumn("revision", F.lit(self._store.batch_count()))

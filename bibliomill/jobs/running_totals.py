@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliomill.jobs.current_catalog import CATALOG, QUARANTINE, SNAPSHOT_BATCH, parse_states
+from bibliomill.jobs.current_catalog import CATALOG, parse_states
+from bibliomill.jobs.maintained import SNAPSHOT_BATCH, MaintainedTable
 from bibliomill.operators import changes, tfidf
 from bibliomill.operators.joins import key_filter
 from bibliomill.operators.word_count import COUNT_SCHEMA, count_words, sum_counts
 from bibliomill.session import materialize, parallelism
-from bibliomill.sources.store import Store, Table
+from bibliomill.sources.store import Table
 
 _CHANGED_TEXTS = Table("changed_texts", f"{changes.STATE_SCHEMA}, text string", changes.newest)
 
@@ -62,58 +63,41 @@ BOOKS_BY_AUTHOR_AND_YEAR = _books_by("author_years", author="string", release_ye
 BOOKS_BY_YEAR_AND_LANGUAGE = _books_by("year_languages", release_year="int", language="string")
 
 
-class RunningTotals:
-    """One :class:`Measure` over a ``(file_path, text)`` snapshot and the updates that follow it.
+class RunningTotals(MaintainedTable):
+    """One :class:`Measure` over the current library.
 
     Header measures store the narrow catalog and never return to the snapshot. Text measures store
-    only the texts that changed, and fetch a book from the snapshot when it first changes, so the
-    snapshot must stay as it is.
+    only the texts that changed, and look up the others in the snapshot when they change, so the
+    snapshot must stay as it is. Sorting it by path lets those lookups skip most of it.
     """
 
     def __init__(self, folder: str, snapshot: DataFrame, measure: Measure):
-        self._store = Store(snapshot.sparkSession, folder)
-        self._snapshot = changes.snapshot_states(snapshot)
+        super().__init__(folder, snapshot)
         self._measure = measure
         self._ledger = _CHANGED_TEXTS if measure.needs_text else CATALOG
 
-    def start(self) -> None:
-        """Store the totals of the snapshot."""
-        if self._store.has(SNAPSHOT_BATCH):
-            return
-        states, tables = self._snapshot, {}
-        if not self._measure.needs_text:
-            states = tables[CATALOG] = materialize(parse_states(states))
-        tables[self._measure.table] = self._measure.add_up(states.withColumn("sign", F.lit(1)))
-        self._store.commit(SNAPSHOT_BATCH, tables)
-
-    def apply(self, batch: str, updates: DataFrame) -> None:
-        """Bring the totals up to date with one batch of the feed."""
-        self._store.require(SNAPSHOT_BATCH)
-        if self._store.has(batch):
-            return
-        moves = materialize(self._moves(updates))
-        tables = {
-            self._ledger: moves.where(F.col("sign") > 0).drop("sign"),
-            self._measure.table: self._measure.add_up(moves.where("NOT deleted")),
-            QUARANTINE: changes.rejected_updates(updates),
-        }
-        self._store.commit(batch, tables)
-
     def current(self) -> DataFrame:
-        """The totals after all batches so far."""
         return self._store.read(self._measure.table).where(F.col(self._measure.presence) > 0)
 
     def at_start(self) -> DataFrame:
         """The totals of the snapshot."""
         return self._store.read(self._measure.table, as_of=SNAPSHOT_BATCH)
 
-    def quarantined(self) -> DataFrame:
-        """The updates that couldn't be applied, with the ``reason``."""
-        return self._store.read(QUARANTINE)
+    def _first_rows(self) -> dict[Table, DataFrame]:
+        states, rows = self._snapshot, {}
+        if not self._measure.needs_text:
+            states = rows[CATALOG] = materialize(parse_states(states))
+        return {**rows, self._measure.table: self._measure.add_up(states.withColumn("sign", F.lit(1)))}
+
+    def _further_rows(self, states: DataFrame) -> dict[Table, DataFrame]:
+        moves = materialize(self._moves(states))
+        return {
+            self._ledger: moves.where(F.col("sign") > 0).drop("sign"),
+            self._measure.table: self._measure.add_up(moves.where("NOT deleted")),
+        }
 
-    def _moves(self, updates: DataFrame) -> DataFrame:
+    def _moves(self, states: DataFrame) -> DataFrame:
         """The states that the batch puts in force (``sign`` 1) and those that they displace (-1)."""
-        states = changes.update_states(updates)
         arrived = materialize(changes.newest(states if self._measure.needs_text else parse_states(states)))
         touched = key_filter(arrived, "file_path")
         held = touched(self._store.read_unmerged(self._ledger))
@@ -123,7 +107,7 @@ class RunningTotals:
         state, age = F.struct(*arrived.columns), F.struct(*changes.AGE)
         both = arrived.withColumn("is_held", F.lit(False)).unionByName(held.withColumn("is_held", F.lit(True)))
         compared = (
-            both.repartition(parallelism(updates.sparkSession), "file_path")
+            both.repartition(parallelism(states.sparkSession), "file_path")
             .groupBy("file_path")
             .agg(F.max_by(state, age).alias("new"), F.max_by(state, F.when(F.col("is_held"), age)).alias("old"))
         )

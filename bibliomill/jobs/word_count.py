@@ -13,10 +13,12 @@ from bibliomill.functions.paths import parent_folder
 from bibliomill.operators.word_count import count_words
 from bibliomill.session import cached, materialize
 from bibliomill.sources.count_files import read_count_lines, read_counts, write_counts
-from bibliomill.sources.filesystem import require_new_folder
+from bibliomill.sources.filesystem import Location, require_new_folder
 from bibliomill.sources.folders import read_lines
 from bibliomill.sources.store import CommitLog, fresh_name
 
+_ATTEMPT = "attempt"
+
 
 def run_word_count(
     spark: SparkSession,
@@ -52,12 +54,13 @@ class RestartableWordCount:
             raise OutputExistsError(f"{self._folder} holds a finished word count; ask to replace it.")
         attempt = self.stage(counts)
         self._log.record(attempt, {"folder": attempt}, after=published)
+        (Location(self._spark, self._folder) / attempt / "_SUCCESS").create_text("")
         return self.read()
 
     def stage(self, counts: DataFrame) -> str:
         """Write ``counts`` without publishing them, and return the attempt's name."""
-        attempt = fresh_name("attempt")
-        write_counts(counts, f"{self._folder}/{attempt}")
+        attempt = fresh_name(_ATTEMPT)
+        write_counts(counts, f"{self._folder}/{attempt}", mark_success=False)
         return attempt
 
     def finished_folder(self) -> str:
@@ -88,7 +91,7 @@ def merge_count_folders(
     """
     require_new_folder(spark, output_folder)
     require_new_folder(spark, rejects_folder)
-    with cached(read_count_lines(spark, folders)) as lines:
+    with cached(read_count_lines(spark, [_published(spark, folder) for folder in folders])) as lines:
         lines.where(F.col("word").isNull()).select("folder", "line").write.parquet(rejects_folder)
         merged = materialize(
             lines.dropna(subset=["word"])
@@ -97,3 +100,9 @@ def merge_count_folders(
         )
     write_counts(merged, output_folder)
     return merged
+
+
+def _published(spark: SparkSession, folder: str) -> str:
+    """Of a restartable count only the published attempt is output; any other folder is so as a whole."""
+    is_restartable = Location(spark, folder).holds(f"{_ATTEMPT}-*")
+    return RestartableWordCount(spark, folder).finished_folder() if is_restartable else folder

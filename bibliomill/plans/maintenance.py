@@ -1,7 +1,5 @@
 """Stored results brought up to date from the change feed, batch by batch in order of arrival."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,30 +11,26 @@ from bibliomill.operators.influence import author_activity
 from bibliomill.operators.tfidf import compare_vocabularies, select_vocabulary
 from bibliomill.plans import inputs
 from bibliomill.sources.tables import read_table
-from bibliomill.streaming.replay import arrival_batches
+from bibliomill.streaming.replay import replay_batches
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after added, corrected and withdrawn books have been merged in."""
-    catalog = CurrentCatalog(spark, inputs.new_output(spark))
-    catalog.start(read_table(spark, data_dir, "book_files"))
-    _feed(spark, data_dir, catalog.apply)
-    return catalog.books()
+    catalog = CurrentCatalog(inputs.new_output(spark), read_table(spark, data_dir, "book_files"))
+    return replay_batches(catalog, inputs.updates(spark, data_dir))
 
 
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each book's header fields, with the period in which it held."""
-    history = CatalogHistory(spark, inputs.new_output(spark))
-    history.start(read_table(spark, data_dir, "book_files"))
-    _feed(spark, data_dir, history.apply)
-    return history.versions()
+    history = CatalogHistory(inputs.new_output(spark), read_table(spark, data_dir, "book_files"))
+    return replay_batches(history, inputs.updates(spark, data_dir))
 
 
 def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current library's word counts and how they moved, without counting unchanged books again."""
     totals = _started(spark, data_dir, running_totals.WORD_COUNTS)
-    _feed(spark, data_dir, totals.apply)
-    both = totals.current().join(totals.at_start().withColumnRenamed("count", "before"), "word", "left")
+    current = replay_batches(totals, inputs.updates(spark, data_dir))
+    both = current.join(totals.at_start().withColumnRenamed("count", "before"), "word", "left")
     return both.select("word", "count", (F.col("count") - F.coalesce("before", F.lit(0))).alias("change"))
 
 
@@ -61,8 +55,3 @@ def _started(spark: SparkSession, data_dir: str, measure: running_totals.Measure
     totals = running_totals.RunningTotals(inputs.new_output(spark), inputs.books(spark, data_dir), measure)
     totals.start()
     return totals
-
-
-def _feed(spark: SparkSession, data_dir: str, apply: Callable[[str, DataFrame], None]) -> None:
-    for batch, updates in arrival_batches(inputs.updates(spark, data_dir)):
-        apply(batch, updates)

@@ -38,13 +38,11 @@ def stream_date_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_similarity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each incoming book that is close to the target."""
-    job = SimilarityAlerts(spark, inputs.new_output(spark))
-    job.prepare(inputs.books(spark, data_dir))
+    job = SimilarityAlerts(spark, inputs.new_output(spark), inputs.books(spark, data_dir))
     return replay_updates(job, inputs.updates(spark, data_dir))
 
 
 def stream_author_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """New author and year pairs in the change feed, with the library authors who influence each."""
-    job = NewAuthorYears(spark, inputs.new_output(spark))
-    job.prepare(inputs.book_activity(spark, data_dir))
+    job = NewAuthorYears(spark, inputs.new_output(spark), read_table(spark, data_dir, "book_files"))
     return replay_updates(job, inputs.updates(spark, data_dir))

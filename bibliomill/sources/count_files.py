@@ -15,12 +15,13 @@ WHOLE_READ_BYTES = 64 * 1024 * 1024
 _COUNT_LINE = r"\A[^ \t\n\r\f]+\t[0-9]+\z"
 
 
-def write_counts(counts: DataFrame, folder: str, subfolder_by: str | None = None) -> None:
+def write_counts(counts: DataFrame, folder: str, subfolder_by: str | None = None, mark_success: bool = True) -> None:
     """Write ``(word, count)`` rows into a new folder, or into one subfolder per value of a column."""
     require_new_folder(counts.sparkSession, folder)
     subfolders = [subfolder_by] if subfolder_by else []
     lines = counts.orderBy(*subfolders, "word").select(*subfolders, F.concat_ws("\t", "word", "count"))
-    lines.write.option("maxRecordsPerFile", LINES_PER_FILE).partitionBy(*subfolders).text(folder)
+    options = {"maxRecordsPerFile": LINES_PER_FILE, "mapreduce.fileoutputcommitter.marksuccessfuljobs": mark_success}
+    lines.write.options(**options).partitionBy(*subfolders).text(folder)
 
 
 def read_count_lines(

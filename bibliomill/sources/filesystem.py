@@ -31,6 +31,10 @@ class Location:
         """Whether anything stands at this path."""
         return self._files.exists(self._path)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether a name in this folder matches a glob pattern."""
+        return bool(self._files.globStatus((self / pattern)._path))
+
     def names(self) -> list[str]:
         """The sorted names in a small bookkeeping folder; none if it doesn't exist."""
         if not self.exists():

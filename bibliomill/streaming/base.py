@@ -10,6 +10,7 @@ from bibliomill.sources.filesystem import Location
 from bibliomill.sources.store import Store, Table
 from bibliomill.sources.tables import SCHEMAS
 
+_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -30,21 +31,21 @@ def stream_session(spark: SparkSession) -> SparkSession:
     return scoped_session(spark, {key: value for key, value in defaults.items() if key not in chosen})
 
 
-def watch_table(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that arrive in or below ``folder``, in the schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
-
-
 class StreamJob(ABC):
-    """A streaming job whose checkpoint and result lie under one folder."""
+    """A streaming job over rows of the table ``source``, with its checkpoint and result under one folder."""
+
+    source: str
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def watch(self, inbox: str) -> DataFrame:
+        """The stream of the Parquet files that arrive in or below ``inbox``, in batches of bounded size."""
+        reader = stream_session(self.spark).readStream.schema(SCHEMAS[self.source])
+        batch_bytes = _BATCH_BYTES_PER_CORE * parallelism(self.spark)
+        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(inbox)
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for Spark; by default it stops when caught up."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")

@@ -14,6 +14,7 @@ from bibliomill.streaming.base import MergingJob
 class RunningWordCount(MergingJob):
     """The count of every word so far. Counts add up, so each batch is counted alone, without state."""
 
+    source = "text_lines"
     table = Table("word_counts", COUNT_SCHEMA, sum_counts)
 
     def _changes(self, stream: DataFrame) -> DataFrame:
@@ -30,6 +31,8 @@ class DailyTopWords(MergingJob):
     changed. Only the leaders are stored; all other counts stay in the stream's state.
     """
 
+    source = "text_lines"
+
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(spark, folder)
         self._k = k

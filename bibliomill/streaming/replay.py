@@ -4,59 +4,61 @@ The rows are delivered in lots. A streaming job is stopped after each lot and re
 checkpoint for the next, as it is under a scheduler.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bibliomill.jobs.maintained import MaintainedTable
 from bibliomill.session import scratch_folder
 from bibliomill.sources.filesystem import Location
-from bibliomill.sources.folders import watch_whole_files, write_files
-from bibliomill.streaming.base import StreamJob, batch_name, stream_session, watch_table
+from bibliomill.sources.folders import write_files
+from bibliomill.streaming.base import StreamJob, batch_name
 
 LOTS = 3
 
 
-def arrival_lot(updates: DataFrame, lots: int = LOTS) -> Column:
-    """Each update's lot, from 0: equal periods from the first ``received_at`` to the last."""
-    moment = F.unix_seconds("received_at")
-    first, last = (second or 0 for second in updates.agg(F.min(moment), F.max(moment)).first())
-    return F.floor((moment - first) * lots / (last - first + 1))
-
-
-def arrival_batches(updates: DataFrame, lots: int = LOTS) -> Iterator[tuple[str, DataFrame]]:
-    """The change feed as named batches, in order of arrival."""
-    lot = arrival_lot(updates, lots)
+def replay_batches(table: MaintainedTable, updates: DataFrame, lots: int = LOTS) -> DataFrame:
+    """Apply the change feed to ``table`` in batches, in order of arrival, and return its content."""
+    table.start()
+    lot = _arrival_lot(updates, lots)
     for number in range(lots):
-        yield batch_name(number), updates.where(lot == number)
+        table.apply(batch_name(number), updates.where(lot == number))
+    return table.current()
 
 
 def replay_updates(job: StreamJob, updates: DataFrame, lots: int = LOTS) -> DataFrame:
     """Stream the change feed through ``job`` in order of arrival, and return its result."""
-    return _replay_table(job, updates, "book_updates", arrival_lot(updates, lots))
+    return _replay_table(job, updates, _arrival_lot(updates, lots))
 
 
 def replay_lines(job: StreamJob, lines: DataFrame, lots: int = LOTS) -> DataFrame:
     """Stream lines through ``job`` and return its result. Every lot has lines of every day."""
-    return _replay_table(job, lines, "text_lines", F.pmod(F.hash("file_path", "line_no"), F.lit(lots)))
+    return _replay_table(job, lines, F.pmod(F.hash("file_path", "line_no"), F.lit(lots)))
 
 
 def replay_uploads(job: StreamJob, files: DataFrame, lots: int = LOTS) -> DataFrame:
     """Drop ``(file_name, content)`` rows as files into a folder that ``job`` watches; return its result."""
     inbox = scratch_folder(job.spark)
-    stream = watch_whole_files(stream_session(job.spark), inbox)
+    stream = job.watch(inbox)
+    lot = F.pmod(F.hash("file_name"), F.lit(lots))
     for number in range(lots):
-        write_files(files.where(F.pmod(F.hash("file_name"), F.lit(lots)) == number), inbox)
+        write_files(files.where(lot == number), inbox)
         job.catch_up(stream)
     return job.result()
 
 
-def _replay_table(job: StreamJob, rows: DataFrame, table: str, lot: Column) -> DataFrame:
+def _arrival_lot(updates: DataFrame, lots: int) -> Column:
+    """Each update's lot, from 0: equal periods from the first ``received_at`` to the last."""
+    moment = F.unix_seconds("received_at")
+    first, last = (second or 0 for second in updates.agg(F.min(moment), F.max(moment)).first())
+    return F.floor((moment - first) * lots / (last - first + 1))
+
+
+def _replay_table(job: StreamJob, rows: DataFrame, lot: Column) -> DataFrame:
     root = Location(job.spark, scratch_folder(job.spark))
     waiting, inbox = root / "waiting", root / "inbox"
     rows.withColumn("lot", lot).write.partitionBy("lot").parquet(waiting.path)
     inbox.make_folder()
-    stream = watch_table(stream_session(job.spark), inbox.path, table)
+    stream = job.watch(inbox.path)
     for number in sorted(int(name.removeprefix("lot=")) for name in waiting.names() if name.startswith("lot=")):
         (waiting / f"lot={number}").move_to(inbox / str(number))
         job.catch_up(stream)

@@ -1,8 +1,5 @@
 """Jobs over a stream of ``book_updates`` rows."""
 
-from functools import cached_property
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,11 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from bibliomill.functions import headers
 from bibliomill.functions.times import utc_date
 from bibliomill.functions.vectors import dot, reaches
-from bibliomill.jobs.current_catalog import SNAPSHOT_BATCH
+from bibliomill.jobs.maintained import SNAPSHOT_BATCH
 from bibliomill.jobs.running_totals import BOOKS_BY_YEAR_AND_LANGUAGE, Measure, RunningTotals
 from bibliomill.operators import tfidf
+from bibliomill.operators.catalog import parse_catalog
 from bibliomill.operators.changes import valid_puts
-from bibliomill.operators.influence import WINDOW_YEARS, years_after
+from bibliomill.operators.influence import WINDOW_YEARS, author_activity, years_after
 from bibliomill.operators.similarity import DEFAULT_TARGET, find_target
 from bibliomill.session import materialize
 from bibliomill.sources.store import Store, Table
@@ -30,6 +28,8 @@ class LibraryTotals(StreamJob):
     updates aside in ``totals.quarantined()``.
     """
 
+    source = "book_updates"
+
     def __init__(
         self, spark: SparkSession, folder: str, snapshot: DataFrame, measure: Measure = BOOKS_BY_YEAR_AND_LANGUAGE
     ):
@@ -47,6 +47,7 @@ class LibraryTotals(StreamJob):
 class DateSuccess(MergingJob):
     """The share of incoming books with a readable release date, over weeks that slide by a day."""
 
+    source = "book_updates"
     table = Table(
         "weeks",
         "window_start date, puts bigint, dated bigint",
@@ -68,36 +69,39 @@ class DateSuccess(MergingJob):
 
 
 class SimilarityAlerts(AppendingJob):
-    """One alert for each incoming book that is close to a target, under a model that never changes."""
+    """One alert for each incoming book that is close to a target.
+
+    The model and the target are stored from ``books`` when the job first starts, and never change.
+    """
 
+    source = "book_updates"
     schema = "update_id bigint, file_path string, similarity double"
 
     _VOCABULARY = Table("vocabulary", tfidf.VOCABULARY_SCHEMA)
     _TARGET = Table("target", "file_path string, terms array<string>")
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: float = ALERT_THRESHOLD):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        books: DataFrame,
+        target: str = DEFAULT_TARGET,
+        threshold: float = ALERT_THRESHOLD,
+    ):
         super().__init__(spark, folder)
+        stored = Store(spark, f"{folder}/model")
+        if not stored.has(SNAPSHOT_BATCH):
+            documents = tfidf.book_documents(books)
+            target_row = documents.where(F.col("file_path") == find_target(books, target))
+            stored.commit(SNAPSHOT_BATCH, {self._VOCABULARY: tfidf.fit_vocabulary(documents), self._TARGET: target_row})
+        self._model = tfidf.TfidfModel(stored.read(self._VOCABULARY))
+        self._target = self._model.dense(self._model.vectors(stored.read(self._TARGET)).first())
         self._threshold = threshold
-        self._library = Store(spark, f"{folder}/model")
-
-    def prepare(self, books: DataFrame, target: str = DEFAULT_TARGET) -> None:
-        """Fit and store the model and the target. Once that is done, calling again changes nothing."""
-        documents = tfidf.book_documents(books)
-        target_row = documents.where(F.col("file_path") == find_target(books, target))
-        tables = {self._VOCABULARY: tfidf.fit_vocabulary(documents), self._TARGET: target_row}
-        self._library.commit(SNAPSHOT_BATCH, tables)
-
-    @cached_property
-    def _scoring(self) -> tuple[tfidf.TfidfModel, np.ndarray]:
-        self._library.require(SNAPSHOT_BATCH)
-        model = tfidf.TfidfModel(self._library.read(self._VOCABULARY))
-        return model, model.dense(model.vectors(self._library.read(self._TARGET)).first())
 
     def _rows(self, stream: DataFrame) -> DataFrame:
-        model, target = self._scoring
-        vectors = model.vectors(tfidf.book_documents(valid_puts(stream)))
+        vectors = self._model.vectors(tfidf.book_documents(valid_puts(stream)))
         # Filtering inside an array scores each book once; a plain filter would do it all over again.
-        close = F.filter(F.array(dot(target)), lambda similarity: reaches(similarity, self._threshold))
+        close = F.filter(F.array(dot(self._target)), lambda similarity: reaches(similarity, self._threshold))
         alerts = vectors.select("update_id", "file_path", F.explode(close).alias("similarity"))
         return alerts.dropDuplicates(["update_id"])
 
@@ -110,6 +114,7 @@ def _first_sightings(pairs: DataFrame) -> DataFrame:
 class NewAuthorYears(MergingJob):
     """Author and year pairs that the library lacks, with the number of its authors who influence each."""
 
+    source = "book_updates"
     table = Table(
         "new_pairs", "author string, year int, first_received_at timestamp, influencers bigint", _first_sightings
     )
@@ -117,14 +122,14 @@ class NewAuthorYears(MergingJob):
     _AUTHORS = Table("authors", "author string, year int, is_active boolean, is_reached boolean")
     _YEARS = Table("years", "year int, authors bigint")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, books: DataFrame, window: int = WINDOW_YEARS):
         super().__init__(spark, folder)
         self._library = Store(spark, f"{folder}/library")
+        if not self._library.has(SNAPSHOT_BATCH):
+            self._store_library(author_activity(parse_catalog(books)), window)
 
-    def prepare(self, activity: DataFrame, window: int = WINDOW_YEARS) -> None:
+    def _store_library(self, activity: DataFrame, window: int) -> None:
         """Store which years each library author is active in and reaches, and how many reach each year."""
-        if self._library.has(SNAPSHOT_BATCH):
-            return
         active, year = F.col("active"), F.col("year")
         authors = materialize(
             activity.withColumnRenamed("year", "active")
@@ -136,7 +141,6 @@ class NewAuthorYears(MergingJob):
         self._library.commit(SNAPSHOT_BATCH, {self._AUTHORS: authors, self._YEARS: years})
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        self._library.require(SNAPSHOT_BATCH)
         return valid_puts(stream).select(
             headers.author("text").alias("author"),
             headers.release_year("text").alias("year"),

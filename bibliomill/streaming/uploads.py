@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from bibliomill.operators.catalog import HEADER_SCHEMA, header_columns
-from bibliomill.streaming.base import AppendingJob
+from bibliomill.sources.folders import watch_whole_files
+from bibliomill.streaming.base import AppendingJob, stream_session
 
 
 class UploadCatalog(AppendingJob):
@@ -11,5 +12,9 @@ class UploadCatalog(AppendingJob):
 
     schema = f"file_name string, {HEADER_SCHEMA}"
 
+    def watch(self, inbox: str) -> DataFrame:
+        """The stream of the ``*.txt`` files that arrive in or below ``inbox``."""
+        return watch_whole_files(stream_session(self.spark), inbox)
+
     def _rows(self, stream: DataFrame) -> DataFrame:
         return stream.select("file_name", *header_columns())

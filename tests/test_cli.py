@@ -54,6 +54,13 @@ def test_similarity_and_influence(run):
     assert "|book_metadata|4|3|" in run("analyze @books @analysis")
 
 
+def test_updates_and_streams(run, odd_dir):
+    assert "|/lib/new/1.txt|" in run(f"update history @history --books @books --updates {odd_dir}/book_updates.parquet")
+    assert run("stream upload-catalog @books @uploads").count(".txt|") == 4
+    assert run("stream upload-catalog @books @uploads").count(".txt|") == 4
+    assert "--books" in run("stream alerts @feed @alerts", status=1)
+
+
 def test_named_queries(run, odd_dir):
     assert "author_pagerank" in run("queries")
     assert "|72|" in run(f"query total_books {odd_dir} --output @total")

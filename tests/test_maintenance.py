@@ -21,40 +21,40 @@ FROM book_updates WHERE reason IS NOT NULL
 """
 
 
-def feed_badly(job, updates, read):
+def feed_badly(job, updates):
     """Send the newest updates first, stop one batch midway, and send everything more than once."""
     newest = updates.where(F.col("modified_at") > START + timedelta(days=5))
     job.apply("newest", newest)
-    finished = rows_of(read())
+    finished = rows_of(job.current())
     with pytest.raises(Exception, match="stopped"):
         job.apply("all", failing(updates))
     job.apply("newest", updates)
-    assert rows_of(read()) == finished
+    assert rows_of(job.current()) == finished
     job.apply("all", updates)
     job.apply("newest under another name", newest)
 
 
 def test_catalog(spark, odd_dir, tmp_path):
-    catalog = CurrentCatalog(spark, str(tmp_path))
-    catalog.start(inputs.books(spark, odd_dir))
-    feed_badly(catalog, inputs.updates(spark, odd_dir), catalog.books)
+    catalog = CurrentCatalog(str(tmp_path), inputs.books(spark, odd_dir))
+    catalog.start()
+    feed_badly(catalog, inputs.updates(spark, odd_dir))
     catalog.compact()
     catalog.apply("oldest", inputs.updates(spark, odd_dir).where(F.col("modified_at") < START + timedelta(days=2)))
 
-    assert_matches_sql(catalog.books(), maintenance_sql.CATALOG_UPSERT, odd_dir)
+    assert_matches_sql(catalog.current(), maintenance_sql.CATALOG_UPSERT, odd_dir)
     assert_matches_sql(catalog.quarantined().select("update_id", "reason"), REJECTED, odd_dir)
 
 
 def test_history_reproduces_a_past_catalog(spark, odd_dir, tmp_path):
     books, updates, moment = inputs.books(spark, odd_dir), inputs.updates(spark, odd_dir), START + timedelta(days=4)
-    history, past = CatalogHistory(spark, str(tmp_path / "history")), CurrentCatalog(spark, str(tmp_path / "past"))
-    history.start(books)
-    feed_badly(history, updates, history.versions)
-    past.start(books)
+    history, past = CatalogHistory(f"{tmp_path}/history", books), CurrentCatalog(f"{tmp_path}/past", books)
+    history.start()
+    feed_badly(history, updates)
+    past.start()
     past.apply("until then", updates.where(F.col("modified_at") <= moment))
 
-    assert_matches_sql(history.versions(), maintenance_sql.CATALOG_HISTORY, odd_dir)
-    assert rows_of(history.as_of(moment)) == rows_of(past.books().drop("update_id"))
+    assert_matches_sql(history.current(), maintenance_sql.CATALOG_HISTORY, odd_dir)
+    assert rows_of(history.as_of(moment)) == rows_of(past.current().drop("update_id"))
 
 
 @pytest.mark.parametrize(
@@ -70,7 +70,7 @@ def test_running_totals(spark, odd_dir, tmp_path, measure, sql):
     with pytest.raises(UnfinishedOutputError):
         totals.apply("too early", inputs.updates(spark, odd_dir))
     totals.start()
-    feed_badly(totals, inputs.updates(spark, odd_dir), totals.current)
+    feed_badly(totals, inputs.updates(spark, odd_dir))
     totals.start()
 
     assert_matches_sql(totals.current(), sql, odd_dir)

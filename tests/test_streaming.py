@@ -9,50 +9,34 @@ from bibliomill.functions.text import decode_utf8
 from bibliomill.operators.catalog import header_columns
 from bibliomill.plans import inputs, streams, streams_sql
 from bibliomill.sources.tables import read_table
-from bibliomill.streaming.base import stream_session, watch_table
 from bibliomill.streaming.lines import DailyTopWords, RunningWordCount
 from bibliomill.streaming.updates import DateSuccess, LibraryTotals, NewAuthorYears, SimilarityAlerts
 from tests.support import assert_matches_sql, rows_of
 
 
-def alerts(spark, folder, data_dir):
-    job = SimilarityAlerts(spark, folder)
-    job.prepare(inputs.books(spark, data_dir))
-    return job
-
-
-def author_years(spark, folder, data_dir):
-    job = NewAuthorYears(spark, folder)
-    job.prepare(inputs.book_activity(spark, data_dir))
-    return job
-
-
-def catalog_counts(spark, folder, data_dir):
-    return LibraryTotals(spark, folder, inputs.books(spark, data_dir))
-
-
-# How to make each job, its table, whether it ignores repeated rows, and what it must end up with.
+# Each job, and what it must end up with.
 JOBS = {
-    "word count": (lambda *where: RunningWordCount(*where[:2]), "text_lines", False, streams_sql.STREAM_WORD_COUNT),
-    "top words": (lambda *where: DailyTopWords(*where[:2]), "text_lines", True, streams_sql.STREAM_DAILY_TOP_WORDS),
-    "date success": (lambda *where: DateSuccess(*where[:2]), "book_updates", True, streams_sql.STREAM_DATE_SUCCESS),
-    "alerts": (alerts, "book_updates", True, streams_sql.STREAM_SIMILARITY_ALERTS),
-    "author years": (author_years, "book_updates", True, streams_sql.STREAM_AUTHOR_YEARS),
-    "catalog counts": (catalog_counts, "book_updates", True, streams_sql.STREAM_CATALOG_COUNTS),
+    RunningWordCount: streams_sql.STREAM_WORD_COUNT,
+    DailyTopWords: streams_sql.STREAM_DAILY_TOP_WORDS,
+    DateSuccess: streams_sql.STREAM_DATE_SUCCESS,
+    SimilarityAlerts: streams_sql.STREAM_SIMILARITY_ALERTS,
+    NewAuthorYears: streams_sql.STREAM_AUTHOR_YEARS,
+    LibraryTotals: streams_sql.STREAM_CATALOG_COUNTS,
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_crash_between_sink_and_checkpoint(spark, odd_dir, tmp_path, name):
-    make_job, table, ignores_repeats, sql = JOBS[name]
+@pytest.mark.parametrize("kind", JOBS)
+def test_a_crash_between_sink_and_checkpoint(spark, odd_dir, tmp_path, kind):
     folder, inbox = str(tmp_path / "job"), str(tmp_path / "inbox")
-    rows = read_table(spark, odd_dir, table)
+    library = [inputs.books(spark, odd_dir)] if kind in (SimilarityAlerts, NewAuthorYears, LibraryTotals) else []
+    ignores_repeats = kind is not RunningWordCount
+    rows = read_table(spark, odd_dir, kind.source)
     in_first_lot = F.hash(*rows.columns) % 2 == 0
 
     def deliver_and_run(lot):
         lot.write.mode("append").parquet(inbox)
-        job = make_job(spark, folder, odd_dir)
-        job.catch_up(watch_table(stream_session(spark), inbox, table))
+        job = kind(spark, folder, *library)
+        job.catch_up(job.watch(inbox))
         return job
 
     deliver_and_run(rows.where(in_first_lot))
@@ -62,7 +46,7 @@ def test_a_crash_between_sink_and_checkpoint(spark, odd_dir, tmp_path, name):
     job = deliver_and_run(rows if ignores_repeats else rows.where(~in_first_lot))
 
     assert not job.result().isEmpty()
-    assert_matches_sql(job.result(), sql, odd_dir)
+    assert_matches_sql(job.result(), JOBS[kind], odd_dir)
 
 
 def test_each_upload_is_catalogued_once(spark, any_dir):

@@ -77,6 +77,7 @@ def test_restart_and_replace(spark, tmp_path):
         job.run(failing(second))
     with pytest.raises(UnfinishedOutputError):
         job.read()
+    assert not list(tmp_path.rglob("_SUCCESS"))
     assert rows_of(job.run(first)) == [("first", 1)]
 
     with pytest.raises(OutputExistsError):
@@ -86,6 +87,9 @@ def test_restart_and_replace(spark, tmp_path):
     assert rows_of(job.read()) == [("first", 1)]
     assert rows_of(job.run(second, replace=True)) == [("second", 1)]
 
+    merged = merge_count_folders(spark, [f"{tmp_path}/out"], f"{tmp_path}/merged", f"{tmp_path}/rejects")
+    assert rows_of(merged) == [("second", 1, 1)]
+
 
 def test_restarted_folder_count(spark, any_dir):
     lines = [line for content in visible_uploads(any_dir).values() for line in file_lines(content)]
