@@ -15,7 +15,7 @@ from bibliomill.jobs.maintained import SNAPSHOT_BATCH, MaintainedTable
 from bibliomill.operators import changes, tfidf
 from bibliomill.operators.joins import key_filter
 from bibliomill.operators.word_count import COUNT_SCHEMA, count_words, sum_counts
-from bibliomill.session import materialize, parallelism
+from bibliomill.session import materialize
 from bibliomill.sources.store import Table
 
 _CHANGED_TEXTS = Table("changed_texts", f"{changes.STATE_SCHEMA}, text string", changes.newest)
@@ -106,10 +106,8 @@ class RunningTotals(MaintainedTable):
 
         state, age = F.struct(*arrived.columns), F.struct(*changes.AGE)
         both = arrived.withColumn("is_held", F.lit(False)).unionByName(held.withColumn("is_held", F.lit(True)))
-        compared = (
-            both.repartition(parallelism(states.sparkSession), "file_path")
-            .groupBy("file_path")
-            .agg(F.max_by(state, age).alias("new"), F.max_by(state, F.when(F.col("is_held"), age)).alias("old"))
+        compared = both.groupBy("file_path").agg(
+            F.max_by(state, age).alias("new"), F.max_by(state, F.when(F.col("is_held"), age)).alias("old")
         )
         moved = compared.where("NOT new.update_id <=> old.update_id")
         return moved.selectExpr("stack(2, new, 1, old, -1) AS (state, sign)").dropna().select("state.*", "sign")

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from bibliomill.errors import require_positive
 from bibliomill.operators.sparse import SparseRows
+from bibliomill.session import cores
 
 DIMENSIONS = 20
 PASSES = 5
@@ -72,7 +73,9 @@ def _gram_times(vectors: DataFrame, basis: np.ndarray) -> np.ndarray:
         yield pa.record_batch([used, *share[used].T], names=["term_id", *names])
 
     schema = ", ".join(["term_id bigint", *(f"{name} double" for name in names)])
-    sums = vectors.select("term_ids", "weights").mapInArrow(run, schema).groupBy("term_id").sum(*names).toArrow()
+    # A share is as large for few vectors as for many, so one task per core is cheapest.
+    shares = vectors.select("term_ids", "weights").coalesce(cores(vectors.sparkSession)).mapInArrow(run, schema)
+    sums = shares.groupBy("term_id").sum(*names).toArrow()
     shared.unpersist()
     term_ids, *columns = (column.to_numpy() for column in sums.columns)
     image = np.zeros_like(basis)

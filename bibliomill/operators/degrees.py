@@ -22,7 +22,7 @@ from bibliomill.operators.influence import (
 from bibliomill.operators.joins import broadcast_if_small, fan_out_join
 from bibliomill.operators.ranking import top_per_group
 from bibliomill.operators.sketches import HLL_PRECISION
-from bibliomill.session import materialize, parallelism
+from bibliomill.session import cores, materialize
 
 TOP_AUTHORS = 5
 BROADCAST_BITMAPS = 200_000
@@ -45,7 +45,7 @@ def author_degrees(
     """
     authors = author_careers(activity, window, by)
     careers = authors.groupBy(*by, "career").agg(F.count("*").alias("authors"))
-    probes = careers.repartition(parallelism(activity.sparkSession), *by, "career").select(
+    probes = careers.repartition(cores(activity.sparkSession), *by, "career").select(
         *by, "career", F.explode("career").alias("year")
     )
     bitmaps = materialize(_year_bitmaps(careers, window, by))
@@ -57,14 +57,16 @@ def author_degrees(
 
     def authors_in(bits: str) -> Column:
         ones = " + ".join(f"bit_count({bits.format(lane)})" for lane in range(_LANES))
-        return F.expr(f"sum(weight * ({ones}))") - _follows_self(window)
+        return F.expr(f"sum(weight * ({ones}))")
 
-    degrees = united.groupBy(*by, "career").agg(
-        authors_in("out{0}").alias("out_degree"),
-        authors_in("in{0}").alias("in_degree"),
-        authors_in("out{0} & in{0}").alias("mutual"),
+    counts = {"out_degree": "out{0}", "in_degree": "in{0}", "mutual": "out{0} & in{0}"}
+    with_self = materialize(
+        united.groupBy(*by, "career").agg(
+            _follows_self(window).alias("own"), *(authors_in(bits).alias(name) for name, bits in counts.items())
+        )
     )
-    linked = materialize(degrees.where(F.col("out_degree") + F.col("in_degree") > 0))
+    degrees = with_self.withColumns({name: F.col(name) - F.col("own") for name in counts}).drop("own")
+    linked = degrees.where(F.col("out_degree") + F.col("in_degree") > 0)
     return authors.join(broadcast_if_small(linked), [*by, "career"]).drop("career", "active_years")
 
 
@@ -100,7 +102,7 @@ def _year_bitmaps(careers: DataFrame, window: int | Column, by: Sequence[str]) -
     return (
         slots.withColumn("active", F.explode("career"))
         .selectExpr("*", f"slot div {64 * _LANES} AS block", f"slot div 64 % {_LANES} AS lane")
-        .repartition(parallelism(careers.sparkSession), *by, "weight", "block")
+        .repartition(cores(careers.sparkSession), *by, "weight", "block")
         .groupBy(*by, "weight", "block", "lane", "active")
         .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
         .withColumn("year", _linked_years(F.col("active"), window))
@@ -118,7 +120,7 @@ def estimate_degrees(activity: DataFrame, window: int = WINDOW_YEARS, precision:
         activity.groupBy(year.alias("active"))
         .agg(F.hll_sketch_agg("author", precision).alias("sketch"))
         .withColumn("year", _linked_years(active, window))
-        .repartition(parallelism(activity.sparkSession), "year")
+        .repartition(cores(activity.sparkSession), "year")
         .groupBy("year")
         .agg(
             F.hll_union_agg(F.when(active > year, F.col("sketch")), True).alias("followers"),
@@ -132,7 +134,7 @@ def estimate_degrees(activity: DataFrame, window: int = WINDOW_YEARS, precision:
     degrees = materialize(
         authors.select("career")
         .distinct()
-        .repartition(parallelism(activity.sparkSession), "career")
+        .repartition(cores(activity.sparkSession), "career")
         .withColumn("year", F.explode("career"))
         .join(broadcast_if_small(sketches, _BROADCAST_SKETCH_BYTES >> (precision + 1)), "year", "left")
         .groupBy("career")

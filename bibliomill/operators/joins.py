@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliomill.session import materialize, parallelism
+from bibliomill.session import cores, materialize
 
 BROADCAST_ROWS = 500_000
 TILE_ROWS = 1024
@@ -54,7 +54,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
             F.pmod(F.xxhash64(*rows.columns), own_tiles).alias(f"_{own}_tile"),
             F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"_{other}_tile"),
         )
-        return placed.repartition(parallelism(rows.sparkSession), *tile_keys)
+        return placed.repartition(cores(rows.sparkSession), *tile_keys)
 
     joined = place(left, "left", "right").join(place(right, "right", "left").hint("merge"), tile_keys)
     return joined.drop("_left_tile", "_right_tile")

@@ -95,7 +95,10 @@ def hops_from(
 
 
 def _year_graph(authors: DataFrame, window: int) -> DataFrame:
-    """An edge from a year to each year whose authors follow one of its authors."""
+    """An edge from a year to each year whose authors follow one of its authors.
+
+    Only distinct careers are expanded, and a career has about one year per ``window`` of its length.
+    """
     together = (
         authors.select("career")
         .distinct()

@@ -5,11 +5,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,15 +43,20 @@ def scoped_session(spark: SparkSession, settings: Mapping[str, object]) -> Spark
     scoped = spark.newSession()
     defaults = scoped.conf.getAll
     for key, value in spark.conf.getAll.items():
-        if defaults.get(key) != value and (not key.startswith("spark.") or scoped.conf.isModifiable(key)):
-            scoped.conf.set(key, value)
+        if defaults.get(key) != value:
+            # Spark refuses the settings of the application as a whole, which siblings share anyway.
+            with suppress(AnalysisException):
+                scoped.conf.set(key, value)
     for key, value in settings.items():
         scoped.conf.set(key, str(value))
     return scoped
 
 
-def parallelism(spark: SparkSession) -> int:
-    """Tasks for a stage whose work far exceeds its input, which adaptive execution would shrink."""
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once.
+
+    A stage whose work far exceeds its input asks for this many, as adaptive execution would shrink it.
+    """
     return spark.sparkContext.defaultParallelism
 
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibliomill.session import parallelism, run_together
+from bibliomill.session import cores, run_together
 from bibliomill.sources.filesystem import require_new_folder
 
 SCHEMAS = {
@@ -40,8 +40,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Share out a scan that has fewer splits than there are cores. A larger one is never shuffled."""
-    cores = parallelism(scan.sparkSession)
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    wanted = cores(scan.sparkSession)
+    return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bibliomill.session import parallelism, scoped_session, small_frame
+from bibliomill.session import cores, scoped_session, small_frame
 from bibliomill.sources.filesystem import Location
 from bibliomill.sources.store import Store, Table
 from bibliomill.sources.tables import SCHEMAS
@@ -14,21 +14,21 @@ _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_session(spark: SparkSession) -> SparkSession:
-    """A sibling of ``spark`` suited to these jobs. Whatever the caller has set stays as it is.
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A sibling of ``spark`` suited to these jobs. State store settings that the caller made stay.
 
     Rows count however late they come, so no watermark ever drops state. RocksDB keeps that state
-    on disk instead of in the executors' heaps.
+    on disk instead of in the executors' heaps. A stream can't merge small partitions as batch
+    queries do, so it gets its own number of them, by default one per core.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": parallelism(spark),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
     }
-    chosen = spark.conf.getAll
-    return scoped_session(spark, {key: value for key, value in defaults.items() if key not in chosen})
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return scoped_session(spark, {**unset, "spark.sql.shuffle.partitions": state_partitions or cores(spark)})
 
 
 class StreamJob(ABC):
@@ -40,10 +40,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def watch(self, inbox: str) -> DataFrame:
+    def watch(self, inbox: str, state_partitions: int | None = None) -> DataFrame:
         """The stream of the Parquet files that arrive in or below ``inbox``, in batches of bounded size."""
-        reader = stream_session(self.spark).readStream.schema(SCHEMAS[self.source])
-        batch_bytes = _BATCH_BYTES_PER_CORE * parallelism(self.spark)
+        reader = stream_session(self.spark, state_partitions).readStream.schema(SCHEMAS[self.source])
+        batch_bytes = _BATCH_BYTES_PER_CORE * cores(self.spark)
         return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(inbox)
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:

@@ -13,6 +13,7 @@ from bibliomill.operators import tfidf
 from bibliomill.operators.catalog import parse_catalog
 from bibliomill.operators.changes import valid_puts
 from bibliomill.operators.influence import WINDOW_YEARS, author_activity, years_after
+from bibliomill.operators.joins import key_filter
 from bibliomill.operators.similarity import DEFAULT_TARGET, find_target
 from bibliomill.session import materialize
 from bibliomill.sources.store import Store, Table
@@ -148,10 +149,11 @@ class NewAuthorYears(MergingJob):
         )
 
     def _summarize(self, batch: DataFrame) -> DataFrame:
-        shown = _first_sightings(batch.where((F.col("author") != "") & F.col("year").isNotNull()))
+        shown = materialize(_first_sightings(batch)).where((F.col("author") != "") & F.col("year").isNotNull())
+        known = key_filter(shown, "author")(self._library.read(self._AUTHORS))
         others = F.col("authors") - F.col("is_reached").cast("int")
         return (
-            shown.join(self._library.read(self._AUTHORS), ["author", "year"], "left")
+            shown.join(known, ["author", "year"], "left")
             .join(self._library.read(self._YEARS), "year", "left")
             .fillna({"is_active": False, "is_reached": False, "authors": 0})
             .where("NOT is_active")

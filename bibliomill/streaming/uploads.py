@@ -12,9 +12,9 @@ class UploadCatalog(AppendingJob):
 
     schema = f"file_name string, {HEADER_SCHEMA}"
 
-    def watch(self, inbox: str) -> DataFrame:
+    def watch(self, inbox: str, state_partitions: int | None = None) -> DataFrame:
         """The stream of the ``*.txt`` files that arrive in or below ``inbox``."""
-        return watch_whole_files(stream_session(self.spark), inbox)
+        return watch_whole_files(stream_session(self.spark, state_partitions), inbox)
 
     def _rows(self, stream: DataFrame) -> DataFrame:
         return stream.select("file_name", *header_columns())

@@ -37,7 +37,9 @@ def test_scoped_settings_inherit_and_dont_leak(spark, settings):
 
 
 def test_stream_session_keeps_the_callers_choices(spark, settings):
-    settings({"spark.sql.shuffle.partitions": "5"})
-    session = stream_session(spark)
+    row_tracking = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    settings({row_tracking: "true"})
+    session = stream_session(spark, state_partitions=5)
+    assert session.conf.get(row_tracking) == "true"
     assert session.conf.get("spark.sql.shuffle.partitions") == "5"
     assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
