@@ -3,7 +3,7 @@
 What a query stores on its way goes to a scratch folder that lasts as long as the application. To
 keep it, call the job behind the query with a folder of your own.
 
-Beside each module stands one ending in ``_sql`` that states the same results in plain DuckDB SQL,
+Where SQL can state the results of a module, its neighbour ending in ``_sql`` does so for DuckDB,
 by brute force. The tests hold the two against each other.
 """
 

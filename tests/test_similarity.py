@@ -122,19 +122,31 @@ def test_pairs_are_exact_however_they_are_split(spark, any_dir, monkeypatch, thr
     assert_same_rows(found.collect(), true_pairs(any_dir, threshold))
 
 
-@pytest.mark.parametrize("piece_vectors", [2048, 100])
-def test_pairs_within_a_pile_of_editions(spark, tmp_path, piece_vectors):
+@pytest.fixture
+def editions_dir(spark, tmp_path):
+    """A library in which every other book is an edition of the same one."""
     rng = random.Random(4)
     editions = [" ".join(rng.sample(TERMS[:30], 26) + rng.sample(TERMS[:30], 3)) for _ in range(300)]
     texts = editions + [" ".join(rng.sample(TERMS[25:], 12)) for _ in range(300)]
-    data_dir = write_library(tmp_path, {"book_files": [(str(number), text) for number, text in enumerate(texts)]})
-    found = similar_pairs(tfidf.vectorize(inputs.books(spark, data_dir)), 0.5, piece_vectors)
-    assert_same_rows(found.collect(), true_pairs(data_dir, 0.5))
+    return write_library(tmp_path, {"book_files": [(str(number), text) for number, text in enumerate(texts)]})
+
+
+@pytest.mark.parametrize("piece_vectors", [2048, 100])
+def test_pairs_within_a_pile_of_editions(spark, editions_dir, piece_vectors):
+    found = similar_pairs(tfidf.vectorize(inputs.books(spark, editions_dir)), 0.5, piece_vectors)
+    assert_same_rows(found.collect(), true_pairs(editions_dir, 0.5))
 
 
 @pytest.mark.parametrize(
     "library, options",
-    [("odd_dir", {}), ("odd_dir", {"crowded": 6, "piece_vectors": 3}), ("library_dir", {}), ("large_dir", {})],
+    [
+        ("odd_dir", {}),
+        ("odd_dir", {"crowded": 6, "piece_vectors": 3}),
+        ("editions_dir", {"crowded": 60}),
+        ("library_dir", {}),
+        ("large_dir", {}),
+        ("large_dir", {"keywords": 12, "crowded": 25}),
+    ],
 )
 def test_neighbours_are_nearly_the_true_ones(spark, request, library, options):
     data_dir = request.getfixturevalue(library)
