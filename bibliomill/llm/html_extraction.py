@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -153,12 +153,16 @@ class _Layout:
         last_paragraph = max((at for at, child in enumerate(children) if tag_of(child) == "p"), default=len(children))
         kept = [child for at, child in enumerate(children) if at <= last_paragraph or not self._holds_comments(child)]
         slots = [slot for child in kept for slot in self._slots[child] if slot.label != LINKS]
-        changing = [slot for slot in slots if not self._is_template(slot)]
+        changing = sum(self._known[slot].chars for slot in slots if not self._is_template(slot))
         # If next to nothing changes, the site's pages are copies of one article.
-        if 10 * sum(self._known[slot].chars for slot in changing) >= sum(self._known[slot].chars for slot in slots):
-            slots = changing
-        headline = self._headline(article, inside=True) or self._headline(self._root, inside=False)
-        return {number for slot in (*slots, *headline) for number in slot.blocks}
+        are_copies = 10 * changing < sum(self._known[slot].chars for slot in slots)
+
+        def own(candidates: list[Term]) -> list[Term]:
+            return [slot for slot in candidates if are_copies or not self._is_template(slot)]
+
+        is_framed = tag_of(article) not in ("page", "html", "body")
+        headlines = chain(self._headlines(article, inside=is_framed), self._headlines(self._root, inside=False))
+        return {number for slot in own(slots) + next(filter(None, map(own, headlines)), []) for number in slot.blocks}
 
     def _survey(self, term: Term, known: Term) -> None:
         """Note the slots and tags below a term, and how much changing text it has on a typical page."""
@@ -212,12 +216,13 @@ class _Layout:
         """Whether two containers look like sections of one text."""
         return term.label == other.label != "div" and "p" in self._tags[term] and tag_of(term) not in ("td", "tr")
 
-    def _headline(self, term: Term, inside: bool) -> list[Term]:
-        """The slots of the first changing ``h1``. Inside the article it may stand in a header."""
+    def _headlines(self, term: Term, inside: bool) -> Iterator[list[Term]]:
+        """The slots of each ``h1`` outside the clutter. Inside the article one may stand in a header."""
         if tag_of(term) == "h1":
-            return [slot for slot in self._slots[term] if not self._is_template(slot)]
-        items = (item for item in term.items if "header" in item.label and inside or not item.label.startswith(CLUTTER))
-        return next(filter(None, (self._headline(item, inside) for item in items)), [])
+            yield self._slots[term]
+        for item in term.items:
+            if not item.label.startswith(CLUTTER) or (inside and "header" in item.label):
+                yield from self._headlines(item, inside)
 
     def _is_template(self, slot: Term) -> bool:
         known = self._known[slot]

@@ -36,12 +36,12 @@ def remove_repeated_lines(
     are one document and get the same result.
     """
     require_positive(min_lines=min_lines, min_chars=min_chars)
-    key, reach = document_key(doc_id, text), min_lines - 1
-    prints = materialize(_fingerprints(docs.select(key, text).toDF("key", "text"), reach, min_chars))
+    key, reach = document_key(doc_id, text), max(min_lines - 1, 1)
+    prints = materialize(_fingerprints(docs.select(key, text).toDF("key", "text"), reach, min_lines, min_chars))
     position, hashes, numbers = F.struct("key", F.col("numbers")[reach]), F.col("hashes"), F.col("numbers")
 
     def agreeing(side: int) -> Column:
-        places = (reach + side * step for step in range(1, min_lines))
+        places = (reach + side * step for step in range(1, reach + 1))
         return _streak(hashes[place] == F.col("first_hashes")[place] for place in places)
 
     later = _after_first(prints.withColumn("hash", hashes[reach]), position, first_hashes=hashes)
@@ -53,7 +53,7 @@ def remove_repeated_lines(
 
     extended = matches.where(F.exists("windows", is_matched)).select("key", *run)
     still_open = matches.select("key", hashes, numbers, F.inline(F.filter("windows", lambda one: ~is_matched(one))))
-    content = F.xxhash64(F.slice(hashes, min_lines - F.col("up"), F.col("up") + F.col("down") + 1))
+    content = F.xxhash64(F.slice(hashes, reach + 1 - F.col("up"), F.col("up") + F.col("down") + 1))
     repeated = _after_first(still_open.select("key", *run, content.alias("hash")), F.struct("key", "top"))
 
     runs = extended.union(repeated.select(*extended.columns))
@@ -70,7 +70,7 @@ def remove_repeated_lines(
     )
 
 
-def _fingerprints(texts: DataFrame, reach: int, min_chars: int) -> DataFrame:
+def _fingerprints(texts: DataFrame, reach: int, min_lines: int, min_chars: int) -> DataFrame:
     """``(key, hashes, numbers, windows)`` of each line that is the last minimum of some window.
 
     The arrays describe the line in their middle and ``reach`` lines on either side, null beyond the
@@ -94,7 +94,7 @@ def _fingerprints(texts: DataFrame, reach: int, min_chars: int) -> DataFrame:
 
     def window(up: int, down: int) -> Column:
         size = sum(chars[place] for place in range(reach - up, reach + down + 1))
-        is_long = F.lit(up + down == reach) | (size >= min_chars)
+        is_long = F.lit(up + down + 1 >= min_lines) | (size >= min_chars)
         is_minimum = (F.col("free_up") >= up) & (F.col("free_down") >= down)
         return F.when(is_minimum & is_long, F.struct(F.lit(up).alias("up"), F.lit(down).alias("down")))
 

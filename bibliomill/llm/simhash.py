@@ -6,6 +6,7 @@ their Hamming distance is verified there. A crowded bucket is split by the same
 that are left, so no task gets an unbounded group and no link is lost.
 """
 
+import json
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
@@ -21,7 +22,7 @@ from bibliomill.errors import require_positive
 from bibliomill.llm.batches import ascii_words, map_texts, offsets, row_ranges
 from bibliomill.llm.columns import document_key, unused_name
 from bibliomill.operators.components import component_roots
-from bibliomill.session import materialize, small_frame
+from bibliomill.session import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -93,11 +94,9 @@ def close_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket:
         raise ValueError("max_distance must not be negative, and max_bucket must be at least 2 ** max_distance.")
     pending, masks, links = prints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")), [0], []
     while masks:
-        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, max_distance)]
-        finer = small_frame(prints.sparkSession, splits, "mask bigint, finer bigint")
-        placed = pending.join(F.broadcast(finer), "mask").select(
-            "fingerprint", F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("blocks")
-        )
+        splits = F.lit(json.dumps({mask: _finer_masks(mask, max_distance) for mask in masks}))
+        finer = F.from_json(splits, "map<string, array<bigint>>")[F.col("mask").cast("string")]
+        placed = pending.withColumn("mask", F.explode(finer)).withColumn("blocks", F.expr("fingerprint & mask"))
         sizes = materialize(placed.groupBy("mask", "blocks").count().where(F.col("count") > 1))
         shared = materialize(placed.join(sizes.hint("shuffle_hash"), ["mask", "blocks"]))
         is_crowded = F.col("count") > max_bucket

@@ -174,4 +174,4 @@ def _overlap(one: Term, other: Term) -> float:
 
 
 def _alike(one: Term, other: Term) -> bool:
-    return one.label == other.label and len(one.items) + len(other.items) <= MAX_ITEMS and _overlap(one, other) >= 0.5
+    return one.label == other.label and len(one.items) + len(other.items) <= MAX_ITEMS and _overlap(one, other) > 0.5
