@@ -209,7 +209,7 @@ def _matches(text: str, lexicon: Lexicon) -> Column:
     return F.arrow_udf(match, _MATCHES).asNondeterministic()(text_or_empty(text))
 
 
-def _leaning_entries(examples: DataFrame, max_entries: int, min_ratio: int = 8, min_evidence: int = 8) -> list[str]:
+def _leaning_entries(examples: DataFrame, max_entries: int, min_ratio: int = 8, min_evidence: int = 5) -> list[str]:
     """Words and stems that are ``min_ratio`` times commoner in toxic documents, beyond chance.
 
     The evidence is the log-likelihood ratio against a word that ignores the label.
