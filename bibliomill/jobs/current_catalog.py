@@ -10,7 +10,7 @@ from bibliomill.jobs.maintained import MaintainedTable
 from bibliomill.operators import changes
 from bibliomill.operators.catalog import HEADER_FIELDS, HEADER_SCHEMA, header_columns
 from bibliomill.operators.joins import key_filter
-from bibliomill.session import materialize
+from bibliomill.session import Keep, materialize
 from bibliomill.sources.store import Table
 
 CATALOG = Table("catalog", f"{changes.STATE_SCHEMA}, {HEADER_SCHEMA}", changes.newest)
@@ -45,7 +45,7 @@ class CurrentCatalog(MaintainedTable):
     def _first_rows(self) -> dict[Table, DataFrame]:
         return {CATALOG: parse_states(self._snapshot)}
 
-    def _further_rows(self, states: DataFrame) -> dict[Table, DataFrame]:
+    def _further_rows(self, states: DataFrame, keep: Keep) -> dict[Table, DataFrame]:
         return {CATALOG: changes.newest(parse_states(states))}
 
 
@@ -74,8 +74,8 @@ class CatalogHistory(MaintainedTable):
         )
         return {_STATES: states, _HISTORY: self._revised(first_versions)}
 
-    def _further_rows(self, states: DataFrame) -> dict[Table, DataFrame]:
-        arrived = materialize(parse_states(states).distinct())
+    def _further_rows(self, states: DataFrame, keep: Keep) -> dict[Table, DataFrame]:
+        arrived = keep(parse_states(states).distinct())
         known = key_filter(arrived, "file_path")(self._store.read_unmerged(_STATES))
         return {_STATES: arrived, _HISTORY: self._revised(changes.versions(known.union(arrived), HEADER_FIELDS))}
 

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 
 from bibliomill.operators import changes
+from bibliomill.session import Keep, caching
 from bibliomill.sources.store import Store, Table
 from bibliomill.sources.tables import SCHEMAS
 
@@ -33,8 +34,9 @@ class MaintainedTable(ABC):
         """Merge in the valid updates of one batch, and quarantine the others."""
         self._store.require(SNAPSHOT_BATCH)
         if not self._store.has(batch):
-            rows = self._further_rows(changes.update_states(updates))
-            self._store.commit(batch, {**rows, _QUARANTINE: changes.rejected_updates(updates)})
+            with caching() as keep:
+                rows = self._further_rows(changes.update_states(updates), keep)
+                self._store.commit(batch, {**rows, _QUARANTINE: changes.rejected_updates(updates)})
 
     def quarantined(self) -> DataFrame:
         """The updates that couldn't be applied, with the ``reason``."""
@@ -49,5 +51,5 @@ class MaintainedTable(ABC):
         """What to store for the snapshot."""
 
     @abstractmethod
-    def _further_rows(self, states: DataFrame) -> dict[Table, DataFrame]:
-        """What to add to the store for the states that one batch brings."""
+    def _further_rows(self, states: DataFrame, keep: Keep) -> dict[Table, DataFrame]:
+        """What to add to the store for the states that one batch brings. ``keep`` caches until it is stored."""

@@ -15,10 +15,12 @@ from bibliomill.jobs.maintained import SNAPSHOT_BATCH, MaintainedTable
 from bibliomill.operators import changes, tfidf
 from bibliomill.operators.joins import key_filter
 from bibliomill.operators.word_count import COUNT_SCHEMA, count_words, sum_counts
-from bibliomill.session import materialize
+from bibliomill.session import Keep, materialize
 from bibliomill.sources.store import Table
 
 _CHANGED_TEXTS = Table("changed_texts", f"{changes.STATE_SCHEMA}, text string", changes.newest)
+_SNAPSHOT_TEXTS = Table("snapshot_texts", _CHANGED_TEXTS.schema, rows_per_file=256)
+_SNAPSHOT_FILES = Table("snapshot_files", "file_path string, file string")
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,9 @@ BOOKS_BY_YEAR_AND_LANGUAGE = _books_by("year_languages", release_year="int", lan
 class RunningTotals(MaintainedTable):
     """One :class:`Measure` over the current library.
 
-    Header measures store the narrow catalog and never return to the snapshot. Text measures store
-    only the texts that changed, and look up the others in the snapshot when they change, so the
-    snapshot must stay as it is. Sorting it by path lets those lookups skip most of it.
+    Header measures store the narrow catalog. Text measures store the snapshot once, in small files
+    with a directory of the paths in each, and then the texts that change. A batch reads old texts
+    only from the files that hold its paths, however many it has.
     """
 
     def __init__(self, folder: str, snapshot: DataFrame, measure: Measure):
@@ -85,25 +87,32 @@ class RunningTotals(MaintainedTable):
 
     def _first_rows(self) -> dict[Table, DataFrame]:
         states, rows = self._snapshot, {}
-        if not self._measure.needs_text:
+        if self._measure.needs_text:
+            self._store.commit(_SNAPSHOT_TEXTS.name, {_SNAPSHOT_TEXTS: states})
+            states = self._store.read(_SNAPSHOT_TEXTS)
+            rows[_SNAPSHOT_FILES] = self._store.directory(_SNAPSHOT_TEXTS, "file_path")
+        else:
             states = rows[CATALOG] = materialize(parse_states(states))
         return {**rows, self._measure.table: self._measure.add_up(states.withColumn("sign", F.lit(1)))}
 
-    def _further_rows(self, states: DataFrame) -> dict[Table, DataFrame]:
-        moves = materialize(self._moves(states))
+    def _further_rows(self, states: DataFrame, keep: Keep) -> dict[Table, DataFrame]:
+        moves = keep(self._moves(keep(changes.newest(states if self._measure.needs_text else parse_states(states)))))
         return {
             self._ledger: moves.where(F.col("sign") > 0).drop("sign"),
             self._measure.table: self._measure.add_up(moves.where("NOT deleted")),
         }
 
-    def _moves(self, states: DataFrame) -> DataFrame:
-        """The states that the batch puts in force (``sign`` 1) and those that they displace (-1)."""
-        arrived = materialize(changes.newest(states if self._measure.needs_text else parse_states(states)))
-        touched = key_filter(arrived, "file_path")
-        held = touched(self._store.read_unmerged(self._ledger))
-        if self._measure.needs_text:
-            held = held.unionByName(touched(self._snapshot))
+    def held_states(self, paths: DataFrame) -> DataFrame:
+        """All stored states of the ``file_path`` values in ``paths``, which is already computed."""
+        store, touched = self._store, key_filter(paths, "file_path")
+        if not self._measure.needs_text:
+            return touched(store.read_unmerged(self._ledger))
+        changed = store.read_files(_CHANGED_TEXTS, touched(store.directory(_CHANGED_TEXTS, "file_path")))
+        return touched(changed.union(store.read_files(_SNAPSHOT_TEXTS, touched(store.read(_SNAPSHOT_FILES)))))
 
+    def _moves(self, arrived: DataFrame) -> DataFrame:
+        """The states that the batch puts in force (``sign`` 1) and those that they displace (-1)."""
+        held = self.held_states(arrived)
         state, age = F.struct(*arrived.columns), F.struct(*changes.AGE)
         both = arrived.withColumn("is_held", F.lit(False)).unionByName(held.withColumn("is_held", F.lit(True)))
         compared = both.groupBy("file_path").agg(

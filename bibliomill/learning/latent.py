@@ -10,16 +10,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from bibliomill.errors import require_positive
 from bibliomill.operators.sparse import SparseRows
-from bibliomill.session import cores
+from bibliomill.session import tasks_for
 
 DIMENSIONS = 20
 PASSES = 5
 
 _SPARE_DIRECTIONS = 20
+_ENTRIES_PER_TASK = 50_000_000
 
 
 def principal_directions(
@@ -33,6 +35,9 @@ def principal_directions(
     directions = np.zeros((terms, dimensions))
     if terms == 0:
         return directions
+    # A task's share of a product is as large for few vectors as for many, so tasks should be large.
+    entries = vectors.agg(F.sum(F.size("term_ids"))).first()[0]
+    vectors = vectors.select("term_ids", "weights").coalesce(tasks_for(vectors.sparkSession, entries, _ENTRIES_PER_TASK))
     image = np.random.default_rng(seed).standard_normal((terms, dimensions + _SPARE_DIRECTIONS))
     for _ in range(passes):
         basis = np.linalg.qr(image).Q
@@ -73,9 +78,7 @@ def _gram_times(vectors: DataFrame, basis: np.ndarray) -> np.ndarray:
         yield pa.record_batch([used, *share[used].T], names=["term_id", *names])
 
     schema = ", ".join(["term_id bigint", *(f"{name} double" for name in names)])
-    # A share is as large for few vectors as for many, so one task per core is cheapest.
-    shares = vectors.select("term_ids", "weights").coalesce(cores(vectors.sparkSession)).mapInArrow(run, schema)
-    sums = shares.groupBy("term_id").sum(*names).toArrow()
+    sums = vectors.mapInArrow(run, schema).groupBy("term_id").sum(*names).toArrow()
     shared.unpersist()
     term_ids, *columns = (column.to_numpy() for column in sums.columns)
     image = np.zeros_like(basis)

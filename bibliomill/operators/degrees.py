@@ -22,7 +22,7 @@ from bibliomill.operators.influence import (
 from bibliomill.operators.joins import broadcast_if_small, fan_out_join
 from bibliomill.operators.ranking import top_per_group
 from bibliomill.operators.sketches import HLL_PRECISION
-from bibliomill.session import cores, materialize
+from bibliomill.session import materialize, tasks_for
 
 TOP_AUTHORS = 5
 BROADCAST_BITMAPS = 200_000
@@ -30,6 +30,9 @@ BROADCAST_BITMAPS = 200_000
 # A bitmap row has this many 64-bit columns for each direction.
 _LANES = 8
 _BROADCAST_SKETCH_BYTES = 64 * 1024 * 1024
+_CAREERS_PER_TASK = 100_000
+_CAREER_PAIRS_PER_TASK = 500_000_000
+_SKETCHES_PER_TASK = 10_000
 
 
 def author_degrees(
@@ -45,10 +48,11 @@ def author_degrees(
     """
     authors = author_careers(activity, window, by)
     careers = authors.groupBy(*by, "career").agg(F.count("*").alias("authors"))
-    probes = careers.repartition(cores(activity.sparkSession), *by, "career").select(
+    spark, career_count = activity.sparkSession, careers.count()
+    probes = careers.repartition(tasks_for(spark, career_count**2, _CAREER_PAIRS_PER_TASK), *by, "career").select(
         *by, "career", F.explode("career").alias("year")
     )
-    bitmaps = materialize(_year_bitmaps(careers, window, by))
+    bitmaps = materialize(_year_bitmaps(careers, window, by, tasks_for(spark, career_count, _CAREERS_PER_TASK)))
     united = (
         fan_out_join(probes, bitmaps, [*by, "year"], broadcast_bitmaps)
         .groupBy(*by, "career", "weight", "block")
@@ -79,7 +83,7 @@ def _linked_years(year: Column, window: int | Column) -> Column:
     return F.explode(F.concat(years_before(year, window), years_after(year, window)))
 
 
-def _year_bitmaps(careers: DataFrame, window: int | Column, by: Sequence[str]) -> DataFrame:
+def _year_bitmaps(careers: DataFrame, window: int | Column, by: Sequence[str], tasks: int) -> DataFrame:
     """Per year and block of careers, the bits of those that follow it (out) and precede it (in).
 
     A career's number of authors is split into powers of two. It gets one bit for each, in a block
@@ -102,7 +106,7 @@ def _year_bitmaps(careers: DataFrame, window: int | Column, by: Sequence[str]) -
     return (
         slots.withColumn("active", F.explode("career"))
         .selectExpr("*", f"slot div {64 * _LANES} AS block", f"slot div 64 % {_LANES} AS lane")
-        .repartition(cores(careers.sparkSession), *by, "weight", "block")
+        .repartition(tasks, *by, "weight", "block")
         .groupBy(*by, "weight", "block", "lane", "active")
         .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
         .withColumn("year", _linked_years(F.col("active"), window))
@@ -115,12 +119,14 @@ def estimate_degrees(activity: DataFrame, window: int = WINDOW_YEARS, precision:
     """``(author, active_years, out_degree, in_degree)`` of every author, with estimated degrees."""
     activity = materialize(activity)
     authors = author_careers(activity, window)
+    careers = authors.select("career").distinct()
+    tasks = tasks_for(activity.sparkSession, careers.agg(F.sum(F.size("career"))).first()[0], _SKETCHES_PER_TASK)
     active, year = F.col("active"), F.col("year")
     sketches = materialize(
         activity.groupBy(year.alias("active"))
         .agg(F.hll_sketch_agg("author", precision).alias("sketch"))
         .withColumn("year", _linked_years(active, window))
-        .repartition(cores(activity.sparkSession), "year")
+        .repartition(tasks, "year")
         .groupBy("year")
         .agg(
             F.hll_union_agg(F.when(active > year, F.col("sketch")), True).alias("followers"),
@@ -132,9 +138,7 @@ def estimate_degrees(activity: DataFrame, window: int = WINDOW_YEARS, precision:
         return F.greatest(F.hll_sketch_estimate(F.hll_union_agg(sketch, True)) - _follows_self(window), F.lit(0))
 
     degrees = materialize(
-        authors.select("career")
-        .distinct()
-        .repartition(cores(activity.sparkSession), "career")
+        careers.repartition(tasks, "career")
         .withColumn("year", F.explode("career"))
         .join(broadcast_if_small(sketches, _BROADCAST_SKETCH_BYTES >> (precision + 1)), "year", "left")
         .groupBy("career")

@@ -5,12 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliomill.session import cores, materialize
+from bibliomill.session import materialize, tasks_for
 
 BROADCAST_ROWS = 500_000
 TILE_ROWS = 1024
 PUSHED_KEYS = 200
 
+_TILES_PER_TASK = 8
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark narrow, already computed rows for broadcast if they are few, else for a shuffle join."""
@@ -36,15 +38,20 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
 
     Each side of such a key is hashed into tiles of about ``tile_rows`` rows, and every left tile
     meets every right tile under a join key of its own. The result equals that of a plain join.
-    Both sides are read twice, so they should be cheap to compute.
+    The number of tasks follows the matches. Both sides are read twice, so they should be cheap to compute.
     """
     keys = list(keys)
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    grid = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if("_left") / tile_rows).alias("_left_tiles"),
-        F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_right_tiles"),
+    left_rows, right_rows = F.count_if("_left"), F.count_if(~F.col("_left"))
+    grid = materialize(
+        sides.groupBy(*keys).agg(
+            F.ceil(left_rows / tile_rows).alias("_left_tiles"),
+            F.ceil(right_rows / tile_rows).alias("_right_tiles"),
+            ((left_rows + 1.0) * (right_rows + 1.0)).alias("_work"),
+        )
     )
-    crowded = broadcast_if_small(materialize(grid.where(F.greatest("_left_tiles", "_right_tiles") > 1)))
+    tasks = tasks_for(left.sparkSession, grid.agg(F.sum("_work")).first()[0], _TILES_PER_TASK * (tile_rows + 1) ** 2)
+    crowded = broadcast_if_small(grid.where(F.greatest("_left_tiles", "_right_tiles") > 1))
     tile_keys = [*keys, "_left_tile", "_right_tile"]
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -54,7 +61,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
             F.pmod(F.xxhash64(*rows.columns), own_tiles).alias(f"_{own}_tile"),
             F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"_{other}_tile"),
         )
-        return placed.repartition(cores(rows.sparkSession), *tile_keys)
+        return placed.repartition(tasks, *tile_keys)
 
     joined = place(left, "left", "right").join(place(right, "right", "left").hint("merge"), tile_keys)
     return joined.drop("_left_tile", "_right_tile")

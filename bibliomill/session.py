@@ -1,11 +1,12 @@
 """Sessions, shared scratch space and lineage cuts that survive the loss of an executor."""
 
+import math
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,10 +25,13 @@ _SESSION_DEFAULTS = {
     # Iterative and batch-by-batch jobs build the same plans many times over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_MAX_TASKS = 200_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,11 +57,16 @@ def scoped_session(spark: SparkSession, settings: Mapping[str, object]) -> Spark
 
 
 def cores(spark: SparkSession) -> int:
-    """How many tasks can run at once.
+    """How many tasks can run at once just now."""
+    return spark.sparkContext.defaultParallelism
+
+
+def tasks_for(spark: SparkSession, work: float | None, per_task: float) -> int:
+    """How many tasks a measured amount of work needs, and at least one per core.
 
     A stage whose work far exceeds its input asks for this many, as adaptive execution would shrink it.
     """
-    return spark.sparkContext.defaultParallelism
+    return max(cores(spark), min(math.ceil((work or 0) / per_task), _MAX_TASKS))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -101,6 +110,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def caching() -> Iterator[Keep]:
+    """Yield a function that keeps rows :func:`cached` to the end of the block. Unlike checkpoints, they leave no files."""
+    with ExitStack() as held:
+        yield lambda rows: held.enter_context(cached(rows))
+
+
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark action per item at the same time; results keep the items' order."""
     with ThreadPoolExecutor() as pool:

@@ -5,12 +5,14 @@ overwritten or removed, so readers see the last finished state whatever happens
 earlier states stay readable. A folder has one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bibliomill.errors import OutputExistsError, UnfinishedOutputError
 from bibliomill.session import run_together, small_frame
@@ -20,34 +22,59 @@ MAX_PARTS = 32
 
 
 class CommitLog:
-    """The finished steps under ``root`` as numbered files, each with a note of where its data lies."""
+    """The finished steps under ``root`` as numbered files, each with a note of where its data lies.
+
+    A step first leaves a claim to its number under its own name, and the last number is found by
+    doubling. So a question about one step reads a few files, however long the log is.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._folder = Location(spark, root) / "_commits"
-        self._numbers: dict[str, int] = {}
+        self._length = 0
+        if len(self) and not self.has(self._entry(1)["step"]):
+            # Claims are only an index. A log that has none gets them back, the first one last.
+            for number in range(len(self), 0, -1):
+                self._claim(self._entry(number)["step"], number)
 
     def __len__(self) -> int:
-        return len(self._catch_up())
+        stride = 1
+        while stride:
+            if self._file(self._length + stride).exists():
+                self._length, stride = self._length + stride, stride * 2
+            else:
+                stride //= 2
+        return self._length
 
     def has(self, step: str) -> bool:
         """Whether ``step`` has finished."""
-        return step in self._catch_up()
+        return self._number(step) > 0
 
     def note(self, step: str | None = None) -> dict | None:
         """The note of ``step``, by default of the latest step; None if there is no such step."""
-        number = len(self) if step is None else self._catch_up().get(step)
-        return json.loads(self._file(number).read_text())["note"] if number else None
+        number = len(self) if step is None else self._number(step)
+        return self._entry(number)["note"] if number else None
 
     def record(self, step: str, note: Mapping, after: int) -> None:
         """Mark a new ``step`` as finished. Fails if the log has grown beyond ``after`` steps meanwhile."""
         if self.has(step) or len(self) != after:
             raise OutputExistsError(f"Another run has written to {self._folder.path} meanwhile.")
+        self._claim(step, after + 1)
         self._file(after + 1).create_text(json.dumps({"step": step, "note": note}))
 
-    def _catch_up(self) -> dict[str, int]:
-        while (file := self._file(number := len(self._numbers) + 1)).exists():
-            self._numbers[json.loads(file.read_text())["step"]] = number
-        return self._numbers
+    def _number(self, step: str) -> int:
+        """The number under which ``step`` finished, or 0. A stopped attempt may have left other claims."""
+        claimed = (int(name) for name in self._claims(step).names() if name.isdigit())
+        return next((number for number in claimed if number <= len(self) and self._entry(number)["step"] == step), 0)
+
+    def _claim(self, step: str, number: int) -> None:
+        if not (claim := self._claims(step) / str(number)).exists():
+            claim.create_text("")
+
+    def _claims(self, step: str) -> Location:
+        return self._folder / f"steps/{hashlib.sha256(step.encode()).hexdigest()}"
+
+    def _entry(self, number: int) -> dict:
+        return json.loads(self._file(number).read_text())
 
     def _file(self, number: int) -> Location:
         return self._folder / f"{number:08d}.json"
@@ -64,11 +91,13 @@ class Table:
 
     ``merge`` folds the rows of several parts into the table's content, for example by summing
     counts or keeping each key's newest row. It must be associative, and leave one part unchanged.
+    ``rows_per_file`` keeps the files small of a table from which single rows are fetched.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rows_per_file: int = 0
 
 
 class Store:
@@ -107,6 +136,15 @@ class Store:
         """The rows of all parts, for a caller who narrows them down before merging."""
         return self._scan(table, self._parts().get(table.name, []))
 
+    def directory(self, table: Table, key: str) -> DataFrame:
+        """``(key, file)``: where below the store's folder each row lies. Only the key column is read."""
+        file = F.substring_index(F.input_file_name(), "/", -3)
+        return self.read_unmerged(table).select(key, file.alias("file"))
+
+    def read_files(self, table: Table, directory: DataFrame) -> DataFrame:
+        """The rows of just those files that some rows of :meth:`directory` name."""
+        return self._scan(table, [file for (file,) in directory.select("file").distinct().collect()])
+
     def commit(
         self,
         batch: str,
@@ -125,7 +163,8 @@ class Store:
                 rows, kept = table.merge(rows.unionByName(self._scan(table, kept))), []
             part = f"{table.name}/{fresh_name('part')}"
             parts[table.name] = [*kept, part]
-            writes.append(rows.write.format("parquet").option("path", f"{self._root}/{part}"))
+            options = {"path": f"{self._root}/{part}", "maxRecordsPerFile": table.rows_per_file}
+            writes.append(rows.write.format("parquet").options(**options))
         run_together(self._spark, lambda writer: writer.save(), writes)
         self._log.record(batch, parts, after=batches_before)
 

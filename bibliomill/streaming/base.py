@@ -5,7 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bibliomill.session import cores, scoped_session, small_frame
+from bibliomill.errors import require_positive
+from bibliomill.session import Keep, caching, cores, scoped_session, small_frame
 from bibliomill.sources.filesystem import Location
 from bibliomill.sources.store import Store, Table
 from bibliomill.sources.tables import SCHEMAS
@@ -19,7 +20,8 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
 
     Rows count however late they come, so no watermark ever drops state. RocksDB keeps that state
     on disk instead of in the executors' heaps. A stream can't merge small partitions as batch
-    queries do, so it gets its own number of them, by default one per core.
+    queries do, and keeps the number that it first starts with, so choose ``state_partitions`` for
+    the state to come. The default is the session's own setting, if it has one, but at least the cores.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -28,7 +30,10 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
     }
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    return scoped_session(spark, {**unset, "spark.sql.shuffle.partitions": state_partitions or cores(spark)})
+    if state_partitions is None:
+        state_partitions = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
+    require_positive(state_partitions=state_partitions)
+    return scoped_session(spark, {**unset, "spark.sql.shuffle.partitions": state_partitions})
 
 
 class StreamJob(ABC):
@@ -80,8 +85,8 @@ class MergingJob(StreamJob):
     def _changes(self, stream: DataFrame) -> DataFrame:
         """The streaming query, which runs in update mode."""
 
-    def _summarize(self, batch: DataFrame) -> DataFrame:
-        """Turn one batch of :meth:`_changes` into rows of ``table``."""
+    def _summarize(self, batch: DataFrame, keep: Keep) -> DataFrame:
+        """Turn one batch of :meth:`_changes` into rows of ``table``. ``keep`` caches until they are stored."""
         return batch
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -92,7 +97,8 @@ class MergingJob(StreamJob):
                 # The state store only advances if the batch is computed.
                 batch.write.format("noop").mode("append").save()
             else:
-                store.commit(batch_name(number), {self.table: self._summarize(batch)})
+                with caching() as keep:
+                    store.commit(batch_name(number), {self.table: self._summarize(batch, keep)})
 
         return self._changes(stream).writeStream.outputMode("update").foreachBatch(merge)
 

@@ -7,6 +7,7 @@ from bibliomill.functions import text
 from bibliomill.functions.times import utc_date
 from bibliomill.operators.ranking import top_per_group
 from bibliomill.operators.word_count import COUNT_SCHEMA, count_words, sum_counts
+from bibliomill.session import Keep
 from bibliomill.sources.store import Table
 from bibliomill.streaming.base import MergingJob
 
@@ -20,7 +21,7 @@ class RunningWordCount(MergingJob):
     def _changes(self, stream: DataFrame) -> DataFrame:
         return stream.select("line")
 
-    def _summarize(self, batch: DataFrame) -> DataFrame:
+    def _summarize(self, batch: DataFrame, keep: Keep) -> DataFrame:
         return count_words(batch)
 
 
@@ -43,9 +44,12 @@ class DailyTopWords(MergingJob):
         words = lines.select(utc_date("written_at").alias("day"), F.explode(text.terms("line")).alias("word"))
         return words.groupBy("day", "word").count()
 
-    def _summarize(self, batch: DataFrame) -> DataFrame:
-        leaders = top_per_group(batch, ["day"], [F.desc("count"), "word"], self._k)
-        return leaders.select("day", "position", "word", "count")
+    def _summarize(self, batch: DataFrame, keep: Keep) -> DataFrame:
+        return self._leaders(batch)
 
     def _merge(self, leaders: DataFrame) -> DataFrame:
-        return self._summarize(leaders.groupBy("day", "word").agg(F.max("count").alias("count")))
+        return self._leaders(leaders.groupBy("day", "word").agg(F.max("count").alias("count")))
+
+    def _leaders(self, counts: DataFrame) -> DataFrame:
+        leaders = top_per_group(counts, ["day"], [F.desc("count"), "word"], self._k)
+        return leaders.select("day", "position", "word", "count")

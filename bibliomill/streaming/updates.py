@@ -15,7 +15,7 @@ from bibliomill.operators.changes import valid_puts
 from bibliomill.operators.influence import WINDOW_YEARS, author_activity, years_after
 from bibliomill.operators.joins import key_filter
 from bibliomill.operators.similarity import DEFAULT_TARGET, find_target
-from bibliomill.session import materialize
+from bibliomill.session import Keep, materialize
 from bibliomill.sources.store import Store, Table
 from bibliomill.streaming.base import AppendingJob, MergingJob, StreamJob, batch_name
 
@@ -148,8 +148,8 @@ class NewAuthorYears(MergingJob):
             F.col("received_at").alias("first_received_at"),
         )
 
-    def _summarize(self, batch: DataFrame) -> DataFrame:
-        shown = materialize(_first_sightings(batch)).where((F.col("author") != "") & F.col("year").isNotNull())
+    def _summarize(self, batch: DataFrame, keep: Keep) -> DataFrame:
+        shown = keep(_first_sightings(batch)).where((F.col("author") != "") & F.col("year").isNotNull())
         known = key_filter(shown, "author")(self._library.read(self._AUTHORS))
         others = F.col("authors") - F.col("is_reached").cast("int")
         return (

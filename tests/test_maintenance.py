@@ -77,6 +77,15 @@ def test_running_totals(spark, odd_dir, tmp_path, measure, sql):
     assert_matches_sql(totals.quarantined().select("update_id", "reason"), REJECTED, odd_dir)
 
 
+def test_a_large_batch_reads_only_the_files_that_hold_its_paths(spark, tmp_path):
+    books = spark.range(0, 5120, 1, 1).selectExpr("string(id) AS file_path", "'some words' AS text")
+    totals = running_totals.RunningTotals(str(tmp_path), books, running_totals.WORD_COUNTS)
+    totals.start()
+    held = totals.held_states(books.where("int(file_path) < 300"))
+    assert held.count() == 300 and len(held.inputFiles()) == 2
+    assert len(list(tmp_path.glob("snapshot_texts/*/*.parquet"))) == 20
+
+
 def test_a_resumed_analysis_repeats_nothing(spark, odd_dir, tmp_path):
     location, output = inputs.books_path(odd_dir), str(tmp_path)
     with pytest.raises(UnknownTargetError):

@@ -62,6 +62,14 @@ def test_tiled_join_equals_a_plain_join(skewed):
     assert largest_share(tiled.where("key = 'hot'")) < 0.35
 
 
+def test_tasks_grow_with_the_tiles_while_the_cores_stay(spark):
+    def tasks(rows):
+        side = spark.range(rows).withColumn("key", F.col("id") % 1)
+        return tiled_join(side, side.toDF("other", "key"), ["key"], tile_rows=10).rdd.getNumPartitions()
+
+    assert tasks(600) >= 3 * tasks(300) >= 6 * tasks(10)
+
+
 def test_only_small_sides_are_broadcast(skewed):
     side = skewed.select("id")
     assert "BroadcastHashJoin" in physical_plan(skewed.join(broadcast_if_small(side, 3001), "id"))

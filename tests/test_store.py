@@ -4,7 +4,8 @@ import pytest
 
 from bibliomill.errors import UnfinishedOutputError
 from bibliomill.operators.word_count import COUNT_SCHEMA, sum_counts
-from bibliomill.sources.store import Store, Table
+from bibliomill.sources.filesystem import Location
+from bibliomill.sources.store import CommitLog, Store, Table
 from tests.support import failing, rows_of
 
 COUNTS = Table("counts", COUNT_SCHEMA, sum_counts)
@@ -47,3 +48,26 @@ def test_parts_are_folded_before_they_pile_up(spark, tmp_path, one):
         assert store.read_unmerged(COUNTS).count() <= 2
     store.compact(COUNTS)
     assert rows_of(store.read_unmerged(COUNTS)) == [("a", 6)]
+
+
+def test_a_long_log_is_asked_without_reading_it_all(spark, tmp_path, monkeypatch):
+    log, reads, read_text = CommitLog(spark, str(tmp_path)), [], Location.read_text
+    for number in range(37):
+        log.record(f"step {number}", {"number": number}, after=number)
+    monkeypatch.setattr(Location, "read_text", lambda file: reads.append(file) or read_text(file))
+
+    log = CommitLog(spark, str(tmp_path))
+
+    assert (len(log), log.note("step 5"), log.note(), log.has("other")) == (37, {"number": 5}, {"number": 36}, False)
+    assert len(reads) <= 5
+
+
+def test_a_stopped_claim_counts_for_nothing_and_missing_claims_come_back(spark, tmp_path):
+    log = CommitLog(spark, f"{tmp_path}/log")
+    log._claim("stopped", 1)
+    log.record("finished", {}, after=0)
+    assert not log.has("stopped")
+
+    (tmp_path / "copy/_commits").mkdir(parents=True)
+    (tmp_path / "copy/_commits/00000001.json").write_text((tmp_path / "log/_commits/00000001.json").read_text())
+    assert CommitLog(spark, f"{tmp_path}/copy").has("finished")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from bibliomill.functions.text import decode_utf8
 from bibliomill.operators.catalog import header_columns
 from bibliomill.plans import inputs, streams, streams_sql
+from bibliomill.session import shared_folder
 from bibliomill.sources.tables import read_table
 from bibliomill.streaming.lines import DailyTopWords, RunningWordCount
 from bibliomill.streaming.updates import DateSuccess, LibraryTotals, NewAuthorYears, SimilarityAlerts
 from tests.support import assert_matches_sql, rows_of
 
-
 # Each job, and what it must end up with.
 JOBS = {
     RunningWordCount: streams_sql.STREAM_WORD_COUNT,
@@ -29,6 +29,7 @@ JOBS = {
 def test_a_crash_between_sink_and_checkpoint(spark, odd_dir, tmp_path, kind):
     folder, inbox = str(tmp_path / "job"), str(tmp_path / "inbox")
     library = [inputs.books(spark, odd_dir)] if kind in (SimilarityAlerts, NewAuthorYears, LibraryTotals) else []
+    shared = Path(shared_folder(spark).removeprefix("file:"))
     ignores_repeats = kind is not RunningWordCount
     rows = read_table(spark, odd_dir, kind.source)
     in_first_lot = F.hash(*rows.columns) % 2 == 0
@@ -36,7 +37,9 @@ def test_a_crash_between_sink_and_checkpoint(spark, odd_dir, tmp_path, kind):
     def deliver_and_run(lot):
         lot.write.mode("append").parquet(inbox)
         job = kind(spark, folder, *library)
+        checkpoints = set(shared.glob("*/rdd-*"))
         job.catch_up(job.watch(inbox))
+        assert set(shared.glob("*/rdd-*")) <= checkpoints, "batches must not pile up checkpoints"
         return job
 
     deliver_and_run(rows.where(in_first_lot))
