@@ -42,16 +42,22 @@ def parse_catalog(books: DataFrame) -> DataFrame:
     return books.select("file_path", paths.file_name("file_path").alias("file_name"), *header_columns(list(_PARSERS)))
 
 
-def is_present(field: str) -> Column:
-    """Whether a catalog row has a value for ``field``."""
+def is_present(field: str, row: Column | None = None) -> Column:
+    """Whether a catalog row, or the struct ``row``, has a value for ``field``."""
     if field not in _PARSERS:
         raise ValueError(f"Unknown header field {field!r}; choose from {', '.join(_PARSERS)}.")
-    return F.col(field).isNotNull() if field == "release_year" else F.col(field) != ""
+    value = F.col(field) if row is None else row[field]
+    return value.isNotNull() if field == "release_year" else value != ""
 
 
 def having_fields(catalog: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """The books that have all of ``fields``."""
-    return catalog.where(reduce(and_, map(is_present, fields), F.lit(True)))
+
+    def is_complete(row: Column) -> Column:
+        return reduce(and_, (is_present(field, row) for field in fields), F.lit(True))
+
+    # Filtering inside an array parses each field once; a plain filter would do it all over again.
+    return catalog.select(F.inline(F.filter(F.array(F.struct("*")), is_complete)))
 
 
 def check_fields(catalog: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
@@ -111,6 +117,23 @@ def corpus_summary(tallies: DataFrame) -> DataFrame:
     )
 
 
+def date_success(catalog: DataFrame) -> DataFrame:
+    """One row: all books, those with a release year, and their percentage."""
+    total, dated = F.count("*"), F.count("release_year")
+    share = F.try_divide(dated * 100, total)
+    return catalog.agg(total.alias("total_books"), dated.alias("dated_books"), share.alias("date_success_pct"))
+
+
+def mean_title_length(catalog: DataFrame) -> DataFrame:
+    """One row: the mean length of the titles that aren't empty."""
+    return tally(catalog, []).agg(_mean_title_length())
+
+
+def commonest_value(catalog: DataFrame, field: str) -> DataFrame:
+    """One row ``(value, count)``: the value of ``field`` that most books have, the lowest on ties."""
+    return books_by(tally(catalog, [field]), field).agg(commonest(field, "books").alias("top")).select("top.*")
+
+
 def catalog_cube(catalog: DataFrame) -> DataFrame:
     """The report for every subset of year, language and encoding; ``grouped_by`` names the subset."""
     grouped_by = F.concat_ws(",", *(F.when(F.grouping(field) == 0, field) for field in _CUBE_FIELDS))
@@ -162,31 +185,25 @@ def encoding_audit(files: DataFrame) -> DataFrame:
 def author_profiles(books: DataFrame) -> DataFrame:
     """Each author's books, titles, active years, main language and vocabulary.
 
-    Every figure is reduced by author and value first, so a prolific author is no hot key.
+    One scan lists each book's three header values and then its terms. They are reduced by author and
+    value first, so a prolific author is no hot key.
     """
-    entries = tally(having_fields(parse_catalog(books), ["author"]), ["author", "title", "release_year", "language"])
-    facets = entries.groupingSets(
-        [["author", "title"], ["author", "release_year"], ["author", "language"]],
-        "author",
-        "title",
-        "release_year",
-        "language",
-    ).agg(F.sum("books").alias("books"))
-    from_headers = facets.groupBy("author").agg(
-        _books_where(F.col("title").isNotNull()).alias("books"),
-        F.count_if(is_present("title")).alias("titles"),
-        F.min("release_year").alias("first_year"),
-        F.max("release_year").alias("last_year"),
-        F.count("release_year").alias("active_years"),
-        commonest(F.when(is_present("language"), F.col("language")), "books")["value"].alias("main_language"),
-    )
-    bodies = books.select(*header_columns(["author"]), "text")
-    from_bodies = (
-        bodies.select("author", F.explode_outer(text.body_terms("text")).alias("term"))
-        .groupBy("author")
-        .agg(F.count("term").alias("term_count"), F.count_distinct("term").alias("distinct_terms"))
+    title, year, language = (column.cast("string") for column in header_columns(["title", "release_year", "language"]))
+    values = F.posexplode(F.concat(F.array(title, year, language), text.body_terms("text"))).alias("place", "value")
+    listed = books.select(*header_columns(["author"]), "text").select("author", values)
+    facets = listed.groupBy("author", F.least("place", F.lit(3)).alias("facet"), "value").agg(F.count("*").alias("books"))
+    title, year, language, term = (F.when(F.col("facet") == facet, F.col("value")) for facet in range(4))
+    profiles = facets.groupBy("author").agg(
+        _books_where(title.isNotNull() & is_present("author")).alias("books"),
+        F.count_if(title != "").alias("titles"),
+        F.min(year.cast("int")).alias("first_year"),
+        F.max(year.cast("int")).alias("last_year"),
+        F.count(year).alias("active_years"),
+        commonest(F.nullif(language, F.lit("")), "books")["value"].alias("main_language"),
+        _books_where(term.isNotNull()).alias("term_count"),
+        F.count(term).alias("distinct_terms"),
     )
-    return from_headers.join(from_bodies, "author")
+    return profiles.where(F.col("books") > 0)
 
 
 def _books_where(condition: Column) -> Column:

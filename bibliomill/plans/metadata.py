@@ -77,22 +77,23 @@ def total_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many books have a release year, and their percentage."""
-    return corpus_summary(spark, data_dir).select("total_books", "dated_books", "date_success_pct")
+    return catalog.date_success(inputs.catalog(spark, data_dir))
 
 
 def avg_title_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean length of the titles that aren't empty."""
-    return corpus_summary(spark, data_dir).select("avg_title_length")
+    return catalog.mean_title_length(inputs.catalog(spark, data_dir))
 
 
 def peak_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year with most books."""
-    return corpus_summary(spark, data_dir).select("peak_year", "peak_year_books")
+    return catalog.commonest_value(inputs.catalog(spark, data_dir), "release_year").toDF("peak_year", "peak_year_books")
 
 
 def dominant_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language with most books."""
-    return corpus_summary(spark, data_dir).select("dominant_language", "dominant_language_books")
+    commonest = catalog.commonest_value(inputs.catalog(spark, data_dir), "language")
+    return commonest.toDF("dominant_language", "dominant_language_books")
 
 
 def books_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

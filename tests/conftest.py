@@ -10,6 +10,13 @@ from tests.odd_library import odd_tables, write_library
 pytest.register_assert_rewrite("tests.support")
 
 
+def sample_dir(name):
+    """The folder of one sample library."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -33,13 +40,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def library_dir():
     """A library of 400 books."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """A library of 4,000 books, on which estimates stop being exact."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -36,7 +36,17 @@ def test_a_word_count_reads_one_column_and_shuffles_partial_sums_once(spark, odd
 
 @pytest.mark.parametrize(
     "query, fields",
-    [(metadata.books_per_year, 1), (influence.author_years, 2), (metadata.corpus_summary, 3)],
+    [
+        (metadata.books_per_year, 1),
+        (metadata.avg_title_length, 1),
+        (metadata.date_success_rate, 1),
+        (metadata.peak_year, 1),
+        (metadata.dominant_language, 1),
+        (influence.author_years, 2),
+        (metadata.corpus_summary, 3),
+        (metadata.author_profiles, 4),
+        (metadata.filter_valid_metadata, 6),
+    ],
 )
 def test_books_are_read_once_and_only_needed_fields_parsed(spark, odd_dir, query, fields):
     plan = physical_plan(query(spark, odd_dir))
