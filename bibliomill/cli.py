@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bibliomill.jobs import catalog, running_totals, word_count
 from bibliomill.jobs.analysis import CorpusAnalysis
 from bibliomill.jobs.current_catalog import CatalogHistory, CurrentCatalog
-from bibliomill.jobs.influence import author_influence
+from bibliomill.jobs.influence import InfluenceNetwork
 from bibliomill.jobs.similarity import similar_books
 from bibliomill.operators.catalog import REQUIRED_FIELDS
 from bibliomill.operators.degrees import TOP_AUTHORS
@@ -23,7 +23,7 @@ from bibliomill.operators.tfidf import MIN_DOC_FREQ, VOCABULARY_SIZE
 from bibliomill.operators.word_count import count_words
 from bibliomill.plans import named_queries
 from bibliomill.session import SHARED_FOLDER_SETTING, build_session
-from bibliomill.sources.folders import read_books, read_lines
+from bibliomill.sources.folders import INPUT_FORMATS, Reading, read_books, read_lines
 from bibliomill.sources.tables import SCHEMAS, write_table
 from bibliomill.streaming.base import StreamJob
 from bibliomill.streaming.lines import DailyTopWords, RunningWordCount
@@ -69,14 +69,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _word_count(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count words into a folder of sorted word<TAB>count lines."""
     cleaning = {"strip_punctuation": not options.raw, "lowercase": options.lowercase}
+    reading = {"max_split_bytes": options.max_split_bytes, "input_format": options.input_format}
     if options.restartable or options.replace:
         job = word_count.RestartableWordCount(spark, options.output)
-        job.run(count_words(read_lines(spark, options.input, options.max_split_bytes), **cleaning), options.replace)
+        job.run(count_words(read_lines(spark, options.input, **reading), **cleaning), options.replace)
         print(f"Wrote {job.finished_folder()}")
     else:
-        word_count.run_word_count(
-            spark, options.input, options.output, max_split_bytes=options.max_split_bytes, **cleaning
-        )
+        word_count.run_word_count(spark, options.input, options.output, **cleaning, **reading)
         print(f"Wrote {options.output}")
 
 
@@ -88,18 +87,18 @@ def _merge_counts(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store every book's header fields as a table."""
-    _show(catalog.write_catalog(spark, options.input, options.output))
+    _show(catalog.write_catalog(spark, options.input, options.output, **_reading(options)))
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store complete books, and quarantine those that miss a header field."""
-    checked = catalog.validate_books(spark, options.input, options.output, options.require)
+    checked = catalog.validate_books(spark, options.input, options.output, options.require, **_reading(options))
     _show(checked.groupBy("accepted", "missing_fields").count().orderBy("missing_fields"))
 
 
 def _metadata_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report corpus size, date success, years, languages and mean title length."""
-    report = catalog.metadata_report(spark, options.input, options.output)
+    report = catalog.metadata_report(spark, options.input, options.output, **_reading(options))
     report.summary.show(vertical=True)
     _show(report.earliest_years.orderBy("position"))
     _show(report.top_languages.orderBy("position"))
@@ -107,25 +106,29 @@ def _metadata_report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _similar_books(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the books closest to a target book."""
-    found = similar_books(spark, options.input, options.target, options.top, options.vocab_size, options.min_df)
+    found = similar_books(
+        spark, options.input, options.target, options.top, options.vocab_size, options.min_df, **_reading(options)
+    )
     _show(found.orderBy("position"))
 
 
 def _author_influence(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the most influential and the most influenced authors."""
-    _show(author_influence(spark, options.input, options.window, options.top).orderBy("ranking", "position"))
+    """Report the size of the network, and list the most influential and the most influenced authors."""
+    network = InfluenceNetwork(spark, options.input, options.window, **_reading(options))
+    network.report().show(vertical=True)
+    _show(network.rankings(options.top).orderBy("ranking", "position"))
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all analyses into one folder, or resume such a run."""
-    analysis = CorpusAnalysis(spark, options.input, options.output, options.target, options.window)
+    analysis = CorpusAnalysis(spark, options.input, options.output, options.target, options.window, **_reading(options))
     analysis.run()
     _show(analysis.control_totals())
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge one batch of the change feed into a stored table, which is started if it is new."""
-    books = read_books(spark, options.books)
+    books = read_books(spark, options.books, **_reading(options))
     updates = spark.read.schema(SCHEMAS["book_updates"]).parquet(options.updates)
     table = _MAINTAINED[options.table](options.folder, books)
     table.start()
@@ -136,7 +139,7 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start or resume a streaming job over the files that arrive in a folder."""
     job = _stream_job(spark, options)
-    stream = job.watch(options.inbox)
+    stream = job.watch(options.inbox, options.state_partitions)
     if options.every:
         job.start(stream, processingTime=options.every).awaitTermination()
     else:
@@ -149,7 +152,7 @@ def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
         return _PLAIN_STREAMS[options.job](spark, options.folder)
     if options.books is None:
         raise ValueError(f"{options.job} compares with the library; name it with --books.")
-    return _LIBRARY_STREAMS[options.job](spark, options.folder, read_books(spark, options.books))
+    return _LIBRARY_STREAMS[options.job](spark, options.folder, read_books(spark, options.books, **_reading(options)))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -158,6 +161,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(write_table(result, options.output) if options.output else result)
 
 
+def _reading(options: argparse.Namespace) -> Reading:
+    return {"min_partitions": options.min_partitions, "input_format": options.input_format}
+
+
 def _list_queries() -> None:
     for name, query in named_queries().items():
         print(f"{name:30} {inspect.getdoc(query)}")
@@ -194,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--output", required=True, help="a new folder for the merged counts")
     merge.add_argument("--rejects", required=True, help="a new folder for malformed lines")
 
-    add("catalog", _catalog, input=_BOOKS_HELP, output="a new folder")
+    store_catalog = add("catalog", _catalog, input=_BOOKS_HELP, output="a new folder")
 
     validate = add("validate", _validate, input=_BOOKS_HELP, output="a new folder")
     validate.add_argument("--require", nargs="+", default=REQUIRED_FIELDS, help="the fields that a book must have")
@@ -229,6 +236,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="where the job keeps its checkpoint and result")
     stream.add_argument("--books", help=f"the library, for the jobs that compare with it: {_BOOKS_HELP}")
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'; else stop when caught up")
+    stream.add_argument("--state-partitions", type=int, help="the tasks that share the state; fixed at the first start")
+
+    over_books = (store_catalog, validate, report, similar, influence, analyze, update, stream)
+    for subparser in over_books:
+        subparser.add_argument("--min-partitions", type=int, help="the fewest tasks to read the books with")
+    for subparser in (count, *over_books):
+        subparser.add_argument("--input-format", choices=INPUT_FORMATS, help="if the files' suffixes don't tell")
 
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the 'queries' command")

@@ -23,3 +23,8 @@ def path_from_uri(uri: Column | str) -> Column:
 def is_hidden(name: Column) -> Column:
     """Names starting with ``_`` or ``.`` mark bookkeeping and unfinished files."""
     return name.startswith("_") | name.startswith(".")
+
+
+def is_compressed(name: Column | str) -> Column:
+    """Whether a name has a suffix that makes Spark unpack the file."""
+    return F.rlike(name, F.lit(r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from bibliomill.operators.degrees import author_degrees
 from bibliomill.operators.influence import WINDOW_YEARS, author_activity
 from bibliomill.operators.similarity import DEFAULT_TARGET, find_target, most_similar_in_postings
 from bibliomill.operators.word_count import COUNT_SCHEMA, count_words
-from bibliomill.sources.folders import read_books
+from bibliomill.sources.folders import Reading, read_books
 from bibliomill.sources.store import CommitLog, Store, Table
 from bibliomill.sources.tables import spread
 
@@ -45,8 +46,9 @@ class CorpusAnalysis:
         output_folder: str,
         target: str = DEFAULT_TARGET,
         window: int = WINDOW_YEARS,
+        **reading: Unpack[Reading],
     ):
-        self._books = spread(read_books(spark, location))
+        self._books = spread(read_books(spark, location, **reading))
         self._target_path = find_target(self._books, target)
         self._window = window
         self._store = Store(spark, output_folder)

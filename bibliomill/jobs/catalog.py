@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from bibliomill.operators import catalog
 from bibliomill.operators.ranking import top_rows
 from bibliomill.session import materialize
-from bibliomill.sources.folders import read_books
+from bibliomill.sources.folders import Reading, read_books
 from bibliomill.sources.tables import write_table, write_tables
 
 REPORT_ROWS = 20
@@ -24,9 +25,11 @@ class MetadataReport:
     top_languages: DataFrame
 
 
-def metadata_report(spark: SparkSession, location: str, output_folder: str | None = None) -> MetadataReport:
+def metadata_report(
+    spark: SparkSession, location: str, output_folder: str | None = None, **reading: Unpack[Reading]
+) -> MetadataReport:
     """Report on the books at ``location`` from one read of them, and store the tables if asked."""
-    tallies = materialize(catalog.tally(catalog.parse_catalog(read_books(spark, location))))
+    tallies = materialize(catalog.tally(catalog.parse_catalog(read_books(spark, location, **reading))))
     tables = {
         "summary": catalog.corpus_summary(tallies),
         "earliest_years": top_rows(catalog.books_by(tallies, "release_year"), ["release_year"], REPORT_ROWS),
@@ -35,16 +38,20 @@ def metadata_report(spark: SparkSession, location: str, output_folder: str | Non
     return MetadataReport(**(tables if output_folder is None else write_tables(tables, output_folder)))
 
 
-def write_catalog(spark: SparkSession, location: str, output_folder: str) -> DataFrame:
+def write_catalog(spark: SparkSession, location: str, output_folder: str, **reading: Unpack[Reading]) -> DataFrame:
     """Store the header fields of the books at ``location`` as a new table."""
-    return write_table(catalog.parse_catalog(read_books(spark, location)), output_folder)
+    return write_table(catalog.parse_catalog(read_books(spark, location, **reading)), output_folder)
 
 
 def validate_books(
-    spark: SparkSession, location: str, output_folder: str, required: Sequence[str] = catalog.REQUIRED_FIELDS
+    spark: SparkSession,
+    location: str,
+    output_folder: str,
+    required: Sequence[str] = catalog.REQUIRED_FIELDS,
+    **reading: Unpack[Reading],
 ) -> DataFrame:
     """Store complete books as ``accepted`` and the others as ``quarantined``; return both together."""
-    checked = materialize(catalog.check_fields(catalog.parse_catalog(read_books(spark, location)), required))
+    checked = materialize(catalog.check_fields(catalog.parse_catalog(read_books(spark, location, **reading)), required))
     tables = {"accepted": checked.where("accepted"), "quarantined": checked.where("NOT accepted")}
     accepted, quarantined = write_tables(tables, output_folder).values()
     return accepted.union(quarantined)

@@ -1,21 +1,48 @@
-"""Rank a library's authors by their place in the influence network."""
+"""Rank a library's authors by their place in the influence network, and report on that network."""
+
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomill.operators.catalog import parse_catalog
+from bibliomill.operators.catalog import is_present, parse_catalog
 from bibliomill.operators.degrees import TOP_AUTHORS, author_degrees, degree_rankings
-from bibliomill.operators.influence import WINDOW_YEARS, author_activity
+from bibliomill.operators.influence import WINDOW_YEARS, network_size
 from bibliomill.session import materialize
-from bibliomill.sources.folders import read_books
+from bibliomill.sources.folders import MIN_PARTITIONS, Reading, read_books
+
+
+class InfluenceNetwork:
+    """The network of the books at ``location``, from one read of them. Books need an author and a year."""
+
+    def __init__(self, spark: SparkSession, location: str, window: int = WINDOW_YEARS, **reading: Unpack[Reading]):
+        catalog = parse_catalog(read_books(spark, location, **reading))
+        self._window = window
+        self._tallies = materialize(
+            catalog.groupBy("author", "release_year").agg(
+                F.count("*").alias("books"), (is_present("author") & is_present("release_year")).alias("usable")
+            )
+        )
+        self._activity = self._tallies.where("usable").select("author", F.col("release_year").alias("year"))
+
+    def rankings(self, k: int = TOP_AUTHORS) -> DataFrame:
+        """The ``k`` most influential and most influenced authors.
+
+        Every row also has ``author_year_count``, the number of distinct author and year pairs.
+        """
+        rankings = degree_rankings(author_degrees(self._activity, self._window), k)
+        return rankings.withColumn("author_year_count", F.lit(self._activity.count()).cast("bigint"))
 
+    def report(self) -> DataFrame:
+        """One row, even without books or edges: all books, those in the network, and its :func:`network_size`."""
+        books = dict(self._tallies.groupBy("usable").sum("books").collect())
+        counts = {"books": sum(books.values()), "usable_books": books.get(True, 0)}
+        constants = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+        return network_size(self._activity, self._window).select(*constants, "*")
 
-def author_influence(spark: SparkSession, location: str, window: int = WINDOW_YEARS, k: int = TOP_AUTHORS) -> DataFrame:
-    """The ``k`` most influential and most influenced authors of the books at ``location``.
 
-    Books without an author or a year are left out. Every row also has ``author_year_count``, the
-    number of distinct author and year pairs behind the network.
-    """
-    activity = materialize(author_activity(parse_catalog(read_books(spark, location))))
-    rankings = degree_rankings(author_degrees(activity, window), k)
-    return rankings.withColumn("author_year_count", F.lit(activity.count()).cast("bigint"))
+def network_report(
+    spark: SparkSession, location: str, window: int = WINDOW_YEARS, min_partitions: int = MIN_PARTITIONS
+) -> DataFrame:
+    """The size and coverage of the network of the books at ``location``, such as ``books/*.txt``."""
+    return InfluenceNetwork(spark, location, window, min_partitions=min_partitions).report()

@@ -1,12 +1,14 @@
 """Find the books most like a target, and keep TF-IDF models for later jobs."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliomill.errors import OutputExistsError, UnfinishedOutputError
 from bibliomill.operators import tfidf
 from bibliomill.operators.similarity import DEFAULT_TARGET, TOP_BOOKS, find_target, most_similar
 from bibliomill.session import materialize
-from bibliomill.sources.folders import read_books
+from bibliomill.sources.folders import Reading, read_books
 from bibliomill.sources.store import Store, Table
 from bibliomill.sources.tables import spread
 
@@ -20,9 +22,10 @@ def similar_books(
     k: int = TOP_BOOKS,
     vocab_size: int = tfidf.VOCABULARY_SIZE,
     min_df: int = tfidf.MIN_DOC_FREQ,
+    **reading: Unpack[Reading],
 ) -> DataFrame:
     """Fit TF-IDF on the books at ``location`` and list the ``k`` closest to the one named ``target``."""
-    books = read_books(spark, location)
+    books = read_books(spark, location, **reading)
     target_path = find_target(books, target)
     with tfidf.fitted(spread(books), vocab_size, min_df) as (model, documents):
         return materialize(most_similar(tfidf.BookVectors(model, model.vectors(documents)), target_path, k))

@@ -3,7 +3,7 @@
 A job that succeeds returns the counts as they stand in its output; one that fails raises.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +28,10 @@ def run_word_count(
     strip_punctuation: bool = True,
     lowercase: bool = False,
     max_split_bytes: int | None = None,
+    input_format: str | None = None,
 ) -> DataFrame:
     """Count a text file, a folder of them or a table's ``line`` column into a new folder."""
-    lines = read_lines(spark, input_path, max_split_bytes)
+    lines = read_lines(spark, input_path, max_split_bytes, input_format)
     write_counts(count_words(lines, strip_punctuation=strip_punctuation, lowercase=lowercase), output_folder)
     return read_counts(spark, output_folder)
 
@@ -76,9 +77,15 @@ class RestartableWordCount:
 
 
 def count_each_folder(lines: DataFrame, output_root: str) -> None:
-    """Write one raw count per input folder of ``file_path``, named by the MD5 of that folder."""
+    """Write one raw count per input folder of ``file_path``, named by the MD5 of that folder.
+
+    A folder without words gets an output too, which is empty.
+    """
     labelled = lines.withColumn("input", F.md5(parent_folder("file_path")))
     write_counts(count_words(labelled, strip_punctuation=False, by=["input"]), output_root, subfolder_by="input")
+    root = Location(lines.sparkSession, output_root)
+    for (name,) in labelled.select("input").distinct().toLocalIterator():
+        (root / f"input={name}" / "_SUCCESS").create_text("")
 
 
 def merge_count_folders(
@@ -86,12 +93,15 @@ def merge_count_folders(
 ) -> DataFrame:
     """Add up all word count outputs in and below ``folders`` into a new one.
 
+    Of a restartable count, at any depth, only the attempt published last is output. An output that
+    is unfinished raises :class:`UnfinishedOutputError`, and one that is named twice counts once.
     Lines that aren't a word, a tab and a count go to a table in ``rejects_folder``. Returns the
     merged counts with ``outputs``, the number of folders that hold each word.
     """
     require_new_folder(spark, output_folder)
     require_new_folder(spark, rejects_folder)
-    with cached(read_count_lines(spark, [_published(spark, folder) for folder in folders])) as lines:
+    outputs = {output.pattern for folder in folders for output in _finished_outputs(spark, Location(spark, folder))}
+    with cached(read_count_lines(spark, sorted(outputs))) as lines:
         lines.where(F.col("word").isNull()).select("folder", "line").write.parquet(rejects_folder)
         merged = materialize(
             lines.dropna(subset=["word"])
@@ -102,7 +112,18 @@ def merge_count_folders(
     return merged
 
 
-def _published(spark: SparkSession, folder: str) -> str:
-    """Of a restartable count only the published attempt is output; any other folder is so as a whole."""
-    is_restartable = Location(spark, folder).holds(f"{_ATTEMPT}-*")
-    return RestartableWordCount(spark, folder).finished_folder() if is_restartable else folder
+def _finished_outputs(spark: SparkSession, folder: Location) -> Iterator[Location]:
+    """The innermost folders at or below ``folder`` that count as output, and the files beside subfolders."""
+    if not folder.exists():
+        raise FileNotFoundError(f"{folder.path} does not exist.")
+    subfolders = folder.subfolder_names()
+    if "_temporary" in subfolders:
+        raise UnfinishedOutputError(f"The word count in {folder.path} has not finished.")
+    if any(name.startswith(f"{_ATTEMPT}-") for name in subfolders):
+        yield Location(spark, RestartableWordCount(spark, folder.path).finished_folder())
+    elif not subfolders:
+        yield folder
+    else:
+        for name in folder.names():
+            if not name.startswith(("_", ".")):
+                yield from _finished_outputs(spark, folder / name)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.errors import require_positive
-from bibliomill.operators.joins import TILE_ROWS, tiled_join
+from bibliomill.operators.joins import TILE_ROWS, broadcast_if_small, tiled_join
 from bibliomill.operators.matching import best_matches, summed_entries, unit_vectors
 from bibliomill.session import materialize
 
@@ -90,6 +90,28 @@ def own_year_pairs(years: Column, window: int | Column) -> Column:
     return F.aggregate(F.transform(years, followers), F.lit(0).cast("bigint"), lambda total, pairs: total + pairs)
 
 
+def network_size(activity: DataFrame, window: int = WINDOW_YEARS) -> DataFrame:
+    """One row: the authors, their author and year pairs, the edges, and the authors without any edge.
+
+    An author's edges are the pairs in the years around theirs, less their own, so none is listed.
+    """
+    year = F.col("year")
+    around = F.explode(F.concat(years_before(year, window), years_after(year, window)))
+    nearby = materialize(activity.select(around.alias("year")).groupBy("year").agg(F.count("*").alias("nearby")))
+    own_pairs = own_year_pairs(F.sort_array(F.collect_list(year.cast("bigint"))), window)
+    authors = (
+        activity.join(broadcast_if_small(nearby), "year", "left")
+        .groupBy("author")
+        .agg(F.count("*").alias("pairs"), (F.sum(F.coalesce("nearby", F.lit(0))) - 2 * own_pairs).alias("edge_ends"))
+    )
+    return authors.agg(
+        F.count("*").alias("authors"),
+        F.sum("pairs").alias("author_year_count"),
+        F.expr("sum(edge_ends) div 2").alias("edges"),
+        F.count_if(F.col("edge_ends") == 0).alias("isolated_authors"),
+    ).fillna(0)
+
+
 def closest_influencers(book_vectors: DataFrame, window: int = WINDOW_YEARS, k: int = 3) -> DataFrame:
     """For each follower, the ``k`` influencers whose summed book vectors are most like their own.
 

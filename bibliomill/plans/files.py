@@ -7,9 +7,9 @@ from bibliomill.operators.word_count import count_words
 from bibliomill.plans import inputs
 from bibliomill.sources import folders
 from bibliomill.sources.count_files import read_count_lines, write_counts
+from bibliomill.sources.folders import MIN_PARTITIONS
 
 SPLIT_BYTES = 32 * 1024 * 1024
-MIN_PARTITIONS = 20
 
 
 def read_book_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomill.jobs.influence import author_influence
+from bibliomill.jobs.influence import InfluenceNetwork, network_report
 from bibliomill.operators import centrality, degrees, influence, reachability, tfidf
 from bibliomill.operators.catalog import header_columns
 from bibliomill.operators.influence import WINDOW_YEARS
@@ -15,7 +15,12 @@ SWEPT_WINDOWS = (1, 2, 3, 5, 10)
 
 def author_influence_job(spark: SparkSession, data_dir: str, window: int = WINDOW_YEARS) -> DataFrame:
     """The five most influential and the five most influenced authors of the library."""
-    return author_influence(spark, inputs.books_path(data_dir), window)
+    return InfluenceNetwork(spark, inputs.books_path(data_dir), window).rankings()
+
+
+def influence_network_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The books, authors, edges and isolated authors of the upload folder's network, even without edges."""
+    return network_report(spark, f"{inputs.upload_folder(spark, data_dir)}/*.txt")
 
 
 def author_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Word counts as folders of unquoted ``word<TAB>count`` lines, sorted by word across the files."""
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomill.functions.paths import parent_folder, path_from_uri
-from bibliomill.functions.text import decode_utf8, split_lines
+from bibliomill.functions.paths import is_compressed, parent_folder, path_from_uri
+from bibliomill.functions.text import decode_utf8
+from bibliomill.operators.joins import broadcast_if_small
+from bibliomill.session import materialize
 from bibliomill.sources.filesystem import require_new_folder
 
 LINES_PER_FILE = 1_000_000
-WHOLE_READ_BYTES = 64 * 1024 * 1024
 
 _COUNT_LINE = r"\A[^ \t\n\r\f]+\t[0-9]+\z"
 
@@ -24,27 +26,17 @@ def write_counts(counts: DataFrame, folder: str, subfolder_by: str | None = None
     lines.write.options(**options).partitionBy(*subfolders).text(folder)
 
 
-def read_count_lines(
-    spark: SparkSession, folders: Sequence[str], whole_read_bytes: int = WHOLE_READ_BYTES
-) -> DataFrame:
-    """``(folder, line, word, count)`` for each line of every file below ``folders``.
+def read_count_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``(folder, line, word, count)`` for each line of every file at or below ``paths``.
 
-    ``word`` and ``count`` are null where a line isn't a word, a tab and a count.
-
-    Spark's line reader drops a byte-order mark at the start of a file, although it may belong to
-    the first word. Files up to ``whole_read_bytes`` are therefore read whole, which covers those
-    that :func:`write_counts` makes. Larger ones are read in splits.
+    ``word`` and ``count`` are null where a line isn't a word, a tab and a count. Lines end at LF or
+    CRLF. Files of any size are read in splits, and a first word keeps its byte-order mark.
     """
-    reader = spark.read.schema("value string").option("recursiveFileLookup", True)
-    size, uri = F.col("_metadata.file_size"), F.col("_metadata.file_path")
-    folder = parent_folder(path_from_uri(uri)).alias("folder")
-
-    small = reader.text(list(folders), wholetext=True).where(size <= whole_read_bytes).select(folder, "value")
-    large = reader.text(list(folders), wholetext=False).where(size > whole_read_bytes)
-    each_line = split_lines(decode_utf8(F.col("value")))
-    lines = small.select("folder", F.explode(each_line).alias("line")).union(
-        large.select(folder, decode_utf8(F.col("value")))
-    )
+    scan = spark.read.schema("value string").text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    lines = _with_byte_order_marks(scan).withColumn("value", decode_utf8(value))
+    lines = lines.select(parent_folder(path_from_uri("uri")).alias("folder"), line.alias("line"))
 
     count = F.when(F.col("line").rlike(_COUNT_LINE), F.substring_index("line", "\t", -1).try_cast("bigint"))
     word = F.when(F.col("count").isNotNull(), F.substring_index("line", "\t", 1))
@@ -54,3 +46,23 @@ def read_count_lines(
 def read_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The ``(word, count)`` rows of a folder that :func:`write_counts` made."""
     return read_count_lines(spark, [folder]).select("word", "count")
+
+
+def _with_byte_order_marks(scan: DataFrame) -> DataFrame:
+    """``(uri, value)`` of each line, with the mark put back that Spark drops at the start of a file.
+
+    A plain file had one if it is that much longer than its lines, give or take the last line feed.
+    """
+    uri, size = F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size")
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    lines, files = scan.select(uri, "value"), scan.select(uri, size, "value", place.alias("place")).groupBy("uri")
+    missing = F.max("file_size") - F.sum(F.octet_length("value") + 1)
+    is_marked = (missing.isin(len(BOM_UTF8) - 1, len(BOM_UTF8)) & ~is_compressed("uri")).alias("is_marked")
+    if files.agg(is_marked).where("is_marked").isEmpty():
+        return lines
+    firsts = materialize(files.agg(F.min_by("value", "place").alias("value"), is_marked).where("is_marked"))
+    firsts = firsts.drop("is_marked")
+    few = broadcast_if_small(firsts)
+    same_as_first = lines.join(few, lines.columns, "left_semi").exceptAll(firsts)
+    mended = firsts.withColumn("value", F.concat(F.lit(BOM_UTF8.decode()), "value"))
+    return lines.join(few, lines.columns, "left_anti").union(same_as_first).union(mended)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,30 +28,24 @@ class Location:
         """The path as ``pyarrow.fs`` expects it, for Python code that runs outside the JVM's reach."""
         return self._path.toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take brackets and the like for wildcards."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+
     def exists(self) -> bool:
         """Whether anything stands at this path."""
         return self._files.exists(self._path)
 
-    def holds(self, pattern: str) -> bool:
-        """Whether a name in this folder matches a glob pattern."""
-        return bool(self._files.globStatus((self / pattern)._path))
-
     def names(self) -> list[str]:
         """The sorted names in a small bookkeeping folder; none if it doesn't exist."""
         if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
-    def first_file_name(self) -> str | None:
-        """The name of some visible file at or below this path."""
-        if not self.exists():
-            return None
-        files = self._files.listFiles(self._path, True)
-        while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
-        return None
+    def subfolder_names(self) -> list[str]:
+        """Those of :meth:`names` that are folders."""
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path) if status.isDirectory())
 
     def make_folder(self) -> None:
         """Create this folder and its parents, if they are missing."""

@@ -6,20 +6,24 @@ declares, and ill-formed ones become U+FFFD.
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from typing import TypedDict
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bibliomill.errors import require_positive
-from bibliomill.functions.paths import file_name, is_hidden, path_from_uri
+from bibliomill.functions.paths import file_name, is_compressed, is_hidden, path_from_uri
 from bibliomill.functions.text import decode_utf8, drop_byte_order_mark, split_lines
-from bibliomill.session import scoped_session, small_frame
+from bibliomill.session import scoped_session, small_frame, tasks_for
 from bibliomill.sources.filesystem import Location
 from bibliomill.sources.tables import SCHEMAS, spread
 
 BOOK_PATTERN = "*.txt"
+INPUT_FORMATS = ("files", "table")
+MIN_PARTITIONS = 20
 FILES_PER_BATCH = 1000
 LINE_SCHEMA = "file_path string, file_name string, line string"
 WHOLE_FILE_SCHEMA = "file_path string, file_name string, text string"
@@ -27,11 +31,18 @@ WHOLE_FILE_SCHEMA = "file_path string, file_name string, text string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SMALL_FILES_PER_SPLIT = 128
 _SMALL_FILE_BYTES = 1024 * 1024
-_COMPRESSED_NAME = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+_LISTED_FILES_PER_TASK = 5000
 # On local disk Hadoop looks for a checksum file beside each input, and fails if the name has a colon.
 _ANY_LOCAL_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
+class Reading(TypedDict, total=False):
+    """The options of :func:`read_books`, which every job over books passes on."""
+
+    min_partitions: int | None
+    input_format: str | None
+
+
 def read_line_files(
     spark: SparkSession, path: str, max_split_bytes: int | None = None, decompress: bool = False
 ) -> DataFrame:
@@ -43,7 +54,7 @@ def read_line_files(
     Small files are read whole and cut up afterwards, as Spark's line reader is slow to open a file.
     """
     is_small = F.col("_metadata.file_size") <= min(_SMALL_FILE_BYTES, max_split_bytes or _SMALL_FILE_BYTES)
-    read_whole = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_NAME), not decompress).otherwise(is_small)
+    read_whole = F.when(is_compressed("_metadata.file_name"), not decompress).otherwise(is_small)
 
     def scan(session: SparkSession) -> DataFrame:
         whole = session.read.options(**_ANY_LOCAL_NAME).format("binaryFile").load(path).where(read_whole)
@@ -67,11 +78,7 @@ def read_whole_files(
         files = session.read.format("binaryFile").options(pathGlobFilter=pattern, **_ANY_LOCAL_NAME).load(folder)
         return _whole_texts(files).unionByName(_zero_byte_files(files))
 
-    settings = {}
-    if min_partitions is not None:
-        require_positive(min_partitions=min_partitions)
-        settings["spark.sql.files.minPartitionNum"] = min_partitions
-    return _scan_with(spark, settings, WHOLE_FILE_SCHEMA, scan)
+    return _scan_with(spark, _parallelism_settings(min_partitions), WHOLE_FILE_SCHEMA, scan)
 
 
 def watch_whole_files(
@@ -89,22 +96,33 @@ def watch_whole_files(
     return _whole_texts(reader.options(**options, **_ANY_LOCAL_NAME).load(folder))
 
 
-def read_lines(spark: SparkSession, path: str, max_split_bytes: int | None = None) -> DataFrame:
-    """The ``line`` column of a Parquet table, or the lines of plain or compressed text files."""
-    if not _is_parquet(spark, path):
-        return spread(read_line_files(spark, path, max_split_bytes, decompress=True).select("line"))
-    schema, settings = "line string", _split_settings(max_split_bytes)
-    return spread(_scan_with(spark, settings, schema, lambda session: session.read.schema(schema).parquet(path)))
+def read_lines(
+    spark: SparkSession, path: str, max_split_bytes: int | None = None, input_format: str | None = None
+) -> DataFrame:
+    """The ``line`` column of a Parquet table, or the lines of plain or compressed text files.
+
+    ``input_format`` is as for :func:`read_books`.
+    """
+    if _is_table(spark, path, input_format):
+        return spread(_read_columns(spark, path, "line string", _split_settings(max_split_bytes)))
+    return spread(read_line_files(spark, path, max_split_bytes, decompress=True).select("line"))
 
 
-def read_books(spark: SparkSession, location: str) -> DataFrame:
-    """``(file_path, text)`` from a Parquet table, a folder of books or a pattern like ``books/*.txt``."""
-    if _is_parquet(spark, location):
-        return spark.read.schema(SCHEMAS["book_files"]).parquet(location).select("file_path", "text")
+def read_books(
+    spark: SparkSession, location: str, min_partitions: int | None = None, input_format: str | None = None
+) -> DataFrame:
+    """``(file_path, text)`` from a Parquet table, a folder of books or a pattern like ``books/*.txt``.
+
+    ``min_partitions`` asks for at least that many tasks. ``input_format`` is one of
+    :data:`INPUT_FORMATS`. Without it the files' suffixes decide, and a folder that holds both Parquet
+    and other files raises ``ValueError``. So does a table that lacks a column.
+    """
+    if _is_table(spark, location, input_format):
+        return _read_columns(spark, location, SCHEMAS["book_files"], _parallelism_settings(min_partitions))
     folder, _, last = location.rpartition("/")
     if any(wildcard in last for wildcard in "*?[{"):
-        return read_whole_files(spark, folder or ".", last).drop("file_name")
-    return read_whole_files(spark, location).drop("file_name")
+        return read_whole_files(spark, folder or ".", last, min_partitions).drop("file_name")
+    return read_whole_files(spark, location, min_partitions=min_partitions).drop("file_name")
 
 
 def write_files(files: DataFrame, folder: str) -> int:
@@ -142,8 +160,44 @@ def _write_file(store: arrow_fs.FileSystem, folder: str, name: str, content: byt
     store.move(draft, path)
 
 
-def _is_parquet(spark: SparkSession, path: str) -> bool:
-    return path.endswith(".parquet") or (Location(spark, path).first_file_name() or "").endswith(".parquet")
+def _is_table(spark: SparkSession, path: str, input_format: str | None) -> bool:
+    if input_format is not None:
+        if input_format not in INPUT_FORMATS:
+            raise ValueError(f"Unknown input format {input_format!r}; choose from {', '.join(INPUT_FORMATS)}.")
+        return input_format == "table"
+    if path.endswith((".parquet", ".txt")):
+        return path.endswith(".parquet")
+
+    def files(pattern: str) -> int:
+        reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, **_ANY_LOCAL_NAME)
+        return len(reader.load(path, pathGlobFilter=pattern)._jdf.inputFiles())
+
+    parquet_files = files("*.parquet")
+    if parquet_files and parquet_files < files("*"):
+        raise ValueError(f"{path} holds both Parquet and other files; say which input format is meant.")
+    return parquet_files > 0
+
+
+def _read_columns(spark: SparkSession, path: str, schema: str, settings: Mapping[str, int]) -> DataFrame:
+    """The columns of ``schema`` from a Parquet table that really has them."""
+
+    def scan(session: SparkSession) -> DataFrame:
+        table = session.read.parquet(path)
+        found = {field.name.lower(): field.dataType for field in table.schema}
+        for field in StructType.fromDDL(schema):
+            if found.get(field.name) != field.dataType:
+                raise ValueError(f"The table {path} has no {field.dataType.simpleString()} column {field.name!r}.")
+        return table
+
+    return _scan_with(spark, settings, schema, scan)
+
+
+def _parallelism_settings(min_partitions: int | None) -> dict[str, int]:
+    if min_partitions is None:
+        return {}
+    require_positive(min_partitions=min_partitions)
+    # Spark makes no split smaller than what it reckons that opening a file costs.
+    return {"spark.sql.files.minPartitionNum": min_partitions, "spark.sql.files.openCostInBytes": 64 * 1024}
 
 
 def _split_settings(max_split_bytes: int | None) -> dict[str, int]:
@@ -180,10 +234,15 @@ def _whole_texts(files: DataFrame) -> DataFrame:
 
 
 def _zero_byte_files(files: DataFrame) -> DataFrame:
-    """Spark lists empty files but never opens them, so they are recovered from its listing."""
-    spark = files.sparkSession
-    # Joined in the JVM, the listing takes one call to fetch instead of one per file.
-    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", files._jdf.inputFiles()).split(" ")
-    listed = spark.createDataFrame(pa.table({"uri": uris})).where(F.col("uri") != "")
+    """Spark lists empty files but never opens them, so the executors pick them out of its listing.
+
+    The listing goes to them in slices, straight from the JVM, and works on any store that Spark reads.
+    """
+    spark, jvm, uris = files.sparkSession, files.sparkSession._jvm, files._jdf.inputFiles()
+    tasks = tasks_for(spark, len(uris), _LISTED_FILES_PER_TASK)
+    as_list = jvm.scala.jdk.javaapi.CollectionConverters.asJava(jvm.scala.Predef.genericWrapArray(uris))
+    slices = spark._jsc.parallelize(as_list, tasks)
+    strings = spark._jsparkSession.createDataset(slices.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(strings.toDF(), spark).toDF("uri")
     candidates = _with_file_names(listed, F.lit("").alias("text"), "uri")
     return candidates.join(_whole_texts(files).select("file_path"), "file_path", "left_anti")

@@ -50,7 +50,9 @@ def test_similarity_and_influence(run):
     assert "|11.txt|" in closest and "|12.txt|" not in closest
     assert "No book is named '9.txt'" in run("similar-books @books --target 9.txt", status=1)
     assert "|influential|1|Ann|2|3|" in run("author-influence @books/*.txt")
-    assert "Ann" not in run("author-influence @books --window 2")
+    without_edges = run("author-influence @books --window 2 --min-partitions 3 --input-format files")
+    assert "Ann" not in without_edges and "author_year_count|3" in without_edges and "edges|0" in without_edges
+    assert "min_partitions must be positive" in run("similar-books @books --min-partitions 0", status=1)
     assert "|book_metadata|4|3|" in run("analyze @books @analysis")
 
 
@@ -58,6 +60,7 @@ def test_updates_and_streams(run, odd_dir):
     assert "|/lib/new/1.txt|" in run(f"update history @history --books @books --updates {odd_dir}/book_updates.parquet")
     assert run("stream upload-catalog @books @uploads").count(".txt|") == 4
     assert run("stream upload-catalog @books @uploads").count(".txt|") == 4
+    assert "must be positive" in run("stream upload-catalog @books @other --state-partitions 0", status=1)
     assert "--books" in run("stream alerts @feed @alerts", status=1)
 
 

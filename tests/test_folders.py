@@ -1,13 +1,14 @@
 """Reading folders of files with awkward names and bytes."""
 
 import gzip
+import os
 import re
 from collections import Counter
 
 import pytest
 from pyspark.errors import PythonException
 
-from bibliomill.plans import files
+from bibliomill.plans import files, inputs
 from bibliomill.sources import folders
 from tests.brute_force import file_lines, visible_uploads
 from tests.support import assert_same_rows, rows_of
@@ -57,6 +58,35 @@ def test_no_split_size_loses_or_repeats_a_line(spark, tmp_path, split_bytes):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
 
 
+def test_the_split_size_caps_the_tasks_of_a_table(spark, library_dir, monkeypatch):
+    monkeypatch.setattr(files, "SPLIT_BYTES", os.path.getsize(inputs.lines_path(library_dir)) // 100)
+    assert files.scan_split_size(spark, library_dir).rdd.getNumPartitions() >= 100
+
+
+def test_books_are_read_with_the_parallelism_asked_for(spark, tmp_path, large_dir):
+    for number in range(120):
+        (tmp_path / f"{number}.txt").write_text("text")
+    books = folders.read_books(spark, f"{tmp_path}/*.txt", min_partitions=40)
+    assert books.selectExpr("spark_partition_id()").distinct().count() >= 40
+    assert folders.read_books(spark, inputs.books_path(large_dir), min_partitions=40).rdd.getNumPartitions() >= 40
+
+
+def test_a_table_without_the_expected_column_is_refused(spark, odd_dir):
+    with pytest.raises(ValueError, match="no string column 'line'"):
+        folders.read_lines(spark, inputs.books_path(odd_dir))
+    with pytest.raises(ValueError, match="no string column 'text'"):
+        folders.read_books(spark, inputs.lines_path(odd_dir))
+
+
+@pytest.mark.parametrize("stray", ["0.parquet", "z.parquet"])
+def test_a_mixed_folder_needs_its_format_named(spark, tmp_path, stray):
+    (tmp_path / "book.txt").write_text("text")
+    (tmp_path / stray).write_text("stray")
+    with pytest.raises(ValueError, match="both Parquet and other"):
+        folders.read_books(spark, str(tmp_path))
+    assert [row.text for row in folders.read_books(spark, str(tmp_path), input_format="files").collect()] == ["text"]
+
+
 def test_a_word_count_reads_compressed_files(spark, tmp_path):
     (tmp_path / "packed.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
     (tmp_path / "plain").write_text("three")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from bibliomill.errors import OutputExistsError, UnfinishedOutputError
 from bibliomill.jobs.concordance import WordIndex
-from bibliomill.jobs.word_count import RestartableWordCount, merge_count_folders, run_word_count
+from bibliomill.jobs.word_count import RestartableWordCount, count_each_folder, merge_count_folders, run_word_count
 from bibliomill.operators import concordance
 from bibliomill.operators.word_count import COUNT_SCHEMA
 from bibliomill.plans import words, words_sql
-from bibliomill.sources.count_files import read_count_lines, read_counts, write_counts
+from bibliomill.sources.count_files import read_counts, write_counts
 from bibliomill.sources.tables import read_table
 from tests.brute_force import file_lines, visible_uploads, word_counts
 from tests.support import assert_matches_sql, assert_same_rows, failing, physical_plan, rows_of
@@ -46,11 +46,40 @@ def test_words_survive_the_files_sorted_across_them(spark, tmp_path, as_on_a_clu
     assert_same_rows(read_counts(spark, str(tmp_path / "out")).collect(), counts)
 
 
-def test_large_count_files_are_read_in_splits(spark, tmp_path):
-    (tmp_path / "small").write_text("a\t1\n")
-    (tmp_path / "large").write_text("b\t2\nc\t3\nbroken\n")
-    lines = read_count_lines(spark, [str(tmp_path)], whole_read_bytes=5)
-    assert_same_rows(lines.select("word", "count").collect(), [("a", 1), ("b", 2), ("c", 3), (None, None)])
+@pytest.mark.parametrize("split_bytes, ending", [(16, "\n"), (16, ""), (10**8, "\r\n")])
+def test_a_leading_byte_order_mark_survives_any_number_of_splits(spark, tmp_path, settings, split_bytes, ending):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    counts = [("\ufeffword", 1), ("word", 1), ("\ufeffword", 1), *((f"é{number}", number) for number in range(12))]
+    (tmp_path / "marked").write_bytes(("\n".join(f"{word}\t{count}" for word, count in counts) + ending).encode())
+    (tmp_path / "plain").write_text("word\t1\n")
+    assert_same_rows(read_counts(spark, str(tmp_path)).collect(), [*counts, ("word", 1)])
+
+
+def test_a_folder_without_words_gets_an_output_too(spark, tmp_path):
+    rows = [("/a/1", "salt"), ("/blank/1", " "), ("/unreadable/1", None)]
+    count_each_folder(spark.createDataFrame(rows, "file_path string, line string"), f"{tmp_path}/each")
+    assert sorted(map(written_lines, (tmp_path / "each").glob("input=*"))) == [[], [], [b"salt\t1"]]
+
+
+def test_merging_takes_only_published_attempts_at_any_depth(spark, tmp_path):
+    def merge(name, *folders):
+        return rows_of(merge_count_folders(spark, folders, f"{tmp_path}/{name}", f"{tmp_path}/{name}-rejects"))
+
+    runs = f"{tmp_path}/runs"
+    old, new = (spark.createDataFrame([("w", count)], COUNT_SCHEMA) for count in (1, 10))
+    job = RestartableWordCount(spark, f"{runs}/monday/a")
+    write_counts(old, f"{runs}/plain [1]")
+    job.stage(old)
+    with pytest.raises(UnfinishedOutputError):
+        merge("early", runs)
+    job.run(old)
+    assert merge("first", runs) == [("w", 2, 2)]
+    job.run(new, replace=True)
+    assert merge("second", runs, f"{runs}/monday") == [("w", 11, 2)]
+
+    (tmp_path / "runs/stopped/_temporary").mkdir(parents=True)
+    with pytest.raises(UnfinishedOutputError, match="stopped"):
+        merge("third", runs)
 
 
 def test_merging_sets_malformed_lines_aside(spark, tmp_path):
@@ -91,6 +120,11 @@ def test_restart_and_replace(spark, tmp_path):
     assert rows_of(merged) == [("second", 1, 1)]
 
 
+def test_sorted_counts_come_in_byte_order(spark, library_dir, as_on_a_cluster):
+    found = [row.word.encode() for row in words.sorted_word_counts(spark, library_dir).collect()]
+    assert found == sorted(found)
+
+
 def test_restarted_folder_count(spark, any_dir):
     lines = [line for content in visible_uploads(any_dir).values() for line in file_lines(content)]
     assert_same_rows(words.word_count_folder_restart(spark, any_dir).collect(), word_counts(lines))
