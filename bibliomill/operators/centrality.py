@@ -5,150 +5,120 @@ year, add up the totals of the linked years, and take off what the author gave t
 Authors with the same years always score the same and are carried as one *cohort* row.
 """
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.errors import require_positive
-from bibliomill.functions.vectors import double_array, ratio_or_zero
+from bibliomill.functions.vectors import ratio_or_zero
 from bibliomill.operators.influence import WINDOW_YEARS, active_years, own_year_pairs
-from bibliomill.operators.joins import broadcast_if_small
+from bibliomill.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from bibliomill.session import materialize
 
 ITERATIONS = 20
 DAMPING = 0.85
-MAX_CALENDAR_YEARS = 10_000
 
-_STEPS_PER_CHECKPOINT = 5
+# A key that is no year, as years are 32-bit. The total over all authors travels under it.
+_EVERYBODY = 1 << 40
 
 
 class _Network:
     """The cohorts of a network, and sums over their edges.
 
-    With at most ``max_calendar_years`` distinct years, the yearly totals are collected and sent
-    back as a constant, so the cohorts are never shuffled. With more, they are joined.
+    The yearly totals are partial aggregates that are joined back inside the plan; none is collected.
     """
 
-    def __init__(self, activity: DataFrame, window: int, max_calendar_years: int):
+    def __init__(self, activity: DataFrame, window: int):
         require_positive(window=window)
         self._window = window
-        self._steps = 0
         self._authors = materialize(active_years(activity))
-        distinct_years = self._authors.select(F.explode("years")).distinct()
-        calendar = sorted(year for (year,) in distinct_years.limit(max_calendar_years + 1).collect())
-        self._calendar = calendar if len(calendar) <= max_calendar_years else None
-
-        years = double_array(self._calendar or []).cast("array<bigint>")
-        places = F.transform("years", lambda year: (F.array_position(years, year) - 1).cast("int"))
         self.cohorts = materialize(
             self._authors.groupBy("years").agg(
-                F.count("*").alias("authors"),
-                own_year_pairs(F.col("years"), window).alias("own_pairs"),
-                places.alias("places"),
+                F.count("*").cast("double").alias("authors"), own_year_pairs(F.col("years"), window).alias("own_pairs")
             )
         )
+        calendar = self.cohorts.select(F.explode("years")).distinct().count()
+        self._strategy = "broadcast" if calendar * window < BROADCAST_ROWS else "merge"
 
     def set(self, name: str, value: Column) -> None:
         """Add or replace a cohort column."""
         self.cohorts = self.cohorts.withColumn(name, value)
 
-    def sum_followers(self, name: str, value: Column, beside: Column) -> float:
+    def sum_followers(self, name: str, value: Column, beside: Column) -> None:
         """Set ``name`` to the sum of ``value`` at the far end of each outgoing edge.
 
-        Returns the sum of ``beside`` over all authors, which the same pass takes along.
+        The same pass sets ``total`` to the sum of ``beside`` over all authors.
         """
-        return self._sum_linked(name, value, beside, range(1, self._window + 1))
+        self._sum_linked(name, value, beside, f"year - {self._window}, year - 1")
 
-    def sum_influencers(self, name: str, value: Column, beside: Column) -> float:
+    def sum_influencers(self, name: str, value: Column, beside: Column) -> None:
         """Like :meth:`sum_followers`, over incoming edges."""
-        return self._sum_linked(name, value, beside, range(-self._window, 0))
+        self._sum_linked(name, value, beside, f"year + 1, year + {self._window}")
 
     def by_author(self, *columns: Column | str) -> DataFrame:
         """Cohort columns, spelled out for each author."""
-        scores = materialize(self.cohorts.select("years", *columns))
-        return self._authors.join(broadcast_if_small(scores), "years").drop("years")
-
-    def _sum_linked(self, name: str, value: Column, beside: Column, gaps: range) -> float:
-        self._steps += 1
-        if self._calendar is None or self._steps % _STEPS_PER_CHECKPOINT == 0:
-            self.cohorts = materialize(self.cohorts)
-        # The total of `beside` travels under a null year.
-        totals = (
-            self.cohorts.select("authors", "years", value.alias("value"), beside.alias("beside"))
-            .selectExpr("*", "explode(array_append(years, CAST(NULL AS BIGINT))) AS year")
-            .groupBy("year")
-            .agg(F.expr("sum(double(authors) * if(year IS NULL, beside, value)) AS total"))
+        return self._authors.join(broadcast_if_small(self.cohorts.select("years", *columns)), "years").drop("years")
+
+    def _sum_linked(self, name: str, value: Column, beside: Column, receiving_years: str) -> None:
+        kept = [column for column in self.cohorts.columns if column not in (name, "total")]
+        by_year = self.cohorts.select(*kept, value.alias("value"), beside.alias("beside")).selectExpr(
+            "*", f"explode(array_append(years, {_EVERYBODY})) AS year"
+        )
+        is_year = f"year <> {_EVERYBODY}"
+        given = by_year.selectExpr(
+            f"explode(if({is_year}, sequence({receiving_years}), array(year))) AS year",
+            f"authors * if({is_year}, value, beside) AS amount",
+        )
+        totals = given.groupBy("year").agg(F.sum("amount").alias("amount"))
+        self.cohorts = materialize(
+            by_year.join(totals.hint(self._strategy), "year")
+            .groupBy(*kept)
+            .agg(
+                F.expr(f"greatest(sum(if({is_year}, amount, 0)) - own_pairs * max(value), 0) AS {name}"),
+                F.expr(f"sum(if({is_year}, 0, amount)) AS total"),
+            )
         )
-        cohorts, total = self._joined(totals, gaps) if self._calendar is None else self._looked_up(totals, gaps)
-        without_own = F.greatest(F.col("linked") - F.col("own_pairs") * value, F.lit(0.0))
-        self.cohorts = cohorts.withColumn(name, without_own).drop("linked")
-        return total
-
-    def _looked_up(self, totals: DataFrame, gaps: range) -> tuple[DataFrame, float]:
-        by_year = defaultdict(float, totals.collect())
-        linked = double_array(sum(by_year[year + gap] for gap in gaps) for year in self._calendar)
-        summed = F.aggregate("places", F.lit(0.0), lambda so_far, place: so_far + linked[place])
-        return self.cohorts.withColumn("linked", summed), by_year[None]
-
-    def _joined(self, totals: DataFrame, gaps: range) -> tuple[DataFrame, float]:
-        totals = materialize(totals)
-        shifted = totals.select("*", F.explode(F.lit(list(gaps))).alias("gap")).withColumn("year", F.expr("year - gap"))
-        linked = broadcast_if_small(materialize(shifted.groupBy("year").agg(F.sum("total").alias("total"))))
-        by_year = self.cohorts.select("years", F.explode("years").alias("year")).join(linked, "year")
-        summed = by_year.groupBy("years").agg(F.sum("total").alias("linked"))
-        beside = totals.where(F.col("year").isNull()).first()
-        return self.cohorts.join(summed, "years", "left"), beside.total if beside else 0.0
 
 
 def pagerank(
-    activity: DataFrame,
-    window: int = WINDOW_YEARS,
-    iterations: int = ITERATIONS,
-    damping: float = DAMPING,
-    max_calendar_years: int = MAX_CALENDAR_YEARS,
+    activity: DataFrame, window: int = WINDOW_YEARS, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """``(author, score)``, with credit flowing from followers back to their influencers.
 
     An author without influencers shares their score among everybody. Scores sum to 1.
     """
-    network = _Network(activity, window, max_calendar_years)
-    population = network.sum_influencers("incoming", F.lit(1.0), F.lit(1.0)) or 1.0
-    network.set("score", F.lit(1 / population))
-    score, incoming = F.col("score"), F.col("incoming")
+    network = _Network(activity, window)
+    score, incoming, population, total = map(F.col, ("score", "incoming", "population", "total"))
+    network.sum_influencers("incoming", F.lit(1.0), F.lit(1.0))
+    network.set("population", total)
+    network.set("score", 1 / population)
     per_edge, undirected = ratio_or_zero(score, incoming), F.when(incoming == 0, score).otherwise(0.0)
     for _ in range(iterations):
-        shared = network.sum_followers("score", per_edge, undirected)
-        network.set("score", (1 - damping + damping * shared) / population + damping * score)
+        network.sum_followers("score", per_edge, undirected)
+        network.set("score", (1 - damping + damping * total) / population + damping * score)
     return network.by_author("score")
 
 
-def hubs_and_authorities(
-    activity: DataFrame,
-    window: int = WINDOW_YEARS,
-    iterations: int = ITERATIONS,
-    max_calendar_years: int = MAX_CALENDAR_YEARS,
-) -> DataFrame:
+def hubs_and_authorities(activity: DataFrame, window: int = WINDOW_YEARS, iterations: int = ITERATIONS) -> DataFrame:
     """``(author, hub, authority)`` of every author with an edge; each column sums to 1.
 
     A good hub is followed by good authorities, and a good authority follows good hubs.
     """
     require_positive(iterations=iterations)
-    network = _Network(activity, window, max_calendar_years)
+    network = _Network(activity, window)
     one = F.lit(1.0)
     network.sum_influencers("incoming", one, one)
     network.sum_followers("outgoing", one, one)
     network.set("hub", one)
     hub, authority, incoming, outgoing = map(F.col, ("hub", "authority", "incoming", "outgoing"))
 
-    def scaled(score: Column, edges: Column, total: float) -> Column:
-        return F.when(edges > 0, score / (total or 1.0)).otherwise(0.0)
+    def scaled(score: Column, edges: Column) -> Column:
+        return F.when(edges > 0, ratio_or_zero(score, F.col("total"))).otherwise(0.0)
 
     # New scores sum to the old ones weighted by their edges, so scaling needs no pass of its own.
     for _ in range(iterations):
-        total = network.sum_influencers("authority", hub, hub * outgoing)
-        network.set("authority", scaled(authority, incoming, total))
-        total = network.sum_followers("hub", authority, authority * incoming)
-        network.set("hub", scaled(hub, outgoing, total))
+        network.sum_influencers("authority", hub, hub * outgoing)
+        network.set("authority", scaled(authority, incoming))
+        network.sum_followers("hub", authority, authority * incoming)
+        network.set("hub", scaled(hub, outgoing))
     scores = network.by_author(hub, authority, (incoming + outgoing > 0).alias("has_edge"))
     return scores.where("has_edge").drop("has_edge")

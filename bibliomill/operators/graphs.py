@@ -1,111 +1,34 @@
-"""Strong components and shortest paths of a ``(source, target)`` edge table.
+"""Shortest paths and strong components of a directed ``(source, target)`` edge table.
 
 These run on graphs that Spark has already contracted, such as the graph of years. Such a graph is
-usually tiny but deep, so that passing messages along it would take dozens of near-empty jobs. Up
-to ``local_edges`` edges it is therefore walked in memory; a larger one is solved by joins.
+small but deep, so paths are doubled in length instead of grown edge by edge: a depth of ``d`` takes
+``log2 d`` joins, at the price of one row for each two nodes of which one reaches the other.
 """
 
-from collections import defaultdict, deque
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliomill.session import materialize, small_frame
-
-LOCAL_EDGES = 500_000
+from bibliomill.session import materialize
 
-Edge = tuple[int, int]
 
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """``(source, target, hops)``: the fewest edges, at least one, from each node to each that it reaches."""
+    paths, longest = materialize(edges.select("source", "target", F.lit(1).alias("hops"))), 1
+    # A shortest path longer than those known starts with one of the longest of them.
+    while not (farthest := paths.where(F.col("hops") == longest)).isEmpty():
+        onward = farthest.select("source", F.col("target").alias("via")).join(paths.toDF("via", "target", "hops"), "via")
+        both = paths.union(onward.select("source", "target", F.col("hops") + longest))
+        paths, longest = materialize(both.groupBy("source", "target").agg(F.min("hops").alias("hops"))), 2 * longest
+    return paths
 
-def reverse(edges: DataFrame) -> DataFrame:
-    """The same edges, pointing the other way."""
-    return edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
 
-
-def distances(edges: DataFrame, start: int, local_edges: int = LOCAL_EDGES) -> DataFrame:
+def distances(edges: DataFrame, start: int) -> DataFrame:
     """``(node, hops)``: the fewest edges from ``start`` to each node that it reaches."""
-    spark, edges, schema = edges.sparkSession, materialize(edges), "node bigint, hops int"
-    if edges.count() <= local_edges:
-        return small_frame(spark, _walk(_adjacency(_collect(edges)), start, {}).items(), schema)
-    origin = small_frame(spark, [(start, 0)], "node bigint, value int")
-    return _spread_minimum(edges, origin, cost=1).toDF("node", "hops")
-
-
-def strong_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
-    """``(node, label)`` of every node on an edge. Nodes that reach each other have the same label."""
-    spark, edges, schema = edges.sparkSession, materialize(edges), "node bigint, label bigint"
-    if edges.count() <= local_edges:
-        return small_frame(spark, _label_in_memory(_collect(edges)).items(), schema)
-
-    # Nodes of one component agree on the lowest node that reaches them and the lowest they reach.
-    # Edges between nodes that disagree are cut until none is left to cut.
-    nodes = materialize(edges.union(reverse(edges)).select(F.col("source").alias("node")).distinct())
-    own = nodes.withColumn("value", F.col("node"))
-    while True:
-        upstream = _spread_minimum(edges, own, cost=0).toDF("node", "label")
-        downstream = _spread_minimum(reverse(edges), own, cost=0).toDF("node", "lowest_reached")
-        labels = materialize(upstream.join(downstream, "node"))
-        if labels.where(F.col("label") != F.col("lowest_reached")).isEmpty():
-            return labels.select("node", "label")
-        at_source = edges.join(labels.withColumnRenamed("node", "source"), "source")
-        agreeing = at_source.join(labels.withColumnRenamed("node", "target"), ["target", "label", "lowest_reached"])
-        edges = materialize(agreeing.select("source", "target"))
-
-
-def _spread_minimum(edges: DataFrame, values: DataFrame, cost: int) -> DataFrame:
-    """Pass ``value + cost`` along the edges until no node's value falls any more."""
-    state = values.withColumn("fell", F.lit(True))
-    while True:
-        offers = state.where("fell").join(edges.withColumnRenamed("source", "node"), "node")
-        held = state.select("node", "value", F.col("value").alias("held"))
-        both = held.union(offers.select("target", F.col("value") + cost, F.lit(None)))
-        fell = ~F.min("value").eqNullSafe(F.min("held"))
-        state = materialize(both.groupBy("node").agg(F.min("value").alias("value"), fell.alias("fell")))
-        if state.where("fell").isEmpty():
-            return state.drop("fell")
-
-
-def _collect(edges: DataFrame) -> list[Edge]:
-    table = edges.toArrow()
-    return list(zip(table["source"].to_pylist(), table["target"].to_pylist()))
-
-
-def _adjacency(edges: Iterable[Edge]) -> dict[int, list[int]]:
-    following = defaultdict(list)
-    for source, target in edges:
-        following[source].append(target)
-    return following
-
-
-def _walk(following: dict[int, list[int]], start: int, barred: dict[int, int]) -> dict[int, int]:
-    """Breadth-first hops from ``start``, not entering ``barred`` nodes."""
-    hops, queue = {start: 0}, deque([start])
-    while queue:
-        node = queue.popleft()
-        for target in following[node]:
-            if target not in hops and target not in barred:
-                hops[target] = hops[node] + 1
-                queue.append(target)
-    return hops
-
+    return shortest_paths(edges).where(F.col("source") == start).select(F.col("target").alias("node"), "hops")
 
-def _label_in_memory(edges: list[Edge]) -> dict[int, int]:
-    """Kosaraju's method: walk backwards from each node, latest finished first."""
-    unexplored, seen, finished = _adjacency(edges), set(), []
-    for root, _ in edges:
-        path = [] if root in seen else [root]
-        seen.add(root)
-        while path:
-            targets = unexplored[path[-1]]
-            if not targets:
-                finished.append(path.pop())
-            elif (target := targets.pop()) not in seen:
-                seen.add(target)
-                path.append(target)
 
-    preceding, labels = _adjacency((target, source) for source, target in edges), {}
-    for node in reversed(finished):
-        if node not in labels:
-            labels.update(dict.fromkeys(_walk(preceding, node, labels), node))
-    return labels
+def strong_components(edges: DataFrame) -> DataFrame:
+    """``(node, label)`` of every node on a cycle. The label is the lowest node that it reaches and is reached by."""
+    pairs = shortest_paths(edges).select("source", "target")
+    mutual = pairs.join(pairs.toDF("target", "source"), ["source", "target"], "left_semi")
+    return mutual.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("label"))

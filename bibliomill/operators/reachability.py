@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibliomill.errors import UnknownTargetError
-from bibliomill.operators.graphs import LOCAL_EDGES, distances, reverse, strong_components
+from bibliomill.operators.components import component_roots
+from bibliomill.operators.graphs import distances, strong_components
 from bibliomill.operators.influence import WINDOW_YEARS, active_years, author_careers, years_after
 from bibliomill.operators.joins import broadcast_if_small
 from bibliomill.session import materialize
@@ -18,7 +19,7 @@ from bibliomill.session import materialize
 _ORIGIN = 1 << 40
 
 
-def components(activity: DataFrame, window: int = WINDOW_YEARS, local_edges: int = LOCAL_EDGES) -> DataFrame:
+def components(activity: DataFrame, window: int = WINDOW_YEARS) -> DataFrame:
     """Each author's tradition, ignoring direction: its first author, size, and first and last year."""
     authors = materialize(active_years(activity))
     rows = authors.select("author", F.explode("years").alias("year"))
@@ -39,8 +40,8 @@ def components(activity: DataFrame, window: int = WINDOW_YEARS, local_edges: int
     year_before = F.lag("year").over(Window.partitionBy("author").orderBy("year"))
     bridges = linked_rows.select(year_before.alias("source"), F.col("year").alias("target")).dropna()
 
-    edges = links.union(bridges).distinct()
-    labels = strong_components(edges.union(reverse(edges)), local_edges).toDF("year", "label")
+    roots = component_roots(links.union(bridges).distinct())
+    labels = roots.union(roots.select("root", "root")).distinct().toDF("year", "label")
     members = (
         rows.join(broadcast_if_small(labels), "year", "left")
         .withColumn("year", F.col("year").cast("int"))
@@ -50,10 +51,10 @@ def components(activity: DataFrame, window: int = WINDOW_YEARS, local_edges: int
     return _describe_groups(members, "component", first_year=F.min("first_year"), last_year=F.max("last_year"))
 
 
-def circles(activity: DataFrame, window: int = WINDOW_YEARS, local_edges: int = LOCAL_EDGES) -> DataFrame:
+def circles(activity: DataFrame, window: int = WINDOW_YEARS) -> DataFrame:
     """Each author's circle of authors who all reach one another: its first author and size."""
     authors = author_careers(activity, window)
-    labels = broadcast_if_small(strong_components(_year_graph(authors, window), local_edges))
+    labels = broadcast_if_small(strong_components(_year_graph(authors, window)))
 
     # An author is on a cycle if a year they reach leads back to one of their own years.
     rows = authors.select("author", F.explode("career").alias("year"))
@@ -69,9 +70,7 @@ def circles(activity: DataFrame, window: int = WINDOW_YEARS, local_edges: int =
     return _describe_groups(members, "circle")
 
 
-def hops_from(
-    activity: DataFrame, origin: str | None = None, window: int = WINDOW_YEARS, local_edges: int = LOCAL_EDGES
-) -> DataFrame:
+def hops_from(activity: DataFrame, origin: str | None = None, window: int = WINDOW_YEARS) -> DataFrame:
     """``(author, hops)``: the fewest edges from ``origin``, null if there is no way.
 
     The origin is by default the author with most active years.
@@ -85,7 +84,7 @@ def hops_from(
 
     reached = F.explode(F.flatten(F.transform("career", lambda year: years_after(year, window))))
     departures = authors.where(is_origin).select(F.lit(_ORIGIN), reached)
-    years = distances(_year_graph(authors, window).union(departures), _ORIGIN, local_edges)
+    years = distances(_year_graph(authors, window).union(departures), _ORIGIN)
     return (
         authors.select("author", F.explode("career").alias("node"))
         .join(broadcast_if_small(years), "node", "left")

@@ -7,9 +7,12 @@ import pytest
 
 from bibliomill.errors import UnknownTargetError
 from bibliomill.operators import centrality, degrees, reachability
-from bibliomill.operators.influence import author_activity, influence_edges
+from bibliomill.operators.catalog import parse_catalog
+from bibliomill.operators.components import component_roots
+from bibliomill.operators.influence import author_activity, influence_edges, network_size
 from bibliomill.plans import influence, influence_sql, inputs
-from tests.brute_force import edge_matrix, work_years
+from bibliomill.session import small_frame
+from tests.brute_force import edge_matrix, visible_uploads, work_years
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 SMALL = [("Ann", 2000), ("Ann", 2004), ("Bob", 2002), ("Cy", 2005), ("Di", 2005), ("Ed", 2011)]
@@ -88,15 +91,41 @@ def test_hubs_and_authorities(spark, any_dir):
     assert_same_rows(found.collect(), expected_hubs(work_years(any_dir), 20))
 
 
-def test_scores_when_the_years_are_too_many_to_collect(spark):
+def test_scores_when_the_years_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(centrality, "BROADCAST_ROWS", 0)
     pairs = random_pairs(2, 30, 120)
-    activity, options = activity_of(spark, pairs), {"iterations": 2, "max_calendar_years": 3}
-    assert_same_rows(centrality.pagerank(activity, **options).collect(), expected_pagerank(pairs, 2))
-    assert_same_rows(centrality.hubs_and_authorities(activity, **options).collect(), expected_hubs(pairs, 2))
+    found = centrality.pagerank(activity_of(spark, pairs), iterations=3)
+    assert_same_rows(found.collect(), expected_pagerank(pairs, 3))
 
 
-@pytest.mark.parametrize("authors, years, local_edges", [(300, 2500, 10**6), (300, 900, 10**6), (12, 70, 0)])
-def test_chains_in_memory_and_by_joins(spark, authors, years, local_edges):
+def test_components_of_long_chains_and_a_hub(spark, as_on_a_cluster):
+    nodes = random.Random(1).sample(range(10**6), 900)
+    chain, star, twins = nodes[:500], nodes[500:800], nodes[800:]
+    edges = [*zip(chain, chain[1:]), *((node, max(star)) for node in star), *zip(twins[::2], twins[1::2])]
+    groups = [chain, star, *zip(twins[::2], twins[1::2])]
+    expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
+    assert_same_rows(component_roots(small_frame(spark, edges * 2, "a bigint, b bigint")).collect(), expected)
+
+
+@pytest.mark.parametrize("authors, years", [(300, 900), (5, 1)])
+def test_network_size(spark, authors, years):
+    pairs = random_pairs(3, authors, years)
+    _, edges = edge_matrix(pairs)
+    expected = authors, len(pairs), edges.sum(), (edges.sum(0) + edges.sum(1) == 0).sum()
+    assert network_size(activity_of(spark, pairs)).collect() == [expected]
+
+
+def test_the_report_on_a_folder(spark, any_dir):
+    texts = [(name, content.decode(errors="replace")) for name, content in visible_uploads(any_dir, ".txt").items()]
+    headers = parse_catalog(small_frame(spark, texts, "file_path string, text string")).collect()
+    usable = [(row.author, row.release_year) for row in headers if row.author and row.release_year is not None]
+    names, edges = edge_matrix(set(usable))
+    expected = len(texts), len(usable), len(names), len(set(usable)), edges.sum(), ((edges + edges.T).sum(0) == 0).sum()
+    assert influence.influence_network_report(spark, any_dir).collect() == [expected]
+
+
+@pytest.mark.parametrize("authors, years", [(300, 2500), (300, 900), (12, 70)])
+def test_chains_of_any_length(spark, authors, years):
     pairs = random_pairs(years, authors, years)
     names, edges = edge_matrix(pairs, window=2)
     hops = np.where(np.eye(len(names)), 0, np.where(edges > 0, 1, np.inf))
@@ -109,7 +138,7 @@ def test_chains_in_memory_and_by_joins(spark, authors, years, local_edges):
         together = np.isfinite(distances + distances.T)
         return [(name, names[row.argmax()], int(row.sum())) for name, row in zip(names, together)]
 
-    activity, options = activity_of(spark, pairs), {"window": 2, "local_edges": local_edges}
+    activity, options = activity_of(spark, pairs), {"window": 2}
     origin = np.isfinite(hops).sum(1).argmax()
     assert_same_rows(reachability.circles(activity, **options).collect(), groups(hops))
     assert_same_rows([row[:3] for row in reachability.components(activity, **options).collect()], groups(undirected))
