@@ -1,8 +1,8 @@
 """Suggest a label for every book from its terms alone.
 
-Each label is described by the heaviest terms of its books' summed vectors, and a book gets the
-label whose description is closest by cosine. Short descriptions keep the model sparse, so there
-may be any number of labels, and they also predict better than full ones.
+Each label is described by all the terms of its books' summed vectors, and a book gets the label
+whose description is closest by cosine. The sums are raised to a power, so that the terms that many
+of a label's books share outweigh the long tail that each book brings alone.
 
 Books are dealt into folds, and a labelled book is predicted from the other folds only. Its
 prediction is thus a fair test, and copies of it, which land in the same fold, can't give it away.
@@ -11,14 +11,15 @@ prediction is thus a fair test, and copies of it, which land in the same fold, c
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliomill.functions.vectors import entries, heaviest, to_unit_length
+from bibliomill.functions.vectors import entries, to_unit_length
 from bibliomill.operators.joins import broadcast_if_small
 from bibliomill.operators.matching import best_matches
 from bibliomill.operators.ranking import commonest
 from bibliomill.session import materialize
 
 FOLDS = 5
-TERMS_PER_LABEL = 200
+
+_SHARPNESS = 1.5
 
 
 def single_labels(labels: DataFrame, label_col: str) -> DataFrame:
@@ -34,9 +35,7 @@ def with_frequent_labels(books: DataFrame, min_books: int) -> DataFrame:
     return counted.where(F.col("label").isNull() | F.col("count").isNotNull()).drop("count")
 
 
-def predict_labels(
-    books: DataFrame, min_labelled: int = 1, folds: int = FOLDS, terms_per_label: int = TERMS_PER_LABEL
-) -> DataFrame:
+def predict_labels(books: DataFrame, min_labelled: int = 1, folds: int = FOLDS) -> DataFrame:
     """``(file_path, label, predicted)`` for vector rows with a nullable ``label``.
 
     A book that shares no term with any label gets the commonest one. With fewer than
@@ -51,7 +50,7 @@ def predict_labels(
     if labelled.count() < max(1, min_labelled):
         return books.select("file_path", "label", F.lit(None).cast("string").alias("predicted"))
 
-    descriptions = materialize(_describe_labels(labelled, folds, terms_per_label))
+    descriptions = materialize(_describe_labels(labelled, folds))
     closest = best_matches(
         books.withColumns({"name": F.col("file_path"), "keys": F.array("fold")}),
         descriptions.withColumns({"name": F.col("label"), "keys": F.array("model")}),
@@ -71,7 +70,7 @@ def predict_labels(
     )
 
 
-def _describe_labels(labelled: DataFrame, folds: int, terms_per_label: int) -> DataFrame:
+def _describe_labels(labelled: DataFrame, folds: int) -> DataFrame:
     """``(label, model, term_ids, weights)``, where model ``m`` has seen all folds but ``m``."""
     sums = [F.sum(F.when(F.col("fold") != model, F.col("weight")).otherwise(0.0)) for model in range(folds + 1)]
     # A label has one entry per vocabulary term at most, however many books it has.
@@ -81,13 +80,13 @@ def _describe_labels(labelled: DataFrame, folds: int, terms_per_label: int) -> D
         .agg(F.array(*sums).alias("sums"))
         .repartition("label")
         .groupBy("label")
-        .agg(F.collect_list(F.struct("term_id", "sums")).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("term_id", "sums"))).alias("entries"))
         .withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(folds))))
-        .withColumn("weights", F.transform("entries", lambda entry: entry["sums"][F.col("model")]))
-        .withColumn("term_ids", F.col("entries.term_id"))
+        .withColumn("entries", F.filter("entries", lambda entry: entry["sums"][F.col("model")] > 0))
+        .withColumn("weights", F.transform("entries", lambda entry: entry["sums"][F.col("model")] ** _SHARPNESS))
     )
-    shortened = per_label.select("label", "model", heaviest(terms_per_label).alias("kept"))
-    return shortened.select("label", "model", "kept.term_ids", to_unit_length("kept.weights").alias("weights"))
+    term_ids, weights = F.col("entries.term_id"), to_unit_length("weights")
+    return per_label.select("label", "model", term_ids.alias("term_ids"), weights.alias("weights"))
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

@@ -14,9 +14,6 @@ TOPICS = 12
 
 _TOPIC_SCHEMA = "topic_id int, leading_terms array<string>"
 _MIX_SCHEMA = "file_path string, topic_id int, share double"
-# Each online step learns from a random twentieth of the books, but from no fewer than this.
-_MIN_STEP_BOOKS = 1000
-_STEP_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -28,13 +25,12 @@ class Topics:
 
 
 def learn_topics(books: DataFrame, k: int = TOPICS, leading_terms: int = 10, steps: int = 20, seed: int = 0) -> Topics:
-    """Learn ``k`` topics. Books without vocabulary terms have no mix."""
+    """Learn ``k`` topics in ``steps`` passes over the whole library. Books without vocabulary terms have no mix."""
     spark = books.sparkSession
     with fitted(books) as (model, documents):
         counted = materialize(model.features(documents).select("file_path", "counts"))
     counted = counted.where(F.size(F.unwrap_udt("counts")["indices"]) > 0)
-    total = counted.count()
-    if total == 0:
+    if counted.isEmpty():
         return Topics(small_frame(spark, [], _TOPIC_SCHEMA), small_frame(spark, [], _MIX_SCHEMA))
 
     lda = LDA(
@@ -42,7 +38,7 @@ def learn_topics(books: DataFrame, k: int = TOPICS, leading_terms: int = 10, ste
         topicDistributionCol="mix",
         k=k,
         maxIter=steps,
-        subsamplingRate=min(1.0, max(_STEP_SHARE, _MIN_STEP_BOOKS / total)),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         seed=seed,
     ).fit(counted)
