@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomill.jobs.similarity import similar_books
-from bibliomill.operators import neighbours, pairs, search, similarity, tfidf
+from bibliomill.operators import evaluation, neighbours, pairs, search, similarity, tfidf
 from bibliomill.operators.similarity import DEFAULT_TARGET
 from bibliomill.plans import inputs
 from bibliomill.sources.tables import read_table
@@ -73,6 +73,12 @@ def similar_books_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.answer_requests(read_table(spark, data_dir, "similarity_requests"), _vectors(spark, data_dir))
 
 
+def similarity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested book, how well its ranking puts the books of the same shelves first."""
+    requests, shelves = (read_table(spark, data_dir, name) for name in ("similarity_requests", "book_shelves"))
+    return evaluation.evaluate_rankings(requests, _vectors(spark, data_dir), shelves)
+
+
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best books for every free-text search."""
     return search.keyword_search(read_table(spark, data_dir, "search_requests"), _vectors(spark, data_dir))

@@ -90,6 +90,30 @@ SELECT request_id, position, 'ok' AS status, file_path, similarity FROM requests
 UNION ALL SELECT request_id, 0, 'not_found', NULL, NULL FROM requests ANTI JOIN targets USING (target_name)
 """
 
+SIMILARITY_EVALUATION = f"""
+WITH weights AS ({vectors()}), shelved AS (
+    SELECT file_path, file_name, list(DISTINCT shelf) AS shelves
+    FROM ({_NAMES}) JOIN book_shelves USING (file_path) WHERE shelf IS NOT NULL GROUP BY ALL
+), targets AS (
+    SELECT file_name AS target_name, file_path AS target_path, shelves AS sought FROM shelved
+    WHERE file_name IN (SELECT target_name FROM similarity_requests)
+        AND file_path IN (SELECT min(file_path) FROM ({_NAMES}) GROUP BY file_name)
+), dots AS (
+    SELECT target_path, b.file_path, sum(a.weight * b.weight) AS dot
+    FROM targets JOIN weights AS a ON a.file_path = target_path JOIN weights AS b USING (term) GROUP BY ALL
+), ranked AS (
+    SELECT target_name, relevant, row_number() OVER ranking AS place, sum(relevant::INTEGER) OVER ranking AS found
+    FROM (
+        SELECT target_name, file_path, list_has_any(sought, shelves) AS relevant, coalesce(dot, 0) AS similarity
+        FROM targets JOIN shelved ON file_name <> target_name LEFT JOIN dots USING (target_path, file_path)
+    ) WINDOW ranking AS (PARTITION BY target_name {_BEST_FIRST})
+)
+SELECT target_name, count(place) AS ranked_books, count(*) FILTER (relevant) AS relevant_books,
+    count(*) FILTER (relevant AND place <= 5) / 5 AS precision_at_5,
+    avg(found / place) FILTER (relevant) AS average_precision
+FROM targets LEFT JOIN ranked USING (target_name) GROUP BY target_name
+"""
+
 SIMILAR_BOOK_PAIRS = f"""
 WITH weights AS ({vectors()})
 SELECT a.file_path AS file_path_a, b.file_path AS file_path_b, sum(a.weight * b.weight) AS similarity

@@ -1,6 +1,7 @@
 """TF-IDF and the searches on it, against hand-worked values, MLlib and dense matrices."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,15 +14,16 @@ from pyspark.sql import functions as F
 
 from bibliomill.errors import OutputExistsError, UnfinishedOutputError, UnknownTargetError
 from bibliomill.jobs.similarity import ModelStore, similar_books
-from bibliomill.operators import buckets, tfidf
+from bibliomill.operators import buckets, matching, tfidf
 from bibliomill.operators.matching import best_matches
 from bibliomill.operators.neighbours import nearest_books
 from bibliomill.operators.pairs import similar_pairs
 from bibliomill.operators.sparse import SparseRows
 from bibliomill.plans import inputs, inputs_sql, terms
+from bibliomill.session import materialize, small_frame
 from tests.brute_force import visible_uploads, weight_matrix
 from tests.odd_library import TERMS, write_library
-from tests.support import assert_matches_sql, assert_same_rows, failing, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, failing, physical_plan, rows_of
 
 FRUIT = {
     "a.txt": "Apple apple, the banana.",
@@ -137,15 +139,26 @@ def test_pairs_within_a_pile_of_editions(spark, editions_dir, piece_vectors):
     assert_same_rows(found.collect(), true_pairs(editions_dir, 0.5))
 
 
+MANY_TERMS = ["q" + "".join(letters) for letters in product("abcdefghijkl", repeat=3)]
+
+
+@pytest.fixture
+def crowded_dir(spark, tmp_path):
+    """A library in which half of the books are dominated by one term and share nothing else."""
+    texts = [f"{'whale ' * 60} {MANY_TERMS[number]}" for number in range(258)]
+    texts += [MANY_TERMS[number] + f" {MANY_TERMS[500 + number // 2]}" * 9 for number in range(258)]
+    return write_library(tmp_path, {"book_files": [(str(number), text) for number, text in enumerate(texts)]})
+
+
 @pytest.mark.parametrize(
     "library, options",
     [
         ("odd_dir", {}),
-        ("odd_dir", {"crowded": 6, "piece_vectors": 3}),
-        ("editions_dir", {"crowded": 60}),
+        ("odd_dir", {"piece_vectors": 3}),
+        ("editions_dir", {"piece_vectors": 60}),
+        ("crowded_dir", {}),
         ("library_dir", {}),
         ("large_dir", {}),
-        ("large_dir", {"keywords": 12, "crowded": 25}),
     ],
 )
 def test_neighbours_are_nearly_the_true_ones(spark, request, library, options):
@@ -165,7 +178,8 @@ def test_neighbours_are_nearly_the_true_ones(spark, request, library, options):
     assert len({row.file_path for row in rows if row.similarity >= 0.8}) >= 0.95 * (cosines.max(1) >= 0.8).sum()
 
 
-def test_best_matches_are_exact_over_many_blocks(spark, odd_dir, as_on_a_cluster):
+@pytest.mark.parametrize("broadcast_entries", [150, 10**6])
+def test_best_matches_are_exact_by_either_route(spark, odd_dir, as_on_a_cluster, broadcast_entries):
     paths, matrix = weight_matrix(odd_dir)
     cosines, expected = matrix @ matrix.T, []
     for query, scores in zip(paths, cosines):
@@ -178,7 +192,35 @@ def test_best_matches_are_exact_over_many_blocks(spark, odd_dir, as_on_a_cluster
 
     books = tfidf.vectorize(inputs.books(spark, odd_dir)).rows.withColumnRenamed("file_path", "name")
     books = books.withColumns({"keys": F.array(F.length("name") % 2), "family": F.substring_index("name", "/", -1)})
-    assert_same_rows(best_matches(books, books, 3, block_entries=100).collect(), expected)
+    assert_same_rows(best_matches(books, books, 3, 150, broadcast_entries).collect(), expected)
+
+
+def test_few_targets_travel_and_the_books_stay(spark, odd_dir):
+    books = tfidf.vectorize(inputs.books(spark, odd_dir)).rows.withColumnRenamed("file_path", "name")
+    assert "Exchange" not in physical_plan(matching.positive_scores(materialize(books.limit(3)), books, 5))
+
+
+def test_blocks_that_cannot_hold_a_best_match_are_not_visited(spark, monkeypatch):
+    rng, visited, visit = np.random.default_rng(0), [], matching._visit
+    dense = np.kron(np.eye(8), np.ones((25, 6))) * rng.uniform(1, 2, (200, 48))
+    dense = np.hstack([dense, np.ones((200, 1))])
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    rows = [(f"{n:03}", np.flatnonzero(row).tolist(), row[row > 0].tolist()) for n, row in enumerate(dense)]
+    authors = small_frame(spark, rows, "name string, term_ids array<int>, weights array<double>")
+    monkeypatch.setattr(matching, "_visit", lambda *given: visited.append(given[2].count()) or visit(*given))
+
+    pruned = best_matches(authors, authors, 3, block_entries=200, broadcast_entries=500)
+
+    assert_same_rows(pruned.collect(), best_matches(authors, authors, 3).collect())
+    assert sum(visited) <= 200 * 8 / 3
+
+
+def test_members_skip_the_pieces_that_are_too_weak_for_them(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "SHARD_ENTRIES", 1)
+    members = spark.range(1000).selectExpr("id AS vector_id", "1 AS entries", "0 AS bucket", "0.5D + id / 2000 AS strength")
+    vectors = members.select(F.array("bucket").alias("term_ids"))
+    pruned, unpruned = (buckets.plan_routes(vectors, members, 50, floor)[0].count() for floor in (0.5, 0.0))
+    assert pruned < 0.75 * unpruned
 
 
 @hypothesis_settings(deadline=None, max_examples=60, database=None)
