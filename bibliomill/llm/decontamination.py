@@ -120,7 +120,8 @@ def flag_contamination(
 
 def _words(text: str) -> Column:
     """The hashes of a text's words."""
-    return F.transform(F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
+    words = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(_WORD), 0)
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:

@@ -193,7 +193,8 @@ class _Layout:
 
     def _frames_article(self, term: Term) -> bool:
         tags = self._tags[term]
-        return "h1" in tags and ("article" in tags or (tag_of(term) == "form" and "p" in tags))
+        paragraphs = (part for part in term.walk() if tag_of(part) == "p")
+        return "h1" in tags and ("article" in tags or any(self._known[part].repeated for part in paragraphs))
 
     def _main_child(self, term: Term) -> Term | None:
         """The container in ``term`` that holds the article, unless ``term`` itself does."""

@@ -81,7 +81,8 @@ def _fingerprints(texts: DataFrame, reach: int, min_lines: int, min_chars: int)
         return F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("chars"))
 
     def surroundings(lines: Column) -> Column:
-        return F.transform(lines, lambda _, at: F.array(*(F.get(lines, at + step) for step in range(-reach, reach + 1))))
+        steps = range(-reach, reach + 1)
+        return F.transform(lines, lambda _, at: F.array(*(F.get(lines, at + step) for step in steps)))
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\v")))
     filled = F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)

@@ -23,6 +23,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.IGNORECASE)
 
@@ -97,7 +98,7 @@ def parse(page: str) -> tuple[Term, list[str]]:
         stack.append((tag, is_element))
         open_tags[tag] += 1
 
-    tokens = _TOKEN.split(page)
+    tokens = _TOKEN.split(_OVERLONG_REFERENCE.sub("\ufffd", page))
     pieces.append(tokens[0])
     for slash, name, attributes, text in zip(tokens[2::5], tokens[3::5], tokens[4::5], tokens[5::5]):
         tag = name and name.lower()

@@ -62,7 +62,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a passage of the benchmark, and how much of which item."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return flag_contamination(docs, benchmark).select("doc_id", "contaminated", "n_items", "overlap_words", "top_item_id")
+    flagged = flag_contamination(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "n_items", "overlap_words", "top_item_id")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

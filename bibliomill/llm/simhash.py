@@ -111,7 +111,8 @@ def _groups(
     docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int, doc_id: str, text: str
 ) -> tuple[DataFrame, DataFrame]:
     """``(key, fingerprint, group)`` of each row, and ``(group, first)`` with the lowest key of each group."""
-    prints = materialize(docs.select(document_key(doc_id, text), simhash(text, shingle_words)).toDF("key", "fingerprint"))
+    key, fingerprint = document_key(doc_id, text).alias("key"), simhash(text, shingle_words).alias("fingerprint")
+    prints = materialize(docs.select(key, fingerprint))
     roots = component_roots(close_links(prints.select("fingerprint").distinct(), max_distance, max_bucket))
     rooted = prints.join(roots.toDF("fingerprint", "root").hint("shuffle_hash"), "fingerprint", "left")
     members = materialize(rooted.select("key", "fingerprint", F.coalesce("root", "fingerprint").alias("group")))
@@ -154,7 +155,8 @@ def _forests(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[p
             ends, places, close = np.repeat(np.cumsum(sizes[part]), sizes[part]), np.arange(len(members)), []
             for gap in range(1, sizes[part].max() + 1):
                 places = places[places + gap < ends[places]]
-                near = places[np.bitwise_count((members[places] ^ members[places + gap]).view(np.uint64)) <= max_distance]
+                differing = (members[places] ^ members[places + gap]).view(np.uint64)
+                near = places[np.bitwise_count(differing) <= max_distance]
                 close.append(numbers[np.stack([near, near + gap])])
             pairs, roots = np.hstack(close), np.arange(len(nodes))
             while (pairs := pairs[:, pairs[0] != pairs[1]]).size:

@@ -3,6 +3,7 @@
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -242,7 +243,7 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for block in text_blocks(batches, 1 << 22):
         folded = _fold(decoded(block["text"])).translated(undisguised)
         letters = folded.joined()
-        words, rows = ascii_words(pa.array([letters[start:end] for start, end in zip(folded.starts, folded.starts[1:])]))
+        words, rows = ascii_words(pa.array([letters[start:end] for start, end in pairwise(folded.starts)]))
         words, is_toxic = words.dictionary_encode(), block["label"].to_numpy(zero_copy_only=False)
         for forms in (words.dictionary, *(_stems(words.dictionary, length) for length in STEM_LENGTHS)):
             forms = forms.dictionary_encode(null_encoding="encode")

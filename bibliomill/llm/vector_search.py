@@ -64,8 +64,8 @@ def build_approximation_file(
                     page = alike[first : first + per_page]
                     exact = page["vector"].flatten().to_numpy().reshape(len(page), dimensions)
                     origin, step = exact.min(axis=0), (np.ptp(exact, axis=0) >> cell_bits) + 1
-                    cells = ((exact - origin) // step).astype(np.uint8)
-                    arrays = {"ids": page["id"].to_numpy(), "origin": origin, "step": step, "cells": cells, "exact": exact}
+                    ids, cells = page["id"].to_numpy(), ((exact - origin) // step).astype(np.uint8)
+                    arrays = {"ids": ids, "origin": origin, "step": step, "cells": cells, "exact": exact}
                     yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
     pages = _as_rows(vectors, vec_id, vector).mapInArrow(pack, _PAGE)
@@ -92,7 +92,8 @@ def top_k_search(
     collected, and a tile returns only ``k`` rows per query.
     """
     require_positive(k=k, shard_bytes=shard_bytes, block_components=block_components)
-    asked = materialize(_as_rows(queries, vec_id, vector).dropna().distinct().withColumn("variant", F.xxhash64("vector")))
+    distinct = _as_rows(queries, vec_id, vector).dropna().distinct()
+    asked = materialize(distinct.withColumn("variant", F.xxhash64("vector")))
     components = asked.agg(F.sum(F.size("vector") + k)).first()[0] or 1
     stored = pages.agg(F.sum(F.octet_length("ids") + F.octet_length("exact"))).first()[0] or 1
     blocks = math.ceil(components / block_components)

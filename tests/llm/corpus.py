@@ -11,13 +11,13 @@ from bibliomill.session import small_frame
 from bibliomill.sources.tables import table_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-SYLLABLES = {"aa": "ka lo mi ne su ta".split(), "bb": "brü sch zwe pfa ung ech".split(), "cc": "жи во да ру не".split()}
+SYLLABLES = {"aa": "ka lo mi ne su ta", "bb": "brü sch zwe pfa ung ech", "cc": "жи во да ру не"}
 
 
 def prose(seed, words, lang="aa"):
     """Words of an invented language, the same for the same seed."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 5))) for _ in range(words))
+    return " ".join("".join(rng.choices(SYLLABLES[lang].split(), k=rng.randint(2, 5))) for _ in range(words))
 
 
 def texts_frame(spark, texts):
@@ -39,7 +39,7 @@ def awkward_rows():
         (5, long_text, "aa", "books"),
         (None, prose(3, 40), None, None),
         (None, None, None, None),
-        (6, "\x00 \U0001f600 İß ﻿" + prose(4, 9), "aa", None),
+        (6, "\x00 \U0001f600 İß \ufeff" + prose(4, 9), "aa", None),
     ]
     return [(*row, None if row[1] is None else len(row[1])) for row in rows]
 

@@ -101,6 +101,8 @@ def test_awkward_pages(spark):
         (4, "http://menu.example", "<nav>Home</nav><!-- unfinished <p>x", ""),
         (5, "http://long.example", "<p>" + "<p>".join(paragraphs), " ".join(paragraphs)),
         (6, "http://deep.example", "<div>" * 5000 + "bottom", "bottom"),
+        (7, "http://number.example", f"&#{'9' * 5000};", "\ufffd"),
+        (8, "http://framed.example", "<div class=widget><h1>a</h1><p>b<p>c</div><div class=widget>d</div>", "a b c"),
     ]
     pages = small_frame(spark, rows, f"{PAGES}, wrapper string").withColumns({"text": F.lit(0), "key": F.lit(1)})
     assert_same_rows(extract_main_text(pages).collect(), [(*row, row[-1], 1) for row in rows])

@@ -42,7 +42,8 @@ def test_posteriors_equal_those_of_plain_naive_bayes(spark):
 def test_the_whole_text_decides(spark):
     model = fit_languages(labelled(spark, [(prose(n, 50, lang), lang) for lang in SYLLABLES for n in range(5)]))
     texts = [prose("x", 3, "cc"), f"{prose('y', 20_000)} {prose('z', 60_000, 'bb')}"]
-    assert [row.lang_pred for row in sorted(identify_language(texts_frame(spark, texts), model).collect())] == ["cc", "bb"]
+    rows = sorted(identify_language(texts_frame(spark, texts), model).collect())
+    assert [row.lang_pred for row in rows] == ["cc", "bb"]
 
 
 def test_ties_go_to_the_first_language(spark):

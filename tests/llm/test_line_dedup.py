@@ -35,7 +35,8 @@ def test_deleted_runs_equal_brute_force(spark, as_on_a_cluster, min_lines, min_c
 
 def test_the_first_occurrence_stays_and_short_runs_are_left_alone(spark):
     passage = prose("passage", 51)
-    rows = [(None, f"Home\n{passage}\nnone"), (7, f"Home\nseven\n{passage}"), (3, f"three\n{passage}\nHome"), (9, passage)]
+    rows = [(None, f"Home\n{passage}\nnone"), (7, f"Home\nseven\n{passage}"), (3, f"three\n{passage}\nHome")]
+    rows.append((9, passage))
     expected = [(None, "Home\nnone", 1), (7, "Home\nseven", 1), (3, rows[2][1], 0), (9, "", 1)]
     assert_same_rows(remove_repeated_lines(texts_frame(spark, rows)).collect(), expected)
 

@@ -38,7 +38,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus_dir, tm
         stored = spark.read.parquet(f"{tmp_path}/{name}")
         before, kept = kept, {row.doc_id: row for row in stored.collect()}
         assert stored.dtypes == documents.dtypes and set(kept) == set(before) - {dropped}
-    assert kept[101].text == PLANTED[101] and (kept[102].text, kept[102].n_chars) == (prose(102, 30), len(prose(102, 30)))
+    assert kept[101].text == PLANTED[101]
+    assert (kept[102].text, kept[102].n_chars) == (prose(102, 30), len(prose(102, 30)))
     assert mixture and all(row[:5] == tuple(kept[row.doc_id]) for row in mixture)
 
 

@@ -15,8 +15,8 @@ LEXICON = Lexicon({"idiot": 5.0, "loser": 5.0, "trash": 3.0, "shut up": 2.0, "mo
 HITS = {
     "You IDIOT!!": 1,
     "1d10t and l0$3r and 1oser": 3,
-    "іdіоt": 1,
-    "ｉｄｉｏｔ, id​iot": 2,
+    "\u0456d\u0456\u043et": 1,
+    "ｉｄｉｏｔ, id\u200biot": 2,
     "idiot$$$ @idiot idiot!you (idiot)": 4,
     "idiotic closer ioser": 0,
     "shut \n  up": 1,
@@ -31,7 +31,8 @@ HITS = {
 
 
 def test_disguises_boundaries_and_exceptions(spark):
-    assert dict(score_toxicity(texts_frame(spark, HITS).coalesce(1), LEXICON).select("text", "toxic_hits").collect()) == HITS
+    scored = score_toxicity(texts_frame(spark, HITS).coalesce(1), LEXICON)
+    assert dict(scored.select("text", "toxic_hits").collect()) == HITS
 
 
 def test_weights_are_normalised_by_length_over_the_whole_text(spark):

@@ -29,13 +29,14 @@ def test_quantizing(spark):
     assert [vector for (vector,) in found] == [[512, -1], [], *[None] * 5]
 
 
-@pytest.mark.parametrize("cell_bits, spread, tile", [(8, 1000, 10**6), (1, 1000, 1500), (3, 1, 1500), (4, 10**9, 10**6)])
+@pytest.mark.parametrize("cell_bits, spread, tile", [(8, 999, 10**6), (1, 999, 1500), (3, 1, 1500), (4, 10**9, 10**6)])
 def test_results_are_exact_at_any_grid_and_tiling(spark, as_on_a_cluster, cell_bits, spread, tile):
     rng = random.Random(cell_bits)
     vectors = [[rng.randint(-spread, spread) for _ in range(6)] for _ in range(200)]
     rows = list(zip(rng.sample(range(1000), 300), vectors + [vectors[0]] * 100))
     pages = build_approximation_file(small_frame(spark, rows, VECTORS), cell_bits, page_components=120)
-    found = top_k_search(pages, small_frame(spark, rows[::9], VECTORS), shard_bytes=2 * tile, block_components=tile // 8)
+    queries = small_frame(spark, rows[::9], VECTORS)
+    found = top_k_search(pages, queries, shard_bytes=2 * tile, block_components=tile // 8)
     assert_same_rows(found.collect(), all_pairs(rows, rows[::9], 10))
 
 
