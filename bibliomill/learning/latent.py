@@ -36,8 +36,8 @@ def principal_directions(
     if terms == 0:
         return directions
     # A task's share of a product is as large for few vectors as for many, so tasks should be large.
-    entries = vectors.agg(F.sum(F.size("term_ids"))).first()[0]
-    vectors = vectors.select("term_ids", "weights").coalesce(tasks_for(vectors.sparkSession, entries, _ENTRIES_PER_TASK))
+    tasks = tasks_for(vectors.sparkSession, vectors.agg(F.sum(F.size("term_ids"))).first()[0], _ENTRIES_PER_TASK)
+    vectors = vectors.select("term_ids", "weights").coalesce(tasks)
     image = np.random.default_rng(seed).standard_normal((terms, dimensions + _SPARE_DIRECTIONS))
     for _ in range(passes):
         basis = np.linalg.qr(image).Q

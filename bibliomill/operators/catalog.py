@@ -191,8 +191,9 @@ def author_profiles(books: DataFrame) -> DataFrame:
     title, year, language = (column.cast("string") for column in header_columns(["title", "release_year", "language"]))
     values = F.posexplode(F.concat(F.array(title, year, language), text.body_terms("text"))).alias("place", "value")
     listed = books.select(*header_columns(["author"]), "text").select("author", values)
-    facets = listed.groupBy("author", F.least("place", F.lit(3)).alias("facet"), "value").agg(F.count("*").alias("books"))
-    title, year, language, term = (F.when(F.col("facet") == facet, F.col("value")) for facet in range(4))
+    facet = F.least("place", F.lit(3)).alias("facet")
+    facets = listed.groupBy("author", facet, "value").agg(F.count("*").alias("books"))
+    title, year, language, term = (F.when(F.col("facet") == number, F.col("value")) for number in range(4))
     profiles = facets.groupBy("author").agg(
         _books_where(title.isNotNull() & is_present("author")).alias("books"),
         F.count_if(title != "").alias("titles"),

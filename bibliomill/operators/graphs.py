@@ -16,7 +16,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths, longest = materialize(edges.select("source", "target", F.lit(1).alias("hops"))), 1
     # A shortest path longer than those known starts with one of the longest of them.
     while not (farthest := paths.where(F.col("hops") == longest)).isEmpty():
-        onward = farthest.select("source", F.col("target").alias("via")).join(paths.toDF("via", "target", "hops"), "via")
+        onward = farthest.drop("hops").toDF("source", "via").join(paths.toDF("via", "target", "hops"), "via")
         both = paths.union(onward.select("source", "target", F.col("hops") + longest))
         paths, longest = materialize(both.groupBy("source", "target").agg(F.min("hops").alias("hops"))), 2 * longest
     return paths

@@ -112,7 +112,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def caching() -> Iterator[Keep]:
-    """Yield a function that keeps rows :func:`cached` to the end of the block. Unlike checkpoints, they leave no files."""
+    """Yield a function that keeps rows :func:`cached` to the end of the block, and leaves no files behind."""
     with ExitStack() as held:
         yield lambda rows: held.enter_context(cached(rows))
 

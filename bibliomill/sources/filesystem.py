@@ -45,7 +45,8 @@ class Location:
 
     def subfolder_names(self) -> list[str]:
         """Those of :meth:`names` that are folders."""
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path) if status.isDirectory())
+        entries = self._files.listStatus(self._path)
+        return sorted(status.getPath().getName() for status in entries if status.isDirectory())
 
     def make_folder(self) -> None:
         """Create this folder and its parents, if they are missing."""

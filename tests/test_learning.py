@@ -119,9 +119,11 @@ def test_a_books_own_label_never_sways_its_prediction(themed_books):
 
 def test_a_labels_lightest_term_still_counts(spark):
     rows = [(f"common {n}", "common", [0], [n], [1.0]) for n in range(9)]
-    rows += [("rare", "rare", list(range(1, 501)), [1] * 500, [1 / n for n in range(1, 501)]), ("new", None, [500], [1], [1.0])]
+    rows += [("rare", "rare", list(range(1, 501)), [1] * 500, [1 / n for n in range(1, 501)])]
+    rows += [("new", None, [500], [1], [1.0])]
     schema = "file_path string, label string, term_ids array<int>, counts array<int>, weights array<double>"
-    assert classify.predict_labels(spark.createDataFrame(rows, schema)).where("label IS NULL").first().predicted == "rare"
+    predictions = classify.predict_labels(spark.createDataFrame(rows, schema))
+    assert predictions.where("label IS NULL").first().predicted == "rare"
 
 
 def test_too_few_labels_give_no_predictions(themed_books):

@@ -217,7 +217,8 @@ def test_blocks_that_cannot_hold_a_best_match_are_not_visited(spark, monkeypatch
 
 def test_members_skip_the_pieces_that_are_too_weak_for_them(spark, monkeypatch):
     monkeypatch.setattr(buckets, "SHARD_ENTRIES", 1)
-    members = spark.range(1000).selectExpr("id AS vector_id", "1 AS entries", "0 AS bucket", "0.5D + id / 2000 AS strength")
+    members = spark.range(1000).selectExpr("id AS vector_id", "1 AS entries", "0 AS bucket")
+    members = members.withColumn("strength", 0.5 + F.col("vector_id") / 2000)
     vectors = members.select(F.array("bucket").alias("term_ids"))
     pruned, unpruned = (buckets.plan_routes(vectors, members, 50, floor)[0].count() for floor in (0.5, 0.0))
     assert pruned < 0.75 * unpruned
