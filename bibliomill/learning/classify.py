@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.functions.vectors import entries, to_unit_length
-from bibliomill.operators.joins import broadcast_if_small
+from bibliomill.operators.joins import lookup_join
 from bibliomill.operators.matching import best_matches
 from bibliomill.operators.ranking import commonest
 from bibliomill.session import materialize
@@ -31,7 +31,7 @@ def single_labels(labels: DataFrame, label_col: str) -> DataFrame:
 def with_frequent_labels(books: DataFrame, min_books: int) -> DataFrame:
     """The books that have no ``label``, or one that at least ``min_books`` books have."""
     frequent = materialize(books.groupBy("label").count().where(F.col("count") >= min_books))
-    counted = books.join(broadcast_if_small(frequent), "label", "left")
+    counted = lookup_join(books, frequent, ["label"], "left")
     return counted.where(F.col("label").isNull() | F.col("count").isNotNull()).drop("count")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bibliomill.errors import require_positive
 from bibliomill.functions.vectors import ratio_or_zero
 from bibliomill.operators.influence import WINDOW_YEARS, active_years, own_year_pairs
-from bibliomill.operators.joins import BROADCAST_ROWS, broadcast_if_small
+from bibliomill.operators.joins import BROADCAST_ROWS, lookup_join
 from bibliomill.session import materialize
 
 ITERATIONS = 20
@@ -56,7 +56,7 @@ class _Network:
 
     def by_author(self, *columns: Column | str) -> DataFrame:
         """Cohort columns, spelled out for each author."""
-        return self._authors.join(broadcast_if_small(self.cohorts.select("years", *columns)), "years").drop("years")
+        return lookup_join(self._authors, self.cohorts.select("years", *columns), ["years"]).drop("years")
 
     def _sum_linked(self, name: str, value: Column, beside: Column, receiving_years: str) -> None:
         kept = [column for column in self.cohorts.columns if column not in (name, "total")]

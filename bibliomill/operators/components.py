@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bibliomill.operators.joins import salted_join
 from bibliomill.session import materialize
 
 
@@ -20,7 +21,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     unsettled = links
     while not unsettled.isEmpty():
         parents = materialize(links.groupBy("high").agg(F.min(low).alias("parent")))
-        known = links.join(parents, "high").join(parents.toDF("low", "above"), "low", "left")
+        known = salted_join(salted_join(links, parents, ["high"]), parents.toDF("low", "above"), ["low"], "left")
         one, other = F.when(low == parent, high).otherwise(parent), F.coalesce(above, low)
         links = materialize(
             known.where(one != other)

@@ -19,7 +19,7 @@ from bibliomill.operators.influence import (
     years_after,
     years_before,
 )
-from bibliomill.operators.joins import broadcast_if_small, fan_out_join
+from bibliomill.operators.joins import broadcast_if_small, fan_out_join, lookup_join
 from bibliomill.operators.ranking import top_per_group
 from bibliomill.operators.sketches import HLL_PRECISION
 from bibliomill.session import materialize, tasks_for
@@ -71,7 +71,7 @@ def author_degrees(
     )
     degrees = with_self.withColumns({name: F.col(name) - F.col("own") for name in counts}).drop("own")
     linked = degrees.where(F.col("out_degree") + F.col("in_degree") > 0)
-    return authors.join(broadcast_if_small(linked), [*by, "career"]).drop("career", "active_years")
+    return lookup_join(authors, linked, [*by, "career"]).drop("career", "active_years")
 
 
 def _follows_self(window: int | Column) -> Column:
@@ -144,7 +144,7 @@ def estimate_degrees(activity: DataFrame, window: int = WINDOW_YEARS, precision:
         .groupBy("career")
         .agg(others("followers").alias("out_degree"), others("influencers").alias("in_degree"))
     )
-    return authors.join(broadcast_if_small(degrees), "career").drop("career")
+    return lookup_join(authors, degrees, ["career"]).drop("career")
 
 
 def degree_rankings(degrees: DataFrame, k: int = TOP_AUTHORS, by: Sequence[str] = ()) -> DataFrame:

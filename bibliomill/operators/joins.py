@@ -1,8 +1,9 @@
 """Equi-joins that look at the size of their sides before choosing how to run."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.session import materialize, tasks_for
@@ -10,7 +11,10 @@ from bibliomill.session import materialize, tasks_for
 BROADCAST_ROWS = 500_000
 TILE_ROWS = 1024
 PUSHED_KEYS = 200
+SALT_ROWS = 200_000
 
+_HOT_KEYS = 10_000
+_SAMPLED_PER_SALT = 50
 _TILES_PER_TASK = 8
 
 
@@ -19,6 +23,39 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti shuffle join in which no task gets all the ``rows`` of a hot key.
+
+    A thin sample of ``rows``, which are thus read twice, tells the commonest keys. Each is spread over
+    one salt per :data:`SALT_ROWS` rows, and its rows in ``lookup`` go to all of them. The result
+    equals that of a plain join, whatever the sample.
+    """
+    keys, key = list(keys), F.struct(*keys)
+    hot_key, salts, salt = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "salts", "salt"))
+    sampled = rows.select(key.alias(hot_key)).sample(min(1.0, _SAMPLED_PER_SALT / SALT_ROWS), seed=0)
+    counted = sampled.groupBy(hot_key).agg(F.ceil(F.count("*") / _SAMPLED_PER_SALT).alias(salts))
+    found = counted.where(F.col(salts) > 1).orderBy(F.desc(salts)).limit(_HOT_KEYS).collect()
+    if not found:
+        return rows.join(lookup.hint("merge"), keys, how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found, counted.schema))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(hot, key == F.col(hot_key), "left").withColumn(salt, value).drop(hot_key, salts)
+
+    # Equal rows have to be spread too, so the salt comes from where a row lies and not from what it holds.
+    count = F.coalesce(salts, F.lit(1))
+    left = salted(rows, F.spark_partition_id() % count)
+    right = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
+    return left.join(right.hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Broadcast a narrow, already computed ``lookup`` if its rows are few, else use :func:`salted_join`."""
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def key_filter(wanted: DataFrame, key: str, max_pushed: int = PUSHED_KEYS) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows whose ``key`` occurs in ``wanted``, which is already computed.
 

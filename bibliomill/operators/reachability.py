@@ -12,7 +12,7 @@ from bibliomill.errors import UnknownTargetError
 from bibliomill.operators.components import component_roots
 from bibliomill.operators.graphs import distances, strong_components
 from bibliomill.operators.influence import WINDOW_YEARS, active_years, author_careers, years_after
-from bibliomill.operators.joins import broadcast_if_small
+from bibliomill.operators.joins import broadcast_if_small, lookup_join
 from bibliomill.session import materialize
 
 # A node that is no year, as years are 32-bit.
@@ -115,5 +115,5 @@ def _describe_groups(members: DataFrame, name: str, **figures: Column) -> DataFr
     figures = {name: F.min(name), size: F.sum(size), **figures}
     described_as = F.struct(*(value.alias(key) for key, value in figures.items()))
     groups = members.groupBy("label").agg(described_as.alias("group"))
-    described = members.join(broadcast_if_small(materialize(groups)), "label", "left")
+    described = lookup_join(members, materialize(groups), ["label"], "left")
     return described.select("author", *(F.coalesce(F.col("group")[key], key).alias(key) for key in figures))

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from bibliomill.operators import joins
 from bibliomill.operators.joins import broadcast_if_small, fan_out_join, key_filter, tiled_join
 from bibliomill.operators.ranking import SlicedOrder, running_totals, top_per_group
+from bibliomill.session import materialize
 from tests.support import physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -70,6 +72,18 @@ def test_tasks_grow_with_the_tiles_while_the_cores_stay(spark):
     assert tasks(600) >= 3 * tasks(300) >= 6 * tasks(10)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_a_plain_join(skewed, settings, monkeypatch, how):
+    monkeypatch.setattr(joins, "SALT_ROWS", 100)
+    settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.skewJoin.enabled": "false"})
+    rows = skewed.withColumn("key", F.nullif("key", F.lit("c"))).repartition(8, "id")
+    lookup = rows.where("key <> 'a'").groupBy("key").count()
+    joined = joins.salted_join(rows, lookup, ["key"], how)
+
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert largest_share(materialize(joined)) < 0.45
+
+
 def test_only_small_sides_are_broadcast(skewed):
     side = skewed.select("id")
     assert "BroadcastHashJoin" in physical_plan(skewed.join(broadcast_if_small(side, 3001), "id"))
