@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bibliomill.operators.joins import salted_join
+
 
 def text_or_empty(text: Column | str) -> Column:
     """The text, with null read as the empty text."""
@@ -45,13 +47,14 @@ def annotate(
     key: Column,
     findings: DataFrame,
     columns: Callable[[Column], Mapping[str, Column]],
+    join: Callable[[DataFrame, DataFrame, list[str], str], DataFrame] = salted_join,
 ) -> DataFrame:
     """Add or replace ``columns(finding)`` on each row.
 
     ``findings`` has at most one row for each value of its column ``key``. The function gets that
-    row as a struct, or null. Adaptive execution splits the join where many rows share a key.
+    row as a struct, or null. The default ``join`` shuffles, and spreads the rows of a hot key.
     """
     key_name, found = unused_name(rows, "key"), unused_name(rows, "found")
     packed = findings.select(F.col("key").alias(key_name), F.struct(*findings.drop("key").columns).alias(found))
-    joined = rows.withColumn(key_name, key).join(packed, key_name, "left")
+    joined = join(rows.withColumn(key_name, key), packed, [key_name], "left")
     return joined.withColumns(dict(columns(F.col(found)))).drop(key_name, found)

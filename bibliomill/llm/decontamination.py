@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bibliomill.errors import require_positive
 from bibliomill.functions.binding import bind
 from bibliomill.llm.columns import annotate, text_key, text_or_empty
-from bibliomill.operators.joins import broadcast_if_small
+from bibliomill.operators.joins import lookup_join
 from bibliomill.session import materialize
 
 BROADCAST_WORDS = 1_000_000
@@ -91,7 +91,7 @@ def flag_contamination(
         .agg(F.min("item_place").alias("first_hit"), F.max("item_place").alias("last_hit"))
     )
 
-    suspects = texts.join(broadcast_if_small(alignments.select("key")), "key", "left_semi").dropDuplicates(["key"])
+    suspects = lookup_join(texts, alignments.select("key"), ["key"], "left_semi").dropDuplicates(["key"])
     overlaps = (
         suspects.select("key", _words("text").alias("words"))
         .join(alignments.hint("merge"), "key")
@@ -108,13 +108,14 @@ def flag_contamination(
     return annotate(
         docs,
         text_key(text),
-        broadcast_if_small(materialize(findings)),
+        materialize(findings),
         lambda found: {
             "contaminated": found.isNotNull(),
             "n_items": F.coalesce(found["items"], F.lit(0)),
             "overlap_words": F.coalesce(found["covered"], F.lit(0)),
             "top_item_id": found["item_id"],
         },
+        lookup_join,
     )
 
 

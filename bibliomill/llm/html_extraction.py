@@ -12,6 +12,7 @@ from bibliomill.llm.batches import decoded, text_blocks, text_ranges
 from bibliomill.llm.columns import annotate, text_or_empty
 from bibliomill.llm.markup import CLUTTER, LINKS, TEXT, parse, tag_of
 from bibliomill.llm.wrappers import Term, align, bounded, dumps, generalize, loads
+from bibliomill.operators.joins import salted_join
 from bibliomill.session import materialize
 
 BROADCAST_BYTES = 32 << 20
@@ -66,7 +67,7 @@ def extract_main_text(
 
     A page that is null, empty or all clutter gets an empty text, and one whose host has no wrapper is
     judged alone. Repeated rows stay and get the same text. Wrappers of up to ``broadcast_bytes`` in
-    all are broadcast; beyond that the pages are shuffled to them.
+    all are broadcast; beyond that the pages are shuffled to them, and large hosts are salted.
     """
     wrappers = infer_wrappers(pages, url, html) if wrappers is None else wrappers
     size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
@@ -81,12 +82,9 @@ def extract_main_text(
         return pa.array(articles, pa.string())
 
     article = F.arrow_udf(extract, "string").asNondeterministic()
-    return annotate(
-        pages,
-        host_of(url),
-        by_host.hint("broadcast" if size <= broadcast_bytes else "merge"),
-        lambda found: {"text": article(text_or_empty(html), found["wrapper"])},
-    )
+    by_host, join = (F.broadcast(by_host), type(pages).join) if size <= broadcast_bytes else (by_host, salted_join)
+    page = text_or_empty(html)
+    return annotate(pages, host_of(url), by_host, lambda found: {"text": article(page, found["wrapper"])}, join)
 
 
 def main_text(page: str, wrapper: Term | None = None) -> str:

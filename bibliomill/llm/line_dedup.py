@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bibliomill.errors import require_positive
 from bibliomill.functions.binding import bind
 from bibliomill.llm.columns import annotate, document_key
+from bibliomill.operators.joins import salted_join
 from bibliomill.session import materialize
 
 MIN_LINES = 3
@@ -62,7 +63,7 @@ def remove_repeated_lines(
     return annotate(
         docs,
         key,
-        deleted.hint("shuffle_hash"),
+        deleted,
         lambda found: {
             text: F.when(found.isNull(), F.col(text)).otherwise(_without_lines(text, found["numbers"])),
             "removed_lines": F.coalesce(F.array_size(found["numbers"]), F.lit(0)),
@@ -113,12 +114,12 @@ def _streak(conditions: Iterable[Column]) -> Column:
 def _after_first(rows: DataFrame, position: Column, **at_first: Column) -> DataFrame:
     """The rows whose ``hash`` occurs at an earlier position, with values from its first one.
 
-    The first position is a partial aggregate, and adaptive execution splits the join on a common hash.
+    The first position is a partial aggregate, and a common hash is salted in the join.
     """
     carried = (F.min_by(value, position).alias(name) for name, value in at_first.items())
     firsts = rows.groupBy("hash").agg(F.count("*").alias("positions"), F.min(position).alias("first"), *carried)
     shared = materialize(firsts.where(F.col("positions") > 1))
-    return rows.join(shared.hint("shuffle_hash"), "hash").where(position > F.col("first"))
+    return salted_join(rows, shared, ["hash"]).where(position > F.col("first"))
 
 
 def _without_lines(text: str, numbers: Column) -> Column:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from bibliomill.errors import require_positive
 from bibliomill.functions.binding import bind
 from bibliomill.llm.columns import annotate, text_or_empty
-from bibliomill.operators.joins import broadcast_if_small
+from bibliomill.operators.joins import lookup_join
 from bibliomill.session import materialize, small_frame
 
 SIZE_EXPONENT = 0.5
 
 # Counts further than this many standard deviations from the mean are rarer than a double can tell.
 _DEVIATIONS = 9
+_COPIES_IN_PLACE = 16
 
 
 def repetition_rates(
@@ -71,14 +72,21 @@ def mix_sources(
     source has a weight, the result is empty.
     """
     rates = repetition_rates(docs, weights, size_exponent, epochs, source, text)
-    by_source = broadcast_if_small(rates.select(F.struct("source").alias("key"), "rate"))
+    by_source = rates.select(F.struct("source").alias("key"), "rate")
     own_source = F.struct(F.col(source).cast("string").alias("source"))
-    rated = annotate(docs, own_source, by_source, lambda found: {"rate": found["rate"]})
+    rated = annotate(docs, own_source, by_source, lambda found: {"rate": found["rate"]}, lookup_join)
 
     drawn = rated.withColumn("shuffle_key", F.xxhash64(F.lit(seed), doc_id, text))
     uniform = (F.shiftrightunsigned("shuffle_key", 12) + 0.5) / float(1 << 52)
-    count = poisson_quantile(uniform, F.col("rate"))
-    copies = drawn.withColumn("copy", F.explode(bind(count, lambda n: F.when(n > 0, F.sequence(F.lit(1), n)))))
+    counted = drawn.withColumn("copy", poisson_quantile(uniform, F.col("rate")))
+    is_boosted = F.col("rate") > _COPIES_IN_PLACE
+    copies = _numbered_copies(counted.where(~is_boosted), F.lit(1), F.col("copy"))
+    if not rates.where(is_boosted).isEmpty():
+        # A small source may lie in one task and still fill much of the mixture, so its copies are dealt out first.
+        last = F.when(F.col("copy") > 0, F.sequence("copy", F.lit(1), F.lit(-_COPIES_IN_PLACE)))
+        lots = counted.where(is_boosted).withColumn("copy", F.explode(last)).repartition("shuffle_key", "copy")
+        first = F.greatest(F.col("copy") - _COPIES_IN_PLACE + 1, F.lit(1))
+        copies = copies.union(_numbered_copies(lots, first, F.col("copy")))
     return copies.withColumn("shuffle_key", F.xxhash64("shuffle_key", "copy")).orderBy("shuffle_key")
 
 
@@ -104,3 +112,7 @@ def poisson_quantile(uniform: Column, mean: Column) -> Column:
         return F.aggregate(counts, state(F.lit(1.0), F.lit(0.0), lowest), step)
 
     return bind(uniform * climb(F.lit(0.0))["total"], lambda goal: climb(goal)["count"])
+
+
+def _numbered_copies(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    return rows.withColumn("copy", F.explode(F.when(last > 0, F.sequence(first, last))))

@@ -22,6 +22,7 @@ from bibliomill.errors import require_positive
 from bibliomill.llm.batches import ascii_words, map_texts, offsets, row_ranges
 from bibliomill.llm.columns import document_key, unused_name
 from bibliomill.operators.components import component_roots
+from bibliomill.operators.joins import salted_join
 from bibliomill.session import materialize
 
 SHINGLE_WORDS = 3
@@ -57,9 +58,11 @@ def near_duplicate_groups(
     that links lead to. It is null only if all ids of the group are. Null and empty texts form a
     group like any other, and other columns are ignored. ``max_bucket`` never changes the result.
     """
-    members, firsts = _groups(docs, shingle_words, max_distance, max_bucket, doc_id, text)
-    grouped = members.join(firsts.hint("shuffle_hash"), "group")
-    return grouped.select(F.col("key.id").alias(doc_id), "fingerprint", F.col("first.id").alias("component_id"))
+    prints = _fingerprint_rows(docs, shingle_words, doc_id, text)
+    members, groups = _groups(prints, max_distance, max_bucket)
+    labels = salted_join(members.drop("first"), materialize(groups), ["group"])
+    labelled = salted_join(prints, labels, ["fingerprint"])
+    return labelled.select(F.col("key.id").alias(doc_id), "fingerprint", F.col("first.id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -74,15 +77,16 @@ def drop_near_duplicates(
 
     It is the one with the lowest id. Null ids come last, and ties go by hashes of the rows' values.
     """
-    _, firsts = _groups(docs, shingle_words, max_distance, max_bucket, doc_id, text)
+    _, groups = _groups(_fingerprint_rows(docs, shingle_words, doc_id, text), max_distance, max_bucket)
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     others = F.xxhash64(F.struct("*").dropFields(text).cast("string"))
+    # Spark takes the first row of each key before the shuffle too, so a pile of repeated rows is no hot key.
     once = (
         docs.withColumn(key, document_key(doc_id, text))
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others)))
         .where(F.col(place) == 1)
     )
-    return once.join(firsts.select(F.col("first").alias(key)).hint("shuffle_hash"), key, "left_semi").drop(key, place)
+    return once.join(groups.select(F.col("first").alias(key)).hint("merge"), key, "left_semi").drop(key, place)
 
 
 def close_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET) -> DataFrame:
@@ -98,7 +102,7 @@ def close_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket:
         finer = F.from_json(splits, "map<string, array<bigint>>")[F.col("mask").cast("string")]
         placed = pending.withColumn("mask", F.explode(finer)).withColumn("blocks", F.expr("fingerprint & mask"))
         sizes = materialize(placed.groupBy("mask", "blocks").count().where(F.col("count") > 1))
-        shared = materialize(placed.join(sizes.hint("shuffle_hash"), ["mask", "blocks"]))
+        shared = materialize(salted_join(placed, sizes, ["mask", "blocks"]))
         is_crowded = F.col("count") > max_bucket
         buckets = shared.where(~is_crowded).groupBy("mask", "blocks").agg(F.collect_set("fingerprint").alias("members"))
         links.append(buckets.mapInArrow(lambda batches: _forests(batches, max_distance), "one bigint, other bigint"))
@@ -107,16 +111,21 @@ def close_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket:
     return reduce(DataFrame.union, links)
 
 
-def _groups(
-    docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int, doc_id: str, text: str
-) -> tuple[DataFrame, DataFrame]:
-    """``(key, fingerprint, group)`` of each row, and ``(group, first)`` with the lowest key of each group."""
+def _fingerprint_rows(docs: DataFrame, shingle_words: int, doc_id: str, text: str) -> DataFrame:
     key, fingerprint = document_key(doc_id, text).alias("key"), simhash(text, shingle_words).alias("fingerprint")
-    prints = materialize(docs.select(key, fingerprint))
-    roots = component_roots(close_links(prints.select("fingerprint").distinct(), max_distance, max_bucket))
-    rooted = prints.join(roots.toDF("fingerprint", "root").hint("shuffle_hash"), "fingerprint", "left")
-    members = materialize(rooted.select("key", "fingerprint", F.coalesce("root", "fingerprint").alias("group")))
-    return members, materialize(members.groupBy("group").agg(F.min("key").alias("first")))
+    return materialize(docs.select(key, fingerprint))
+
+
+def _groups(prints: DataFrame, max_distance: int, max_bucket: int) -> tuple[DataFrame, DataFrame]:
+    """``(fingerprint, first, group)`` of each distinct fingerprint, and ``(group, first)`` of each group.
+
+    ``first`` is the lowest key of their documents.
+    """
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
+    roots = component_roots(close_links(distinct, max_distance, max_bucket)).toDF("fingerprint", "group")
+    rooted = distinct.join(roots.hint("merge"), "fingerprint", "left")
+    members = materialize(rooted.withColumn("group", F.coalesce("group", "fingerprint")))
+    return members, members.groupBy("group").agg(F.min("first").alias("first"))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

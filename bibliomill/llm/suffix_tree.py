@@ -26,6 +26,7 @@ from xxhash import xxh64_intdigest
 from bibliomill.errors import require_positive
 from bibliomill.llm.batches import ascii_words, offsets, struct_of, text_blocks, text_ranges, utf8_bytes
 from bibliomill.llm.columns import annotate, text_key, text_or_empty
+from bibliomill.operators.joins import salted_join
 from bibliomill.session import materialize
 
 MAX_DEPTH = 3
@@ -80,7 +81,7 @@ def fit_suffix_tree(
         depth += 1
         followers = _followers(texts, shorter, depth, min_count)
         states = materialize(_retained_states(followers, total))
-        listed = followers.join(states.select("context", "backoff").hint("shuffle_hash"), "context", "left")
+        listed = salted_join(followers, states.select("context", "backoff"), ["context"], "left")
         own, inherited, backoff = map(F.col, ("own", "inherited", "backoff"))
         shorter = materialize(
             listed.select(
@@ -133,7 +134,7 @@ def score_texts(
     )
     names = scores.columns[2:]
     by_text = _settle(scores.select(F.struct("digest", "bytes").alias("key"), *names))
-    return annotate(docs, text_key(text), by_text.hint("shuffle_hash"), lambda found: {name: found[name] for name in names})
+    return annotate(docs, text_key(text), by_text, lambda found: {name: found[name] for name in names})
 
 
 def _followers(texts: DataFrame, shorter: DataFrame, depth: int, min_count: int) -> DataFrame:
@@ -161,10 +162,11 @@ def _followers(texts: DataFrame, shorter: DataFrame, depth: int, min_count: int)
     # The blocks have summed what repeats. Most pairs don't, so a partial aggregate would only spill.
     counted = texts.mapInArrow(count_pairs, "context bigint, suffix bigint, count_all bigint")
     grams = counted.repartition("context", "suffix").groupBy("context", "suffix").agg(F.sum("count_all").alias("count"))
-    kept = grams.where(F.col("count") >= min_count).withColumn("key", F.arrow_udf(own_key, "bigint")("context", "suffix"))
+    key = F.arrow_udf(own_key, "bigint")("context", "suffix")
+    kept = _settle(grams.where(F.col("count") >= min_count).withColumn("key", key))
     contexts = shorter.select(F.col("key").alias("context"), F.col("count").alias("total"))
     suffixes = shorter.select(F.col("key").alias("suffix"), F.col("share").alias("inherited"))
-    described = _settle(kept).join(contexts.hint("shuffle_hash"), "context").join(suffixes.hint("shuffle_hash"), "suffix")
+    described = salted_join(materialize(salted_join(kept, contexts, ["context"])), suffixes, ["suffix"])
     return materialize(described.withColumn("own", (F.col("count") - DISCOUNT) / F.col("total")))
 
 
