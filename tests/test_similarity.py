@@ -133,8 +133,9 @@ def editions_dir(spark, tmp_path):
     return write_library(tmp_path, {"book_files": [(str(number), text) for number, text in enumerate(texts)]})
 
 
-@pytest.mark.parametrize("piece_vectors", [2048, 100])
-def test_pairs_within_a_pile_of_editions(spark, editions_dir, piece_vectors):
+@pytest.mark.parametrize("piece_vectors, shard_entries", [(2048, 10**9), (100, 10**9), (50, 5000)])
+def test_pairs_within_a_pile_of_editions(spark, editions_dir, monkeypatch, piece_vectors, shard_entries):
+    monkeypatch.setattr(buckets, "SHARD_ENTRIES", shard_entries)
     found = similar_pairs(tfidf.vectorize(inputs.books(spark, editions_dir)), 0.5, piece_vectors)
     assert_same_rows(found.collect(), true_pairs(editions_dir, 0.5))
 
@@ -215,6 +216,14 @@ def test_blocks_that_cannot_hold_a_best_match_are_not_visited(spark, monkeypatch
     assert sum(visited) <= 200 * 8 / 3
 
 
+def test_a_vector_travels_far_less_often_than_it_has_buckets(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "SHARD_ENTRIES", 40_000)
+    vectors = spark.range(1000).selectExpr("id AS vector_id", "sequence(id % 900, id % 900 + 99) AS term_ids")
+    members = vectors.selectExpr("vector_id", "100 AS entries", "explode(term_ids) AS bucket", "1D AS strength")
+    monkeypatch.setattr(buckets, "cores", lambda _: 8)
+    assert buckets.plan_routes(vectors, members, 1000, 0.0)[0].count() == 4 * 1000
+
+
 def test_members_skip_the_pieces_that_are_too_weak_for_them(spark, monkeypatch):
     monkeypatch.setattr(buckets, "SHARD_ENTRIES", 1)
     members = spark.range(1000).selectExpr("id AS vector_id", "1 AS entries", "0 AS bucket")
