@@ -34,10 +34,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     hot_key, salts, salt = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "salts", "salt"))
     sampled = rows.select(key.alias(hot_key)).sample(min(1.0, _SAMPLED_PER_SALT / SALT_ROWS), seed=0)
     counted = sampled.groupBy(hot_key).agg(F.ceil(F.count("*") / _SAMPLED_PER_SALT).alias(salts))
-    found = counted.where(F.col(salts) > 1).orderBy(F.desc(salts)).limit(_HOT_KEYS).collect()
-    if not found:
+    hot = F.broadcast(materialize(counted.where(F.col(salts) > 1).orderBy(F.desc(salts)).limit(_HOT_KEYS)))
+    if hot.isEmpty():
         return rows.join(lookup.hint("merge"), keys, how)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(found, counted.schema))
 
     def salted(side: DataFrame, value: Column) -> DataFrame:
         return side.join(hot, key == F.col(hot_key), "left").withColumn(salt, value).drop(hot_key, salts)

@@ -187,6 +187,13 @@ def vectorize(books: DataFrame, vocab_size: int = VOCABULARY_SIZE, min_df: int =
         return BookVectors(model, materialize(model.vectors(documents)))
 
 
+def vectorize_once(books: DataFrame, vocab_size: int = VOCABULARY_SIZE, min_df: int = MIN_DOC_FREQ) -> BookVectors:
+    """Like :func:`vectorize`, for vectors that are read a single time. Nothing is cached or stored."""
+    documents = book_documents(books)
+    model = TfidfModel(fit_vocabulary(documents, vocab_size, min_df))
+    return BookVectors(model, model.vectors(documents))
+
+
 def has_weight() -> Column:
     """Whether a vector row has any weight above 0."""
     return F.coalesce(F.array_max("weights") > 0, F.lit(False))

@@ -62,7 +62,7 @@ def vocabulary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book as a unit-length TF-IDF vector, one row per term."""
-    return tfidf.postings(tfidf.vectorize(inputs.books(spark, data_dir)))
+    return tfidf.postings(tfidf.vectorize_once(inputs.books(spark, data_dir)))
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
