@@ -4,8 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 works on all that the stage before it kept. All but the last return the columns they were given,
 whatever those are called, and an empty table gives an empty table. Each result is written as Parquet
 and read back, so the loss of an executor costs only tasks of the stage that is running.
+
+Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from bibliomill.llm.line_dedup import remove_repeated_lines
 from bibliomill.llm.mixing import mix_sources
 from bibliomill.llm.queries import read_corpus_table
 from bibliomill.llm.simhash import drop_near_duplicates
-from bibliomill.session import scratch_folder
+from bibliomill.session import build_session, scratch_folder
 from bibliomill.sources.tables import write_table
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -82,6 +86,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def main() -> None:
+    """Run all stages from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a table of documents into a training mixture.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the results of the stages")
+    options = parser.parse_args()
+    mixture = run(build_session(), options.corpus, options.output)
+    print(f"Wrote {mixture.count()} documents to {options.output}/{STAGES[-1][0]}")
+
+
 def _pack(docs: DataFrame) -> DataFrame:
     """Put each row into a struct beside its id and text, where no column that an operator adds can replace it."""
     return docs.select(F.struct("*").alias("row"), "doc_id", "text")
@@ -89,3 +103,7 @@ def _pack(docs: DataFrame) -> DataFrame:
 
 def _unpack(packed: DataFrame) -> DataFrame:
     return packed.select("row.*")
+
+
+if __name__ == "__main__":
+    main()
