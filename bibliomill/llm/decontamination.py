@@ -66,8 +66,9 @@ def flag_contamination(
 
     Words are runs of letters and digits, so case, punctuation and spacing don't matter. An item
     shorter than the window must occur whole, with as many substitutions as the masks still see past;
-    one shorter than every mask is no evidence. Null and empty texts overlap nothing. Repeated rows
-    stay and get the same result.
+    one shorter than every mask is no evidence. Texts of any length are searched whole, and null and
+    empty ones overlap nothing. Repeated rows stay and get the same result. An empty table stays
+    empty, and an empty benchmark flags nothing.
 
     A benchmark of up to ``broadcast_words`` words is broadcast, and no seed is shuffled. Beyond that
     the same joins shuffle. Each distinct text with a hit is verified once, however often it is copied.

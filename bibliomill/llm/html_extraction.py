@@ -61,13 +61,16 @@ def extract_main_text(
 
     A page is aligned with its host's wrapper, by default from :func:`infer_wrappers` on these pages.
     The article is the element whose slots hold most of the site's changing text, with its headline.
-    Left out of it are texts that are the same all over the site, lists of links, trailing runs of
-    comment-like records, and what the markup calls a menu, header, advert, form or the like.
+    Left out of it are texts that are the same all over the site, lists of links, boxes between its
+    paragraphs, comments after them, and what the markup calls a menu, header, advert or the like.
     Character references are decoded, and white space inside and between blocks becomes one space.
 
     A page that is null, empty or all clutter gets an empty text, and one whose host has no wrapper is
-    judged alone. Repeated rows stay and get the same text. Wrappers of up to ``broadcast_bytes`` in
-    all are broadcast; beyond that the pages are shuffled to them, and large hosts are salted.
+    judged alone. No page is too long or too deeply nested. Repeated rows stay and get the same text,
+    the first of equally heavy elements wins, and an empty table stays empty.
+
+    Wrappers of up to ``broadcast_bytes`` in all are broadcast; beyond that the pages are shuffled to
+    them, and large hosts are salted.
     """
     wrappers = infer_wrappers(pages, url, html) if wrappers is None else wrappers
     size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
@@ -140,17 +143,14 @@ class _Layout:
         self._slots: dict[Term, list[Term]] = {}
         self._tags: dict[Term, set[str]] = {}
         self._weights: dict[Term, float] = {}
-        self._survey(root, wrapper)
+        self._take_stock(root, wrapper)
 
     def article_blocks(self) -> set[int]:
         """The numbers of the page's blocks that belong to its article."""
         article = self._root
         while tag_of(article) != "article" and (inner := self._main_child(article)):
             article = inner
-        children = self._children(article)
-        last_paragraph = max((at for at, child in enumerate(children) if tag_of(child) == "p"), default=len(children))
-        kept = [child for at, child in enumerate(children) if at <= last_paragraph or not self._holds_comments(child)]
-        slots = [slot for child in kept for slot in self._slots[child] if slot.label != LINKS]
+        slots = [slot for child in self._article_parts(article) for slot in self._slots[child] if slot.label != LINKS]
         changing = sum(self._known[slot].chars for slot in slots if not self._is_template(slot))
         # If next to nothing changes, the site's pages are copies of one article.
         are_copies = 10 * changing < sum(self._known[slot].chars for slot in slots)
@@ -162,13 +162,25 @@ class _Layout:
         headlines = chain(self._headlines(article, inside=is_framed), self._headlines(self._root, inside=False))
         return {number for slot in own(slots) + next(filter(None, map(own, headlines)), []) for number in slot.blocks}
 
-    def _survey(self, term: Term, known: Term) -> None:
+    def _article_parts(self, article: Term) -> list[Term]:
+        """The children without comments after the last paragraph, and without lighter named boxes among them."""
+        children = self._children(article)
+        comments = set(filter(self._holds_comments, children))
+        prose = (at for at, child in enumerate(children) if "p" in self._tags[child] and child not in comments)
+        dropped = comments.intersection(children[max(prose, default=len(children)) :])
+        boxes = [child for child in children if child.label.startswith("div.") and _is_leaf(child)]
+        paragraphs = [child for child in children if tag_of(child) == "p"]
+        if sum(map(self._weights.get, boxes)) < sum(map(self._weights.get, paragraphs)):
+            dropped.update(boxes)
+        return [child for child in children if child not in dropped]
+
+    def _take_stock(self, term: Term, known: Term) -> None:
         """Note the slots and tags below a term, and how much changing text it has on a typical page."""
         self._known[term] = known
         pairs = [(own, theirs or own) for own, theirs in align(term.items, known.items) if own]
         term.items = [own for own, _ in pairs]
         for own, theirs in pairs:
-            self._survey(own, theirs)
+            self._take_stock(own, theirs)
         children = self._children(term)
         self._tags[term] = {tag_of(term)}.union(*(self._tags[child] for child in children))
         self._slots[term] = [term] if term.blocks else [slot for child in children for slot in self._slots[child]]
@@ -191,8 +203,8 @@ class _Layout:
 
     def _frames_article(self, term: Term) -> bool:
         tags = self._tags[term]
-        paragraphs = (part for part in term.walk() if tag_of(part) == "p")
-        return "h1" in tags and ("article" in tags or any(self._known[part].repeated for part in paragraphs))
+        runs_of_paragraphs = (part for part in term.walk() if tag_of(part) == "p" and self._known[part].repeated)
+        return "h1" in tags and ("article" in tags or {"form", "p"} <= tags or any(runs_of_paragraphs))
 
     def _main_child(self, term: Term) -> Term | None:
         """The container in ``term`` that holds the article, unless ``term`` itself does."""
@@ -212,8 +224,10 @@ class _Layout:
         return best if sum(self._weights[child] for child in beside) < _OWN_PROSE_SHARE * claim(best) else None
 
     def _continues(self, term: Term, other: Term) -> bool:
-        """Whether two containers look like sections of one text."""
-        return term.label == other.label != "div" and "p" in self._tags[term] and tag_of(term) not in ("td", "tr")
+        """Whether two containers look like paragraphs or sections of one text."""
+        if term.label != other.label or tag_of(term) in ("td", "tr"):
+            return False
+        return (_is_leaf(term) and _is_leaf(other)) or (term.label != "div" and "p" in self._tags[term])
 
     def _headlines(self, term: Term, inside: bool) -> Iterator[list[Term]]:
         """The slots of each ``h1`` outside the clutter. Inside the article one may stand in a header."""
@@ -233,4 +247,16 @@ class _Layout:
         return recurs and len(self._slots[term]) > 1 and self._tags[term].isdisjoint(("h1", "h2", "h3", "ol", "ul"))
 
     def _holds_comments(self, term: Term) -> bool:
-        return self._is_record(term) or any(map(self._holds_comments, self._children(term)))
+        """Whether a term has records in it, or changing text under a heading that the whole site shares."""
+        children = self._children(term)
+        if children and tag_of(children[0]) in ("h2", "h3", "h4"):
+            if self._is_fixed(children[0]) and not self._is_fixed(term):
+                return True
+        return self._is_record(term) or any(map(self._holds_comments, children))
+
+    def _is_fixed(self, term: Term) -> bool:
+        return all(map(self._is_template, self._slots[term]))
+
+
+def _is_leaf(term: Term) -> bool:
+    return not any(item.items for item in term.items)

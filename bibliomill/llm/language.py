@@ -84,7 +84,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     All of a text's letters count, whatever their case, and nothing else does. A text that is null or
     has no letter gets ``und`` and 0, as does every text under a model without languages. Ties go to
-    the first language in byte order. There is no shuffle, so repeated rows stay and score alike.
+    the first language in byte order. There is no shuffle, so repeated rows score alike and an empty
+    table stays empty.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})

@@ -34,7 +34,7 @@ def remove_repeated_lines(
 
     Every row stays, with its text rewritten and ``removed_lines`` added or replaced. A text that loses
     all its lines becomes empty; null and empty texts stay as they are. Rows with the same id and text
-    are one document and get the same result.
+    are one document and get the same result. A text may have any length, and an empty table stays empty.
     """
     require_positive(min_lines=min_lines, min_chars=min_chars)
     key, reach = document_key(doc_id, text), max(min_lines - 1, 1)

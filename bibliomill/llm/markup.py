@@ -25,6 +25,7 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]+")
 _INVISIBLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.IGNORECASE)
 
 # Elements of HTML by how they behave in a stream of tokens.
@@ -55,7 +56,7 @@ def parse(page: str) -> tuple[Term, list[str]]:
 
     Inline tags dissolve into their block. Scripts, styles and comments vanish, as do elements without
     text. Missing end tags are implied and stray ones ignored. A label is the tag and its first class
-    or id without digits, with ``CLUTTER`` in front if the markup says that it is no article text.
+    or id, less serial numbers, with ``CLUTTER`` in front if the markup calls it no article text.
     """
     root = Term("page")
     stack, elements, open_tags = [], [("page", root)], Counter()
@@ -148,5 +149,6 @@ def _label(tag: str, attributes: str) -> str:
     is_named = any(_CLUTTER_WORDS.intersection(name) and name[0] not in _QUALIFIERS for name in names)
     if values.get("itemprop") == "articleBody" or values.get("role") == "article":
         tag = "article"
-    label = f"{tag}.{'-'.join(names[0])[:40]}" if names else tag
+    own_name = next(iter(values.get("class", "").split() or filter(str.isalpha, written)), "")
+    label = f"{tag}.{_SERIAL_NUMBER.sub('', own_name)[:40]}" if own_name else tag
     return CLUTTER + label if tag in _CLUTTER_TAGS or is_hidden or is_named else label

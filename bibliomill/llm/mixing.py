@@ -67,9 +67,9 @@ def mix_sources(
     The mean is the source's rate from :func:`repetition_rates`. The count and the order come from
     hashes of the seed, id and text, so they depend on neither partitioning nor retries. Three
     columns are added, replacing any of those names: ``rate``, ``copy`` (from 1) and ``shuffle_key``,
-    by which the result is sorted. Null ids and null or empty texts are drawn like any others. Rows
-    that repeat id and text draw the same count and lie side by side, so deduplicate first. If no
-    source has a weight, the result is empty.
+    by which the result is sorted. Null ids and null, empty or very long texts are drawn like any
+    others. Rows that repeat id and text draw the same count and lie side by side, so deduplicate
+    first. If the table is empty or no source has a weight, the result is empty.
     """
     rates = repetition_rates(docs, weights, size_exponent, epochs, source, text)
     by_source = rates.select(F.struct("source").alias("key"), "rate")

@@ -46,8 +46,9 @@ class QualityModel(NamedTuple):
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """Add ``quality_score``, the probability of label 1, replacing a column of that name.
 
-    Every byte of a text is seen. A text shorter than a chunk is padded with zeros, so null and empty
-    texts score as one blank chunk. There is no shuffle, so repeated rows stay and score alike.
+    Every byte of a text is seen, however long it is. A text shorter than a chunk is padded with zeros,
+    so null and empty texts score as one blank chunk. There is no shuffle, so repeated rows score alike
+    and an empty table stays empty.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -56,7 +56,8 @@ def near_duplicate_groups(
 
     Fingerprints link at up to ``max_distance`` differing bits, and ``component_id`` is the lowest id
     that links lead to. It is null only if all ids of the group are. Null and empty texts form a
-    group like any other, and other columns are ignored. ``max_bucket`` never changes the result.
+    group like any other, long ones are hashed whole, other columns are ignored, and an empty table
+    gives no rows. ``max_bucket`` never changes the result.
     """
     prints = _fingerprint_rows(docs, shingle_words, doc_id, text)
     members, groups = _groups(prints, max_distance, max_bucket)
@@ -76,6 +77,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
 
     It is the one with the lowest id. Null ids come last, and ties go by hashes of the rows' values.
+    So one of repeated rows stays, and one of all null or wordless texts. An empty table stays empty.
     """
     _, groups = _groups(_fingerprint_rows(docs, shingle_words, doc_id, text), max_distance, max_bucket)
     key, place = unused_name(docs, "key"), unused_name(docs, "place")

@@ -90,7 +90,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
     The score is ``sigmoid(bias + sum of the hits' weights / sqrt(1 + words / 100))`` over the whole
     text. Case, width, homoglyphs, invisible characters and stand-ins such as ``1d10t`` are seen
     through; accents are kept, as they tell words apart. Null and empty texts have no hits. Rows are
-    scored one by one without a shuffle, so repeated rows stay and score alike.
+    scored one by one without a shuffle, so repeated rows score alike and an empty table stays empty.
     """
     return with_fields(docs, _matches(text, lexicon).dropFields("entries", "densities"))
 

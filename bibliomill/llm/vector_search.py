@@ -86,7 +86,8 @@ def top_k_search(
 
     Ties go to the lower id. With ``exclude_own``, rows with the query's id are no candidates. The
     shorter of two vectors is padded with zeros. Queries with a null id or vector get no rows, a
-    repeated query is answered once, and one id with two vectors gets two lists.
+    repeated query is answered once, and one id with two vectors gets two lists. If either table is
+    empty, so is the result.
 
     Blocks of queries meet shards of pages in tiles of bounded size. Nothing is broadcast or
     collected, and a tile returns only ``k`` rows per query.

@@ -28,6 +28,9 @@ LAYOUTS = {
     " your friends about us</div><div class=w>{comments}</div></div><div class=v>{blurb}</div></div><div>{blurb}</div>",
     "bare": "<div><ul>{menu}</ul></div><div><h1>{title}</h1><div>{body}</div></div><div>{comments}</div>"
     "<div><p>All rights in this site and in everything on it are reserved.</p></div>",
+    "numbered": "<div class=c1><p>{blurb}</p></div><div class=c2><h1>{title}</h1>{body}<div class=c7>{blurb}</div>"
+    "<div class=c8><h3>Readers write</h3><p>{blurb}</p></div></div><div class=c3>{comments}</div>",
+    "nested": "<article><h1>{title}</h1><div class=t>{body}</div><section class=z>{comments}</section></article>",
     "tables": "<form><table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<tr><td>{blurb}</table></form>",
 }
 
@@ -78,6 +81,11 @@ def test_articles_are_found_in_any_layout(layout):
     assert tuple(main_text(page, wrapper) for page in pages) == articles
 
 
+def test_articles_made_of_plain_containers_or_of_sections():
+    assert main_text("<div><h1>a</h1><div>b b</div><div>c</div><h2>d</h2><div>e e</div></div>") == "a b b c d e e"
+    assert main_text("<main><section><p>a a</section><nav>x</nav><section><h2>b</h2><p>c</section></main>") == "a a b c"
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 def test_each_host_gets_its_own_wrapper(spark, as_on_a_cluster, broadcast_bytes):
     rows = [(n, f"https://{layout}.example:80/{n}", *site_page(layout, n)) for layout in LAYOUTS for n in range(15)]
