@@ -32,7 +32,7 @@ from bibliomill.session import materialize
 MAX_DEPTH = 3
 MIN_COUNT = 8
 DISCOUNT = 0.75
-BROADCAST_ENTRIES = 1_000_000
+HOT_SHARE = 1e-6
 
 _END = xxh64_intdigest(b"")
 _COUNTING_BLOCK_BYTES = 1 << 22
@@ -98,38 +98,38 @@ def fit_suffix_tree(
     return SuffixTree(_settle(merged), total, distinct, depth)
 
 
-def score_texts(
-    docs: DataFrame, tree: SuffixTree, broadcast_entries: int = BROADCAST_ENTRIES, text: str = "text"
-) -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, hot_share: float = HOT_SHARE, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``lm_score``, replacing columns of those names.
 
     The scores are the log10 probability of the whole text under the root alone and under the tree. A
     token is known if training saw it. A null or empty text is one end token. Repeated rows stay and
     score alike.
 
-    The commonest entries, at most ``broadcast_entries``, are broadcast and added up where the texts
-    lie. Only the rarer keys are shuffled to the table, so none of its keys is hot in that join.
+    Entries that make up ``hot_share`` of the training tokens are broadcast and added up where the texts
+    lie; there are at most ``1 / hot_share`` of each length. The rarer keys are shuffled to the table,
+    so none of its keys is hot in that join. The choice never changes a score.
     """
-    partial = docs.select(text_key(text).alias("text"), _partial_score(text, tree, broadcast_entries).alias("partial"))
+    require_positive(hot_share=hot_share)
+    partial = docs.select(text_key(text).alias("text"), _partial_score(text, tree, hot_share).alias("partial"))
     rare = partial.select("text.*", "partial.sums", F.posexplode_outer("partial.rare").alias("place", "key"))
     sums = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("sums"))
     # A text without rare keys still has to carry its sums through the join, under a key that matches nothing.
     lookups = rare.select("digest", "bytes", sums.alias("sums"), F.coalesce("key", "digest").alias("key"))
-    is_token, copies = F.col("order") == 1, F.count("sums")
+    is_token = F.col("order") == 1
 
-    def both(name: str, looked_up: Column) -> Column:
-        return F.sum(F.col("sums")[name]) + F.coalesce(F.sum(looked_up), F.lit(0))
+    def per_copy(name: str, looked_up: Column) -> Column:
+        return F.sum(F.zeroifnull(F.col("sums")[name]) + F.zeroifnull(looked_up)) / F.count("sums")
 
     unknown = -math.log10(2 * tree.train_tokens + tree.vocabulary_size + 1)
-    base = both("base", F.when(is_token, F.log10(2 * F.col("count") + 1))) / copies + F.max("sums.tokens") * unknown
+    base = per_copy("base", F.when(is_token, F.log10(2 * F.col("count") + 1))) + F.max("sums.tokens") * unknown
     scores = (
         lookups.join(tree.entries.hint("shuffle_hash"), "key", "left")
         .groupBy("digest", "bytes")
         .agg(
             F.max("sums.tokens").alias("n_tokens"),
-            (both("known", is_token.cast("int")) / copies).cast("bigint").alias("n_known"),
+            per_copy("known", is_token.cast("int")).cast("bigint").alias("n_known"),
             base.alias("base_score"),
-            (base + both("gain", F.col("weight")) / copies).alias("lm_score"),
+            (base + per_copy("gain", F.col("weight"))).alias("lm_score"),
         )
     )
     names = scores.columns[2:]
@@ -190,15 +190,11 @@ def _retained_states(followers: DataFrame, train_tokens: int) -> DataFrame:
     return tested.where("diverges").drop("diverges")
 
 
-def _partial_score(text: str, tree: SuffixTree, broadcast_entries: int) -> Column:
-    """What the commonest entries add to a text's score, and the keys that are left to look up."""
-    entries, magnitude = tree.entries, F.floor(4 * F.log2("count"))
-    taken, least = 0, math.inf
-    for level, size in sorted(entries.groupBy(magnitude).count().collect(), reverse=True):
-        taken += size
-        least = level if taken <= broadcast_entries else least
-    seen = F.when(F.col("order") == 1, F.col("count")).otherwise(0)
-    table = entries.where(magnitude >= least).select("key", F.log10(2 * seen + 1).alias("base"), "weight").toArrow()
+def _partial_score(text: str, tree: SuffixTree, hot_share: float) -> Column:
+    """What the hot entries add to a text's score, and the keys that are left to look up."""
+    entries, seen = tree.entries, F.when(F.col("order") == 1, F.col("count")).otherwise(0)
+    hot = entries.where(F.col("count") >= hot_share * tree.train_tokens)
+    table = hot.select("key", F.log10(2 * seen + 1).alias("base"), "weight").toArrow()
     common = entries.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
     longer, depth = _bloom_filter(entries.where(F.col("order") > 1)), tree.depth
 

@@ -65,10 +65,10 @@ def tree(spark):
     return fit_suffix_tree(texts_frame(spark, TRAINING).repartition(3), max_depth=3, min_count=4)
 
 
-@pytest.mark.parametrize("broadcast_entries", [0, 20, 10**6])
-def test_scores_are_those_of_the_longest_states(spark, tree, broadcast_entries):
+@pytest.mark.parametrize("hot_share", [2, 0.01, 1e-6])
+def test_scores_are_those_of_the_longest_states(spark, tree, hot_share):
     texts = [*TRAINING[-20:], *map(phrases, range(1000, 1020)), "never seen", "g é"]
-    scored = score_texts(texts_frame(spark, texts), tree, broadcast_entries)
+    scored = score_texts(texts_frame(spark, texts), tree, hot_share)
     assert_same_rows(scored.collect(), [(number, text, *PLAIN.scores(text)) for number, text in enumerate(texts)])
 
 
