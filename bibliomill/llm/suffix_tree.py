@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from bibliomill.errors import require_positive
-from bibliomill.llm.batches import ascii_words, offsets, struct_of, text_blocks, text_ranges, utf8_bytes
+from bibliomill.llm.batches import offsets, struct_of, text_blocks, text_ranges, utf8_bytes
 from bibliomill.llm.columns import annotate, text_key, text_or_empty
 from bibliomill.operators.joins import salted_join
 from bibliomill.session import materialize
@@ -34,7 +34,8 @@ MIN_COUNT = 8
 DISCOUNT = 0.75
 HOT_SHARE = 1e-6
 
-_END = xxh64_intdigest(b"")
+_END = -1
+_LOW_BYTES = np.array([*((1 << 8 * count) - 1 for count in range(8)), -1])
 _COUNTING_BLOCK_BYTES = 1 << 22
 _FILTER_BITS_PER_KEY = 32
 _MAX_FILTER_BITS = 1 << 28
@@ -224,31 +225,40 @@ def _partial_score(text: str, tree: SuffixTree, hot_share: float) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = pd.Index(common.value[0])
         for texts in batches:
-            yield pa.concat_arrays([score_block(index, texts[part]) for part in text_ranges(texts, 1 << 20)])
+            yield pa.concat_arrays([score_block(index, texts[part]) for part in text_ranges(texts)])
 
     return F.arrow_udf(score, _PARTIAL_SCORE).asNondeterministic()(text_or_empty(text))
 
 
 def _token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words of all texts, each text between two end tokens, and the row of each."""
-    words, rows = ascii_words(texts)
-    hashes, numbers = _hash_distinct(words)
-    keys = np.full(len(words) + 2 * len(texts), _END, np.uint64)
-    keys[np.arange(len(words)) + 2 * rows + 1] = hashes[numbers]
-    return keys.view(np.int64), np.repeat(np.arange(len(texts)), np.bincount(rows, minlength=len(texts)) + 2)
+    """The hashed words of all texts, each text between two end tokens, and the row of each.
 
-
-def _hash_distinct(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the distinct words, and which of them each word is."""
-    encoded = words.dictionary_encode()
-    return np.fromiter(map(xxh64_intdigest, utf8_bytes(encoded.dictionary)), np.uint64), encoded.indices.to_numpy()
+    A word of up to 16 bytes is mixed from its length and two 64-bit loads, all words at once.
+    """
+    raws = utf8_bytes(texts)
+    spaced = b" ".join([b"", *raws, b" " * 16]).lower()
+    codes = np.frombuffer(spaced, np.uint8)
+    edges = np.flatnonzero(np.diff((codes == ord(" ")) | (codes - ord("\t") <= ord("\r") - ord("\t")))) + 1
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    loads, hashes = np.ndarray(len(spaced) - 7, "<i8", spaced, strides=(1,)), lengths
+    for skip in (0, 8):
+        hashes = _joined_key(hashes, loads[starts + skip] & _LOW_BYTES.take(lengths - skip, mode="clip"))
+    long = np.flatnonzero(lengths > 16)
+    spans = zip(starts[long].tolist(), lengths[long].tolist())
+    hashes.view(np.uint64)[long] = [xxh64_intdigest(spaced[start : start + length]) for start, length in spans]
+
+    words = np.diff(np.searchsorted(starts, offsets([len(raw) + 1 for raw in raws])))
+    keys = np.full(len(hashes) + 2 * len(texts), _END)
+    keys[np.arange(len(hashes)) + np.repeat(np.arange(1, 2 * len(texts), 2), words)] = hashes
+    return keys, np.repeat(np.arange(len(texts)), words + 2)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _COUNTING_BLOCK_BYTES):
-        hashes, numbers = _hash_distinct(ascii_words(block["text"])[0])
-        keys, counts = np.append(hashes, np.uint64(_END)), np.append(np.bincount(numbers), len(block))
-        yield pa.record_batch({"key": keys.view(np.int64), "count": counts})
+        found = [_token_keys(block["text"][part])[0] for part in text_ranges(block["text"])]
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        counts[keys == _END] = len(block)
+        yield pa.record_batch({"key": keys, "count": counts})
 
 
 def _joined_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:

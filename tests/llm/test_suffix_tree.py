@@ -81,6 +81,12 @@ def test_each_state_is_a_distribution():
         assert sum(PLAIN.probability(token, context) for token in [*PLAIN.counts, "unknown"]) == pytest.approx(1)
 
 
+def test_words_of_any_length_are_told_apart(spark):
+    words = [f"{'x' * size}{ending}" for size in (*range(19), 500) for ending in ("a", "b", "a\x00", "\x08", "\x0e")]
+    tree = fit_suffix_tree(texts_frame(spark, [" ".join(words), "\x0b".join(words).upper()]), max_depth=0)
+    assert (tree.train_tokens, tree.vocabulary_size) == (2 * len(words) + 2, len(words) + 1)
+
+
 def test_a_tree_without_training_knows_nothing(spark):
     docs = texts_frame(spark, ["a b"])
     assert score_texts(docs, fit_suffix_tree(docs.limit(0))).first()[2:] == (3, 0, 0, 0)
