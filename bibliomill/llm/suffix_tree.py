@@ -8,6 +8,9 @@ token is scored by the longest state that ends before it.
 The tree is a table with one row per hashed n-gram, and grows with the corpus. A row's weight is what
 that n-gram changes in the log probability compared with the state one word shorter. The changes
 telescope to the longest state's prediction, so scoring is a sum of lookups, which is a join.
+
+The more text there is, the more of its n-grams are frequent. Counting and scoring therefore run in
+waves, each of which releases its shuffle, so that the disk in use stays in proportion to the corpus.
 """
 
 import math
@@ -35,6 +38,7 @@ DISCOUNT = 0.75
 HOT_SHARE = 1e-6
 
 _END = -1
+_PAIRS_PER_TOKEN_IN_A_WAVE = 0.5
 _LOW_BYTES = np.array([*((1 << 8 * count) - 1 for count in range(8)), -1])
 _COUNTING_BLOCK_BYTES = 1 << 22
 _FILTER_BITS_PER_KEY = 32
@@ -78,13 +82,14 @@ def fit_suffix_tree(
 
     parts, depth = [as_entries(vocabulary, 1, "key", count, F.lit(0.0))], 0
     shorter = vocabulary.where(count >= min_count).withColumn("share", (count + 0.5) / (total + 0.5 * (distinct + 1)))
-    while depth < max_depth and not shorter.isEmpty():
+    while depth < max_depth and (positions := shorter.agg(F.sum(count)).first()[0]):
         depth += 1
-        followers = _followers(texts, shorter, depth, min_count)
-        states = materialize(_retained_states(followers, total))
+        waves = math.ceil(positions / total / _PAIRS_PER_TOKEN_IN_A_WAVE)
+        followers = _followers(_frequent_ngrams(texts, shorter, depth, min_count, waves), shorter)
+        states = _settle(_retained_states(followers, total))
         listed = salted_join(followers, states.select("context", "backoff"), ["context"], "left")
         own, inherited, backoff = map(F.col, ("own", "inherited", "backoff"))
-        shorter = materialize(
+        shorter = _settle(
             listed.select(
                 "key",
                 count,
@@ -104,14 +109,22 @@ def score_texts(docs: DataFrame, tree: SuffixTree, hot_share: float = HOT_SHARE,
 
     The scores are the log10 probability of the whole text under the root alone and under the tree. A
     token is known if training saw it. A null or empty text is one end token. Repeated rows stay and
-    score alike.
+    score alike, and an empty table stays empty.
 
     Entries that make up ``hot_share`` of the training tokens are broadcast and added up where the texts
     lie; there are at most ``1 / hot_share`` of each length. The rarer keys are shuffled to the table,
     so none of its keys is hot in that join. The choice never changes a score.
     """
     require_positive(hot_share=hot_share)
-    partial = docs.select(text_key(text).alias("text"), _partial_score(text, tree, hot_share).alias("partial"))
+    texts, waves = docs.select(text_key(text).alias("key"), F.col(text).alias("text")), tree.depth + 1
+    partial = F.col("key").alias("text"), _partial_score("text", tree, hot_share).alias("partial")
+    in_waves = (texts.where(F.pmod("key.bytes", F.lit(waves)) == wave).select(*partial) for wave in range(waves))
+    scores = reduce(DataFrame.union, (_complete_scores(part, tree) for part in in_waves))
+    return annotate(docs, text_key(text), scores, lambda found: {name: found[name] for name in scores.columns[1:]})
+
+
+def _complete_scores(partial: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Look up the rare keys of partly scored texts, and give each distinct text one row under its ``key``."""
     rare = partial.select("text.*", "partial.sums", F.posexplode_outer("partial.rare").alias("place", "key"))
     sums = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("sums"))
     # A text without rare keys still has to carry its sums through the join, under a key that matches nothing.
@@ -133,42 +146,55 @@ def score_texts(docs: DataFrame, tree: SuffixTree, hot_share: float = HOT_SHARE,
             (base + per_copy("gain", F.col("weight"))).alias("lm_score"),
         )
     )
-    names = scores.columns[2:]
-    by_text = _settle(scores.select(F.struct("digest", "bytes").alias("key"), *names))
-    return annotate(docs, text_key(text), by_text, lambda found: {name: found[name] for name in names})
+    return _settle(scores.select(F.struct("digest", "bytes").alias("key"), *scores.columns[2:]))
 
 
-def _followers(texts: DataFrame, shorter: DataFrame, depth: int, min_count: int) -> DataFrame:
-    """The frequent n-grams after contexts of ``depth`` tokens, with their own and their suffix's probability.
+def _frequent_ngrams(texts: DataFrame, shorter: DataFrame, depth: int, min_count: int, waves: int) -> DataFrame:
+    """``(context, suffix, count)`` of the frequent n-grams of ``depth + 1`` tokens.
 
     An n-gram is named by its two parts that are one token shorter. It can only be frequent if both
     are, so a Bloom filter of ``shorter`` keeps most others out of the shuffle.
     """
     frequent = _bloom_filter(shorter)
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _COUNTING_BLOCK_BYTES):
-            keys, rows = _token_keys(block["text"])
+    def count_wave(wave: int) -> DataFrame:
+        def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in text_blocks(batches, _COUNTING_BLOCK_BYTES):
+                found = [candidates(block["text"][part]) for part in text_ranges(block["text"])]
+                contexts, suffixes, keys = np.hstack(found)
+                order = np.argsort(keys)
+                firsts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] - 1))
+                counts, places = np.diff(firsts, append=len(order)), order[firsts]
+                yield pa.record_batch({"context": contexts[places], "suffix": suffixes[places], "count": counts})
+
+        def candidates(block: pa.Array) -> np.ndarray:
+            keys, rows = _token_keys(block)
             for _ in range(depth - 1):
                 keys = _joined_key(keys[:-1], keys[1:])
-            passes = _may_hold(frequent.value, keys)
+            passes, joined = _may_hold(frequent.value, keys), _joined_key(keys[:-1], keys[1:])
             places = np.flatnonzero(passes[:-1] & passes[1:] & (rows[:-depth] == rows[depth:]))
-            pairs = pa.table({"context": keys[places], "suffix": keys[places + 1]})
-            counted = pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.to_batches()
+            places = places[joined[places] % waves == wave]
+            return np.stack([keys[places], keys[places + 1], joined[places]])
+
+        # The blocks have summed what repeats. Most pairs don't, so a partial aggregate would only spill.
+        counted = texts.mapInArrow(count_pairs, "context bigint, suffix bigint, count bigint")
+        grams = counted.repartition("context", "suffix").groupBy("context", "suffix").agg(F.sum("count").alias("count"))
+        return _settle(grams.where(F.col("count") >= min_count))
+
+    return reduce(DataFrame.union, map(count_wave, range(waves)))
+
+
+def _followers(grams: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Add to each n-gram its ``key``, its context's ``total``, and its ``own`` and its suffix's probability."""
 
     def own_key(context: pa.Array, suffix: pa.Array) -> pa.Array:
         return pa.array(_joined_key(context.to_numpy(), suffix.to_numpy()))
 
-    # The blocks have summed what repeats. Most pairs don't, so a partial aggregate would only spill.
-    counted = texts.mapInArrow(count_pairs, "context bigint, suffix bigint, count_all bigint")
-    grams = counted.repartition("context", "suffix").groupBy("context", "suffix").agg(F.sum("count_all").alias("count"))
-    key = F.arrow_udf(own_key, "bigint")("context", "suffix")
-    kept = _settle(grams.where(F.col("count") >= min_count).withColumn("key", key))
     contexts = shorter.select(F.col("key").alias("context"), F.col("count").alias("total"))
     suffixes = shorter.select(F.col("key").alias("suffix"), F.col("share").alias("inherited"))
-    described = salted_join(materialize(salted_join(kept, contexts, ["context"])), suffixes, ["suffix"])
-    return materialize(described.withColumn("own", (F.col("count") - DISCOUNT) / F.col("total")))
+    described = salted_join(_settle(salted_join(grams, contexts, ["context"])), suffixes, ["suffix"])
+    key, own = F.arrow_udf(own_key, "bigint")("context", "suffix"), (F.col("count") - DISCOUNT) / F.col("total")
+    return _settle(described.withColumns({"key": key, "own": own}).drop("suffix"))
 
 
 def _retained_states(followers: DataFrame, train_tokens: int) -> DataFrame:
