@@ -23,6 +23,7 @@ _HELD_TERMS = 100_000
 _EXPRESSIONS = "host string, shape string, wrapper string"
 
 _TEMPLATE_PAGES = 3
+_TEMPLATE_SHARE = 0.8
 _TEMPLATE_WEIGHT = 0.02
 _LANDMARK_WEIGHT = 8
 _OWN_PROSE_SHARE = 0.2
@@ -238,8 +239,9 @@ class _Layout:
                 yield from self._headlines(item, inside)
 
     def _is_template(self, slot: Term) -> bool:
-        known = self._known[slot]
-        return known.digest is not None and known.pages >= _TEMPLATE_PAGES
+        """Whether a text is the same on most of the site, and not merely in the copies of one article."""
+        known, site = self._known[slot], self._known[self._root]
+        return known.digest is not None and known.pages >= max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * site.pages)
 
     def _is_record(self, term: Term) -> bool:
         """Whether a term recurs with several fields but no heading of its own, as comments and teasers do."""

@@ -81,6 +81,12 @@ def test_articles_are_found_in_any_layout(layout):
     assert tuple(main_text(page, wrapper) for page in pages) == articles
 
 
+def test_what_only_the_copies_of_one_article_share_is_no_template():
+    pages = [f"<article><p>{prose(number, 30)}</p><h6>Thanks</h6></article>" for number in range(8)]
+    copied = "<article><p>Said:</p><blockquote>once</blockquote><h6>Thanks</h6></article>"
+    assert main_text(copied, wrapper_of(*pages, *[copied] * 4)) == "Said: once"
+
+
 def test_articles_made_of_plain_containers_or_of_sections():
     assert main_text("<div><h1>a</h1><div>b b</div><div>c</div><h2>d</h2><div>e e</div></div>") == "a b b c d e e"
     assert main_text("<main><section><p>a a</section><nav>x</nav><section><h2>b</h2><p>c</section></main>") == "a a b c"
