@@ -43,10 +43,9 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Untouched rows stay as they are, null and empty texts among them. Repeated rows share one fate.
     """
     cleaned, is_untouched = remove_repeated_lines(_pack(docs)), F.col("removed_lines") == 0
-    row = F.col("row").withField("text", F.col("text"))
     n_chars = F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     kept = cleaned.where(is_untouched | F.col("text").rlike(r"\S"))
-    return _unpack(kept.withColumn("row", row.withField("n_chars", n_chars)))
+    return _unpack(kept.withColumn("row", F.col("row").withField("n_chars", n_chars)))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -97,12 +96,12 @@ def main() -> None:
 
 
 def _pack(docs: DataFrame) -> DataFrame:
-    """Put each row into a struct beside its id and text, where no column that an operator adds can replace it."""
-    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    """Keep all but the text in a struct, where no column that an operator adds can replace it."""
+    return docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "doc_id", "text")
 
 
 def _unpack(packed: DataFrame) -> DataFrame:
-    return packed.select("row.*")
+    return packed.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 if __name__ == "__main__":
