@@ -7,6 +7,7 @@ around each hit are then compared one by one. The masks are lossless (Burkhardt
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 from bibliomill.errors import require_positive
 from bibliomill.functions.binding import bind
 from bibliomill.llm.columns import annotate, text_key, text_or_empty
-from bibliomill.operators.joins import lookup_join
+from bibliomill.operators.joins import lookup_join, salted_join
 from bibliomill.session import materialize
 
 BROADCAST_WORDS = 1_000_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_FILTER_CELLS = 1 << 22
 
 
 class SeedRule(NamedTuple):
@@ -70,8 +72,9 @@ def flag_contamination(
     empty ones overlap nothing. Repeated rows stay and get the same result. An empty table stays
     empty, and an empty benchmark flags nothing.
 
-    A benchmark of up to ``broadcast_words`` words is broadcast, and no seed is shuffled. Beyond that
-    the same joins shuffle. Each distinct text with a hit is verified once, however often it is copied.
+    A benchmark of up to ``broadcast_words`` words is broadcast, and no seed is shuffled. Beyond that,
+    only the seeds that pass a Bloom filter of fixed size are shuffled, and common seeds and items are
+    salted. Each distinct text with a hit is verified once, however often it is copied.
     """
     rule.validate()
     items = materialize(
@@ -80,23 +83,24 @@ def flag_contamination(
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item", F.xxhash64("item_words"))
     )
-    total_words = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
-    strategy = "broadcast" if total_words <= broadcast_words else "merge"
+    is_small = (items.agg(F.sum(F.size("item_words"))).first()[0] or 0) <= broadcast_words
+
+    def meet(rows: DataFrame, of_items: DataFrame, key: str) -> DataFrame:
+        return rows.join(F.broadcast(of_items), key) if is_small else salted_join(materialize(rows), of_items, [key])
 
     texts = docs.select(text_key(text).alias("key"), F.col(text).alias("text"))
     item_seeds = _seeds(items.select("item", "item_words"), rule.masks).toDF("item", "item_place", "seed")
+    seeds = _seeds(texts.select("key", _words("text")), rule.masks)
     alignments = materialize(
-        _seeds(texts.select("key", _words("text")), rule.masks)
-        .join(item_seeds.hint(strategy), "seed")
+        meet(seeds if is_small else sift_seeds(seeds, item_seeds), item_seeds, "seed")
         .groupBy("key", "item", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.min("item_place").alias("first_hit"), F.max("item_place").alias("last_hit"))
     )
 
     suspects = lookup_join(texts, alignments.select("key"), ["key"], "left_semi").dropDuplicates(["key"])
+    aligned = suspects.select("key", _words("text").alias("words")).join(alignments.hint("merge"), "key")
     overlaps = (
-        suspects.select("key", _words("text").alias("words"))
-        .join(alignments.hint("merge"), "key")
-        .join(items.hint(strategy), "item")
+        meet(aligned.select("key", "item", *_excerpt(rule.window)), items, "item")
         .groupBy("key", "item", "item_id")
         .agg(F.max(_covered_words(rule)).alias("covered"))
         .where(F.col("covered") > 0)
@@ -120,6 +124,21 @@ def flag_contamination(
     )
 
 
+def sift_seeds(seeds: DataFrame, wanted: DataFrame, cells: int = _FILTER_CELLS) -> DataFrame:
+    """All rows of ``seeds`` whose ``seed`` is in ``wanted``, and a few others, without shuffling ``seeds``.
+
+    The broadcast is a blocked Bloom filter of at most ``cells`` rows of 64 bits. A seed sets three bits
+    of one row. When the filter fills up, it only lets more through.
+    """
+    seed, one = F.col("seed"), F.lit(1).cast("bigint")
+    places = (F.shiftright(seed, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    cell = F.pmod(seed, F.lit(cells))
+    table = wanted.where(seed.isNotNull()).groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return seeds.join(F.broadcast(materialize(table)), passes, "left_semi")
+
+
 def _words(text: str) -> Column:
     """The hashes of a text's words."""
     words = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(_WORD), 0)
@@ -140,14 +159,20 @@ def _seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
     return places.select("key", place, seeds.alias("seed"))
 
 
+def _excerpt(window: int) -> tuple[Column, Column]:
+    """The place in the item at which the words around an alignment's hits ``start``, and the text's own ``words``."""
+    shift = F.col("shift")
+    start = F.greatest(F.col("first_hit") - window, -shift, F.lit(0))
+    return start.alias("start"), F.slice("words", start + shift + 1, F.col("last_hit") + window - start).alias("words")
+
+
 def _covered_words(rule: SeedRule) -> Column:
-    """How many words around the hits of one alignment lie in a window with few enough substitutions."""
-    shift, item_size = F.col("shift"), F.size("item_words")
+    """How many words of an excerpt lie in a window with few enough substitutions."""
+    start, item_size = F.col("start"), F.size("item_words")
     window = F.least(item_size, F.lit(rule.window))
     allowed = F.lit([rule.tolerance(words) for words in range(rule.window + 1)])[window]
-    start = F.greatest(F.col("first_hit") - window, -shift, F.lit(0))
-    size = F.least(F.col("last_hit") + window, F.size("words") - shift, item_size) - start
-    sides = F.slice("item_words", start + 1, size), F.slice("words", start + shift + 1, size)
+    size = F.least(F.size("words"), item_size - start)
+    sides = F.slice("item_words", start + 1, size), F.slice("words", 1, size)
 
     def covered(differences: Column) -> Column:
         def matches(first: Column) -> Column:

@@ -5,10 +5,12 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from bibliomill.llm.decontamination import SeedRule, flag_contamination
+from bibliomill.llm.decontamination import SeedRule, flag_contamination, sift_seeds
+from bibliomill.operators import joins
 from tests.llm.corpus import prose, texts_frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def covered_words(document, item, rule):
@@ -59,6 +61,23 @@ def test_a_reformatted_passage_at_the_end_of_a_long_text(spark):
     assert flagged(spark, documents, ["too short", item]) == [(0, True, 1, 30, 1), (1, False, 0, 0, None)]
 
 
+@pytest.mark.parametrize("cells, most_others", [(1, 99_000), (256, 1_500), (1 << 22, 0)])
+def test_the_filter_loses_no_seed_however_full(spark, as_on_a_cluster, cells, most_others):
+    seeds = spark.range(100_000).select("id", F.xxhash64("id").alias("seed"))
+    passed = sift_seeds(seeds, spark.range(1000).select(F.xxhash64("id").alias("seed")), cells)
+    wanted, others = passed.agg(F.count_if(F.col("id") < 1000), F.count_if(F.col("id") >= 1000)).first()
+    assert wanted == 1000 and others <= most_others
+    assert "hashpartitioning" not in physical_plan(passed)
+
+
+def test_a_large_benchmark_with_an_item_that_a_third_of_the_texts_quote(spark, monkeypatch):
+    items = [prose("item", 20), None, ""]
+    documents = [f"{prose(n, 20)} {'' if n % 3 else items[0]}" for n in range(298)] + [None, ""]
+    monkeypatch.setattr(joins, "SALT_ROWS", 50)
+    expected = [(n, False, 0, 0, None) if n % 3 else (n, True, 1, 20, 0) for n in range(300)]
+    assert flagged(spark, documents, items, SeedRule(substitutions=0), 0) == expected
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert flagged(spark, [prose(0, 20)], []) == [(0, False, 0, 0, None)]
 
