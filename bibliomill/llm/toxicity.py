@@ -70,6 +70,7 @@ STAND_INS |= {"@": "a", "$": "s", "!": "i", "|": "i"}
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _TYPICAL_WORDS = 100
 _MAX_BIAS = -2.0
+_COUNTS = ("toxic_holders", "holders", "toxic_uses", "uses")
 _MATCHES = "toxicity double, toxic_hits bigint, entries array<bigint>, densities array<double>"
 
 
@@ -107,7 +108,7 @@ def fit_lexicon(
 ) -> Lexicon:
     """Learn a lexicon from a :func:`labelled_sample` of at most ``max_labelled_rows`` documents.
 
-    Spark counts the toxic and clean documents of each word and stem, and picks the ``max_entries``
+    Spark counts each word and stem in the toxic and the clean documents, and picks the ``max_entries``
     that lean most clearly to the toxic side. Their weights are then fitted together, so that words
     which merely stand next to insults, as in a much-copied rant, get next to none. Without labels of
     both kinds the lexicon is empty.
@@ -210,32 +211,43 @@ def _matches(text: str, lexicon: Lexicon) -> Column:
     return F.arrow_udf(match, _MATCHES).asNondeterministic()(text_or_empty(text))
 
 
-def _leaning_entries(examples: DataFrame, max_entries: int, min_ratio: int = 8, min_evidence: int = 5) -> list[str]:
-    """Words and stems that are ``min_ratio`` times commoner in toxic documents, beyond chance.
+def _leaning_entries(examples: DataFrame, max_entries: int, min_evidence: int = 5) -> list[str]:
+    """Words and stems of at least two toxic documents that lean to that side, by documents or by uses.
 
-    The evidence is the log-likelihood ratio against a word that ignores the label.
+    Counting documents withstands one clean text that harps on a word. Counting uses withstands long
+    clean texts, which hold almost any stem once, and gets more out of few labels.
     """
-    all_toxic, total = examples.agg(F.count_if("label"), F.count("*")).first()
-    if all_toxic in (0, total):
+    size = F.octet_length("text") + 1
+    shares = examples.agg(F.avg(F.col("label").cast("int")), F.sum(F.when(F.col("label"), size)) / F.sum(size))
+    of_documents, of_text = shares.first()
+    if of_documents in (None, 0, 1):
         return []
-    share = all_toxic / total
-    toxic, clean = F.col("toxic"), F.col("documents") - F.col("toxic")
-
-    def surprise(seen: Column, expected_share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / (F.col("documents") * expected_share))).otherwise(0.0)
-
-    evidence = surprise(toxic, share) + surprise(clean, 1 - share)
+    evidence = F.greatest(_evidence("toxic_holders", "holders", of_documents), _evidence("toxic_uses", "uses", of_text))
     leaning = (
-        examples.mapInArrow(_count_documents, "entry string, toxic bigint, documents bigint")
+        examples.mapInArrow(_count_entries, "entry string, " + ", ".join(f"{name} bigint" for name in _COUNTS))
         .groupBy("entry")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
-        .where((toxic * (1 - share) >= min_ratio * clean * share) & (evidence >= min_evidence))
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .where((F.col("toxic_holders") > 1) & (evidence >= min_evidence))
     )
     return [row.entry for row in leaning.orderBy(evidence.desc(), "entry").limit(max_entries).collect()]
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, how many documents hold each word and stem, and how many of those are toxic."""
+def _evidence(toxic_count: str, total_count: str, share: float, min_ratio: int = 8) -> Column:
+    """The log-likelihood ratio against an entry that has the usual ``share`` on the toxic side.
+
+    It is null unless the entry is ``min_ratio`` times commoner there than on the clean side.
+    """
+    toxic, total = F.col(toxic_count), F.col(total_count)
+
+    def surprise(seen: Column, expected_share: float) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / (total * expected_share))).otherwise(0.0)
+
+    leans = toxic * (1 - share) >= min_ratio * (total - toxic) * share
+    return F.when(leans, surprise(toxic, share) + surprise(total - toxic, 1 - share))
+
+
+def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, the documents that hold each word and stem and its uses, on the toxic side and in all."""
 
     def undisguised(character: str) -> str:
         return STAND_INS.get(character, character) if character.isalnum() else " "
@@ -249,9 +261,11 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             forms = forms.dictionary_encode(null_encoding="encode")
             numbers, size = forms.indices.to_numpy().astype(np.int64)[words.indices.to_numpy()], len(forms.dictionary)
             pairs = np.sort(numbers * len(block) + rows)
-            held, holders = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(block))
-            counts = [np.bincount(found, minlength=size) for found in (held[is_toxic[holders]], held)]
-            yield pa.record_batch([forms.dictionary, *counts], ["entry", "toxic", "documents"]).drop_null()
+            used, users = np.divmod(pairs, len(block))
+            is_first, in_toxic = np.diff(pairs, prepend=-1) > 0, is_toxic[users]
+            tallied = used[is_first & in_toxic], used[is_first], used[in_toxic], used
+            counts = (np.bincount(found, minlength=size) for found in tallied)
+            yield pa.record_batch([forms.dictionary, *counts], ["entry", *_COUNTS]).drop_null()
 
 
 def _stems(words: pa.Array, length: int) -> pa.Array:

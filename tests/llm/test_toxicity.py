@@ -54,3 +54,20 @@ def test_a_learned_lexicon_ignores_the_other_words_of_a_copied_rant(spark):
     scores = [row.toxicity for row in sorted(score_toxicity(texts_frame(spark, unseen), lexicon).collect())]
     assert scores[0] > 0.9 and max(scores[1:]) < 0.1
     assert fit_lexicon(texts_frame(spark, texts).repartition(5), labels) == lexicon
+
+
+def learned_weights(spark, toxic, clean):
+    labels = small_frame(spark, enumerate([1] * len(toxic) + [0] * len(clean)), "doc_id bigint, toxic int")
+    return fit_lexicon(texts_frame(spark, toxic + clean), labels).weights
+
+
+def test_an_insult_is_learned_although_long_clean_texts_mention_it(spark):
+    toxic = [f"{prose(number, 20)} grubnik grubnik" for number in range(4)]
+    clean = [f"{prose(-number, 3000)} {'grubnik' * (number % 2)}" for number in range(1, 20)]
+    assert "grubnik" in learned_weights(spark, toxic, clean)
+
+
+def test_one_text_that_harps_on_a_word_decides_nothing(spark):
+    toxic = [f"{prose(number, 20)} grubnik" for number in range(20)] + ["zorfle " * 500]
+    weights = learned_weights(spark, toxic, [prose(-number, 20) for number in range(1, 200)] + ["grubnik " * 100])
+    assert "grubnik" in weights and "zorfle" not in weights
