@@ -80,29 +80,34 @@ def fit_languages(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its posterior probability ``lang_score``, replacing columns of those names.
+    """Add ``lang_pred``, its posterior probability ``lang_score`` and ``lang_fit``, replacing such columns.
+
+    The posterior only compares the learned languages, so it can be 1 for a text in none of them.
+    ``lang_fit`` tells such a text: it is the mean log ratio of an n-gram's probability in the language
+    to its probability in uniform noise, and negative if noise explains the text better.
 
     All of a text's letters count, whatever their case, and nothing else does. A text that is null or
-    has no letter gets ``und`` and 0, as does every text under a model without languages. Ties go to
+    has no letter gets ``und`` and zeros, as does every text under a model without languages. Ties go to
     the first language in byte order. There is no shuffle, so repeated rows score alike and an empty
     table stays empty.
     """
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0), "lang_fit": F.lit(0.0)})
     languages, log_priors, log_likelihoods, longest_ngram, hash_bits = model
-    matrix = docs.sparkSession.sparkContext.broadcast(log_likelihoods)
+    matrix, noise = docs.sparkSession.sparkContext.broadcast(log_likelihoods), -hash_bits * np.log(2)
 
     def predict(texts: pa.Array) -> pa.Array:
         bounds, buckets, counts = _sparse_counts(texts, longest_ngram, hash_bits)
         filled = np.flatnonzero(np.diff(bounds))
         evidence = np.column_stack([np.add.reduceat(row[buckets] * counts, bounds[filled]) for row in matrix.value])
         joint = evidence + log_priors
-        best, scores = np.full(len(texts), len(languages)), np.zeros(len(texts))
+        best, (scores, fits) = np.full(len(texts), len(languages)), np.zeros((2, len(texts)))
         best[filled] = joint.argmax(axis=1)
         scores[filled] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return struct_of(lang_pred=pa.array([*languages, UNDETERMINED]).take(best), lang_score=scores)
+        fits[filled] = evidence[np.arange(len(filled)), best[filled]] / np.add.reduceat(counts, bounds[filled]) - noise
+        return struct_of(lang_pred=pa.array([*languages, UNDETERMINED]).take(best), lang_score=scores, lang_fit=fits)
 
-    return with_fields(docs, map_texts(text, predict, "lang_pred string, lang_score double"))
+    return with_fields(docs, map_texts(text, predict, "lang_pred string, lang_score double, lang_fit double"))
 
 
 def _sparse_counts(texts: pa.Array, longest_ngram: int, hash_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -37,7 +37,10 @@ ANNOTATORS = {
         lambda docs: score_toxicity(docs, fit_lexicon(docs, labels_of(docs), "mark")),
         {"toxicity": pytest.approx(1 / (1 + math.exp(4))), "toxic_hits": 0},
     ),
-    "language": (lambda docs: identify_language(docs, fit_languages(docs)), {"lang_pred": "und", "lang_score": 0}),
+    "language": (
+        lambda docs: identify_language(docs, fit_languages(docs)),
+        {"lang_pred": "und", "lang_score": 0, "lang_fit": 0},
+    ),
     "quality": (
         lambda docs: score_quality(docs, fit_quality(docs, labels_of(docs), "mark", max_labelled_bytes=999, steps=3)),
         {"quality_score": pytest.approx(0.5, abs=0.5)},

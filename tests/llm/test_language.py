@@ -37,6 +37,8 @@ def test_posteriors_equal_those_of_plain_naive_bayes(spark):
         joints = {lang: joint(row.text, lang) for lang in model.languages}
         assert row.lang_pred == max(joints, key=joints.get)
         assert row.lang_score == pytest.approx(max(joints.values()) / sum(joints.values()), rel=1e-4)
+        likelihood = joints[row.lang_pred] / sum(label == row.lang_pred for _, label in training)
+        assert row.lang_fit == pytest.approx(math.log(likelihood ** (1 / len(ngrams(row.text))) * 2**BITS), rel=1e-4)
 
 
 def test_the_whole_text_decides(spark):
@@ -46,9 +48,15 @@ def test_the_whole_text_decides(spark):
     assert [row.lang_pred for row in rows] == ["cc", "bb"]
 
 
+def test_a_language_that_was_never_learned_fits_worse_than_noise(spark):
+    model = fit_languages(labelled(spark, [(prose(n, 2000, lang), lang) for lang in ("aa", "bb") for n in range(5)]))
+    known, foreign = sorted(identify_language(texts_frame(spark, [prose(9, 40), prose(9, 40, "cc")]), model).collect())
+    assert foreign.lang_score > 0.99 and foreign.lang_fit < 0 < known.lang_fit
+
+
 def test_ties_go_to_the_first_language(spark):
     model = fit_languages(labelled(spark, [("same", "zz"), ("same", "aa")]))
-    assert identify_language(texts_frame(spark, ["same"]), model).first()[2:] == ("aa", 0.5)
+    assert identify_language(texts_frame(spark, ["same"]), model).first()[2:4] == ("aa", 0.5)
 
 
 def test_the_number_of_languages_is_bounded(spark):
