@@ -23,18 +23,21 @@ from bibliomill.session import build_session, scratch_folder
 from bibliomill.sources.tables import write_table
 
 MIN_LANGUAGE_SCORE = 0.65
+MIN_LANGUAGE_FIT = 0.0
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language can't be told, which includes null, empty and letterless texts.
 
     The model is learned from the documents that have a ``lang``; the others are judged by it too, and
-    no ``lang`` is changed. If no document has one, all texts with a letter stay. Repeated rows stay.
+    no ``lang`` is changed. A text goes if it is torn between languages or fits none better than noise.
+    If no document has a ``lang``, all texts with a letter stay. Repeated rows stay.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _unpack(identify_language(_pack(docs), model).where(F.col("lang_score") >= MIN_LANGUAGE_SCORE))
+    is_identified = (F.col("lang_score") >= MIN_LANGUAGE_SCORE) & (F.col("lang_fit") >= MIN_LANGUAGE_FIT)
+    return _unpack(identify_language(_pack(docs), model).where(is_identified))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
