@@ -57,6 +57,13 @@ def test_a_corpus_without_languages_keeps_its_texts(spark, corpus_dir):
     assert [row.doc_id for row in corpus_pipeline.keep_identified_languages(spark, docs, corpus_dir).collect()] == [1]
 
 
+def test_unlabelled_texts_stay_only_in_a_learned_language(spark, corpus_dir):
+    texts = [(prose(0, 9000), "aa"), (prose(1, 30), None), (prose(2, 30, "cc"), None)]
+    docs = small_frame(spark, [(n, text, lang, None, len(text)) for n, (text, lang) in enumerate(texts)], DOCUMENTS)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, corpus_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
 def test_empty_tables(spark, tmp_path):
     small_frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     small_frame(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
