@@ -10,13 +10,14 @@ from bibliomill.errors import require_positive
 from bibliomill.functions.binding import bind
 from bibliomill.llm.columns import annotate, text_or_empty
 from bibliomill.operators.joins import lookup_join
-from bibliomill.session import materialize, small_frame
+from bibliomill.session import materialize, small_frame, tasks_for
 
 SIZE_EXPONENT = 0.5
 
 # Counts further than this many standard deviations from the mean are rarer than a double can tell.
 _DEVIATIONS = 9
 _COPIES_IN_PLACE = 16
+_CHARS_PER_TASK = 32 << 20
 
 
 def repetition_rates(
@@ -81,13 +82,14 @@ def mix_sources(
     counted = drawn.withColumn("copy", poisson_quantile(uniform, F.col("rate")))
     is_boosted = F.col("rate") > _COPIES_IN_PLACE
     copies = _numbered_copies(counted.where(~is_boosted), F.lit(1), F.col("copy"))
-    if not rates.where(is_boosted).isEmpty():
+    any_boosted, chars = rates.agg(F.bool_or(is_boosted), F.sum(F.col("size") * F.col("rate"))).first()
+    if any_boosted:
         # A small source may lie in one task and still fill much of the mixture, so its copies are dealt out first.
         last = F.when(F.col("copy") > 0, F.sequence("copy", F.lit(1), F.lit(-_COPIES_IN_PLACE)))
         lots = counted.where(is_boosted).withColumn("copy", F.explode(last)).repartition("shuffle_key", "copy")
         first = F.greatest(F.col("copy") - _COPIES_IN_PLACE + 1, F.lit(1))
         copies = copies.union(_numbered_copies(lots, first, F.col("copy")))
-    return copies.withColumn("shuffle_key", F.xxhash64("shuffle_key", "copy")).orderBy("shuffle_key")
+    return _in_key_order(copies.withColumn("shuffle_key", F.xxhash64("shuffle_key", "copy")), chars)
 
 
 def poisson_quantile(uniform: Column, mean: Column) -> Column:
@@ -114,5 +116,17 @@ def poisson_quantile(uniform: Column, mean: Column) -> Column:
     return bind(uniform * climb(F.lit(0.0))["total"], lambda goal: climb(goal)["count"])
 
 
+def _in_key_order(rows: DataFrame, chars: float | None) -> DataFrame:
+    """Sort by ``shuffle_key`` across partitions, whose number follows the size of the mixture.
+
+    The keys are uniform, so equal ranges fill evenly. ``orderBy`` would draw the whole mixture a
+    second time, only to sample the bounds of its ranges.
+    """
+    spark = rows.sparkSession
+    parts = max(tasks_for(spark, chars, _CHARS_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    part = F.shiftright((F.shiftright("shuffle_key", 32) + (1 << 31)) * parts, 32)
+    return rows.repartitionById(parts, part.cast("int")).sortWithinPartitions("shuffle_key")
+
+
 def _numbered_copies(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     return rows.withColumn("copy", F.explode(F.when(last > 0, F.sequence(first, last))))

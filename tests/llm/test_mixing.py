@@ -51,3 +51,12 @@ def test_weights_of_nothing_and_below_nothing(docs):
     assert mix_sources(docs, {"absent": 1}).collect() == []
     with pytest.raises(ValueError, match="negative"):
         mix_sources(docs, {"web": -1})
+
+
+def test_partitions_follow_the_size_of_the_mixture_and_hold_even_ranges(spark, monkeypatch):
+    monkeypatch.setattr("bibliomill.llm.mixing._CHARS_PER_TASK", 4000)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'123456789' AS text", "id % 2 AS source")
+    placed = mix_sources(docs, epochs=2).selectExpr("spark_partition_id() AS part", "shuffle_key").toArrow()
+    keys, sizes = placed["shuffle_key"].to_pylist(), placed["part"].value_counts().field("counts").to_pylist()
+    assert keys == sorted(keys)
+    assert len(sizes) >= 100 and max(sizes) < 1.5 * min(sizes)
