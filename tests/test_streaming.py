@@ -33,13 +33,14 @@ def test_a_crash_between_sink_and_checkpoint(spark, odd_dir, tmp_path, kind):
     ignores_repeats = kind is not RunningWordCount
     rows = read_table(spark, odd_dir, kind.source)
     in_first_lot = F.hash(*rows.columns) % 2 == 0
+    own_checkpoints = f"{Path(spark.sparkContext.getCheckpointDir()).name}/rdd-*"
 
     def deliver_and_run(lot):
         lot.write.mode("append").parquet(inbox)
         job = kind(spark, folder, *library)
-        checkpoints = set(shared.glob("*/rdd-*"))
+        checkpoints = set(shared.glob(own_checkpoints))
         job.catch_up(job.watch(inbox))
-        assert set(shared.glob("*/rdd-*")) <= checkpoints, "batches must not pile up checkpoints"
+        assert set(shared.glob(own_checkpoints)) <= checkpoints, "batches must not pile up checkpoints"
         return job
 
     deliver_and_run(rows.where(in_first_lot))
