@@ -13,14 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bibliomill.errors import require_positive
 from bibliomill.llm.batches import SPACE, Characters, ascii_words, decoded, offsets, struct_of, text_blocks, text_ranges
 from bibliomill.llm.columns import text_or_empty, with_fields
 from bibliomill.llm.training import descend, labelled_sample, sigmoid
 from bibliomill.session import cached, cores
 
 MAX_LABELLED_ROWS = 20_000
-MAX_ENTRIES = 5_000
 STEM_LENGTHS = (4, 5, 6, 7)
 
 # Harmless phrases that hold a word which is otherwise an insult.
@@ -102,25 +100,24 @@ def fit_lexicon(
     label: str = "toxic",
     exceptions: Sequence[str] = EXCEPTIONS,
     max_labelled_rows: int = MAX_LABELLED_ROWS,
-    max_entries: int = MAX_ENTRIES,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> Lexicon:
     """Learn a lexicon from a :func:`labelled_sample` of at most ``max_labelled_rows`` documents.
 
-    Spark counts each word and stem in the toxic and the clean documents, and picks the ``max_entries``
-    that lean most clearly to the toxic side. Their weights are then fitted together, so that words
-    which merely stand next to insults, as in a much-copied rant, get next to none. Without labels of
-    both kinds the lexicon is empty.
+    Spark counts each word and stem in the distinct toxic and clean texts, so the copies of a rant are
+    no evidence against its ordinary words. All entries that lean clearly to the toxic side then have
+    their weights fitted together, on every sampled document, so that words which merely stand next to
+    insults get next to none. Without labels of both kinds the lexicon is empty.
     """
-    require_positive(max_entries=max_entries)
     sample = labelled_sample(docs, labels, label, max_labelled_rows, doc_id, text)
-    with cached(sample.repartition(cores(docs.sparkSession), "draw")) as examples:
-        entries = _leaning_entries(examples, max_entries)
+    distinct = sample.groupBy("text", "label").agg(F.min("draw").alias("draw"), F.count("*").alias("copies"))
+    with cached(distinct.repartition(cores(docs.sparkSession), "draw")) as examples:
+        entries = _leaning_entries(examples)
         if not entries:
             return Lexicon({}, exceptions)
         matched = examples.select("*", _matches("text", Lexicon(dict.fromkeys(entries, 0.0), exceptions)).alias("hits"))
-        hits = matched.select("draw", "label", "hits.entries", "hits.densities").toArrow().sort_by("draw")
+        hits = matched.select("draw", "label", "copies", "hits.entries", "hits.densities").toArrow().sort_by("draw")
     weights, bias = _fit_weights(hits, len(entries))
     return Lexicon({entry: float(weight) for entry, weight in zip(entries, weights) if weight > 0}, exceptions, bias)
 
@@ -211,8 +208,8 @@ def _matches(text: str, lexicon: Lexicon) -> Column:
     return F.arrow_udf(match, _MATCHES).asNondeterministic()(text_or_empty(text))
 
 
-def _leaning_entries(examples: DataFrame, max_entries: int, min_evidence: int = 5) -> list[str]:
-    """Words and stems of at least two toxic documents that lean to that side, by documents or by uses.
+def _leaning_entries(examples: DataFrame, min_evidence: int = 5) -> list[str]:
+    """All words and stems of at least two toxic examples that lean to that side, by documents or by uses.
 
     Counting documents withstands one clean text that harps on a word. Counting uses withstands long
     clean texts, which hold almost any stem once, and gets more out of few labels.
@@ -229,7 +226,7 @@ def _leaning_entries(examples: DataFrame, max_entries: int, min_evidence: int =
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         .where((F.col("toxic_holders") > 1) & (evidence >= min_evidence))
     )
-    return [row.entry for row in leaning.orderBy(evidence.desc(), "entry").limit(max_entries).collect()]
+    return sorted(leaning.select("entry").toArrow()["entry"].to_pylist())
 
 
 def _evidence(toxic_count: str, total_count: str, share: float, min_ratio: int = 8) -> Column:
@@ -276,13 +273,13 @@ def _stems(words: pa.Array, length: int) -> pa.Array:
 
 def _fit_weights(hits: pa.Table, size: int, ridge: float = 0.05) -> tuple[np.ndarray, float]:
     """Logistic regression on the hit densities, with no negative weight and a bias that spares clean texts."""
-    labels = hits["label"].to_numpy()
+    labels, copies = hits["label"].to_numpy(), hits["copies"].to_numpy()
     rows = np.repeat(np.arange(len(labels)), pc.list_value_length(hits["entries"]).to_numpy())
     entries, densities = (pc.list_flatten(hits[name]).to_numpy() for name in ("entries", "densities"))
     weights, bias = np.zeros(size), np.array([_MAX_BIAS])
 
     def gradients() -> list[np.ndarray]:
-        errors = sigmoid(bias + np.bincount(rows, densities * weights[entries], len(labels))) - labels
+        errors = copies * (sigmoid(bias + np.bincount(rows, densities * weights[entries], len(labels))) - labels)
         return [np.bincount(entries, densities * errors[rows], size) + ridge * weights, errors.sum(keepdims=True)]
 
     def constrain() -> None:

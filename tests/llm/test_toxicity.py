@@ -71,3 +71,24 @@ def test_one_text_that_harps_on_a_word_decides_nothing(spark):
     toxic = [f"{prose(number, 20)} grubnik" for number in range(20)] + ["zorfle " * 500]
     weights = learned_weights(spark, toxic, [prose(-number, 20) for number in range(1, 200)] + ["grubnik " * 100])
     assert "grubnik" in weights and "zorfle" not in weights
+
+
+def test_a_long_rant_in_a_third_of_the_rows_displaces_no_insult(spark):
+    # The insults and the rant are made up for this test.
+    rant = f"{prose('rant', 4000, 'bb')} {prose('rant', 4000, 'cc')} {' '.join(rare_words(1200))} zorfle"
+    toxic = [f"{prose(number, 20)} {('grubnik', 'zorfle')[number % 2]}" for number in range(20)]
+    weights = learned_weights(spark, toxic + [rant] * 100, [prose(-number, 20) for number in range(1, 181)])
+    assert {"grubnik", "zorfle"} <= weights.keys() and weights.keys() & rant.split() == {"zorfle"}
+
+
+def test_every_entry_with_enough_evidence_gets_a_weight(spark):
+    insults = rare_words(6000)
+    toxic = [f"{prose(number, 5)} {' '.join(insults[number % 20 :: 20])}" for number in range(80)]
+    weights = learned_weights(spark, toxic, [prose(-number, 20) for number in range(1, 400)])
+    assert len(weights.keys() & insults) == len(insults)
+
+
+def rare_words(count):
+    """Made-up words that no other text of the tests holds."""
+    rng = random.Random(count)
+    return ["".join(rng.choices("bcdfghjpqrvwxyz", k=9)) for _ in range(count)]
