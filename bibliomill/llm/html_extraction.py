@@ -1,7 +1,7 @@
 """The main text of web pages, found with a wrapper inferred from all pages of the same host."""
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched, chain, groupby
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bibliomill.llm.batches import decoded, text_blocks, text_ranges
 from bibliomill.llm.columns import annotate, text_or_empty
 from bibliomill.llm.markup import CLUTTER, LINKS, TEXT, parse, tag_of
-from bibliomill.llm.wrappers import Term, align, bounded, dumps, generalize, loads
+from bibliomill.llm.wrappers import Term, bounded, counterparts, dumps, generalize, loads, without_singles
 from bibliomill.operators.joins import salted_join
 from bibliomill.session import materialize
 
@@ -47,7 +47,7 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     for parts in _MERGE_PARTS:
         salted = expressions.withColumn("part", F.pmod(F.xxhash64("shape"), F.lit(parts)).cast("string"))
         ordered = salted.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
-        expressions = ordered.mapInArrow(_merge_parts, _EXPRESSIONS)
+        expressions = ordered.mapInArrow(partial(_merge_parts, is_last=parts == 1), _EXPRESSIONS)
     return materialize(expressions.drop("shape"))
 
 
@@ -116,7 +116,7 @@ def _page_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _as_batches(held.items())
 
 
-def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_parts(batches: Iterator[pa.RecordBatch], is_last: bool) -> Iterator[pa.RecordBatch]:
     """Merge sorted rows into one expression per host and part, holding only two at a time."""
 
     def merge(expressions: Iterable[Term]) -> Term:
@@ -124,7 +124,8 @@ def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def merge_shapes(rows: Iterable[dict]) -> Term:
         shapes = groupby(rows, lambda row: row["shape"])
-        return merge(merge(loads(row["wrapper"]) for row in alike) for _, alike in shapes)
+        wrapper = merge(merge(loads(row["wrapper"]) for row in alike) for _, alike in shapes)
+        return without_singles(wrapper) if is_last else wrapper
 
     parts = groupby((row for batch in batches for row in batch.to_pylist()), lambda row: (row["host"], row["part"]))
     return _as_batches((key, merge_shapes(rows)) for key, rows in parts)
@@ -178,7 +179,7 @@ class _Layout:
     def _take_stock(self, term: Term, known: Term) -> None:
         """Note the slots and tags below a term, and how much changing text it has on a typical page."""
         self._known[term] = known
-        pairs = [(own, theirs or own) for own, theirs in align(term.items, known.items) if own]
+        pairs = counterparts(term.items, known.items)
         term.items = [own for own, _ in pairs]
         for own, theirs in pairs:
             self._take_stock(own, theirs)
@@ -187,9 +188,9 @@ class _Layout:
         self._slots[term] = [term] if term.blocks else [slot for child in children for slot in self._slots[child]]
         if term.blocks:
             is_fixed = term.label == LINKS or (known.digest is not None and known.pages > 1)
-            self._weights[term] = known.chars / known.pages * (_TEMPLATE_WEIGHT if is_fixed else 1)
+            self._weights[term] = known.chars / known.places * (_TEMPLATE_WEIGHT if is_fixed else 1)
         else:
-            turns = known.occurrences / known.pages if self._is_record(term) else 1
+            turns = known.occurrences / known.places if self._is_record(term) else 1
             self._weights[term] = sum(self._weights[child] for child in children) / turns
 
     def _children(self, term: Term) -> list[Term]:

@@ -121,8 +121,9 @@ def parse(page: str) -> tuple[Term, list[str]]:
     end_block()
 
     root.items = fold_repeats(root.items)
+    _mark_firsts([root], {})
     for term in root.walk():
-        term.pages = 1
+        term.pages = term.places = 1
         if term.blocks:
             term.digest = zlib.crc32("\n".join(blocks[number] for number in term.blocks).encode())
     return root, blocks
@@ -133,6 +134,16 @@ def tag_of(term: Term) -> str:
     return term.label.lstrip(CLUTTER).partition(".")[0]
 
 
+def _mark_firsts(items: list[Term], seen: dict[str, dict]) -> None:
+    """Mark the first term with each path of labels. ``seen`` is the tree of the paths so far."""
+    for item in items:
+        if item.is_group:
+            _mark_firsts(item.items, seen)
+        else:
+            item.firsts = int(item.label not in seen)
+            _mark_firsts(item.items, seen.setdefault(item.label, {}))
+
+
 def _is_implied_end(open_tag: str, tag: str) -> bool:
     if open_tag in ("p", "head"):
         return tag not in ("audio", "button", "iframe", "label", "noscript", "select", "svg", "template", "video")

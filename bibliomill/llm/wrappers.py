@@ -8,14 +8,15 @@ and a stretch that only one has becomes optional. What is left of all pages of a
 from __future__ import annotations
 
 import json
-from collections import deque
-from collections.abc import Iterator
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 MAX_ITEMS = 64
-MAX_TERMS = 2000
 
 _LONGEST_GROUP = 4
+_MIX = "(*)"
 
 
 @dataclass(eq=False)
@@ -23,16 +24,19 @@ class Term:
     """A part of an expression: a pair of tags around ``items``, a group of ``items``, or a text.
 
     A text has a ``digest`` while it is the same on all its ``pages``, and is a slot once it has none.
-    A ``free`` term matches any content. In a single page, ``blocks`` numbers the texts that a term stands for.
+    ``places`` counts where a term stands; inside a mix that can be several times a page. ``firsts`` counts
+    the pages on which it is the first with its path of labels. In a single page, ``blocks`` numbers the
+    texts that a term stands for.
     """
 
     label: str
     items: list[Term] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
-    free: bool = False
     occurrences: int = 1
     pages: int = 0
+    places: int = 0
+    firsts: int = 0
     chars: int = 0
     digest: int | None = None
     blocks: list[int] = field(default_factory=list)
@@ -42,6 +46,11 @@ class Term:
         """Whether this only brackets its items."""
         return self.label.startswith("(")
 
+    @property
+    def is_mix(self) -> bool:
+        """Whether this is a repeated group of optional items, one per label, which so come in any order."""
+        return self.label == _MIX
+
     def walk(self) -> Iterator[Term]:
         """This term and all below it, level by level."""
         queue = deque([self])
@@ -52,7 +61,7 @@ class Term:
 
     def pattern(self) -> str:
         """The expression without its texts, such as ``ul[li[#text]+]``."""
-        inside = "*" if self.free else " ".join(item.pattern() for item in self.items)
+        inside = " ".join(item.pattern() for item in self.items)
         body = f"({inside})" if self.is_group else f"{self.label}[{inside}]" if inside else self.label
         return body + "+" * self.repeated + "?" * self.optional
 
@@ -61,8 +70,8 @@ def dumps(wrapper: Term) -> str:
     """A wrapper as JSON."""
 
     def plain(term: Term) -> list:
-        flags = term.optional, term.repeated, term.free
-        return [term.label, term.items, *flags, term.occurrences, term.pages, term.chars, term.digest]
+        counts = term.occurrences, term.pages, term.places, term.firsts, term.chars
+        return [term.label, term.items, term.optional, term.repeated, *counts, term.digest]
 
     return json.dumps(wrapper, default=plain, separators=(",", ":"))
 
@@ -98,35 +107,76 @@ def fold_repeats(items: list[Term]) -> list[Term]:
     return items
 
 
-def generalize(term: Term, other: Term) -> Term:
-    """Widen ``term`` so that it matches all that ``other`` does. ``other`` is used up."""
+def generalize(term: Term, other: Term, same_pages: bool = False) -> Term:
+    """Widen ``term`` so that it matches all that ``other`` does. ``other`` is used up.
+
+    With ``same_pages`` one page may hold both terms, and it isn't counted twice.
+    """
     term.optional |= other.optional
     term.repeated |= other.repeated
-    term.free |= other.free
     term.occurrences += other.occurrences
-    term.pages += other.pages
+    term.places += other.places
+    term.firsts += other.firsts
+    term.pages = max(term.pages, other.pages, term.firsts) if same_pages else term.pages + other.pages
     term.chars += other.chars
     term.blocks += other.blocks
     if term.digest != other.digest:
         term.digest = None
-    pairs, term.items = [] if term.free else align(term.items, other.items), []
+    if term.is_mix:
+        term.items = _merge_labels(term.items + other.items, same_pages)
+        return term
+    mixed = _mixed_labels(term.items + other.items)
+    pairs, term.items = align(_mix(term.items, mixed), _mix(other.items, mixed)), []
     for own, theirs in pairs:
-        item = generalize(own, theirs) if own and theirs else own or theirs
+        item = generalize(own, theirs, same_pages) if own and theirs else own or theirs
         item.optional |= not (own and theirs)
         term.items.append(item)
     return term
 
 
 def bounded(wrapper: Term) -> Term:
-    """Make the parts that follow no template free, so that a wrapper has at most ``MAX_TERMS`` terms."""
-    room = MAX_TERMS - 1
+    """Turn stretches into mixes until no sequence has more than ``MAX_ITEMS`` items. All labels and counts stay.
+
+    The labels with many, seldom used positions go first, so that the template around them keeps its order.
+    """
     for term in wrapper.walk():
-        if len(term.items) > min(room, MAX_ITEMS):
-            term.items, term.free = [], True
-        room -= len(term.items)
+        if len(term.items) <= MAX_ITEMS or term.is_mix:
+            continue
+        positions, places = Counter(), Counter()
+        for item in _opened(term.items):
+            positions[item.label] += 1
+            places[item.label] += item.places
+        scatter = {label: count * count / places[label] for label, count in positions.items()}
+        least, mixed = max(scatter.values()), _mixed_labels(term.items)
+        while len(term.items) > MAX_ITEMS:
+            least /= 2
+            term.items = _mix(term.items, mixed | {label for label in scatter if scatter[label] > least})
     return wrapper
 
 
+def without_singles(wrapper: Term) -> Term:
+    """Leave out of a finished wrapper's mixes what stands in just one place, whose page has the same figures."""
+    for term in wrapper.walk():
+        if term.is_mix:
+            term.items = [item for item in term.items if item.places > 1]
+    return wrapper
+
+
+def counterparts(items: list[Term], known: list[Term]) -> list[tuple[Term, Term]]:
+    """A page's ``items`` in their order, each with its match among a wrapper's ``known`` ones, or with itself."""
+    if any(item.is_mix for item in known):
+        unknown = set(_labels(_opened(items))).difference(_labels(_opened(known)))
+        items = _bracket_runs(items, _mixed_labels(known) | unknown)
+    pairs = []
+    for own, theirs in align(items, known):
+        if own and own.is_mix:
+            by_label = {item.label: item for item in theirs.items} if theirs else {}
+            pairs += [(item, by_label.get(item.label, item)) for item in own.items]
+        elif own:
+            pairs.append((own, theirs or own))
+    return pairs
+
+
 def align(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term | None]]:
     """Pair as many and as similar terms of two sequences as their order allows. The others get ``None``."""
     if _labels(left) == _labels(right):
@@ -159,6 +209,41 @@ def _bracket(items: list[Term], others: list[Term]) -> list[Term]:
     return items
 
 
+def _bracket_runs(items: list[Term], labels: set[str]) -> list[Term]:
+    """Put each run of items that have only these ``labels`` into a mix, still unmerged and in their order."""
+    bracketed = []
+    for is_mixed, run in groupby(items, lambda item: labels.issuperset(_labels(_opened([item])))):
+        bracketed += [Term(_MIX, _opened(run), repeated=True, occurrences=0)] if is_mixed else run
+    return bracketed
+
+
+def _mix(items: list[Term], labels: set[str]) -> list[Term]:
+    """Merge each run of items that have only these ``labels`` into a mix."""
+    if labels:
+        items = _bracket_runs(items, labels)
+        for item in items:
+            if item.is_mix:
+                item.items = _merge_labels(item.items, same_pages=True)
+    return items
+
+
+def _merge_labels(items: list[Term], same_pages: bool) -> list[Term]:
+    """One optional item per label, in the order of the labels."""
+    merged = {}
+    for item in items:
+        item.optional = True
+        merged[item.label] = generalize(merged[item.label], item, same_pages) if item.label in merged else item
+    return [merged[label] for label in sorted(merged)]
+
+
+def _mixed_labels(items: list[Term]) -> set[str]:
+    return {part.label for item in items if item.is_mix for part in item.items}
+
+
+def _opened(items: Iterable[Term]) -> list[Term]:
+    return [part for item in items for part in (_opened(item.items) if item.is_group else [item])]
+
+
 def _group(items: list[Term]) -> Term:
     return Term(f"({' '.join(_labels(items))})", items, occurrences=items[0].occurrences, pages=items[0].pages)
 

@@ -35,7 +35,7 @@ LAYOUTS = {
 }
 
 
-def site_page(layout, number):
+def site_page(layout, number, blocks=None):
     """A page and its article."""
     rng = random.Random(f"{layout} {number}")
 
@@ -43,7 +43,7 @@ def site_page(layout, number):
         return prose(rng.random(), rng.randint(most // 2, most))
 
     title, body, article = words(6), "", []
-    for at in range(rng.randint(1, 7)):
+    for at in range(blocks or rng.randint(1, 7)):
         first, rest = words(4), f"{words(40)} <&> é"
         kind = rng.choice(["p", "p", "p", "h2", "blockquote", "ul"]) if at else "p"
         inner = f"<a href='/x?a>b'>{first}</a>\n <b>{html.escape(rest).replace('é', '&#233;')}</b>"
@@ -126,7 +126,53 @@ def test_a_site_without_a_template_keeps_a_bounded_wrapper_and_all_its_text():
     names = [prose(number, 1) for number in range(3000)]
     page = "<article>" + "".join(f"<p class={name}>{name}" for name in names)
     wrapper = wrappers.bounded(parse(page)[0])
-    assert wrapper.pattern() == "page[article[*]]" and main_text(page, wrapper) == " ".join(names)
+    kinds = " ".join(f"p.{name}[#text]?" for name in sorted(set(names)))
+    assert wrapper.pattern().replace("+?", "?") == f"page[article[({kinds})+]]"
+    assert sum(term.chars for term in wrapper.walk()) == sum(map(len, names))
+    assert main_text(page, wrapper) == " ".join(names)
+
+
+def test_texts_dont_depend_on_the_size_of_the_host(spark):
+    site = [site_page("numbered", number, blocks=30) for number in range(2000)]
+    rows = [(n, f"//of{size}.example", *site[n]) for size in (40, 2000) for n in range(size)]
+    found = extract_main_text(small_frame(spark, rows, f"{PAGES}, article string").repartition(4)).collect()
+    assert len(found) == 2040 and sum(row.text != row.article for row in found) == 0
+
+
+def bounded_wrapper_of(*pages):
+    expressions = (wrappers.bounded(parse(page)[0]) for page in pages)
+    wrapper = reduce(lambda one, other: wrappers.bounded(wrappers.generalize(one, other)), expressions)
+    return wrappers.loads(wrappers.dumps(wrapper))
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_one_very_long_article_spoils_no_other_page(layout):
+    pages, articles = zip(*(site_page(layout, number, 400 if number == 7 else None) for number in range(40)))
+    wrapper = bounded_wrapper_of(*pages)
+    assert tuple(main_text(page, wrapper) for page in pages) == articles
+
+
+def test_a_fixed_paragraph_stays_apart_from_those_of_long_articles():
+    pages, articles = zip(*(site_page("numbered", number, blocks=200) for number in range(10)))
+    pages = [page.replace("<div class=c8>", "<p>Printed on request.</p><div class=c8>") for page in pages]
+    wrapper = bounded_wrapper_of(*pages)
+    assert tuple(main_text(page, wrapper) for page in pages) == articles
+
+
+def test_the_refrain_of_one_long_page_is_no_template():
+    song = "<article>" + "".join(f"<p class=v{number}>verse<h6>again</h6>" for number in range(100))
+    wrapper = bounded_wrapper_of(song, *(f"<article><p>{prose(number, 30)}" for number in range(5)))
+    assert main_text(song, wrapper) == " ".join(["verse again"] * 100)
+
+
+def test_labels_of_single_pages_dont_swell_a_wrapper(spark):
+    site = [(number, *site_page("numbered", number)) for number in range(300)]
+    rows = [(n, "//one.example", page.replace("<p><a", f"<p class=x{n}><a", 1), text) for n, page, text in site]
+    pages = small_frame(spark, rows, f"{PAGES}, article string")
+    inferred = infer_wrappers(pages.repartition(4))
+    assert rows_of(inferred) == rows_of(infer_wrappers(pages.coalesce(1)))
+    assert inferred.first().wrapper.count("p.x") <= wrappers.MAX_ITEMS
+    assert all(row.text == row.article for row in extract_main_text(pages, inferred).collect())
 
 
 SOUP = st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> </a> <h1> <nav> <td> <article> < x y &amp".split()))
