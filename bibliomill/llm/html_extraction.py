@@ -67,8 +67,9 @@ def extract_main_text(
     Character references are decoded, and white space inside and between blocks becomes one space.
 
     A page that is null, empty or all clutter gets an empty text, and one whose host has no wrapper is
-    judged alone. No page is too long or too deeply nested. Repeated rows stay and get the same text,
-    the first of equally heavy elements wins, and an empty table stays empty.
+    judged alone. No page is too long. Text is read and marked clutter is left out at any depth, but
+    plain containers over 60 levels deep count as part of their parent. Repeated rows stay and get the
+    same text, the first of equally heavy elements wins, and an empty table stays empty.
 
     Wrappers of up to ``broadcast_bytes`` in all are broadcast; beyond that the pages are shuffled to
     them, and large hosts are salted.

@@ -11,7 +11,9 @@ TEXT = "#text"
 LINKS = "#links"
 CLUTTER = "!"
 
+# Expressions are walked by recursion, so their depth is bounded however deep a page is.
 _MAX_DEPTH = 60
+_MAX_CLUTTER_DEPTH = 80
 
 _TOKEN = re.compile(
     r"""<(?:
@@ -35,6 +37,7 @@ _INLINE = set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RUNNING_TEXT = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 p pre th".split())
+_LANDMARKS = {"article", "h1", "main", "p"}
 _CLOSED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th tr", "th": "td th tr", "tr": "tr"}
 
 # Elements, and words in classes, ids and roles, by which pages commonly mark what is not their article.
@@ -57,9 +60,14 @@ def parse(page: str) -> tuple[Term, list[str]]:
     Inline tags dissolve into their block. Scripts, styles and comments vanish, as do elements without
     text. Missing end tags are implied and stray ones ignored. A label is the tag and its first class
     or id, less serial numbers, with ``CLUTTER`` in front if the markup calls it no article text.
+
+    Below ``_MAX_DEPTH`` plain containers dissolve into their parent. Clutter keeps its term at any depth,
+    as do the outermost landmarks, which tell a frame around the article from clutter. Below
+    ``_MAX_CLUTTER_DEPTH``, clutter that stands directly in other clutter moves up to that depth.
     """
     root = Term("page")
     stack, elements, open_tags = [], [("page", root)], Counter()
+    open_terms, deep_landmarks = [root], {}
     blocks, pieces, linked = [], [], 0
 
     def end_block() -> None:
@@ -72,6 +80,24 @@ def parse(page: str) -> tuple[Term, list[str]]:
         pieces.clear()
         linked = 0
 
+    def open_term(label: str) -> Term:
+        term = Term(label)
+        if len(open_terms) >= _MAX_DEPTH and not label.startswith(CLUTTER):
+            if tag_of(term) not in _LANDMARKS or deep_landmarks.setdefault(tag_of(term), term) is not term:
+                return open_terms[-1]
+        open_terms.append(term)
+        return term
+
+    def close_term() -> None:
+        term, parent = open_terms.pop(), open_terms[-1]
+        if deep_landmarks and deep_landmarks.get(tag_of(term)) is term:
+            del deep_landmarks[tag_of(term)]
+        if len(open_terms) > _MAX_CLUTTER_DEPTH and term.label.startswith(CLUTTER) and parent.label.startswith(CLUTTER):
+            parent = open_terms[_MAX_CLUTTER_DEPTH - 1]
+        if term.items:
+            term.items = fold_repeats(term.items)
+            parent.items.append(term)
+
     def close(tag: str) -> None:
         closed = None
         while closed != tag:
@@ -80,22 +106,18 @@ def parse(page: str) -> tuple[Term, list[str]]:
             if is_element:
                 end_block()
                 _, term = elements.pop()
-                if term.items:
-                    term.items = fold_repeats(term.items)
-                    elements[-1][1].items.append(term)
-            elif closed not in _INLINE:
-                end_block()
+                if term is not elements[-1][1]:
+                    close_term()
 
     def start(tag: str, attributes: str) -> None:
         label = _label(tag, attributes)
         is_block = tag not in _INLINE
         while is_block and _is_implied_end(elements[-1][0], tag):
             close(elements[-1][0])
-        is_element = (is_block or label.startswith(CLUTTER)) and len(elements) < _MAX_DEPTH
-        if is_block or is_element:
-            end_block()
+        is_element = is_block or label.startswith(CLUTTER)
         if is_element:
-            elements.append((tag, Term(label)))
+            end_block()
+            elements.append((tag, open_term(label)))
         stack.append((tag, is_element))
         open_tags[tag] += 1
 

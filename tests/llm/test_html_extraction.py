@@ -175,6 +175,24 @@ def test_labels_of_single_pages_dont_swell_a_wrapper(spark):
     assert all(row.text == row.article for row in extract_main_text(pages, inferred).collect())
 
 
+@pytest.mark.parametrize("depth", [0, 57, 58, 59, 100, 5000])
+@pytest.mark.parametrize(
+    "content",
+    [
+        "<h1>a</h1><p>b</p><aside><p>x</aside><p>c <span class=ad>x</span></p><form>x</form><footer>x</footer>",
+        "<article><header><h1>a</h1>x</header><p>b<p>c</p><div id=comments><div><p>x</div></div></article>",
+        "<form><h1>a</h1><p>b</p><div class=advert>x</div><p>c</p></form>",
+        "<div class=widget><h1>a</h1><p>b<p>c</p><div class=widget>x</div></div>",
+        "<p>a<ul><li>b<li class=promo><ul><li>x</ul>x<li>c</ul>",
+        "<p>a b c</p>" + "<div class=comment>x<article><p>x</p>" * 1000,
+    ],
+    ids=["boxes", "header", "form", "frame", "list", "thread"],
+)
+def test_clutter_is_left_out_and_the_article_kept_at_any_depth(content, depth):
+    page = "<div>" * depth + content
+    assert main_text(page) == main_text(page, bounded_wrapper_of(page, page)) == "a b c"
+
+
 SOUP = st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> </a> <h1> <nav> <td> <article> < x y &amp".split()))
 
 
