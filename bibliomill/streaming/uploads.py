@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 
 from bibliomill.operators.catalog import HEADER_SCHEMA, header_columns
+from bibliomill.sources.filesystem import Location
 from bibliomill.sources.folders import watch_whole_files
 from bibliomill.streaming.base import AppendingJob, stream_session
 
+_DIRECT_LOOKUP = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1),
+    "spark.sql.sources.ignoreDataLocality": "true",
+}
+
 
 class UploadCatalog(AppendingJob):
     """The header fields of each book that has arrived, by file name."""
@@ -13,8 +19,17 @@ class UploadCatalog(AppendingJob):
     schema = f"file_name string, {HEADER_SCHEMA}"
 
     def watch(self, inbox: str, state_partitions: int | None = None) -> DataFrame:
-        """The stream of the ``*.txt`` files that arrive in or below ``inbox``."""
-        return watch_whole_files(stream_session(self.spark, state_partitions), inbox)
+        """The stream of the ``*.txt`` files that arrive in or below ``inbox``.
+
+        Spark looks a batch's files up again, once more for each name with a bracket. In a mounted
+        folder that is cheaper than a job that sends all the answers back, so none is started there.
+        """
+        session = stream_session(self.spark, state_partitions)
+        if Location(session, inbox).path.startswith("file:"):
+            for key, value in _DIRECT_LOOKUP.items():
+                if self.spark.conf.get(key, None) is None:
+                    session.conf.set(key, value)
+        return watch_whole_files(session, inbox)
 
     def _rows(self, stream: DataFrame) -> DataFrame:
         return stream.select("file_name", *header_columns())
