@@ -1,15 +1,36 @@
-"""How well the similarity ranking agrees with the shelves on which readers put the books."""
+"""How well the similarity ranking agrees with the shelves on which readers put the books.
 
-from pyspark.sql import DataFrame
+A ranking is never listed row by row. It is cut into consecutive *parts*: bands of scores, and then
+the books at 0, block by block in path order. A ranked book travels to its part as a *mark* of two
+bytes, which holds its score within the band and whether it is relevant.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibliomill.functions.paths import file_name
-from bibliomill.operators.joins import broadcast_if_small
-from bibliomill.operators.matching import positive_scores
-from bibliomill.operators.ranking import SlicedOrder
-from bibliomill.operators.similarity import TOP_BOOKS, best_first
+from bibliomill.functions.vectors import SCORE_DECIMALS
+from bibliomill.operators.matching import BLOCK_ENTRIES, family_codes, key_matrices
+from bibliomill.operators.packs import meetings, packed, unpacked
+from bibliomill.operators.similarity import TOP_BOOKS
+from bibliomill.operators.sparse import SparseRows
 from bibliomill.operators.tfidf import BookVectors
-from bibliomill.session import materialize
+from bibliomill.session import materialize, tasks_for
+
+_BAND_BITS = 14
+_FULL_SCORE = 10**SCORE_DECIMALS
+_ZERO_BAND = (_FULL_SCORE >> _BAND_BITS) + 1
+_MARKS_PER_TASK = 20_000_000
+_MARK_SCHEMA = "query string, part int, block int, books bigint, relevant bigint, marks binary"
+_PART_SCHEMA = "query string, books bigint, relevant bigint, leading bigint, precisions double"
 
 
 def evaluate_rankings(requests: DataFrame, vectors: BookVectors, shelves: DataFrame, k: int = TOP_BOOKS) -> DataFrame:
@@ -25,22 +46,76 @@ def evaluate_rankings(requests: DataFrame, vectors: BookVectors, shelves: DataFr
     shelved = materialize(books.join(placed, "file_path"))
     targets = materialize(shelved.join(wanted.groupBy("family").agg(F.min("name").alias("name")), "name", "left_semi"))
 
-    # One more term that all books share raises every score by 1, so that books at 0 are ranked too.
-    lift = {"term_ids": F.array_append("term_ids", len(vectors.model)), "weights": F.array_append("weights", 1.0)}
-    asking = targets.select("name", "family", "shelves").toDF("query", "target_name", "sought")
-    candidates = (
-        positive_scores(targets.withColumns(lift), shelved.withColumns(lift))
-        .join(broadcast_if_small(asking), "query")
-        .join(broadcast_if_small(shelved.select(F.col("name").alias("item"), "shelves")), "item")
-        .select("query", "item", "similarity", F.arrays_overlap("sought", "shelves").alias("relevant"))
-    )
-    ranking = SlicedOrder(materialize(candidates), ["query"], best_first("item"))
-    ranked = ranking.running_sums(ranking.rows, {"place": F.lit(1), "found": F.col("relevant").cast("int")})
-    figures = ranked.groupBy("query").agg(
-        F.count("*").alias("ranked_books"),
-        F.count_if("relevant").alias("relevant_books"),
-        (F.count_if(F.col("relevant") & (F.col("place") <= k)) / k).alias(f"precision_at_{k}"),
-        F.avg(F.when(F.col("relevant"), F.col("found") / F.col("place"))).alias("average_precision"),
+    marks = _marks(targets, shelved)
+    earlier = Window.partitionBy("query").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (F.sum(F.sum(name)).over(earlier).alias(f"{name}_ahead") for name in ("books", "relevant"))
+    offsets = marks.groupBy("query", "part").agg(*ahead).fillna(0)
+    tasks = tasks_for(marks.sparkSession, targets.count() * shelved.count(), _MARKS_PER_TASK)
+    parts = marks.repartition(tasks, "query", "part").join(offsets.hint("merge"), ["query", "part"])
+    in_order = parts.sortWithinPartitions("query", "part", "block")
+    figures = (
+        in_order.mapInArrow(partial(_judge_parts, k=k), _PART_SCHEMA)
+        .groupBy("query")
+        .agg(
+            F.sum("books").alias("ranked_books"),
+            F.sum("relevant").alias("relevant_books"),
+            (F.sum("leading") / k).alias(f"precision_at_{k}"),
+            F.try_divide(F.sum("precisions"), F.sum("relevant")).alias("average_precision"),
+        )
     )
-    judged = asking.select("query", "target_name").join(figures, "query", "left").drop("query")
-    return judged.fillna(0, figures.columns[1:-1])
+    asking = targets.select("name", "family").toDF("query", "target_name")
+    return asking.join(figures, "query", "left").drop("query").fillna(0, figures.columns[1:-1])
+
+
+def _marks(targets: DataFrame, shelved: DataFrame) -> DataFrame:
+    """One row per target, part of its ranking and block of books. Blocks and marks are in path order."""
+    columns = ["name", "family", "shelves", "term_ids", "weights"]
+    asked, offered = (side.agg(F.sum(F.size("term_ids") + 1)).first()[0] or 1 for side in (targets, shelved))
+    lots = targets.select(columns).repartition(math.ceil(asked / BLOCK_ENTRIES))
+    blocks = shelved.select(columns).repartitionByRange(tasks_for(shelved.sparkSession, offered, BLOCK_ENTRIES), "name")
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, block, lot in zip(batch["left_number"].to_pylist(), batch["left"], batch["right"]):
+                yield from _mark_block(unpacked(lot), unpacked(block).sort_by("name"), number)
+
+    return materialize(meetings(packed(blocks), packed(lots)).mapInArrow(mark, _MARK_SCHEMA))
+
+
+def _mark_block(targets: pa.Table, block: pa.Table, number: int) -> Iterator[pa.RecordBatch]:
+    names = targets["name"].combine_chunks()
+    (sought, held), (own, others) = key_matrices(targets["shelves"], block["shelves"]), family_codes(targets, block)
+    for rows, scores in SparseRows.from_arrow(targets).dots(SparseRows.from_arrow(block)):
+        shortfall = _FULL_SCORE - np.floor(scores * _FULL_SCORE + 0.5).astype(np.int32)
+        bands = np.where(shortfall == _FULL_SCORE, _ZERO_BAND, shortfall >> _BAND_BITS).astype(np.uint8)
+        # The target's namesakes get a last band, which is left out.
+        bands[own[rows, None] == others] = _ZERO_BAND + 1
+        marks = (shortfall & ((1 << _BAND_BITS) - 1)).astype("<u2") << 1 | (sought[rows] @ held.T > 0)
+
+        order = np.argsort(bands, axis=1, kind="stable")
+        bands, marks = np.take_along_axis(bands, order, 1), np.take_along_axis(marks, order, 1).ravel()
+        starts = np.flatnonzero(np.diff(bands, prepend=bands[:, :1] + 1))
+        borders, band = np.append(starts, len(marks)), bands.ravel()[starts].astype(np.int32)
+        buffers = [None, pa.py_buffer((borders * marks.itemsize).astype(np.int32)), pa.py_buffer(marks)]
+        runs = {
+            "query": names.take(rows[starts // block.num_rows]),
+            "part": np.where(band == _ZERO_BAND, band + number, band),
+            "block": np.full(len(starts), number, np.int32),
+            "books": np.diff(borders),
+            "relevant": np.add.reduceat(marks & 1, starts, dtype=np.int64),
+            "marks": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
+        }
+        yield pa.record_batch(runs).filter(band <= _ZERO_BAND)
+
+
+def _judge_parts(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Rank each part, and sum the precision at its relevant books. A stable sort keeps ties in path order."""
+    runs, judged = chain.from_iterable(batch.to_pylist() for batch in batches), []
+    for (query, _, ahead, found), part in groupby(runs, itemgetter("query", "part", "books_ahead", "relevant_ahead")):
+        marks = np.frombuffer(b"".join(run["marks"] for run in part), "<u2")
+        places = ahead + 1 + np.flatnonzero(marks[np.argsort(marks >> 1, kind="stable")] & 1)
+        precisions = (found + 1 + np.arange(len(places))) / places
+        judged.append((query, len(marks), len(places), np.count_nonzero(places <= k), precisions.sum()))
+    if judged:
+        columns = [pa.array(values) for values in zip(*judged)]
+        yield pa.record_batch(columns, names=["query", "books", "relevant", "leading", "precisions"])
