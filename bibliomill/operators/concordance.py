@@ -1,7 +1,8 @@
 """Where words stand: next to which others, and on which lines.
 
 Both operators take ``(file_path, line_no, line)`` rows and count a repeated row once. They work on
-stretches of consecutive lines, so that one enormous file is shared among many tasks.
+stretches of consecutive lines, so that one enormous file is shared among many tasks. A line grows
+manyfold when it is cut into words, so the number of tasks follows the size of the text.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,36 +10,33 @@ from pyspark.sql import functions as F
 
 from bibliomill.functions import text
 from bibliomill.operators.joins import broadcast_if_small
-from bibliomill.session import materialize
+from bibliomill.session import materialize, tasks_for
 
 STRETCH_LINES = 4096
+TASK_BYTES = 8 * 1024 * 1024
 
 _STRETCH = ("file_path", "stretch")
 
 
 def word_pairs(lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
     """Count neighbouring words, and the files they meet in, reading on across line breaks."""
-    lines = _lines_with_words(lines, stretch_lines)
-    endings = lines.groupBy(*_STRETCH).agg(F.max_by("line", "line_no").alias("line"))
+    placed = lines.dropna(subset=["file_path", "line_no"])
+    # A task counts its pairs twice, by file and in all, so it gets half as much text.
+    lines, short_tasks, long_tasks = _in_stretches(placed, stretch_lines, TASK_BYTES // 2)
+    parts = lines.where("is_part")
+    endings = parts.groupBy(*_STRETCH).agg(F.max_by("line", "line_no").alias("line"))
     across_stretches = Window.partitionBy("file_path").orderBy("stretch")
-    carried = endings.select(
-        *_STRETCH, F.lag(F.element_at(text.words("line"), -1)).over(across_stretches).alias("carried")
-    )
+    last_word = F.element_at(text.words("line"), -1)
+    # The last word of a stretch opens the next, as a line of its own before all others.
+    opening = {"line_no": F.lit(-(2**63)), "line": F.lag(last_word).over(across_stretches)}
+    carried = endings.withColumns(opening).dropna(subset=["line"])
 
-    in_order = Window.partitionBy(*_STRETCH).orderBy("line_no")
-    word_before = F.coalesce(F.lag(F.element_at("words", -1)).over(in_order), F.col("carried"))
-    linked = (
-        _distinct_lines(lines)
-        .join(carried, list(_STRETCH))
-        .withColumn("words", text.words("line"))
-        .select("file_path", "words", F.concat(F.array(word_before), F.col("words")).alias("shifted"))
-    )
-    pairs = linked.select("file_path", F.inline(F.arrays_zip("shifted", "words")).alias("first_word", "second_word"))
-    return (
-        pairs.dropna(subset=["first_word", "second_word"])
-        .groupBy("first_word", "second_word")
-        .agg(F.count("*").alias("count"), F.count_distinct("file_path").alias("files"))
-    )
+    pair = ["first_word", "second_word"]
+    in_parts = _pairs_per_stretch(parts.unionByName(carried, allowMissingColumns=True), long_tasks)
+    in_long_files = in_parts.groupBy("file_path", *pair).agg(F.sum("count").alias("count"))
+    in_short_files = _pairs_per_stretch(lines.where("NOT is_part"), short_tasks).drop("stretch")
+    per_file = in_short_files.unionByName(in_long_files)
+    return per_file.groupBy(*pair).agg(F.sum("count").alias("count"), F.count("*").alias("files"))
 
 
 def line_postings(lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
@@ -46,13 +44,11 @@ def line_postings(lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataF
 
     ``is_part`` marks the rows of files that have several stretches.
     """
-    first, last = (F.floor(end("line_no") / stretch_lines) for end in (F.min, F.max))
-    extents = lines.groupBy("file_path").agg((first != last).alias("is_part"))
-    long_files = broadcast_if_small(materialize(extents.where("is_part")))
+    lines, short_tasks, long_tasks = _in_stretches(lines, stretch_lines, TASK_BYTES)
     return (
-        _distinct_lines(_lines_with_words(lines, stretch_lines).join(long_files, "file_path", "left"))
+        _distinct_lines(lines, short_tasks + long_tasks)
         .select(*_STRETCH, "is_part", "line_no", F.explode(text.words("line")).alias("word"))
-        .groupBy("word", *_STRETCH, F.isnotnull("is_part").alias("is_part"))
+        .groupBy("word", *_STRETCH, "is_part")
         .agg(F.count("*").alias("occurrences"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
         .select("word", "file_path", "occurrences", F.array_distinct("line_nos").alias("line_nos"), "is_part")
     )
@@ -68,12 +64,35 @@ def merge_postings(postings: DataFrame) -> DataFrame:
     return postings.where("NOT is_part").select("word", "file_path", "occurrences", "line_nos").union(joined)
 
 
-def _lines_with_words(lines: DataFrame, stretch_lines: int) -> DataFrame:
+def _in_stretches(lines: DataFrame, stretch_lines: int, task_bytes: int) -> tuple[DataFrame, int, int]:
+    """The lines that have words, with ``stretch`` and ``is_part``, and the tasks for short and for long files."""
+    first, last = (F.floor(end("line_no") / stretch_lines) for end in (F.min, F.max))
+    size = F.sum(F.octet_length("line"))
+    extents = materialize(lines.groupBy("file_path").agg((first != last).alias("is_part"), size.alias("bytes")))
+    sizes = dict(extents.groupBy("is_part").agg(F.sum("bytes")).collect())
+    short_tasks, long_tasks = (tasks_for(lines.sparkSession, sizes.get(long), task_bytes) for long in (False, True))
+
+    long_files = broadcast_if_small(extents.where("is_part").drop("bytes"))
     stretch = F.floor(F.col("line_no") / stretch_lines)
-    return lines.where(text.has_word("line")).select("file_path", stretch.alias("stretch"), "line_no", "line")
+    worded = lines.where(text.has_word("line")).select("file_path", stretch.alias("stretch"), "line_no", "line")
+    marked = worded.join(long_files, "file_path", "left").withColumn("is_part", F.isnotnull("is_part"))
+    return marked, short_tasks, long_tasks
+
+
+def _pairs_per_stretch(lines: DataFrame, tasks: int) -> DataFrame:
+    """``(file_path, stretch, first_word, second_word, count)``, counted in the task that has the stretch."""
+    word_before = F.lag(F.element_at("words", -1)).over(Window.partitionBy(*_STRETCH).orderBy("line_no"))
+    linked = (
+        _distinct_lines(lines, tasks)
+        .withColumn("words", text.words("line"))
+        .select(*_STRETCH, "words", F.concat(F.array(word_before), F.col("words")).alias("shifted"))
+    )
+    pairs = linked.select(*_STRETCH, F.inline(F.arrays_zip("shifted", "words")).alias("first_word", "second_word"))
+    return pairs.dropna(subset=["first_word", "second_word"]).groupBy(*pairs.columns).count()
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
+def _distinct_lines(lines: DataFrame, tasks: int) -> DataFrame:
     """Drop repeats, leaving the rows partitioned by stretch and in line order for the next step."""
     line_before = F.lag("line_no").over(Window.partitionBy(*_STRETCH).orderBy("line_no"))
-    return lines.withColumn("repeat", line_before.eqNullSafe(F.col("line_no"))).where("NOT repeat").drop("repeat")
+    marked = lines.repartition(tasks, *_STRETCH).withColumn("repeat", line_before.eqNullSafe(F.col("line_no")))
+    return marked.where("NOT repeat").drop("repeat")
