@@ -22,9 +22,8 @@ class WordIndex:
     def build(self, lines: DataFrame) -> None:
         """Index ``(file_path, line_no, line)`` rows into the folder, which must be new."""
         postings = line_postings(lines).withColumn("bucket", _bucket(F.col("word")))
-        # Rebalancing gives a word to one task, unless it is so common that it has to be split.
-        balanced = postings.hint("rebalance", "word").sortWithinPartitions("bucket", "word")
-        balanced.write.partitionBy("bucket").parquet(self._folder)
+        # Postings are several times the size of their lines, so each task stores those that it has made.
+        postings.sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(self._folder)
 
     def lookup(self, word: str) -> DataFrame:
         """``(word, file_path, occurrences, line_nos)`` of one word."""
