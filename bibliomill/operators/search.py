@@ -3,12 +3,11 @@
 Equal requests are answered once and the answer is copied back, so popular ones cost nothing extra.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.functions import text
 from bibliomill.functions.paths import file_name
-from bibliomill.functions.vectors import SCORE_DECIMALS, array_sum, entries
 from bibliomill.operators.joins import fan_out_join
 from bibliomill.operators.matching import best_matches
 from bibliomill.operators.ranking import top_per_group
@@ -18,8 +17,6 @@ from bibliomill.session import materialize
 
 SEARCH_RESULTS = 10
 
-_WEIGHT_BANDS = 8
-
 
 def answer_requests(requests: DataFrame, vectors: BookVectors, k: int = TOP_BOOKS) -> DataFrame:
     """The ``k`` books most like each request's ``target_name``, or one ``not_found`` row."""
@@ -64,55 +61,8 @@ def keyword_search(searches: DataFrame, vectors: BookVectors, k: int = SEARCH_RE
         .where(has_weight())
         .select("search_id", F.struct("term_ids", "weights").alias("query"))
     )
-    queries = materialize(asked.select("query").distinct().withColumn("query_id", F.monotonically_increasing_id()))
-
-    def product(term_id: Column, weight: Column) -> Column:
-        place = F.array_position("term_ids", term_id).cast("int")
-        return weight * F.coalesce(F.get("weights", place - 1), F.lit(0.0))
-
-    similarity = array_sum(F.zip_with("query.term_ids", "query.weights", product))
-    scores = (
-        _contenders(queries, vectors.rows, k)
-        .join(queries, "query_id")
-        .join(vectors.rows.hint("merge"), "file_path")
-        .select("query_id", "file_path", similarity.alias("similarity"))
-    )
-    answers = materialize(top_per_group(scores, ["query_id"], best_first(), k).join(queries, "query_id"))
+    name = F.monotonically_increasing_id().cast("string")
+    queries = materialize(asked.select("query").distinct().withColumn("name", name))
+    matches = best_matches(queries.select("name", "query.*"), vectors.rows.withColumn("name", F.col("file_path")), k)
+    answers = materialize(matches.toDF("name", "position", "file_path", "similarity").join(queries, "name"))
     return fan_out_join(asked, answers, ["query"]).select("search_id", "position", "file_path", "similarity")
-
-
-def _contenders(queries: DataFrame, books: DataFrame, k: int) -> DataFrame:
-    """``(query_id, file_path)`` of all books that could be among a query's best ``k``.
-
-    The ``k`` heaviest postings of any one query term set a ``bar`` that the best ``k`` books reach.
-    Postings below a ``floor`` can together make up only half of it, so a contender gets the other
-    half from how far its postings exceed the floor. Postings are keyed by weight band, and the bands
-    below the floor, which hold most of a common term's books, are never joined.
-    """
-    weight, book_weight, bar, floor = map(F.col, ("weight", "book_weight", "bar", "floor"))
-    asked = queries.select("query_id", "query.*").select("query_id", entries()).where(weight > 0)
-    held = books.select("file_path", entries()).where(weight > 0).withColumnRenamed("weight", "book_weight")
-    heaviest = top_per_group(held.drop("file_path"), ["term_id"], [book_weight.desc()], k)
-
-    query = Window.partitionBy("query_id")
-    rounding = 2 * 10**-SCORE_DECIMALS
-    probes = (
-        asked.join(heaviest.where(F.col("position") == k), "term_id", "left")
-        .withColumn("bar", F.greatest(F.max(weight * book_weight).over(query) - rounding, F.lit(0.0)))
-        .withColumn("floor", bar / 2 / F.sum(weight).over(query))
-        .withColumn("band", F.explode(F.sequence(_band("floor"), F.lit(_WEIGHT_BANDS))))
-        .drop("book_weight", "position")
-    )
-    return (
-        fan_out_join(held.withColumn("band", _band("book_weight")), materialize(probes), ["term_id", "band"])
-        .where(book_weight >= floor)
-        .groupBy("query_id", "file_path")
-        .agg((F.sum(weight * (book_weight - floor)) >= F.max(bar) / 2).alias("contends"))
-        .where("contends")
-        .drop("contends")
-    )
-
-
-def _band(weight: str) -> Column:
-    """Bands double in width, as most weights are small. The lowest is 0 and the highest holds 1."""
-    return F.floor(F.log2(F.col(weight) * 2**_WEIGHT_BANDS + 1))
