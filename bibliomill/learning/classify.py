@@ -8,18 +8,29 @@ Books are dealt into folds, and a labelled book is predicted from the other fold
 prediction is thus a fair test, and copies of it, which land in the same fold, can't give it away.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from bibliomill.functions.vectors import entries, to_unit_length
 from bibliomill.operators.joins import lookup_join
-from bibliomill.operators.matching import best_matches
+from bibliomill.operators.matching import SCAN_ENTRIES, best_matches
 from bibliomill.operators.ranking import commonest
-from bibliomill.session import materialize
+from bibliomill.operators.sparse import SparseRows, batches_by_cost, codes
+from bibliomill.session import materialize, tasks_for
 
 FOLDS = 5
 
 _SHARPNESS = 1.5
+_ENTRIES_PER_TASK = 2_000_000
+_SUMS = pa.schema(
+    {"label": pa.string(), "fold": pa.int32(), "term_ids": pa.list_(pa.int32()), "weights": pa.list_(pa.float64())}
+)
+_DESCRIPTION_SCHEMA = "label string, model int, term_ids array<int>, weights array<double>"
 
 
 def single_labels(labels: DataFrame, label_col: str) -> DataFrame:
@@ -71,22 +82,50 @@ def predict_labels(books: DataFrame, min_labelled: int = 1, folds: int = FOLDS)
 
 
 def _describe_labels(labelled: DataFrame, folds: int) -> DataFrame:
-    """``(label, model, term_ids, weights)``, where model ``m`` has seen all folds but ``m``."""
-    sums = [F.sum(F.when(F.col("fold") != model, F.col("weight")).otherwise(0.0)) for model in range(folds + 1)]
-    # A label has one entry per vocabulary term at most, however many books it has.
-    per_label = (
-        labelled.select("label", "fold", entries())
-        .groupBy("label", "term_id")
-        .agg(F.array(*sums).alias("sums"))
-        .repartition("label")
-        .groupBy("label")
-        .agg(F.sort_array(F.collect_list(F.struct("term_id", "sums"))).alias("entries"))
-        .withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(folds))))
-        .withColumn("entries", F.filter("entries", lambda entry: entry["sums"][F.col("model")] > 0))
-        .withColumn("weights", F.transform("entries", lambda entry: entry["sums"][F.col("model")] ** _SHARPNESS))
-    )
-    term_ids, weights = F.col("entries.term_id"), to_unit_length("weights")
-    return per_label.select("label", "model", term_ids.alias("term_ids"), weights.alias("weights"))
+    """``(label, model, term_ids, weights)``, where model ``m`` has seen all folds but ``m``.
+
+    Vectors are summed where they lie, and then shuffled once and whole. A label has one entry per
+    fold and vocabulary term at most, however many books it has.
+    """
+
+    def sum_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in batches_by_cost(batch["term_ids"].value_lengths().to_numpy() + 1, SCAN_ENTRIES):
+                yield _fold_sums(pa.table(batch.slice(rows[0], len(rows))), folds)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summed = reduce(lambda *both: _fold_sums(pa.Table.from_batches(both), folds), map(_as_sums, batches))
+        yield _models_of_label(summed, folds)
+
+    tasks = tasks_for(labelled.sparkSession, labelled.agg(F.sum(F.size("term_ids"))).first()[0], _ENTRIES_PER_TASK)
+    sums = labelled.select(*_SUMS.names).mapInArrow(sum_in_place, from_arrow_schema(_SUMS))
+    return sums.repartition(tasks, "label").groupBy("label").applyInArrow(describe, _DESCRIPTION_SCHEMA)
+
+
+def _as_sums(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch(batch.columns, schema=_SUMS)
+
+
+def _fold_sums(rows: pa.Table, folds: int) -> pa.RecordBatch:
+    """One summed vector for each label and fold in ``rows``."""
+    keys = codes(rows["label"]) * folds + rows["fold"].to_numpy()
+    _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
+    named = {name: rows[name].take(firsts).combine_chunks() for name in ("label", "fold")}
+    return pa.record_batch(named | SparseRows.from_arrow(rows).sums(groups, len(firsts)).to_arrow(), schema=_SUMS)
+
+
+def _models_of_label(rows: pa.RecordBatch, folds: int) -> pa.RecordBatch:
+    """The description of one label in each model."""
+    vectors = SparseRows.from_arrow(rows)
+    term_ids, places = np.unique(vectors.term_ids, return_inverse=True)
+    seen = rows["fold"].to_numpy()[:, None] != np.arange(folds + 1)
+    sums = SparseRows(vectors.lengths, places, vectors.weights).transposed_times(seen, len(term_ids)).T
+    model, place = np.nonzero(sums > 0)
+    weights = sums[model, place] ** _SHARPNESS
+    weights /= np.sqrt(np.bincount(model, weights**2))[model]
+    described = SparseRows(np.bincount(model, minlength=folds + 1), term_ids[place], weights)
+    named = {"label": pa.repeat(rows["label"][0], folds + 1), "model": pa.array(range(folds + 1), pa.int32())}
+    return pa.record_batch(named | described.to_arrow())
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

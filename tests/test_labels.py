@@ -6,7 +6,7 @@ import numpy as np
 
 from bibliomill.learning import classify
 from bibliomill.operators.matching import best_matches
-from bibliomill.session import materialize
+from bibliomill.session import materialize, small_frame
 from tests.support import rows_of
 from tests.test_matching import as_vectors
 from tests.work import work_of
@@ -27,3 +27,27 @@ def test_books_are_not_shuffled_to_every_block_of_labels(spark, monkeypatch):
     monkeypatch.setattr(classify, "best_matches", in_small_blocks)
     assert rows_of(classify.predict_labels(books, folds=2)) == expected
     assert shuffled[0] < 12 * (300 * 200 * 12)
+
+
+def test_labels_are_learned_without_shuffling_a_row_per_term(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rng = np.random.default_rng(0)
+    dense = rng.random((120, 400)) * (rng.random((120, 400)) < 0.5)
+    labels = np.array(["hot"] * 60 + [f"label {number % 10}" for number in range(50)] + [None] * 10)
+    rows = [
+        (f"{number:03}", label, np.flatnonzero(row).tolist(), [number], row[row > 0].tolist())
+        for number, (label, row) in enumerate(zip(labels, dense))
+    ]
+    schema = "file_path string, label string, term_ids array<int>, counts array<int>, weights array<double>"
+    books = small_frame(spark, [*rows, ("wordless", "blank", [], [], [])], schema)
+    dealt = rows_of(books.selectExpr("file_path", "if(label IS NULL, 5, pmod(hash(term_ids, counts), 5))"))
+    folds, names = np.array([fold for _, fold in dealt[:-1]]), sorted(set(labels) - {None})
+
+    def closest(number):
+        sums = np.array([dense[(labels == name) & (folds != folds[number])].sum(0) for name in names]) ** 1.5
+        return names[np.argmax(sums @ dense[number] / np.linalg.norm(sums, axis=1))]
+
+    work = work_of(spark, lambda: rows_of(classify.predict_labels(books)))
+
+    assert [row[2] for row in work.result] == [*map(closest, range(120)), "hot"]
+    assert work.shuffled_rows < 20 * len(rows)
