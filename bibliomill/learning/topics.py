@@ -1,17 +1,31 @@
-"""Topics learned from the books' term counts by latent Dirichlet allocation."""
+"""Topics learned from the books' term counts by latent Dirichlet allocation.
 
+This is online variational Bayes (Hoffman, Blei and Bach, 2010). Its settings and random draws are
+those of MLlib's ``LDA``, so a seed gives the same topics in both. MLlib infers one book at a time;
+here a task infers many at once, and a book that is drawn several times in a step only once. Books
+stay where they lie, and only a matrix of vocabulary terms by topics is ever collected or broadcast.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bibliomill.learning import dirichlet
+from bibliomill.operators.sparse import SparseRows
 from bibliomill.operators.tfidf import fitted
 from bibliomill.session import materialize, small_frame
 
 TOPICS = 12
 
+_LEARNING_OFFSET = 1.0
+_LEARNING_DECAY = 0.51
+# MLlib starts the final mixes from this seed, whichever one the topics were learned with.
+_MIX_SEED = 1_421_925_485
 _TOPIC_SCHEMA = "topic_id int, leading_terms array<string>"
 _MIX_SCHEMA = "file_path string, topic_id int, share double"
 
@@ -26,24 +40,86 @@ class Topics:
 
 def learn_topics(books: DataFrame, k: int = TOPICS, leading_terms: int = 10, steps: int = 20, seed: int = 0) -> Topics:
     """Learn ``k`` topics in ``steps`` passes over the whole library. Books without vocabulary terms have no mix."""
+    if k < 2 or steps < 0:
+        raise ValueError(f"k must be at least 2 and steps at least 0, got {k} and {steps}")
     spark = books.sparkSession
     with fitted(books) as (model, documents):
-        counted = materialize(model.features(documents).select("file_path", "counts"))
-    counted = counted.where(F.size(F.unwrap_udt("counts")["indices"]) > 0)
+        counts = model.vectors(documents).select("file_path", "term_ids", F.col("counts").alias("weights"))
+        counted = materialize(counts.withColumn("book", F.monotonically_increasing_id()))
+    counted = counted.where(F.size("term_ids") > 0)
     if counted.isEmpty():
         return Topics(small_frame(spark, [], _TOPIC_SCHEMA), small_frame(spark, [], _MIX_SCHEMA))
 
-    lda = LDA(
-        featuresCol="counts",
-        topicDistributionCol="mix",
-        k=k,
-        maxIter=steps,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(counted)
-    described = lda.describeTopics(leading_terms).collect()
-    topics = [(topic.topic, [model.terms[index] for index in topic.termIndices]) for topic in described]
-    shares = F.posexplode(vector_to_array(F.col("mix"))).alias("topic_id", "share")
-    mixes = lda.transform(counted).select("file_path", shares)
-    return Topics(small_frame(spark, topics, _TOPIC_SCHEMA), mixes)
+    usage, prior = _fit(counted, k, len(model), steps, seed)
+    leading = np.argsort(-usage / usage.sum(1, keepdims=True), kind="stable")[:, :leading_terms]
+    topics = [(topic, [model.terms[index] for index in indices]) for topic, indices in enumerate(leading)]
+    return Topics(small_frame(spark, topics, _TOPIC_SCHEMA), _mixes(counted, usage, prior))
+
+
+def _fit(counted: DataFrame, k: int, terms: int, steps: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """How much each topic uses each term, and the prior of a book's mix.
+
+    Each step draws as many books as there are, with replacement.
+    """
+    seeds = counted.sparkSession._jvm.java.util.Random(seed)
+    usage, prior, taken = dirichlet.random_start(seeds.nextLong(), k * terms).reshape(k, terms), np.full(k, 1 / k), 0
+    latest = seeds.nextLong()
+    for _ in range(steps):
+        drawn, latest = counted.sample(withReplacement=True, fraction=1.0, seed=latest), seeds.nextLong()
+        assigned, logs, books = _evidence(drawn, usage, prior, latest)
+        # A step that draws no book leaves its second seed to the next one.
+        if not books:
+            continue
+        taken, latest = taken + 1, seeds.nextLong()
+        rate = (_LEARNING_OFFSET + taken) ** -_LEARNING_DECAY
+        usage = (1 - rate) * usage + rate * (assigned.T + 1 / k)
+        moved = prior + rate * dirichlet.prior_step(prior, logs / books)
+        prior = moved if (moved > 0).all() else prior
+    return usage, prior
+
+
+def _affinities(usage: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.exp(dirichlet.expected_logs(usage)).T)
+
+
+def _evidence(drawn: DataFrame, usage: np.ndarray, prior: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Summed over the books: each term's count in each topic, each topic's expected log share, and the books.
+
+    The last two travel as further rows below those of the terms. Tasks' sums are added up by row.
+    """
+    shared = drawn.sparkSession.sparkContext.broadcast(_affinities(usage))
+    names, shape = [f"topic_{number}" for number in range(len(prior))], (usage.shape[1] + 2, len(prior))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, start = np.zeros(shape), dirichlet.random_start(seed + TaskContext.get().partitionId(), len(prior))
+        for batch in batches:
+            _, firsts, times = np.unique(batch["book"].to_numpy(), return_index=True, return_counts=True)
+            books = SparseRows.from_arrow(batch.take(firsts))
+            logs = dirichlet.expected_logs(dirichlet.infer(books, shared.value, prior, start))
+            sums[:-2] += dirichlet.assigned_counts(books, shared.value, logs, times)
+            sums[-2] += times @ logs
+            sums[-1] += batch.num_rows
+        used = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch([used, *sums[used].T], names=["place", *names])
+
+    schema = ", ".join(["place bigint", *(f"{name} double" for name in names)])
+    added = drawn.drop("file_path").mapInArrow(run, schema).groupBy("place").sum(*names).toArrow()
+    shared.destroy()
+    places, *columns = (column.to_numpy() for column in added.columns)
+    totals = np.zeros(shape)
+    totals[places] = np.column_stack(columns)
+    return totals[:-2], totals[-2], int(totals[-1, 0])
+
+
+def _mixes(counted: DataFrame, usage: np.ndarray, prior: np.ndarray) -> DataFrame:
+    shared = counted.sparkSession.sparkContext.broadcast(_affinities(usage))
+    start = dirichlet.random_start(_MIX_SEED, len(prior))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = dirichlet.infer(SparseRows.from_arrow(batch), shared.value, prior, start)
+            rows, topic_ids = np.indices(found.shape, np.int32).reshape(2, -1)
+            shares = (found / found.sum(1, keepdims=True)).ravel()
+            yield pa.record_batch({"file_path": batch["file_path"].take(rows), "topic_id": topic_ids, "share": shares})
+
+    return counted.drop("book").mapInArrow(run, _MIX_SCHEMA)
