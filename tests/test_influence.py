@@ -14,6 +14,7 @@ from bibliomill.plans import influence, influence_sql, inputs
 from bibliomill.session import small_frame
 from tests.brute_force import edge_matrix, visible_uploads, work_years
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.work import work_of
 
 SMALL = [("Ann", 2000), ("Ann", 2004), ("Bob", 2002), ("Cy", 2005), ("Di", 2005), ("Ed", 2011)]
 
@@ -72,6 +73,16 @@ def test_tiled_edges_under_another_window(spark, odd_dir):
     assert_matches_sql(edges, influence_sql.edges(influence_sql.AUTHOR_YEARS, 2), odd_dir)
 
 
+@pytest.mark.parametrize("authors", [70, 140])
+def test_tasks_shuffle_a_bounded_number_of_rows_however_crowded_the_years(spark, authors):
+    names = [f"w{number}" for number in range(authors)]
+    activity = activity_of(spark, [(name, year) for name in names for year in (2000, 2005)])
+    work = work_of(spark, lambda: rows_of(influence_edges(activity, tile_rows=2)))
+
+    assert_same_rows(work.result, [(one, other, 2000, 2005) for one in names for other in names if one != other])
+    assert work.shuffled_rows_per_task < 1200
+
+
 @pytest.mark.parametrize("window, broadcast_bitmaps", [(1, 10**6), (7, 0)])
 def test_degrees_with_many_careers_and_one_crowded_year(spark, window, broadcast_bitmaps):
     pairs = random_pairs(window, 3000, 150) | {(f"crowd{number}", 75) for number in range(1500)}

@@ -64,6 +64,15 @@ def test_tiled_join_equals_a_plain_join(skewed):
     assert largest_share(tiled.where("key = 'hot'")) < 0.35
 
 
+@pytest.mark.parametrize("left_rows, right_rows", [(300, 40), (4, 2500)])
+def test_tiled_join_of_many_tiles_keeps_repeated_rows_and_drops_unmatched_ones(skewed, left_rows, right_rows):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit("c")))
+    left = rows.where(F.col("id") < left_rows).select("key", "value")
+    right = rows.where(F.col("id").between(1, right_rows)).select("key", F.col("value").alias("other_value"))
+
+    assert rows_of(tiled_join(left, right, ["key"], tile_rows=2)) == rows_of(left.join(right, "key"))
+
+
 def test_tasks_grow_with_the_tiles_while_the_cores_stay(spark):
     def tasks(rows):
         side = spark.range(rows).withColumn("key", F.col("id") % 1)

@@ -10,6 +10,7 @@ class Work:
     shuffled_rows: int
     shuffled_bytes: int
     widest_stage: int
+    shuffled_rows_per_task: float
 
 
 def work_of(spark, action):
@@ -31,4 +32,5 @@ def work_of(spark, action):
         sum(stage.shuffleWriteRecords() for stage in stages),
         sum(stage.shuffleWriteBytes() for stage in stages),
         max(stage.numTasks() for stage in stages),
+        max(stage.shuffleWriteRecords() / max(stage.numTasks(), 1) for stage in stages),
     )
