word_count_folder_restart: let small files share a task

Symptom: Counting the words of a folder of small files took far more CPU than its text needs.
Evidence: Spark reckons 4 MB for opening a file, so each attempt read 14,610 files in 3,653 tasks, each with its own hash table and shuffle files. The query took 3,748 CPU seconds a GB (JVM 3,426, Python 176, GC 130) and shuffled 59 MB.
Fix: Without a chosen split size, the line reader now puts up to 1,000 small files into a task. The session's split size still caps a task's bytes, so the number of tasks follows the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 994 -> 401 s, shuffle 0.50 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4840 -> 1487 s, shuffle 2.97 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.55 GB, longest task 64 -> 60 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1012 -> 403 s, shuffle 0.50 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -31,6 +31,7 @@ WHOLE_FILE_SCHEMA = "file_path string, file_name string, text string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SMALL_FILES_PER_SPLIT = 128
 _SMALL_FILE_BYTES = 1024 * 1024
+_PACKED_FILES_PER_TASK = 1000
 _LISTED_FILES_PER_TASK = 5000
 # On local disk Hadoop looks for a checksum file beside each input, and fails if the name has a colon.
 _ANY_LOCAL_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -52,6 +53,7 @@ def read_line_files(
     the input of one task, for this read only. A suffix such as ``.gz`` only counts with ``decompress``.
 
     Small files are read whole and cut up afterwards, as Spark's line reader is slow to open a file.
+    Many of them share a task, within ``max_split_bytes`` or else the session's split size.
     """
     is_small = F.col("_metadata.file_size") <= min(_SMALL_FILE_BYTES, max_split_bytes or _SMALL_FILE_BYTES)
     read_whole = F.when(is_compressed("_metadata.file_name"), not decompress).otherwise(is_small)
@@ -63,7 +65,7 @@ def read_line_files(
         cut_up = _with_file_names(whole, F.col("content")).withColumn("line", F.explode(lines)).drop("content")
         return cut_up.union(_with_file_names(in_splits, decode_utf8(F.col("value")).alias("line")))
 
-    return _scan_with(spark, _split_settings(max_split_bytes), LINE_SCHEMA, scan)
+    return _scan_with(spark, _split_settings(max_split_bytes) or _packing_settings(spark), LINE_SCHEMA, scan)
 
 
 def read_whole_files(
@@ -210,6 +212,13 @@ def _split_settings(max_split_bytes: int | None) -> dict[str, int]:
     }
 
 
+def _packing_settings(spark: SparkSession) -> dict[str, int]:
+    # Spark reckons 4 MB for opening a file, so a task of tiny files costs more to set up than to run.
+    conf = spark._jsparkSession.sessionState().conf()
+    open_cost = max(1, conf.filesMaxPartitionBytes() // _PACKED_FILES_PER_TASK)
+    return {"spark.sql.files.openCostInBytes": min(open_cost, conf.filesOpenCostInBytes())}
+
+
 def _scan_with(
     spark: SparkSession, settings: Mapping[str, int], schema: str, scan: Callable[[SparkSession], DataFrame]
 ) -> DataFrame:

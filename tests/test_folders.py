@@ -58,6 +58,32 @@ def test_no_split_size_loses_or_repeats_a_line(spark, tmp_path, split_bytes):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
 
 
+def test_small_files_share_tasks_and_keep_all_their_lines(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": 3})
+    # Empty, marked and deliberately ill-formed contents, made up for this test.
+    contents = [b"salt road\r\nsalt", b"", b"\n", b"\xef\xbb\xbfmarked", b"caf\xe9\rcut \xe2\x82"] * 80
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.txt").write_bytes(content)
+
+    lines = folders.read_line_files(spark, str(tmp_path))
+
+    assert 3 <= lines.rdd.getNumPartitions() <= 4
+    expected = [(f"{number}.txt", line) for number, content in enumerate(contents) for line in file_lines(content)]
+    assert_same_rows(lines.select("file_name", "line").collect(), expected)
+
+
+def test_the_sessions_split_size_caps_a_task_of_small_files(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.minPartitionNum": 1})
+    for number in range(30):
+        (tmp_path / f"{number}.txt").write_text("x" * 1000)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+
+    tasks = Counter(folders.read_line_files(spark, str(tmp_path)).selectExpr("spark_partition_id()").collect())
+
+    assert max(tasks.values()) * 1000 <= 4096
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+
+
 def test_the_split_size_caps_the_tasks_of_a_table(spark, library_dir, monkeypatch):
     monkeypatch.setattr(files, "SPLIT_BYTES", os.path.getsize(inputs.lines_path(library_dir)) // 100)
     assert files.scan_split_size(spark, library_dir).rdd.getNumPartitions() >= 100
