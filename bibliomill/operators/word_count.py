file_word_profile: count small files in tasks of bounded size

Symptom: A task's memory grew with its share of the corpus, so larger inputs spilled to disk.
Evidence: Tasks on both sides of the shuffle held one entry per file and word, 8,734,935 shuffled rows for 2,010,000 lines. The largest task took 185 MB on 0.07 GB of input, which is still too little to spill.
Fix: Files are sized first. Those up to 2 MiB are shuffled as lines, into one task per 2 MiB of text, and profiled where they land. Larger files are still summed where they lie and spread by word.
Effect: at 1 GB of input CPU 740 -> 476 s, shuffle 2.06 -> 1.02 GB, spill 0.93 -> 0.00 GB, read 0.66 -> 1.98 GB, longest task 44 -> 4 s, peak JVM execution memory of a task 973 -> 268 MB; at 6 GB of input CPU 3910 -> 1968 s, shuffle 17.31 -> 5.95 GB, spill 8.05 -> 0.00 GB, read 3.95 -> 11.84 GB, longest task 68 -> 6 s, peak JVM execution memory of a task 885 -> 403 MB; with hot keys, at 1 GB of input CPU 713 -> 511 s, shuffle 2.06 -> 1.02 GB, spill 0.93 -> 0.00 GB, read 0.66 -> 1.98 GB, longest task 43 -> 4 s, peak JVM execution memory of a task 973 -> 268 MB.

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliomill.functions import text
+from bibliomill.operators.joins import lookup_join
 from bibliomill.operators.ranking import commonest, running_totals
+from bibliomill.session import cores, materialize, tasks_for
 
 COUNT_SCHEMA = "word string, count bigint"
+PROFILE_TASK_BYTES = 2 * 1024 * 1024
 
 
 def count_words(
@@ -47,8 +50,27 @@ def word_dictionary(counts: DataFrame) -> DataFrame:
     return by_frequency.select("word", "count", "position", "frequency_position", share.alias("cumulative_share"))
 
 
-def file_profiles(lines: DataFrame) -> DataFrame:
-    """Each file's numbers of lines, words, different words and one-off words, and its top word."""
+def file_profiles(lines: DataFrame, task_bytes: int = PROFILE_TASK_BYTES) -> DataFrame:
+    """Each file's numbers of lines, words, different words and one-off words, and its top word.
+
+    A small file repeats few words, so its counts take many times the room of its text. Such files
+    are shuffled as lines, about ``task_bytes`` to a task, and profiled where they land. Larger
+    files are spread by word. A first pass tells the sizes, so ``lines`` should be cheap to read.
+    """
+    spark, size = lines.sparkSession, F.col("size")
+    # The key is never null, so that lines without a path are sized and spread like any other file.
+    keyed = lines.select("file_path", "line", text.or_empty("file_path").alias("key"))
+    sizes = materialize(keyed.groupBy("key").agg(F.sum(F.octet_length(text.or_empty("line")) + 1).alias("size")))
+    tasks = tasks_for(spark, sizes.where(size <= task_bytes).agg(F.sum(size)).first()[0], task_bytes)
+    if tasks <= cores(spark):
+        # The small files are too few to fill the tasks, so setting them apart would save no memory.
+        return _profiles(lines)
+    large_files = sizes.where(size > task_bytes).select("key")
+    small, large = (lookup_join(keyed, large_files, ["key"], how) for how in ("left_anti", "left_semi"))
+    return _profiles(small.repartition(tasks, "file_path")).union(_profiles(large))
+
+
+def _profiles(lines: DataFrame) -> DataFrame:
     # One null word per line counts the lines in the same pass, and keeps files without words.
     marked = F.array_append(text.words(text.or_empty("line")), F.lit(None).cast("string"))
     counts = lines.select("file_path", F.explode(marked).alias("word")).groupBy("file_path", "word").count()
