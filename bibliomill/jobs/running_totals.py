@@ -25,7 +25,7 @@ _SNAPSHOT_FILES = Table("snapshot_files", "file_path string, file string")
 
 @dataclass(frozen=True)
 class Measure:
-    """An additive table over books.
+    """An additive table over books, in which all columns but the ``keys`` are sums.
 
     ``add_up`` computes it from states with a ``sign`` of 1 or -1. They have a ``text`` if
     ``needs_text`` is set, and header fields otherwise. Rows whose ``presence`` column has fallen
@@ -34,6 +34,7 @@ class Measure:
 
     table: Table
     add_up: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
     presence: str
     needs_text: bool
 
@@ -46,18 +47,20 @@ def _books_by(name: str, **fields: str) -> Measure:
         return total(states.withColumnRenamed("sign", "books"))
 
     schema = ", ".join(f"{field} {kind}" for field, kind in {**fields, "books": "bigint"}.items())
-    return Measure(Table(name, schema, total), add_up, presence="books", needs_text=False)
+    return Measure(Table(name, schema, total), add_up, keys=tuple(fields), presence="books", needs_text=False)
 
 
 WORD_COUNTS = Measure(
     Table("word_counts", COUNT_SCHEMA, sum_counts),
     lambda states: count_words(states, "text", weight=F.col("sign")),
+    keys=("word",),
     presence="count",
     needs_text=True,
 )
 TERM_STATISTICS = Measure(
     Table("term_statistics", "term string, corpus_freq bigint, doc_freq bigint", tfidf.sum_statistics),
     lambda states: tfidf.term_statistics(tfidf.book_documents(states), weight=F.col("sign")),
+    keys=("term",),
     presence="doc_freq",
     needs_text=True,
 )
@@ -78,13 +81,23 @@ class RunningTotals(MaintainedTable):
         self._measure = measure
         self._ledger = _CHANGED_TEXTS if measure.needs_text else CATALOG
 
-    def current(self) -> DataFrame:
-        return self._store.read(self._measure.table).where(F.col(self._measure.presence) > 0)
+    def current(self, with_change: bool = False) -> DataFrame:
+        """The totals now. ``with_change`` adds ``change``: how far ``presence`` has moved since the snapshot."""
+        totals = self._with_change() if with_change else self._store.read(self._measure.table)
+        return totals.where(F.col(self._measure.presence) > 0)
 
     def at_start(self) -> DataFrame:
         """The totals of the snapshot."""
         return self._store.read(self._measure.table, as_of=SNAPSHOT_BATCH)
 
+    def _with_change(self) -> DataFrame:
+        """One sum gives the totals and their change; a join would read and shuffle the snapshot's twice."""
+        measure, before = self._measure, self.at_start()
+        since = self._store.read_since(measure.table, SNAPSHOT_BATCH).withColumn("change", F.col(measure.presence))
+        rows = before.withColumns({"sign": F.lit(1), "change": F.lit(0)}).unionByName(since)
+        summed = [name for name in (*before.columns, "change") if name not in measure.keys]
+        return rows.groupBy(*measure.keys).agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in summed))
+
     def _first_rows(self) -> dict[Table, DataFrame]:
         states, rows = self._snapshot, {}
         if self._measure.needs_text:

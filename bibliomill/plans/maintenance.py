@@ -1,7 +1,6 @@
 """Stored results brought up to date from the change feed, batch by batch in order of arrival."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bibliomill.jobs import running_totals
 from bibliomill.jobs.current_catalog import CatalogHistory, CurrentCatalog
@@ -29,9 +28,8 @@ def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current library's word counts and how they moved, without counting unchanged books again."""
     totals = _started(spark, data_dir, running_totals.WORD_COUNTS)
-    current = replay_batches(totals, inputs.updates(spark, data_dir))
-    both = current.join(totals.at_start().withColumnRenamed("count", "before"), "word", "left")
-    return both.select("word", "count", (F.col("count") - F.coalesce("before", F.lit(0))).alias("change"))
+    replay_batches(totals, inputs.updates(spark, data_dir))
+    return totals.current(with_change=True)
 
 
 def vocabulary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,6 +136,13 @@ class Store:
         """The rows of all parts, for a caller who narrows them down before merging."""
         return self._scan(table, self._parts().get(table.name, []))
 
+    def read_since(self, table: Table, batch: str) -> DataFrame:
+        """The unmerged rows of the parts that came after ``batch`` (``sign`` 1) and of those that went (-1)."""
+        then, now = (self._parts(as_of).get(table.name, []) for as_of in (batch, None))
+        came = self._scan(table, [part for part in now if part not in then])
+        went = self._scan(table, [part for part in then if part not in now])
+        return came.withColumn("sign", F.lit(1)).union(went.withColumn("sign", F.lit(-1)))
+
     def directory(self, table: Table, key: str) -> DataFrame:
         """``(key, file)``: where below the store's folder each row lies. Only the key column is read."""
         file = F.substring_index(F.input_file_name(), "/", -3)

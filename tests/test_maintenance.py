@@ -9,9 +9,12 @@ from bibliomill.errors import OutputExistsError, UnfinishedOutputError, UnknownT
 from bibliomill.jobs import running_totals
 from bibliomill.jobs.analysis import OUTPUTS, CorpusAnalysis
 from bibliomill.jobs.current_catalog import CatalogHistory, CurrentCatalog
-from bibliomill.plans import analysis_sql, inputs, maintenance_sql, streams_sql
+from bibliomill.plans import analysis_sql, inputs, maintenance, maintenance_sql, streams_sql
+from bibliomill.sources.store import Store
+from bibliomill.sources.tables import SCHEMAS
 from tests.odd_library import START
 from tests.support import assert_matches_sql, failing, rows_of
+from tests.work import work_of
 
 REJECTED = """
 SELECT DISTINCT update_id, CASE
@@ -77,6 +80,29 @@ def test_running_totals(spark, odd_dir, tmp_path, measure, sql):
     assert_matches_sql(totals.quarantined().select("update_id", "reason"), REJECTED, odd_dir)
 
 
+def test_counts_and_their_change_read_each_stored_row_once(spark, odd_dir):
+    counts = maintenance.word_count_incremental(spark, odd_dir)
+    assert work_of(spark, counts.collect).read_rows == spark.read.parquet(*counts.inputFiles()).count()
+
+
+def test_the_change_holds_for_odd_rows_and_folded_parts(spark, tmp_path):
+    books = [("a", "salt road"), ("twice", "salt"), ("twice", "salt"), ("unreadable", None), (None, "sea"), ("b", "")]
+    snapshot = spark.createDataFrame(books, SCHEMAS["book_files"])
+    feed = [(1, "a", "put", "sea wind"), (1, "a", "put", "sea wind"), (2, None, "put", "lost"), (3, "b", "put", None)]
+    feed += [(4, "unreadable", "put", "wind"), (5, "twice", "delete", None)]
+    updates = spark.createDataFrame([(*row[:3], START, START, row[3]) for row in feed], SCHEMAS["book_updates"])
+    totals = running_totals.RunningTotals(str(tmp_path), snapshot, running_totals.WORD_COUNTS)
+
+    totals.start()
+    assert rows_of(totals.current(with_change=True)) == [("road", 1, 0), ("salt", 3, 0), ("sea", 1, 0)]
+    totals.apply("empty", updates.limit(0))
+    totals.apply("first", updates.where("update_id <= 3"))
+    assert rows_of(totals.current(with_change=True)) == [("salt", 2, -1), ("sea", 2, 1), ("wind", 1, 1)]
+    Store(spark, str(tmp_path)).compact(running_totals.WORD_COUNTS.table)
+    totals.apply("second", updates)
+    assert rows_of(totals.current(with_change=True)) == [("salt", 1, -2), ("sea", 2, 1), ("wind", 2, 2)]
+
+
 def test_a_large_batch_reads_only_the_files_that_hold_its_paths(spark, tmp_path):
     books = spark.range(0, 5120, 1, 1).selectExpr("string(id) AS file_path", "'some words' AS text")
     totals = running_totals.RunningTotals(str(tmp_path), books, running_totals.WORD_COUNTS)

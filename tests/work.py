@@ -11,6 +11,7 @@ class Work:
     shuffled_bytes: int
     widest_stage: int
     shuffled_rows_per_task: float
+    read_rows: int
 
 
 def work_of(spark, action):
@@ -33,4 +34,5 @@ def work_of(spark, action):
         sum(stage.shuffleWriteBytes() for stage in stages),
         max(stage.numTasks() for stage in stages),
         max(stage.shuffleWriteRecords() / max(stage.numTasks(), 1) for stage in stages),
+        sum(stage.inputRecords() for stage in stages),
     )
