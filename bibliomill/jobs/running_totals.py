@@ -120,8 +120,9 @@ class RunningTotals(MaintainedTable):
         store, touched = self._store, key_filter(paths, "file_path")
         if not self._measure.needs_text:
             return touched(store.read_unmerged(self._ledger))
-        changed = store.read_files(_CHANGED_TEXTS, touched(store.directory(_CHANGED_TEXTS, "file_path")))
-        return touched(changed.union(store.read_files(_SNAPSHOT_TEXTS, touched(store.read(_SNAPSHOT_FILES)))))
+        # Changed texts and those of the snapshot have one schema, so one lookup and one scan serve both.
+        directory = store.directory(_CHANGED_TEXTS, "file_path").union(store.read(_SNAPSHOT_FILES))
+        return touched(store.read_files(_CHANGED_TEXTS, touched(directory)))
 
     def _moves(self, arrived: DataFrame) -> DataFrame:
         """The states that the batch puts in force (``sign`` 1) and those that they displace (-1)."""

@@ -13,7 +13,7 @@ from bibliomill.plans import analysis_sql, inputs, maintenance, maintenance_sql,
 from bibliomill.sources.store import Store
 from bibliomill.sources.tables import SCHEMAS
 from tests.odd_library import START
-from tests.support import assert_matches_sql, failing, rows_of
+from tests.support import assert_matches_sql, failing, physical_plan, rows_of
 from tests.work import work_of
 
 REJECTED = """
@@ -112,6 +112,18 @@ def test_a_large_batch_reads_only_the_files_that_hold_its_paths(spark, tmp_path)
     assert len(list(tmp_path.glob("snapshot_texts/*/*.parquet"))) == 20
 
 
+def test_first_and_changed_texts_are_fetched_in_one_scan(spark, tmp_path):
+    books = spark.createDataFrame([("a", "salt"), ("a", "salt"), ("b", None), (None, "sea")], SCHEMAS["book_files"])
+    totals = running_totals.RunningTotals(str(tmp_path), books, running_totals.WORD_COUNTS)
+    totals.start()
+    totals.apply("first", spark.createDataFrame([(1, "a", "put", START, START, "road")], SCHEMAS["book_updates"]))
+
+    held = totals.held_states(books)
+
+    assert physical_plan(held).count("FileScan") == 1
+    assert rows_of(held.select("file_path", "text")) == [("a", "road"), ("a", "salt"), ("a", "salt"), ("b", None)]
+
+
 def test_a_resumed_analysis_repeats_nothing(spark, odd_dir, tmp_path):
     location, output = inputs.books_path(odd_dir), str(tmp_path)
     with pytest.raises(UnknownTargetError):
