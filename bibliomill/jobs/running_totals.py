@@ -52,7 +52,8 @@ def _books_by(name: str, **fields: str) -> Measure:
 
 WORD_COUNTS = Measure(
     Table("word_counts", COUNT_SCHEMA, sum_counts),
-    lambda states: count_words(states, "text", weight=F.col("sign")),
+    # The words that a corrected book keeps cancel out, and need not be stored or read again.
+    lambda states: count_words(states, "text", weight=F.col("sign")).where(F.col("count") != 0),
     keys=("word",),
     presence="count",
     needs_text=True,

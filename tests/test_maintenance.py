@@ -103,6 +103,19 @@ def test_the_change_holds_for_odd_rows_and_folded_parts(spark, tmp_path):
     assert rows_of(totals.current(with_change=True)) == [("salt", 1, -2), ("sea", 2, 1), ("wind", 2, 2)]
 
 
+def test_a_correction_stores_only_the_words_that_moved(spark, tmp_path):
+    books = spark.createDataFrame([("a", "the salt lane"), ("b", None)], SCHEMAS["book_files"])
+    totals = running_totals.RunningTotals(str(tmp_path), books, running_totals.WORD_COUNTS)
+    totals.start()
+    for number in (1, 2):
+        correction = (number, "a", "put", START, START, "the salt road")
+        totals.apply(str(number), spark.createDataFrame([correction] * 2, SCHEMAS["book_updates"]))
+
+    stored = Store(spark, str(tmp_path)).read_unmerged(running_totals.WORD_COUNTS.table)
+    assert rows_of(stored.exceptAll(totals.at_start())) == [("lane", -1), ("road", 1)]
+    assert rows_of(totals.current()) == [("road", 1), ("salt", 1), ("the", 1)]
+
+
 def test_a_large_batch_reads_only_the_files_that_hold_its_paths(spark, tmp_path):
     books = spark.range(0, 5120, 1, 1).selectExpr("string(id) AS file_path", "'some words' AS text")
     totals = running_totals.RunningTotals(str(tmp_path), books, running_totals.WORD_COUNTS)
